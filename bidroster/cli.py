@@ -1,0 +1,153 @@
+"""The command line: `python -m bidroster rank | backfill | advise | report`."""
+
+import argparse
+import inspect
+import os
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import SparkSession
+
+from bidroster.functions.times import instant
+from bidroster.jobs.backfill import backfill
+from bidroster.jobs.ranking import RankingSettings, run_ranking
+from bidroster.operators.ranking import LIST_SIZE
+from bidroster.plans.catalog import PLANS
+from bidroster.sources.streams import FolderSource, KafkaTopic
+from bidroster.sources.tables import Tables
+from bidroster.storage.batches import BatchFolder
+from bidroster.storage.history import EmptyHistoryError, SnapshotHistory
+from bidroster.storage.scratch import shared_root
+from bidroster.streaming.advice import ADVICE, DEAD_LETTERS, AdviceJob
+
+# The topics on which the marketplace announces vehicles and expects advice.
+VEHICLE_TOPIC = "vehicle.auction"
+ADVICE_TOPIC = "vehicle.auction.traders.advice"
+
+
+def main(argv: Sequence[str] | None = None, environment: Mapping[str, str] = os.environ) -> None:
+    """Run one command. Bad settings and an empty history end the process with a message and a non-zero status."""
+    parser = _parser(environment)
+    options = parser.parse_args(argv)
+    try:
+        options.command(options)
+    except (ValueError, EmptyHistoryError) as error:
+        parser.exit(2, f"{parser.prog}: {error}\n")
+
+
+def _rank(options: argparse.Namespace) -> None:
+    """Rank the traders of a bid file and a trader file, and append the lists to the history."""
+    settings = RankingSettings(options.bids, options.traders, options.list_size, _history(options), options.strict)
+    run_time = run_ranking(_session(options), settings, options.at)
+    print(f"stored the run of epoch second {run_time} in {settings.history.name}")
+
+
+def _backfill(options: argparse.Namespace) -> None:
+    """Append the 12-hourly runs that the history lacks, each from the bids delivered by then."""
+    history = _history(options)
+    tables = Tables(_session(options), options.tables)
+    added = backfill(tables.bids, tables.traders, history, options.first_run, options.last_run, options.list_size)
+    print(f"computed {added} missing runs for {history.name}")
+
+
+def _advise(options: argparse.Namespace) -> None:
+    """Answer vehicle announcements with the newest lists. Reads and writes Kafka unless folders are given."""
+    from_latest = options.start == "latest"
+    if options.source_folder is None:
+        source = KafkaTopic(options.kafka, options.vehicle_topic, from_latest)
+    else:
+        source = FolderSource(options.source_folder, from_latest=from_latest)
+    if options.sink_folder is None:
+        sink = KafkaTopic(options.kafka, options.advice_topic)
+    else:
+        sink = BatchFolder(options.sink_folder, ADVICE)
+    dead_letters = None if options.dead_letters is None else BatchFolder(options.dead_letters, DEAD_LETTERS)
+    history = _history(options)
+    spark = _session(options)
+    checkpoint = f"{shared_root(spark)}/traders-advice" if options.checkpoint is None else options.checkpoint
+    job = AdviceJob(source=source, sink=sink, history=history, dead_letters=dead_letters, checkpoint=checkpoint)
+    if options.catch_up:
+        job.catch_up(spark)
+    else:
+        job.start(spark).awaitTermination()
+
+
+def _report(options: argparse.Namespace) -> None:
+    """Run a plan over a folder of tables, and show its result or write it as Parquet."""
+    result = PLANS[options.plan](_session(options), options.tables)
+    if options.output is None:
+        result.show(truncate=60)
+    else:
+        result.write.parquet(options.output)
+
+
+def _plans(options: argparse.Namespace) -> None:
+    """List the plans that `report` can run."""
+    for name, plan in PLANS.items():
+        print(f"{name:33}{inspect.getdoc(plan).splitlines()[0]}")
+
+
+def _history(options: argparse.Namespace) -> SnapshotHistory:
+    return SnapshotHistory(options.database, options.table, options.location)
+
+
+def _session(options: argparse.Namespace) -> SparkSession:
+    builder = SparkSession.builder.appName(f"bidroster {options.name}")
+    if options.master:
+        builder = builder.master(options.master)
+    return (builder.enableHiveSupport() if options.hive else builder).getOrCreate()
+
+
+def _parser(environment: Mapping[str, str]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="bidroster", description="Whom to invite to each vehicle auction.")
+    commands = parser.add_subparsers(dest="name", required=True)
+
+    def setting(target: argparse.ArgumentParser, flag: str, variable: str, text: str, default: str | None = None):
+        target.add_argument(flag, default=environment.get(variable, default), help=f"{text} (or ${variable})")
+
+    def command(name: str, function, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, parents=parents, help=function.__doc__, description=function.__doc__)
+        added.set_defaults(command=function)
+        return added
+
+    session = argparse.ArgumentParser(add_help=False)
+    setting(session, "--master", "SPARK_MASTER", "Spark master, where spark-submit does not set it")
+    session.add_argument("--hive", action="store_true", help="keep tables in the Hive metastore")
+
+    history = argparse.ArgumentParser(add_help=False)
+    history.add_argument("--database", default=SnapshotHistory.database, help="database of the history")
+    history.add_argument("--table", default=SnapshotHistory.table, help="table of the history")
+    history.add_argument("--location", help="folder of the history, for jobs that share no metastore")
+
+    size = argparse.ArgumentParser(add_help=False)
+    size.add_argument("list_size", nargs="?", type=int, default=LIST_SIZE, help="traders per list")
+
+    tables = argparse.ArgumentParser(add_help=False)
+    tables.add_argument("--tables", required=True, help="folder that holds bids.parquet, traders.parquet and the rest")
+
+    rank = command("rank", _rank, size, history, session)
+    setting(rank, "--bids", "BIDS_BATCH", "JSON-lines bid file or folder")
+    setting(rank, "--traders", "TRADERS_BATCH", "JSON-lines trader file or folder")
+    rank.add_argument("--at", type=instant, help="UTC time of the run, by default now; give it to make retries safe")
+    rank.add_argument("--strict", action="store_true", help="fail on a ten-character timestamp that is no integer")
+
+    fill = command("backfill", _backfill, size, tables, history, session)
+    fill.add_argument("--first-run", type=instant, required=True, help="UTC time of the first run")
+    fill.add_argument("--last-run", type=instant, required=True, help="UTC time of the last run")
+
+    advise = command("advise", _advise, history, session)
+    setting(advise, "--kafka", "KAFKA_BOOTSTRAP_SERVERS", "Kafka brokers")
+    setting(advise, "--vehicle-topic", "TOPIC_VEHICLE_AUCTION", "topic to read", VEHICLE_TOPIC)
+    setting(advise, "--advice-topic", "TOPIC_TRADERS_ADVICE", "topic to write", ADVICE_TOPIC)
+    setting(advise, "--checkpoint", "TRADERS_ADVICE_CHECKPOINT_DIR", "by default a folder in spark.checkpoint.dir")
+    advise.add_argument("--source-folder", help="read Parquet files of messages that arrive in this folder")
+    advise.add_argument("--sink-folder", help="write the advice to this folder")
+    advise.add_argument("--dead-letters", help="folder for the messages that get no advice")
+    advise.add_argument("--start", choices=("latest", "earliest"), default="latest", help="where a first start begins")
+    advise.add_argument("--catch-up", action="store_true", help="answer what has arrived, then stop")
+
+    report = command("report", _report, tables, session)
+    report.add_argument("plan", choices=PLANS, metavar="plan", help="one of those that the command `plans` lists")
+    report.add_argument("--output", help="new folder for the result")
+
+    command("plans", _plans)
+    return parser

@@ -1,0 +1,72 @@
+"""Pairs of traders with nearly the same vehicles, found with MinHash bands and then checked exactly."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from bidroster.operators.joins import skew_safe_join
+from bidroster.operators.overlap import jaccard
+from bidroster.storage.scratch import materialize
+
+# Band i is made of the minima i, i + 1 and i + 3, so two bands have at most one minimum in common. With 96 of each,
+# a pair of similarity 0.5 is found 97 times in 100 if its sets are tiny, and nearly always otherwise.
+_HASHES = 96
+_BAND_OFFSETS = (0, 1, 3)
+# The low bits of every hash tell which vehicle it came from.
+_VEHICLE_TAG = 0xFFFF
+
+
+def similar_pairs(entries: DataFrame, min_similarity: float = 0.5, min_size: int = 5) -> DataFrame:
+    """`trader_a` < `trader_b` and their exact Jaccard `similarity`. A few pairs near the threshold may be missed.
+
+    `entries` holds distinct pairs of `trader_id` and `vehicle_id`. It is read three times, so pass it materialized.
+    """
+    if min_similarity < 0.5:
+        raise ValueError("the bands miss many pairs below a similarity of 0.5; use overlapping_pairs for those")
+    candidates = _candidates(_signatures(entries, min_size), min_similarity)
+    of_a = entries.withColumnRenamed("trader_id", "trader_a")
+    of_b = entries.withColumnRenamed("trader_id", "trader_b")
+    return (
+        skew_safe_join(skew_safe_join(of_a, candidates, "trader_a"), of_b, ["trader_b", "vehicle_id"])
+        .groupBy("trader_a", "trader_b", "size_a", "size_b")
+        .agg(F.count("*").alias("shared"))
+        .select("trader_a", "trader_b", jaccard("shared", "size_a", "size_b").alias("similarity"))
+        .where(F.col("similarity") >= min_similarity)
+    )
+
+
+def _signatures(entries: DataFrame, min_size: int) -> DataFrame:
+    minima = ", ".join(
+        f"min((xxhash64(key, {seed}) & ~{_VEHICLE_TAG}) | (key & {_VEHICLE_TAG}))" for seed in range(_HASHES)
+    )
+    return materialize(
+        entries.select("trader_id", F.xxhash64("vehicle_id").alias("key"))
+        .groupBy("trader_id")
+        .agg(F.count("*").alias("size"), F.expr(f"array({minima})").alias("minima"))
+        .where(F.col("size") >= min_size)
+    )
+
+
+def _candidates(signatures: DataFrame, min_similarity: float) -> DataFrame:
+    """Pairs that agree on a band and are close enough in size.
+
+    Only bands drawn from three different vehicles count. Otherwise one vehicle on which everybody bids would put a
+    fixed share of all traders into a single bucket.
+    """
+
+    def tag(minimum: Column) -> Column:
+        return minimum.bitwiseAND(_VEHICLE_TAG)
+
+    first, second, third = (F.get("minima", (F.col("band") + offset) % _HASHES) for offset in _BAND_OFFSETS)
+    buckets = (
+        signatures.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(_HASHES - 1))))
+        .where((tag(first) != tag(second)) & (tag(first) != tag(third)) & (tag(second) != tag(third)))
+        .select(F.xxhash64(first, second, third).alias("bucket"), "trader_id", "size")
+    )
+    return (
+        buckets.toDF("bucket", "trader_a", "size_a")
+        .join(buckets.toDF("bucket", "trader_b", "size_b").hint("merge"), "bucket")
+        .where(F.col("trader_a") < F.col("trader_b"))
+        .where(F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= min_similarity)
+        .drop("bucket")
+        .distinct()
+    )
