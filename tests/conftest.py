@@ -38,6 +38,12 @@ def awkward_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(params=["awkward", "sample"])
+def market_dir(request):
+    """Each of the two marketplaces in turn."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
