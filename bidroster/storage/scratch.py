@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from bidroster.storage import files
 
@@ -40,10 +40,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like `materialize`, and also take whole-table aggregates on the way, without a second pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
-    return stored, observation.get
+    """Like `materialize`, and also return whole-table aggregates of what was stored.
+
+    An `Observation` would save reading the measured columns again, but in Spark 4.1 it leaves the session in a state
+    in which no fitted Spark ML classifier can be applied.
+    """
+    stored = materialize(rows)
+    return stored, stored.agg(*(value.alias(name) for name, value in measures.items())).first().asDict()
 
 
 @contextmanager

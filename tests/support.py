@@ -95,12 +95,17 @@ def assert_matches_sql(result, sql, data_dir):
     actual, expected = result.toArrow(), pa.table(duck(data_dir).sql(sql))
     assert [(f.name, _kind(f.type)) for f in actual.schema] == [(f.name, _kind(f.type)) for f in expected.schema]
     actual_rows, expected_rows = (in_order(zip(*table.to_pydict().values(), strict=True)) for table in (actual, expected))
-    for actual_row, expected_row in zip(actual_rows, expected_rows, strict=False):
+    assert_same_rows(actual_rows, expected_rows)
+    return len(actual_rows)
+
+
+def assert_same_rows(actual, expected, rel=1e-9):
+    """Equal lists of tuples, in which floats alone may differ by the relative error `rel`."""
+    for actual_row, expected_row in zip(actual, expected, strict=False):
         if actual_row != expected_row:
-            close = (pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in expected_row)
+            close = (pytest.approx(value, rel=rel) if isinstance(value, float) else value for value in expected_row)
             assert actual_row == tuple(close)
-    assert len(actual_rows) == len(expected_rows)
-    return len(actual_rows)
+    assert len(actual) == len(expected)
 
 
 def _kind(arrow_type):

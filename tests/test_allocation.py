@@ -26,8 +26,9 @@ def assert_lawful(result, data_dir, places=20, daily_limit=5):
             WHERE (coalesce(taken, 0) < {places} OR worst > trader_rank) AND coalesce(used, 0) < {daily_limit}""",
     }
     assert database.table("candidates").types == database.sql("FROM allocated").types
-    assert database.sql("FROM allocated").fetchone()
-    assert {name: found for name, query in breaches.items() if (found := database.sql(query).fetchmany(3))} == {}
+    assert database.sql("FROM allocated LIMIT 1").fetchall()
+    for law, query in breaches.items():
+        assert database.sql(query).limit(3).fetchall() == [], law
 
 
 def test_allocation_keeps_the_laws(spark, market_dir):

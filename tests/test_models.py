@@ -19,7 +19,7 @@ from bidroster.plans import models
 from bidroster.plans.dates import HOLD_OUT_FROM as CUT
 from bidroster.plans.shared_sql import statement, top_20
 from bidroster.sources.tables import Tables
-from tests.support import T0, assert_matches_sql, duck, messages, raw_bids, rows, trader
+from tests.support import T0, assert_matches_sql, assert_same_rows, duck, messages, raw_bids, rows, trader
 
 # Later auctions were still running when the last bids were delivered.
 SETTLED = f"opened_second < {instant('2025-04-25')}"
@@ -126,7 +126,7 @@ def test_later_bids_do_not_influence_predictions(spark, awkward_dir, predict):
     opened, bids = detailed_auctions(tables.messages), valid_bids(tables.bids)
     with_later = rows(predict(opened, tables.snapshots, bids))
     without_later = rows(predict(opened, tables.snapshots, bids.where(F.col("bid_time") < CUT)))
-    assert with_later == [pytest.approx(row, rel=1e-6) for row in without_later]
+    assert_same_rows(with_later, without_later, rel=1e-6)
 
 
 def test_category_predictions_are_official_and_depend_on_the_details_alone(spark, market_dir):
