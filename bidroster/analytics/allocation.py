@@ -1,121 +1,155 @@
 """Filling each auction's places with the best traders who have not reached their daily limit.
 
 The auctions of one category and day are interchangeable, so their places form one pool and the matching is between
-pools and traders. Pools offer their free places to their best available traders; a trader accepts offers up to its
-limit, and for good. A refusal leaves places free for the next pass. As a pool never skips a trader with capacity, a
-trader who is passed over has a full day. A few passes settle it, since each settles at least one more pool a day.
+pools and traders. In each pass the pools offer their free places to the next traders down their ranking, and a trader
+accepts offers up to its limit, for good. A refusal leaves places free for the next pass. As a pool never skips a
+trader with capacity, a trader who is passed over has a full day.
 """
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bidroster.functions.times import utc_date
-from bidroster.operators.joins import skew_safe_join
+from bidroster.operators.joins import spread
 from bidroster.operators.ordering import number_rows
 from bidroster.operators.ranking import LIST_SIZE
-from bidroster.storage.scratch import materialize, materialize_measured
+from bidroster.storage.scratch import materialize
+from bidroster.validation import require_positive
 
 _POOL = ["invite_day", "category"]
-_RANKS_PER_BLOCK = 1024
+_ALLOWANCE = ["invite_day", "trader_id"]
+_RANKS_PER_BLOCK = 256
+# Ever more traders are full, so each pass looks this many times further ahead for each free place than the one before.
+_LOOKAHEAD_GROWTH = 4
+_LEAST_LOOKAHEAD = 16
 
 
 def allocate_invitations(
     auctions: DataFrame, ranking: DataFrame, places: int = LIST_SIZE, daily_limit: int = 5
 ) -> DataFrame:
     """One row per invitation. `ranking` has every candidate's `trader_rank` in each of its categories, without gaps."""
+    require_positive(places=places, daily_limit=daily_limit)
     dated = auctions.where(F.isnotnull("category")).select(
         utc_date("opened_second").alias("invite_day"), "category", "vehicle_id"
     )
-    lots = materialize(number_rows(dated, _POOL, ["vehicle_id"], "lot"))
+    lots = number_rows(dated, _POOL, ["vehicle_id"], "lot")
     pools = lots.groupBy(*_POOL).agg(F.count("*").alias("lots"))
-    granted = _match(_candidates(pools, ranking, places, daily_limit), places, daily_limit)
+    blocked = ranking.select("category", "trader_id", "trader_rank", _block("trader_rank").alias("block"))
+    granted = _match(pools, materialize(blocked), places, daily_limit)
 
     # Places are dealt to the pool's auctions in turn. No trader holds more than there are auctions, so none repeats.
-    positions = F.sequence("before", F.col("before") + F.col("held") - 1)
-    dealt = _with_sum_of_better(granted, F.col("held")).withColumn("position", F.explode(positions))
+    positions = F.sequence("before", F.col("before") + F.col("accepted") - 1)
     return (
-        dealt.withColumn("lot", F.col("position") % F.col("lots") + 1)
+        _with_sum_of_better(granted, "accepted")
+        .withColumn("position", F.explode(positions))
+        .withColumn("lot", F.col("position") % F.col("lots") + 1)
         .join(lots, [*_POOL, "lot"])
         .select("vehicle_id", "trader_id", "category", "invite_day", "trader_rank")
     )
 
 
-def _block(rank: Column) -> Column:
-    return F.floor((rank - 1) / _RANKS_PER_BLOCK)
-
+def _match(pools: DataFrame, ranking: DataFrame, places: int, daily_limit: int) -> DataFrame:
+    """The offers of all passes of which some places were `accepted`.
 
-def _candidates(pools: DataFrame, ranking: DataFrame, places: int, daily_limit: int) -> DataFrame:
-    """Each pool with the traders that it could possibly reach.
-
-    Whoever ranks above an invited trader is in all of the pool's auctions, as at most `places` traders can be, or has a
-    full day, for which the day's places suffice only so often. Nobody beyond that rank can be invited.
+    Between passes a pool remembers its `free` places, the `next_rank` to ask and the places that this trader has
+    already (`next_holds`). A pass therefore handles a stretch of each unfilled pool's ranking, not all its traders.
     """
-    full_days = F.floor(F.sum("lots") * places / daily_limit)
-    reach = pools.groupBy("invite_day").agg((full_days + places + 1).alias("reach"))
     lengths = ranking.groupBy("category").agg(F.max("trader_rank").alias("length"))
-    blocks = (
-        pools.join(reach, "invite_day")
-        .join(lengths, "category")
-        .withColumn("block", F.explode(F.sequence(F.lit(0), _block(F.least("reach", "length")))))
-    )
+    start = {"free": places * F.col("lots"), "next_rank": F.lit(1), "next_holds": F.lit(0)}
+    unfilled = materialize(pools.join(lengths, "category").withColumns(start))
+    traders_needed = F.ceil(F.col("free") / F.least("lots", F.lit(daily_limit)))
+    granted = None
+    for number in count():
+        lookahead = F.greatest(traders_needed, F.lit(_LEAST_LOOKAHEAD)) * float(_LOOKAHEAD_GROWTH**number)
+        asking = unfilled.withColumn("last_rank", F.least(F.col("next_rank") + lookahead, "length").cast("bigint"))
+        candidates = _with_capacity(_candidates(asking, ranking), granted, daily_limit)
+        answers = materialize(_answer(_offer(candidates)))
+        granted = answers if granted is None else granted.union(answers)
+        unfilled = materialize(_still_unfilled(asking, answers))
+        if unfilled.isEmpty():
+            return granted.where(F.col("accepted") > 0)
+
+
+def _candidates(pools: DataFrame, ranking: DataFrame) -> DataFrame:
+    """Each pool with its traders from `next_rank` to `last_rank`, and the places that each `holds` in it."""
+    blocks = pools.withColumn("block", F.explode(F.sequence(_block("next_rank"), _block("last_rank"))))
     return (
-        skew_safe_join(ranking.withColumn("block", _block(F.col("trader_rank"))), blocks, ["category", "block"])
-        .where(F.col("trader_rank") <= F.col("reach"))
-        .select(*_POOL, "lots", "block", "trader_id", "trader_rank")
+        spread(blocks, "category", "block")
+        .join(ranking.hint("merge"), ["category", "block"])
+        .where(F.col("trader_rank").between(F.col("next_rank"), F.col("last_rank")))
+        .withColumn("holds", F.when(F.col("trader_rank") == F.col("next_rank"), F.col("next_holds")).otherwise(0))
     )
 
 
-def _match(candidates: DataFrame, places: int, daily_limit: int) -> DataFrame:
-    """The candidates who get places in their pool, with the number `held`."""
-    state = candidates.withColumns({"held": F.lit(0), "capacity": F.lit(daily_limit)})
-    # Traders answer small pools first, which would otherwise go down their short lists in many small steps.
-    day_of_trader = Window.partitionBy("invite_day", "trader_id")
-    earlier_offers = day_of_trader.orderBy("lots", "category").rowsBetween(Window.unboundedPreceding, -1)
-    all_offers = earlier_offers.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    while True:
-        room = F.least("capacity", F.col("lots") - F.col("held"))
-        free = places * F.col("lots") - F.col("filled") - F.col("before")
-        offers = _with_sum_of_better(state, room).withColumn("offer", F.greatest(F.least(room, free), F.lit(0)))
-        left = F.col("capacity") - F.coalesce(F.sum("offer").over(earlier_offers), F.lit(0))
-        answered = offers.withColumns(
-            {
-                "accepted": F.greatest(F.least("offer", left), F.lit(0)),
-                "capacity": F.greatest(F.col("capacity") - F.sum("offer").over(all_offers), F.lit(0)),
-            }
-        )
-        state, measured = materialize_measured(
-            answered.select(
-                *candidates.columns,
-                (F.col("held") + F.col("accepted")).alias("held"),
-                "capacity",
-                (F.col("offer") > F.col("accepted")).alias("refused"),
-            ),
-            refusals=F.count_if("refused"),
-        )
-        if not measured["refusals"]:
-            return state.where(F.col("held") > 0)
-        state = state.where((F.col("held") > 0) | (F.col("capacity") > 0))
+def _with_capacity(candidates: DataFrame, granted: DataFrame | None, daily_limit: int) -> DataFrame:
+    """Add `capacity`: how many more invitations the trader takes on that day."""
+    if granted is None:
+        return candidates.withColumn("capacity", F.lit(daily_limit))
+    left = granted.groupBy(*_ALLOWANCE).agg((daily_limit - F.sum("accepted")).alias("capacity"))
+    return candidates.join(left, _ALLOWANCE, "left").fillna(daily_limit, ["capacity"])
 
 
-def _with_sum_of_better(state: DataFrame, amount: Column) -> DataFrame:
-    """Add `before`, the sum of `amount` over the pool's better-ranked traders, and the places the pool has `filled`.
+def _offer(candidates: DataFrame) -> DataFrame:
+    """The candidates that get an `offer`: best first, each as much as it could take, until the pool runs out."""
+    room = F.least("capacity", F.col("lots") - F.col("holds"))
+    return (
+        _with_sum_of_better(candidates.withColumn("room", room).where(F.col("room") > 0), "room")
+        .withColumn("offer", F.least("room", F.col("free") - F.col("before")))
+        .where(F.col("offer") > 0)
+    )
 
-    The sum runs over blocks of ranks first and inside each block afterwards, so no task holds a whole pool.
-    """
 
-    def sum_before(column: Column | str, window: WindowSpec) -> Column:
-        return F.coalesce(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+def _answer(offers: DataFrame) -> DataFrame:
+    """Add the places `accepted`. Small pools come first, as they would go down their lists in many small steps."""
+    earlier_offers = _sum_before("offer", Window.partitionBy(*_ALLOWANCE).orderBy("lots", "category"))
+    accepted = F.greatest(F.least("offer", F.col("capacity") - earlier_offers), F.lit(0)).alias("accepted")
+    return offers.select(*_POOL, "lots", "block", "trader_id", "trader_rank", "holds", "offer", accepted)
 
-    pool = Window.partitionBy(*_POOL)
-    offsets = (
-        state.groupBy(*_POOL, "block")
-        .agg(F.sum(amount).alias("amount"), F.sum("held").alias("held"))
+
+def _still_unfilled(pools: DataFrame, answers: DataFrame) -> DataFrame:
+    """The pools that have both free places and traders left after a pass, and where each goes on."""
+    progress = answers.groupBy(*_POOL).agg(
+        F.sum("offer").alias("offered"),
+        F.sum("accepted").alias("filled"),
+        F.max("trader_rank").alias("last_asked"),
+        F.max_by(F.col("holds") + F.col("accepted"), "trader_rank").alias("last_holds"),
+    )
+    # The last trader asked may have been offered less than it could take, unless the stretch had too few takers.
+    used_up_stretch = F.col("offered") < F.col("free")
+    return (
+        pools.join(progress, _POOL, "left")
+        .fillna(0, ["offered", "filled"])
         .select(
             *_POOL,
-            "block",
-            sum_before("amount", pool.orderBy("block")).alias("offset"),
-            F.sum("held").over(pool).alias("filled"),
+            "lots",
+            "length",
+            (F.col("free") - F.col("filled")).alias("free"),
+            F.when(used_up_stretch, F.col("last_rank") + 1).otherwise(F.col("last_asked")).alias("next_rank"),
+            F.when(used_up_stretch, 0).otherwise(F.col("last_holds")).alias("next_holds"),
         )
+        .where((F.col("free") > 0) & (F.col("next_rank") <= F.col("length")))
+    )
+
+
+def _with_sum_of_better(rows: DataFrame, amount: str) -> DataFrame:
+    """Add `before`, the sum of `amount` over the pool's better-ranked rows.
+
+    The sum runs over blocks of ranks first and inside each block afterwards, so no task holds a whole pool.
+    """
+    offsets = (
+        rows.groupBy(*_POOL, "block")
+        .agg(F.sum(amount).alias("total"))
+        .select(*_POOL, "block", _sum_before("total", Window.partitionBy(*_POOL).orderBy("block")).alias("offset"))
     )
-    in_block = sum_before(amount, Window.partitionBy(*_POOL, "block").orderBy("trader_rank"))
-    return state.join(offsets, [*_POOL, "block"]).withColumn("before", F.col("offset") + in_block).drop("offset")
+    in_block = _sum_before(amount, Window.partitionBy(*_POOL, "block").orderBy("trader_rank"))
+    return rows.join(offsets, [*_POOL, "block"]).withColumn("before", F.col("offset") + in_block)
+
+
+def _sum_before(amount: str, window: WindowSpec) -> Column:
+    return F.coalesce(F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+
+def _block(rank: str) -> Column:
+    return F.floor((F.col(rank) - 1) / _RANKS_PER_BLOCK)

@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bidroster.functions.aggregates import sum_if
+from bidroster.functions.times import WEEK
 from bidroster.operators.snapshots import RUN, list_places, run_second, run_spans, with_run_in_force
+from bidroster.operators.traders import specialisations
 from bidroster.operators.vehicles import parse_vehicles
 
 
 def run_audit(snapshots: DataFrame, messages: DataFrame) -> DataFrame:
-    """One row per run: its gap to the run before, whether it was stored twice, and the messages that it had to serve."""
+    """One row per run: its gap to the run before, whether it was stored twice, and the messages it had to serve."""
     snapshots = _in_whole_seconds(snapshots)
     stored = snapshots.groupBy(RUN, "category").agg(F.count("*").alias("copies"))
     named = parse_vehicles(messages).where(F.isnotnull("category"))
@@ -24,7 +27,7 @@ def run_audit(snapshots: DataFrame, messages: DataFrame) -> DataFrame:
             F.count_if(F.col("copies") > 0).alias("n_categories"),
             (F.max("copies") > 1).alias("is_doubled"),
             F.sum("messages").alias("n_messages"),
-            F.sum(F.when(F.col("copies") == 0, F.col("messages")).otherwise(0)).alias("n_unserved"),
+            sum_if(F.col("copies") == 0, F.col("messages")).alias("n_unserved"),
         )
         .join(gaps, RUN, "left")
         .select(run_second(), "n_categories", "is_doubled", "gap_seconds", "n_messages", "n_unserved")
@@ -53,5 +56,31 @@ def rank_changes(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def stale_places(
+    snapshot: DataFrame, raw_traders: DataFrame, bids: DataFrame, as_of: int, max_silence: int = WEEK
+) -> DataFrame:
+    """The places of a snapshot that are probably wasted, each with the first `reason` that applies.
+
+    The trader is 'not_on_file', has 'left_category', or has been 'silent' for over `max_silence` seconds at `as_of`.
+    """
+    on_file = raw_traders.select("trader_id", F.lit(True).alias("is_on_file")).distinct()
+    declared = specialisations(raw_traders).withColumn("is_declared", F.lit(True))
+    placed = bids.where(F.col("bid_time") <= as_of)
+    last_bids = placed.groupBy("trader_id").agg(F.max("bid_time").alias("last_bid_time"))
+    reason = (
+        F.when(F.isnull("is_on_file"), "not_on_file")
+        .when(F.isnull("is_declared"), "left_category")
+        .when(F.isnull("last_bid_time") | (F.col("last_bid_time") < as_of - max_silence), "silent")
+    )
+    return (
+        list_places(snapshot, ["category"])
+        .join(on_file, "trader_id", "left")
+        .join(last_bids, "trader_id", "left")
+        .join(declared, ["trader_id", "category"], "left")
+        .select("category", "list_rank", "trader_id", "last_bid_time", reason.alias("reason"))
+        .where(F.isnotnull("reason"))
+    )
+
+
 def _in_whole_seconds(snapshots: DataFrame) -> DataFrame:
     return snapshots.withColumn(RUN, F.timestamp_seconds(F.unix_seconds(RUN)))

@@ -6,6 +6,7 @@ One trader may hold a large share of all bids, so nothing here sorts a trader's
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bidroster.functions.aggregates import sum_if
 from bidroster.functions.times import HOUR, MINUTE, period
 from bidroster.operators.joins import skew_safe_join
 
@@ -60,7 +61,7 @@ def pace(bids: DataFrame, span: int = MINUTE, burst_size: int = BURST_SIZE) -> D
             F.sum("count").alias("bid_count"),
             F.max("load").alias("peak_load"),
             earliest_peak["bid_time"].alias("peak_time"),
-            F.sum(F.when(F.col("load") >= burst_size, F.col("count")).otherwise(0)).alias("burst_bids"),
+            sum_if(F.col("load") >= burst_size, F.col("count")).alias("burst_bids"),
         )
     )
 

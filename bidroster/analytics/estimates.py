@@ -72,7 +72,7 @@ def heavy_bidders(bids: DataFrame, share: float = 0.002) -> DataFrame:
 
 
 def delay_quantiles(bids: DataFrame, auctions: DataFrame, accuracy: int = 5000) -> DataFrame:
-    """Per category, percentiles of the seconds from opening to bid, within 1 / `accuracy` in rank. Needs distinct bids."""
+    """Per category, percentiles of the seconds from opening to each distinct bid, within 1 / `accuracy` in rank."""
     percents = (50, 90, 99)
     delay = F.col("bid_time") - F.col("opened_second")
     quantiles = F.percentile_approx(delay, [percent / 100 for percent in percents], accuracy)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidroster.analytics.rankings import by_own_category
+from bidroster.functions.aggregates import sum_if
 from bidroster.operators.bids import distinct_bids, participations, valid_bids
 from bidroster.operators.joins import skew_safe_join
 from bidroster.operators.ranking import LIST_SIZE, in_categories, leaders, top_traders, trader_values
@@ -20,7 +21,8 @@ _SPECIALITY = ["trader_id", "category"]
 
 def category_participations(raw_bids: DataFrame, auctions: DataFrame) -> DataFrame:
     """One row per trader and named category in which it bid, with the number of those auctions as `n_auctions`."""
-    entered = skew_safe_join(participations(valid_bids(raw_bids)), auctions.where(F.isnotnull("category")), "vehicle_id")
+    named = auctions.where(F.isnotnull("category"))
+    entered = skew_safe_join(participations(valid_bids(raw_bids)), named, "vehicle_id")
     return entered.groupBy(*_SPECIALITY).agg(F.count("*").alias("n_auctions"))
 
 
@@ -32,7 +34,7 @@ def list_coverage(
     reached = (
         F.struct(
             F.lit(size).alias("list_size"),
-            F.sum(F.when(F.col("trader_rank") <= size, F.col("n_auctions")).otherwise(0)).alias("n_covered"),
+            sum_if(F.col("trader_rank") <= size, F.col("n_auctions")).alias("n_covered"),
         )
         for size in list_sizes
     )

@@ -7,11 +7,14 @@ category first and meet the lists afterwards, rather than expanding every auctio
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidroster.functions.times import DAY
+from bidroster.functions.aggregates import sum_if
+from bidroster.functions.times import DAY, utc_date
+from bidroster.operators.advice import invitations
 from bidroster.operators.bids import participations
 from bidroster.operators.joins import skew_safe_join
 from bidroster.operators.ranking import LIST_SIZE, leaders
 from bidroster.operators.snapshots import RUN, list_places, with_run_in_force
+from bidroster.operators.vehicles import parse_vehicles
 
 RESPONSE_TIME = 3 * DAY
 _LIST = [RUN, "category"]
@@ -63,13 +66,53 @@ def overlooked_traders(
 ) -> DataFrame:
     """In each category, the traders who most often bid on auctions without an invitation. Bids may repeat."""
     dated = with_run_in_force(auctions.where(F.isnotnull("category")), snapshots, how="left")
-    uninvited = F.when(F.isnull("list_rank"), F.col("count")).otherwise(0)
+    uninvited = sum_if(F.isnull("list_rank"), F.col("count"))
     scores = (
         skew_safe_join(participations(bids), dated, "vehicle_id")
         .groupBy(*_PLACE)
         .count()
         .join(list_places(snapshots), _PLACE, "left")
         .groupBy("category", "trader_id")
-        .agg(F.sum("count").alias("n_auctions"), F.sum(uninvited).alias("n_uninvited"))
+        .agg(F.sum("count").alias("n_auctions"), uninvited.alias("n_uninvited"))
     )
     return leaders(scores.where(F.col("n_uninvited") > 0), list_size, by=("n_uninvited",))
+
+
+def daily_load(auctions: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """How many invitations each trader got on each day, and in how many categories."""
+    opened = with_run_in_force(auctions, snapshots).groupBy(*_LIST, utc_date("opened_second").alias("invite_day"))
+    return (
+        opened.count()
+        .join(list_places(snapshots), _LIST)
+        .groupBy("trader_id", "invite_day")
+        .agg(F.sum("count").alias("n_invitations"), F.count_distinct("category").alias("n_categories"))
+    )
+
+
+def corrections(messages: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Whom to 'invite' after all, and whose invitation to 'withdraw', where a vehicle's category was corrected.
+
+    The correction is the last message that names a category, and it meets the list in force when it was sent.
+    A trader who is on that list as well as on the first one needs no `action` and has no row.
+    """
+    message = F.struct("sent_at", "message_id", "category")
+    corrected = (
+        parse_vehicles(messages)
+        .where(F.isnotnull("vehicle_id"))
+        .groupBy("vehicle_id")
+        .agg(F.min(message).alias("first"), F.max(F.when(F.isnotnull("category"), message)).alias("last"))
+        .where(~F.col("first.category").eqNullSafe(F.col("last.category")))
+    )
+    both_messages = corrected.select(
+        "vehicle_id",
+        F.col("first.category").alias("announced_category"),
+        F.col("last.category").alias("corrected_category"),
+        F.explode(F.create_map(F.lit("withdraw"), "first", F.lit("invite"), "last")).alias("action", "message"),
+    )
+    return (
+        invitations(both_messages.select("*", "message.sent_at", "message.category"), snapshots)
+        .groupBy("vehicle_id", "announced_category", "corrected_category", "trader_id")
+        .agg((F.count("*") == 1).alias("on_one_list"), F.first("action").alias("action"))
+        .where("on_one_list")
+        .drop("on_one_list")
+    )

@@ -1,6 +1,6 @@
 """Supply and demand, per auction and per week. `bids` are distinct valid bids."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidroster.functions.times import utc_monday
@@ -54,3 +54,36 @@ def supply_and_demand(auctions: DataFrame, bids: DataFrame) -> DataFrame:
         )
         .select("grain", "category", "week_start", "n_auctions", "n_without_bids", "n_bids", "n_bidders")
     )
+
+
+def concentration(entries: DataFrame) -> DataFrame:
+    """How much each category depends on few bidders. `entries` has the `n_auctions` of each trader and category.
+
+    `effective_bidders` is the inverse Herfindahl index: so many equally active traders would be as concentrated.
+    """
+    total = F.sum("n_auctions")
+    return entries.groupBy("category").agg(
+        F.count("*").alias("n_bidders"),
+        total.alias("n_participations"),
+        (F.max("n_auctions") / total).alias("leader_share"),
+        (F.pow(total, 2) / F.sum(F.pow("n_auctions", 2))).alias("effective_bidders"),
+    )
+
+
+def retention(auctions: DataFrame, bids: DataFrame) -> DataFrame:
+    """Of the traders who first bid in each `cohort_week`, how many bid again so many `weeks_later`. Bids may repeat.
+
+    A bid counts in the week in which its auction opened, so that an absurd timestamp founds no cohort.
+    """
+    weekly = auctions.select("vehicle_id", utc_monday("opened_second").alias("week"))
+    cohort_size = F.max("n_active").over(Window.partitionBy("cohort_week"))
+    # Each window has one row per week at most.
+    return (
+        skew_safe_join(bids, weekly, "vehicle_id")
+        .select("trader_id", "week")
+        .distinct()
+        .withColumn("cohort_week", F.min("week").over(Window.partitionBy("trader_id")))
+        .groupBy("cohort_week", (F.date_diff("week", "cohort_week") / 7).cast("int").alias("weeks_later"))
+        .agg(F.count("*").alias("n_active"))
+        .withColumn("retention", F.col("n_active") / cohort_size)
+    )

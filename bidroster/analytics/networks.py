@@ -11,6 +11,10 @@ from bidroster.operators.ordering import with_previous
 from bidroster.operators.overlap import overlapping_pairs
 from bidroster.storage.scratch import materialize
 
+# Two traders are linked if they have this many vehicles in common, and these are this share of those either bid on.
+LINK_VEHICLES = 5
+LINK_JACCARD = 0.25
+
 
 def co_bidders(bids: DataFrame, min_shared: int = 3) -> DataFrame:
     """All pairs of traders who bid on at least `min_shared` of the same vehicles."""
@@ -22,17 +26,10 @@ def lookalikes(bids: DataFrame, min_similarity: float = 0.5, min_vehicles: int =
     return similar_pairs(materialize(participations(bids)), min_similarity, min_vehicles)
 
 
-def rings(bids: DataFrame, min_shared: int = 5, min_jaccard: float = 0.25) -> DataFrame:
-    """Every trader that is linked to another by common vehicles, with its ring: all that it reaches along links.
-
-    Accounts with exactly the same vehicles are all linked to each other. One stands in for its twins, so a farm of
-    such accounts costs as much as a single trader rather than a link for every pair.
-    """
-    entries = materialize(participations(bids))
-    members = materialize(_twins(entries, min_shared))
+def rings(bids: DataFrame, min_shared: int = LINK_VEHICLES, min_jaccard: float = LINK_JACCARD) -> DataFrame:
+    """Every trader that is linked to another by common vehicles, with its ring: all that it reaches along links."""
+    members, pairs = _links(materialize(participations(bids)), min_shared, min_jaccard)
     stand_ins = members.where(F.col("trader_id") == F.col("node"))
-    own_entries = materialize(skew_safe_join(entries, stand_ins, "trader_id", "left_semi"))
-    pairs = overlapping_pairs(own_entries, min_shared, min_jaccard)
     links = materialize(pairs.select(F.col("trader_a").alias("a"), F.col("trader_b").alias("b")))
 
     with_twins = stand_ins.where(F.col("accounts") > 1)
@@ -52,8 +49,30 @@ def rings(bids: DataFrame, min_shared: int = 5, min_jaccard: float = 0.25) -> Da
     )
 
 
+def closest_links(entries: DataFrame, min_shared: int = LINK_VEHICLES, min_jaccard: float = LINK_JACCARD) -> DataFrame:
+    """Each linked trader of the materialized `entries`, with its greatest Jaccard similarity as `closest_overlap`."""
+    members, pairs = _links(entries, min_shared, min_jaccard)
+    return (
+        pairs.select(F.explode(F.array("trader_a", "trader_b")).alias("trader_id"), "jaccard")
+        .union(members.where(F.col("accounts") > 1).select("trader_id", F.lit(1.0)))
+        .groupBy("trader_id")
+        .agg(F.max("jaccard").alias("closest_overlap"))
+    )
+
+
+def _links(entries: DataFrame, min_shared: int, min_jaccard: float) -> tuple[DataFrame, DataFrame]:
+    """The traders as groups of twins, and the linked pairs among those that stand in for the groups.
+
+    Accounts with exactly the same vehicles are all linked to each other. One stands in for its twins, so a farm of
+    such accounts costs as much as a single trader rather than a link for every pair.
+    """
+    members = materialize(_twins(entries, min_shared))
+    stand_ins = members.where(F.col("trader_id") == F.col("node"))
+    return members, overlapping_pairs(entries, min_shared, min_jaccard, among=stand_ins)
+
+
 def _twins(entries: DataFrame, min_size: int) -> DataFrame:
-    """Each trader with the least trader (`node`) and the number of `accounts` that have exactly its vehicles.
+    """Each trader with its `size`, and the least (`node`) and the number of the `accounts` with exactly its vehicles.
 
     Sets are compared by their size and a 120-bit fingerprint.
     """
@@ -65,7 +84,7 @@ def _twins(entries: DataFrame, min_size: int) -> DataFrame:
         .where(F.col("fingerprint.size") >= min_size)
     )
     groups = sets.groupBy("fingerprint").agg(F.min("trader_id").alias("node"), F.count("*").alias("accounts"))
-    return skew_safe_join(sets, groups, "fingerprint").drop("fingerprint")
+    return skew_safe_join(sets, groups, "fingerprint").select("trader_id", "fingerprint.size", "node", "accounts")
 
 
 def outbid_edges(bids: DataFrame) -> DataFrame:
@@ -81,7 +100,7 @@ def outbid_edges(bids: DataFrame) -> DataFrame:
 
 
 def influence(bids: DataFrame, iterations: int = 20) -> DataFrame:
-    """Each bidder's PageRank among those who outbid each other: beating strong bidders counts, not placing many bids."""
+    """Each bidder's PageRank among those who outbid each other: beating strong bidders counts, not volume."""
     edges = materialize(outbid_edges(bids))
     scores = page_rank(bids.select(F.col("trader_id").alias("node")).distinct(), edges, iterations)
     wins = edges.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("outbid_count"))

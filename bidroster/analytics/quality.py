@@ -1,11 +1,12 @@
 """Where the input loses rows, traders or vehicles on the way to the advice."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bidroster.functions.aggregates import sum_if
 from bidroster.functions.texts import has_id_length, loose_spelling, split_categories
 from bidroster.functions.times import HOUR
-from bidroster.operators.bids import delivered_second, distinct_bids, first_deliveries, is_valid_bid, valid_bids
+from bidroster.operators.bids import BID_KEY, bid_time, delivered_second, distinct_bids, is_valid_bid
 from bidroster.operators.traders import specialisations
 from bidroster.operators.vehicles import parse_vehicles
 
@@ -15,29 +16,23 @@ def delivery_quality(delivered_bids: DataFrame, late_after: int = 12 * HOUR) ->
 
     `n_late` counts the new bids that were placed more than `late_after` seconds before the delivery.
     """
-    rows = delivered_bids.groupBy(delivered_second()).agg(
-        F.count("*").alias("n_rows"), F.count_if(is_valid_bid()).alias("n_valid")
-    )
-    held = valid_bids(delivered_bids, delivered_second()).distinct()
-    bids = held.groupBy("delivered_second").agg(F.count("*").alias("n_bids"))
-    is_late = F.col("first_delivered") - F.col("bid_time") > late_after
-    new = (
-        first_deliveries(delivered_bids)
-        .groupBy(F.col("first_delivered").alias("delivered_second"))
-        .agg(F.count("*").alias("n_new"), F.count_if(is_late).alias("n_late"))
-    )
+    # Invalid rows count as copies of one null bid. A window below then has one row per delivery at most.
+    bid = F.when(is_valid_bid(), F.struct(bid_time(), "trader_id", "vehicle_id"))
+    held = delivered_bids.select(bid.alias("bid"), delivered_second()).select("bid.*", "delivered_second")
+    is_bid = F.isnotnull("bid_time")
+    is_new = is_bid & (F.col("delivered_second") == F.col("first_delivered"))
     return (
-        rows.join(bids, "delivered_second", "left")
-        .join(new, "delivered_second", "left")
-        .fillna(0, ["n_bids", "n_new", "n_late"])
-        .select(
-            "delivered_second",
-            "n_rows",
-            (F.col("n_rows") - F.col("n_valid")).alias("n_invalid"),
-            (F.col("n_valid") - F.col("n_bids")).alias("n_repeated"),
-            (F.col("n_bids") - F.col("n_new")).alias("n_redelivered"),
-            "n_new",
-            "n_late",
+        held.groupBy(*BID_KEY, "delivered_second")
+        .count()
+        .withColumn("first_delivered", F.min("delivered_second").over(Window.partitionBy(*BID_KEY)))
+        .groupBy("delivered_second")
+        .agg(
+            F.sum("count").alias("n_rows"),
+            sum_if(~is_bid, F.col("count")).alias("n_invalid"),
+            sum_if(is_bid, F.col("count") - 1).alias("n_repeated"),
+            F.count_if(is_bid & ~is_new).alias("n_redelivered"),
+            F.count_if(is_new).alias("n_new"),
+            F.count_if(is_new & (F.col("delivered_second") - F.col("bid_time") > late_after)).alias("n_late"),
         )
     )
 

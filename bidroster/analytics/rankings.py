@@ -43,7 +43,7 @@ def by_recency(
 def rolling(
     bids: DataFrame, specialised: DataFrame, start: int, end: int, list_size: int = LIST_SIZE, window_days: int = 7
 ) -> DataFrame:
-    """A ranking over the trailing days for each day from that of `start` to that of `end`, with the rank a day before."""
+    """A ranking over the trailing days for each day from `start` to `end`, with the rank a day before."""
     first_day, last_day = start // DAY, end // DAY
     day = F.col("day")
     days_counted = F.sequence(F.greatest(day, F.lit(first_day)), F.least(day + (window_days - 1), F.lit(last_day)))
@@ -71,7 +71,7 @@ def rolling(
 def with_ties(values: DataFrame, list_size: int = LIST_SIZE) -> DataFrame:
     """The lists made from each trader's `category_value`, extended by all traders tied at the cut-off.
 
-    A tie can be as large as its category, so shared ranks come from counts per value and not from a window over traders.
+    A tie can be as large as its category, so shared ranks come from counts per value, not from a window over traders.
     """
     level = ["category", "category_value"]
     best_value_first = F.desc("category_value")

@@ -35,7 +35,7 @@ class IncrementalRanking:
         self._counts = BatchFolder(f"{path}/counts", "trader_id string, category_value bigint, added_bids bigint")
 
     def add(self, bids: DataFrame, delivery: int) -> None:
-        """Count a delivery of distinct bids. Deliveries come in rising numbers, and one that repeats changes nothing."""
+        """Count a delivery of distinct bids. Deliveries come in rising numbers; one that repeats changes nothing."""
         spark = bids.sparkSession
         self._bids.merge(bids, delivery)
         last_counted = max(self._counts.batch_ids(spark), default=-1)

@@ -4,20 +4,28 @@ import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bidroster.operators.bids import bid_values
 from bidroster.operators.ranking import LIST_SIZE, as_lists, top_traders
+from bidroster.operators.snapshots import list_turnover, newest_snapshot
 from bidroster.operators.traders import specialisations
 from bidroster.sources.json_lines import read_bid_file, read_trader_file
 from bidroster.storage.history import SnapshotHistory
 from bidroster.validation import require_integer, require_text
 
 
+class ImplausibleRunError(RuntimeError):
+    """A run would replace too much of the lists in force. Its lists stay in the staging table for inspection."""
+
+
 @dataclass(frozen=True)
 class RankingSettings:
     """What a ranking run reads and where it stores its snapshot.
 
     With `strict`, a bid whose ten-character timestamp is no integer fails the run instead of being dropped.
+    With `max_turnover`, a run is not published if it would drop more than that share of all places in the lists in
+    force, as one on a truncated file would.
     """
 
     bids_path: str
@@ -25,10 +33,13 @@ class RankingSettings:
     list_size: int = LIST_SIZE
     history: SnapshotHistory = SnapshotHistory()
     strict: bool = False
+    max_turnover: float | None = None
 
     def __post_init__(self) -> None:
         require_text(bids_path=self.bids_path, traders_path=self.traders_path, history=self.history)
         require_integer(list_size=self.list_size)
+        if self.max_turnover is not None and not 0 <= self.max_turnover <= 1:
+            raise ValueError("max_turnover must be a share from 0 to 1")
 
 
 def prepare_bids(spark: SparkSession, bids_path: str, strict: bool = False) -> DataFrame:
@@ -47,18 +58,30 @@ def rank_files(spark: SparkSession, settings: RankingSettings) -> DataFrame:
     return top_traders(bids, traders, settings.list_size, settings.strict)
 
 
-def store_ranking(ranked: DataFrame, history: SnapshotHistory, run_time: int | None = None) -> int:
+def store_ranking(
+    ranked: DataFrame, history: SnapshotHistory, run_time: int | None = None, max_turnover: float | None = None
+) -> int:
     """Stage a ranking's lists and append them to the history under `run_time`, by default now, which is returned.
 
     A run that stopped at any point can be started again with the same `run_time`; it is stored once.
     """
-    history.create(ranked.sparkSession)
+    spark = ranked.sparkSession
+    history.create(spark)
     history.stage(as_lists(ranked))
+    if max_turnover is not None:
+        _check_turnover(spark, history, max_turnover)
     run_time = int(time.time()) if run_time is None else run_time
-    history.publish_staged(ranked.sparkSession, run_time)
+    history.publish_staged(spark, run_time)
     return run_time
 
 
 def run_ranking(spark: SparkSession, settings: RankingSettings, run_time: int | None = None) -> int:
     """The whole job. Returns the snapshot's time in epoch seconds."""
-    return store_ranking(rank_files(spark, settings), settings.history, run_time)
+    return store_ranking(rank_files(spark, settings), settings.history, run_time, settings.max_turnover)
+
+
+def _check_turnover(spark: SparkSession, history: SnapshotHistory, max_turnover: float) -> None:
+    changes = list_turnover(newest_snapshot(history.read(spark)), history.staged(spark))
+    leaving, listed = changes.agg(F.sum("n_leaving"), F.sum(F.col("n_leaving") + F.col("n_staying"))).first()
+    if listed and leaving / listed > max_turnover:
+        raise ImplausibleRunError(f"the lists in {history.staging_name} would drop {leaving} of {listed} places")

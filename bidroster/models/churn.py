@@ -22,7 +22,8 @@ def predict_churn(bids: DataFrame, cut: int, horizon_days: int = 14) -> DataFram
         )
     )
     earlier, now = (_traders_at(days, today, horizon_days) for today in (-horizon_days, 0))
-    return with_probability(earlier, now, F.col("went_quiet"), _FEATURES).select("trader_id", "went_quiet", "probability")
+    predicted = with_probability(earlier, now, F.col("went_quiet"), _FEATURES)
+    return predicted.select("trader_id", "went_quiet", "probability")
 
 
 def _traders_at(days: DataFrame, today: int, horizon_days: int) -> DataFrame:

@@ -1,8 +1,8 @@
 """Sub-markets: communities of traders who compete for the same vehicles.
 
-The search maximises modularity on the graph of traders and vehicles itself (Barber, 2007), so pairs of traders are never
-formed. The busiest traders each start a community. Vehicles and traders then take turns to join the community that
-they have most more to do with than chance would give, and in between, communities that belong together are merged.
+The search maximises modularity on the graph of traders and vehicles itself (Barber, 2007), so pairs of traders are
+never formed. The busiest traders each start a community. Vehicles and traders then take turns to join the community
+in which their neighbours most exceed what chance would give. In between, communities that belong together are merged.
 """
 
 import numpy as np
@@ -40,7 +40,9 @@ def find_communities(bids: DataFrame, n_seeds: int = 256, sweeps: int = 2) -> Da
         F.col("degree").alias("n_vehicles"),
         (F.coalesce("inside", "degree") / F.col("degree")).alias("loyalty"),
     )
-    names = labelled.groupBy("label").agg(F.min("trader_id").alias("community_id"), F.count("*").alias("community_size"))
+    names = labelled.groupBy("label").agg(
+        F.min("trader_id").alias("community_id"), F.count("*").alias("community_size")
+    )
     return skew_safe_join(labelled, names, "label").select(
         "trader_id", "community_id", "community_size", "n_vehicles", "loyalty"
     )

@@ -38,10 +38,9 @@ def learn_invitation_lists(auctions: DataFrame, bids: DataFrame, cut: int, list_
     segments = upcoming.select(*_SEGMENT).distinct()
     in_market = weights.groupBy("trader_id").agg((F.sum("weight") / (market["total"] or 1.0)).alias("score"))
     market_list = in_market.orderBy(*best_first("score")).limit(list_size).agg(F.collect_list("trader_id")).scalar()
-    from_market = segments.select("category").distinct().withColumn("listed", market_list)
-    in_category = materialize(
-        _refine(weights, ["category"], in_market, from_market.select("category", F.explode("listed").alias("trader_id")))
-    )
+    categories = segments.select("category").distinct().withColumn("listed", market_list)
+    from_market = categories.select("category", F.explode("listed").alias("trader_id"))
+    in_category = materialize(_refine(weights, ["category"], in_market, from_market))
     from_category = skew_safe_join(segments, leaders(in_category, list_size, by=["score"]), "category")
     in_segment = _refine(weights, _SEGMENT, in_category, from_category)
     lists = leaders(in_segment, list_size, by=["score"], within=_SEGMENT)

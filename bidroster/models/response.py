@@ -53,7 +53,7 @@ def predict_responses(auctions: DataFrame, snapshots: DataFrame, bids: DataFrame
 
 
 def _with_record(invited: DataFrame, tallies: DataFrame, week: int) -> DataFrame:
-    """Add the log odds that the trader answered before `week`: overall, of late, in this category and for this brand."""
+    """Add the log odds that the trader answered before `week`: overall, of late, by category and by brand."""
 
     def tally(counts: Column) -> Column:
         return F.struct(*(F.sum(F.when(counts, F.col(name))).alias(name) for name in ("asked", "answered")))

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidroster.analytics.behaviour import pace
+from bidroster.analytics.networks import closest_links
 from bidroster.functions.times import DAY, HOUR, MINUTE
 from bidroster.operators.joins import skew_safe_join
-from bidroster.operators.overlap import overlapping_pairs
 from bidroster.storage.scratch import materialize, materialize_measured
 
 # The measurements behind each of the three scores.
@@ -65,17 +65,11 @@ def _measure(bids: DataFrame, auctions: DataFrame, night_ends: int) -> DataFrame
             share(F.pmod("entered", F.lit(DAY)) < night_ends).alias("night_share"),
         )
     )
-    company = (
-        overlapping_pairs(entries.select("trader_id", "vehicle_id"), min_shared=5, min_jaccard=0.25)
-        .select(F.explode(F.array("trader_a", "trader_b")).alias("trader_id"), "jaccard")
-        .groupBy("trader_id")
-        .agg(F.max("jaccard").alias("closest_overlap"))
-    )
     burst_share = F.col("burst_bids") / (F.col("bid_count") + _ORDINARY_ENTRIES)
     return (
         pace(bids)
         .select("trader_id", "bid_count", "peak_load", burst_share.alias("burst_share"))
         .join(timing, "trader_id")
-        .join(company, "trader_id", "left")
+        .join(closest_links(entries.drop("entered")), "trader_id", "left")
         .fillna(0.0, ["closest_overlap"])
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bidroster.operators.joins import skew_safe_join
 from bidroster.storage.scratch import cached, materialize, materialize_measured
 
+_LANE = ["sender", "lane"]
 _EDGES_PER_LANE = 250_000
 
 
@@ -46,7 +47,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _replace(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their leaders, where they have one."""
     mapping = leaders.select(F.col("node").alias(column), F.col("leader").alias("_leader"))
-    return skew_safe_join(rows, mapping, column, "left").withColumn(column, F.coalesce("_leader", column)).drop("_leader")
+    mapped = skew_safe_join(rows, mapping, column, "left")
+    return mapped.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -55,32 +57,39 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     A node without outgoing edges spreads its score over all nodes, so the scores always sum to 1. The edges are
     partitioned once and stay where they are; those of a hub lie in several lanes, each of which gets the hub's score.
     """
-    lanes = F.ceil(F.count("*") / _EDGES_PER_LANE).cast("int")
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("total"), lanes.alias("lanes"))
-    blank = nodes.join(outgoing.withColumnRenamed("source", "node"), "node", "left")
-    blank, measured = materialize_measured(blank.select("node", "lanes", F.lit(0.0).alias("inflow")), n=F.count("*"))
-    n_nodes = measured["n"] or 1
-    shares = skew_safe_join(edges, outgoing, "source").select(
-        "source",
-        F.pmod(F.hash("target"), "lanes").alias("lane"),
-        "target",
-        (F.col("weight") / F.col("total")).alias("share"),
-    )
+    lanes = F.ceil(F.count("*") / _EDGES_PER_LANE).cast("int").alias("lanes")
+    outgoing = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("total"), lanes)
+    # The iterations move numbers of eight bytes around instead of the nodes' names.
+    numbered = materialize(nodes.join(outgoing, "node", "left").withColumn("number", F.monotonically_increasing_id()))
+    n_nodes = numbered.count() or 1
+    blank = numbered.select("number", "lanes", F.lit(0.0).alias("inflow"))
+    each_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
 
     state, score = blank, F.lit(1.0 / n_nodes)
-    with cached(shares.repartition("source", "lane").sortWithinPartitions("source", "lane")) as placed:
+    with cached(_shares(edges, numbered).repartition(*_LANE).sortWithinPartitions(*_LANE)) as shares:
         for _ in range(iterations):
-            lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
-            sent = state.select(F.col("node").alias("source"), lane.alias("lane"), score.alias("score"))
-            flows = placed.join(sent, ["source", "lane"]).select(
-                F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("inflow")
+            sent = state.select(F.col("number").alias("sender"), each_lane, score.alias("score"))
+            flows = shares.join(sent, _LANE).select(
+                F.col("receiver").alias("number"), (F.col("score") * F.col("share")).alias("inflow")
             )
             received = (
                 blank.unionByName(flows, allowMissingColumns=True)
-                .groupBy("node")
+                .groupBy("number")
                 .agg(F.max("lanes").alias("lanes"), F.sum("inflow").alias("inflow"))
             )
             state, measured = materialize_measured(received, moved=F.sum("inflow"))
             # Whatever did not move along an edge is spread evenly: the teleport and the scores of dead ends.
             score = damping * F.col("inflow") + (1.0 - damping * (measured["moved"] or 0.0)) / n_nodes
-    return state.select("node", score.alias("score"))
+    return state.join(numbered.select("number", "node"), "number").select("node", score.alias("score"))
+
+
+def _shares(edges: DataFrame, numbered: DataFrame) -> DataFrame:
+    """The edges as numbers of a `sender` and a `receiver`, with their `lane` and `share` of the sender's score."""
+    senders = numbered.select(F.col("node").alias("source"), F.col("number").alias("sender"), "total", "lanes")
+    receivers = numbered.select(F.col("node").alias("target"), F.col("number").alias("receiver"))
+    return skew_safe_join(skew_safe_join(edges, senders, "source"), receivers, "target").select(
+        "sender",
+        F.pmod(F.hash("receiver"), "lanes").alias("lane"),
+        "receiver",
+        (F.col("weight") / F.col("total")).alias("share"),
+    )

@@ -1,4 +1,4 @@
-"""An equi-join that holds up when one key carries a large share of the rows."""
+"""Help for joins that Spark would leave to too few tasks: those with a hot key, and those that multiply rows."""
 
 from collections.abc import Sequence
 
@@ -19,3 +19,11 @@ def skew_safe_join(many: DataFrame, few: DataFrame, keys: str | Sequence[str], h
     keys = [keys] if isinstance(keys, str) else list(keys)
     route = F.xxhash64(*keys)
     return many.withColumn(_ROUTE, route).join(few.withColumn(_ROUTE, route), [_ROUTE, *keys], how).drop(_ROUTE)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by the keys into the session's full number of partitions, ahead of a step that multiplies the rows.
+
+    Adaptive execution sizes a stage by what it reads, so it would give a small input with a large output one task.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

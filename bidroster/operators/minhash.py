@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidroster.operators.joins import skew_safe_join
+from bidroster.operators.joins import skew_safe_join, spread
 from bidroster.operators.overlap import jaccard
 from bidroster.storage.scratch import materialize
 
@@ -63,8 +63,8 @@ def _candidates(signatures: DataFrame, min_similarity: float) -> DataFrame:
         .select(F.xxhash64(first, second, third).alias("bucket"), "trader_id", "size")
     )
     return (
-        buckets.toDF("bucket", "trader_a", "size_a")
-        .join(buckets.toDF("bucket", "trader_b", "size_b").hint("merge"), "bucket")
+        spread(buckets.toDF("bucket", "trader_a", "size_a"), "bucket")
+        .join(spread(buckets.toDF("bucket", "trader_b", "size_b"), "bucket").hint("merge"), "bucket")
         .where(F.col("trader_a") < F.col("trader_b"))
         .where(F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= min_similarity)
         .drop("bucket")

@@ -8,7 +8,7 @@ vehicle on which everybody bids makes none. The vehicles set aside are then look
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidroster.operators.joins import skew_safe_join
+from bidroster.operators.joins import skew_safe_join, spread
 from bidroster.operators.ordering import top_per_group
 from bidroster.storage.scratch import materialize
 
@@ -20,14 +20,18 @@ def jaccard(shared: str, size_a: str, size_b: str) -> Column:
     return F.col(shared) / (F.col(size_a) + F.col(size_b) - F.col(shared))
 
 
-def overlapping_pairs(entries: DataFrame, min_shared: int, min_jaccard: float = 0.0) -> DataFrame:
+def overlapping_pairs(
+    entries: DataFrame, min_shared: int, min_jaccard: float = 0.0, among: DataFrame | None = None
+) -> DataFrame:
     """`trader_a` < `trader_b`, `shared_vehicles` and `jaccard` of all pairs that reach both minimums.
 
     `entries` holds distinct pairs of `trader_id` and `vehicle_id`. It is read three times, so pass it materialized.
+    `among` names the traders to compare, each with its number of vehicles as `size`; by default all are.
     """
     if min_shared < 2:
         raise ValueError("min_shared must be at least 2; with 1 the result is every pair of bidders of every vehicle")
-    traders = _numbered_traders(entries, min_shared)
+    sizes = entries.groupBy("trader_id").agg(F.count("*").alias("size")) if among is None else among
+    traders = _numbered_traders(sizes.where(F.col("size") >= min_shared))
     known = skew_safe_join(skew_safe_join(entries, traders, "trader_id"), _numbered_vehicles(entries), "vehicle_id")
     postings = materialize(known.select("trader", "size", "vehicle", "bidders"))
 
@@ -57,16 +61,16 @@ def overlapping_pairs(entries: DataFrame, min_shared: int, min_jaccard: float =
     )
 
 
-def _numbered_traders(entries: DataFrame, min_size: int) -> DataFrame:
-    """The traders with enough vehicles, each with a number that keeps the many candidate rows narrow."""
-    sizes = entries.groupBy("trader_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
-    return materialize(sizes.withColumn("trader", F.monotonically_increasing_id()))
+def _numbered_traders(sizes: DataFrame) -> DataFrame:
+    """The traders, each with a number that keeps the many candidate rows narrow."""
+    return materialize(sizes.select("trader_id", "size", F.monotonically_increasing_id().alias("trader")))
 
 
 def _numbered_vehicles(entries: DataFrame) -> DataFrame:
     """The vehicles with several bidders, numbered so that busier ones have greater numbers."""
     contested = entries.groupBy("vehicle_id").agg(F.count("*").alias("bidders")).where(F.col("bidders") > 1)
-    return materialize(contested.orderBy("bidders", "vehicle_id").withColumn("vehicle", F.monotonically_increasing_id()))
+    quietest_first = contested.orderBy("bidders", "vehicle_id")
+    return materialize(quietest_first.withColumn("vehicle", F.monotonically_increasing_id()))
 
 
 def _candidates(postings: DataFrame, n_aside: int, min_jaccard: float) -> DataFrame:
@@ -101,7 +105,8 @@ def _candidates(postings: DataFrame, n_aside: int, min_jaccard: float) -> DataFr
         F.col("aside_0").alias("b_aside_from"),
     )
     return (
-        left.join(right.hint("merge"), ["vehicle", "tile"])
+        spread(left, "vehicle", "tile")
+        .join(right.hint("merge"), ["vehicle", "tile"])
         .where(
             (F.col("aside_0") < F.col("b_aside_from"))
             | ((F.col("aside_0") == F.col("b_aside_from")) & (F.col("a") < F.col("b")))

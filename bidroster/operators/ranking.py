@@ -58,7 +58,8 @@ def top_traders(
 
 def full_ranking(raw_bids: DataFrame, raw_traders: DataFrame) -> DataFrame:
     """Like `top_traders`, down to the last trader of each category."""
-    ranked = number_rows(category_values(raw_bids, raw_traders), ["category"], best_first("category_value"), "trader_rank")
+    values = category_values(raw_bids, raw_traders)
+    ranked = number_rows(values, ["category"], best_first("category_value"), "trader_rank")
     return ranked.withColumn("trader_rank", F.col("trader_rank").cast("int"))
 
 

@@ -1,5 +1,7 @@
 """Reading a history of snapshots: the lists in force now, or at any earlier moment."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,16 +21,35 @@ def newest_snapshot(snapshots: DataFrame) -> DataFrame:
     return snapshots.where(F.col(RUN) == snapshots.agg(F.max(RUN)).scalar())
 
 
-def list_places(snapshots: DataFrame) -> DataFrame:
+def list_places(snapshots: DataFrame, within: Sequence[str] = (RUN, "category")) -> DataFrame:
     """One row per run, category and listed trader, with its best place as `list_rank`."""
     return (
-        snapshots.select(RUN, "category", F.posexplode(split_list("category_top_traders")).alias("index", "trader_id"))
+        snapshots.select(*within, F.posexplode(split_list("category_top_traders")).alias("index", "trader_id"))
         .where(F.col("trader_id") != "")
-        .groupBy(RUN, "category", "trader_id")
+        .groupBy(*within, "trader_id")
         .agg((F.min("index") + 1).alias("list_rank"))
     )
 
 
+def list_turnover(current: DataFrame, proposed: DataFrame) -> DataFrame:
+    """Per category, how many traders would stay, enter and leave if the `proposed` lists replaced the `current` ones.
+
+    `turnover` is the share of the current list that would leave: null for a new category, 1 for one that vanishes.
+    """
+    before = list_places(current, ["category"]).withColumnRenamed("list_rank", "old_rank")
+    after = list_places(proposed, ["category"]).withColumnRenamed("list_rank", "new_rank")
+    return (
+        before.join(after, ["category", "trader_id"], "full")
+        .groupBy("category")
+        .agg(
+            F.count_if(F.isnotnull("old_rank") & F.isnotnull("new_rank")).alias("n_staying"),
+            F.count_if(F.isnull("old_rank")).alias("n_entering"),
+            F.count_if(F.isnull("new_rank")).alias("n_leaving"),
+            F.try_divide(F.count_if(F.isnull("new_rank")), F.count("old_rank")).alias("turnover"),
+        )
+    )
+
+
 def run_spans(snapshots: DataFrame) -> DataFrame:
     """One row per run, with the `next_run` that replaced it: null for the newest.
 

@@ -7,7 +7,8 @@ _RUN_SECOND = f"{second('processed_timestamp')} AS processed_timestamp"
 _CHANGEOVER = "TIMESTAMPTZ '2025-04-01 00:00:00+00'"
 _MESSAGE = """
     CASE WHEN vehicle_id IS NULL THEN json_object('category_top_traders', category_top_traders)
-         ELSE json_object('vehicle_id', vehicle_id, 'category_top_traders', category_top_traders) END::VARCHAR AS value"""
+         ELSE json_object('vehicle_id', vehicle_id, 'category_top_traders', category_top_traders)
+    END::VARCHAR AS value"""
 
 VEHICLE_ADVICE = statement(f"SELECT {_ANSWER}, {_MESSAGE} FROM parsed JOIN newest USING (category)")
 

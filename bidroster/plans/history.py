@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from bidroster.analytics import audit
 from bidroster.jobs.backfill import RUN_INTERVAL, backfill
 from bidroster.jobs.ranking import RankingSettings, run_ranking, store_ranking
+from bidroster.operators.bids import valid_bids
 from bidroster.operators.ranking import LIST_SIZE, as_lists, top_traders
-from bidroster.operators.snapshots import run_second
+from bidroster.operators.snapshots import list_turnover, newest_snapshot, run_second
 from bidroster.plans.dates import FIRST_DELIVERY, LAST_DELIVERY, NEXT_RUN
 from bidroster.plans.replay import as_text_files, scratch_history
 from bidroster.sources.json_lines import read_bid_file, read_trader_file
@@ -75,5 +76,18 @@ def snapshot_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.rank_changes(Tables(spark, data_dir).snapshots)
 
 
+def ranking_turnover_preview(spark: SparkSession, data_dir: str, list_size: int = LIST_SIZE) -> DataFrame:
+    """How much of each list in force a new ranking run would replace, without storing that run."""
+    tables = Tables(spark, data_dir)
+    proposed = as_lists(top_traders(tables.bids, tables.traders, list_size))
+    return list_turnover(newest_snapshot(tables.snapshots), proposed)
+
+
+def stale_list_places(spark: SparkSession, data_dir: str, as_of: int = LAST_DELIVERY) -> DataFrame:
+    """The places in the lists in force whose trader has left, dropped the category or not bid for a week."""
+    tables = Tables(spark, data_dir)
+    return audit.stale_places(newest_snapshot(tables.snapshots), tables.traders, valid_bids(tables.bids), as_of)
+
+
 def _stored(spark: SparkSession, history: SnapshotHistory) -> DataFrame:
     return history.read(spark).select("category", "category_top_traders", run_second())

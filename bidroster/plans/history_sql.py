@@ -1,6 +1,6 @@
 """What the plans in `history` return, in DuckDB's SQL."""
 
-from bidroster.plans.shared_sql import lists, second, statement
+from bidroster.plans.shared_sql import lists, second, statement, top_20
 
 _STORED = f"SELECT * REPLACE ({second('processed_timestamp')} AS processed_timestamp) FROM ranked_traders"
 
@@ -36,7 +36,8 @@ SNAPSHOT_RUN_AUDIT = statement(f"""
         FROM kept GROUP BY processed_timestamp
     ), asked AS (
         SELECT r.processed_timestamp,
-               EXISTS (FROM kept k WHERE k.processed_timestamp = r.processed_timestamp AND k.category = m.category) AS served
+               EXISTS (FROM kept k WHERE k.processed_timestamp = r.processed_timestamp AND k.category = m.category)
+                   AS served
         FROM parsed m ASOF JOIN runs r ON m.sent_second >= r.processed_timestamp WHERE m.category IS NOT NULL
     )
     SELECT runs.*, count(served) AS n_messages, count(*) FILTER (NOT served) AS n_unserved
@@ -56,3 +57,22 @@ SNAPSHOT_RANK_CHANGES = statement(f"""
                 WHEN new_rank < old_rank THEN 'up' ELSE 'down' END AS change_type
     FROM steps JOIN ranks ON run BETWEEN previous AND processed_timestamp
     GROUP BY processed_timestamp, category, trader_id HAVING old_rank IS DISTINCT FROM new_rank""")
+
+RANKING_TURNOVER_PREVIEW = statement(f"""
+    SELECT category, count(list_rank + trader_rank) AS n_staying, count(trader_rank) - n_staying AS n_entering,
+           count(list_rank) - n_staying AS n_leaving, n_leaving / nullif(count(list_rank), 0) AS turnover
+    FROM (FROM places SEMI JOIN newest USING (processed_timestamp))
+    FULL JOIN ({top_20("clean_bids", "specialised")}) USING (category, trader_id) GROUP BY category""")
+
+STALE_LIST_PLACES = statement("""
+    WITH last_bids AS (
+        SELECT trader_id, max(bid_time) AS last_bid_time FROM clean_bids
+        WHERE bid_time <= epoch(TIMESTAMP '2025-04-28') GROUP BY trader_id
+    )
+    SELECT category, list_rank, trader_id, last_bid_time, CASE
+        WHEN NOT is_on_file THEN 'not_on_file' WHEN NOT is_declared THEN 'left_category'
+        WHEN coalesce(last_bid_time < epoch(TIMESTAMP '2025-04-21'), true) THEN 'silent' END AS reason
+    FROM (SELECT *, EXISTS (FROM traders t WHERE t.trader_id = p.trader_id) AS is_on_file,
+                 EXISTS (FROM specialised s WHERE s.trader_id = p.trader_id AND s.category = p.category) AS is_declared
+          FROM places p SEMI JOIN newest USING (processed_timestamp))
+    LEFT JOIN last_bids USING (trader_id) WHERE reason IS NOT NULL""")

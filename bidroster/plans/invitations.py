@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bidroster.analytics.allocation import allocate_invitations
-from bidroster.analytics.invitations import conversion, overlooked_traders
+from bidroster.analytics.invitations import conversion, corrections, daily_load, overlooked_traders
 from bidroster.operators.advice import invitations
 from bidroster.operators.bids import valid_bids
 from bidroster.operators.ranking import LIST_SIZE, full_ranking
@@ -30,6 +30,18 @@ def uninvited_bidders(spark: SparkSession, data_dir: str, list_size: int = LIST_
     return overlooked_traders(auctions(tables.messages), tables.snapshots, valid_bids(tables.bids), list_size)
 
 
+def trader_invitation_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many invitations each listed trader got per day, which shows what a daily limit would withhold."""
+    tables = Tables(spark, data_dir)
+    return daily_load(auctions(tables.messages), tables.snapshots)
+
+
+def invitation_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invitations to add and to withdraw for vehicles whose category a later message corrected."""
+    tables = Tables(spark, data_dir)
+    return corrections(tables.messages, tables.snapshots)
+
+
 def invitation_allocation(
     spark: SparkSession, data_dir: str, places: int = LIST_SIZE, daily_limit: int = 5
 ) -> DataFrame:

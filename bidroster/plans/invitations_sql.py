@@ -1,6 +1,6 @@
 """What the plans in `invitations` return, in DuckDB's SQL. The allocation has many right results, so it has none."""
 
-from bidroster.plans.shared_sql import statement
+from bidroster.plans.shared_sql import date, statement
 
 TRADER_INVITATIONS = statement("FROM invitations")
 
@@ -18,3 +18,24 @@ UNINVITED_BIDDERS = statement("""
            row_number() OVER (PARTITION BY a.category ORDER BY n_uninvited DESC, trader_id DESC)::INTEGER AS trader_rank
     FROM entries JOIN auctions a USING (vehicle_id) LEFT JOIN invitations USING (vehicle_id, trader_id)
     WHERE a.category IS NOT NULL GROUP BY a.category, trader_id HAVING n_uninvited > 0 QUALIFY trader_rank <= 20""")
+
+TRADER_INVITATION_LOAD = statement(f"""
+    SELECT trader_id, {date("opened_second")} AS invite_day, count(*) AS n_invitations,
+           count(DISTINCT category) AS n_categories
+    FROM invitations GROUP BY ALL""")
+
+INVITATION_CORRECTIONS = statement("""
+    WITH last_named AS (
+        FROM parsed WHERE vehicle_id IS NOT NULL AND category IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY vehicle_id ORDER BY sent_at DESC, message_id DESC) = 1
+    ), deserved AS (
+        SELECT vehicle_id, trader_id FROM last_named ASOF JOIN run_times ON sent_at >= processed_timestamp
+        JOIN places USING (processed_timestamp, category)
+    ), actions AS (
+        SELECT *, 'invite' AS action FROM deserved ANTI JOIN invitations USING (vehicle_id, trader_id)
+        UNION ALL
+        SELECT vehicle_id, trader_id, 'withdraw' FROM invitations ANTI JOIN deserved USING (vehicle_id, trader_id)
+    )
+    SELECT vehicle_id, a.category AS announced_category, l.category AS corrected_category, trader_id, action
+    FROM actions JOIN auctions a USING (vehicle_id) JOIN last_named l USING (vehicle_id)
+    WHERE a.category IS DISTINCT FROM l.category""")

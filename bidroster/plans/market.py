@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bidroster.analytics import behaviour, market, networks
+from bidroster.analytics.evaluation import category_participations
 from bidroster.operators.bids import distinct_bids, valid_bids
 from bidroster.operators.vehicles import auctions
 from bidroster.sources.tables import Tables
@@ -20,6 +21,18 @@ def category_supply_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.supply_and_demand(auctions(tables.messages), distinct_bids(tables.bids))
 
 
+def category_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each category's bidding rests on few traders, and so how much losing one of them would hurt."""
+    tables = Tables(spark, data_dir)
+    return market.concentration(category_participations(tables.bids, auctions(tables.messages)))
+
+
+def trader_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each week's new bidders still bid in later weeks, which tells how fast a ranking goes stale."""
+    tables = Tables(spark, data_dir)
+    return market.retention(auctions(tables.messages), valid_bids(tables.bids))
+
+
 def trader_bid_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trader's sittings, which pauses of over half an hour separate."""
     return behaviour.sessions(distinct_bids(Tables(spark, data_dir).bids))

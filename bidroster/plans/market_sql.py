@@ -17,6 +17,27 @@ CATEGORY_SUPPLY_DEMAND = statement(f"""
           FROM auctions LEFT JOIN clean_bids USING (vehicle_id))
     GROUP BY 1, 2, 3""")
 
+CATEGORY_CONCENTRATION = statement("""
+    WITH parts AS (
+        SELECT category, count(*) AS n, n / sum(n) OVER (PARTITION BY category) AS part
+        FROM entries JOIN auctions USING (vehicle_id) WHERE category IS NOT NULL GROUP BY category, trader_id
+    )
+    SELECT category, count(*) AS n_bidders, sum(n)::BIGINT AS n_participations, max(part) AS leader_share,
+           1 / sum(part * part) AS effective_bidders
+    FROM parts GROUP BY category""")
+
+TRADER_RETENTION = statement(f"""
+    WITH active AS (
+        SELECT DISTINCT trader_id, date_trunc('week', {date("opened_second")})::DATE AS monday
+        FROM entries JOIN auctions USING (vehicle_id)
+    ), newcomers AS (
+        SELECT trader_id, min(monday) AS cohort_week, count(*) OVER (PARTITION BY cohort_week) AS cohort_size
+        FROM active GROUP BY trader_id
+    )
+    SELECT cohort_week, ((monday - cohort_week) // 7)::INTEGER AS weeks_later, count(*) AS n_active,
+           count(*) / any_value(cohort_size) AS retention
+    FROM active JOIN newcomers USING (trader_id) GROUP BY 1, 2""")
+
 TRADER_BID_SESSIONS = statement("""
     WITH paused AS (
         SELECT *, bid_time - lag(bid_time) OVER (PARTITION BY trader_id ORDER BY bid_time) AS pause FROM clean_bids
@@ -30,10 +51,12 @@ TRADER_BID_SESSIONS = statement("""
 BID_BURST_DETECTION = statement("""
     SELECT trader_id, count(*) AS bid_count, max(recent) AS peak_load,
            first(bid_time ORDER BY recent DESC, bid_time) AS peak_time, count(*) FILTER (recent >= 10) AS burst_bids
-    FROM (SELECT *, count(*) OVER (PARTITION BY trader_id ORDER BY bid_time RANGE 59 PRECEDING) AS recent FROM clean_bids)
+    FROM (SELECT *, count(*) OVER (PARTITION BY trader_id ORDER BY bid_time RANGE 59 PRECEDING) AS recent
+          FROM clean_bids)
     GROUP BY trader_id HAVING peak_load >= 10""")
 
-CO_BIDDING_PAIRS = statement("SELECT trader_a, trader_b, shared_vehicles, jaccard FROM pairs WHERE shared_vehicles >= 3")
+CO_BIDDING_PAIRS = statement("""
+    SELECT trader_a, trader_b, shared_vehicles, jaccard FROM pairs WHERE shared_vehicles >= 3""")
 
 BIDDING_RINGS = statement("""
     WITH RECURSIVE links AS (
@@ -52,13 +75,15 @@ TRADER_INFLUENCE = statement("""
         SELECT lag(trader_id) OVER (PARTITION BY vehicle_id ORDER BY bid_time, trader_id) AS loser, trader_id AS winner
         FROM clean_bids QUALIFY loser <> winner
     ), edges AS (
-        SELECT loser, winner, count(*) / sum(count(*)) OVER (PARTITION BY loser) AS share FROM outbid GROUP BY loser, winner
+        SELECT loser, winner, count(*) / sum(count(*)) OVER (PARTITION BY loser) AS share
+        FROM outbid GROUP BY loser, winner
     ), scores AS (
         SELECT 0 AS step, trader_id, count(*) OVER () AS n, 1 / n AS score FROM clean_bids GROUP BY trader_id
         UNION ALL
         SELECT step + 1, trader_id, n, 0.15 / n + 0.85 * (coalesce(inflow, 0) + coalesce(stranded, 0) / n)
         FROM (SELECT *, sum(score) FILTER (trader_id NOT IN (SELECT loser FROM edges)) OVER () AS stranded FROM scores)
-        LEFT JOIN (SELECT winner, sum(score * share) AS inflow FROM scores JOIN edges ON loser = trader_id GROUP BY winner)
+        LEFT JOIN (SELECT winner, sum(score * share) AS inflow
+                   FROM scores JOIN edges ON loser = trader_id GROUP BY winner)
             ON winner = trader_id
         WHERE step < 20
     )

@@ -16,7 +16,8 @@ TOP_TRADERS = statement(top_20("clean_bids", "specialised"))
 TRADER_RANK = statement("FROM full_ranking")
 
 BIDS_WITH_CATEGORY = statement("""
-    SELECT trader_id, category, bid_time, vehicle_id, 1 AS bid_value FROM clean_bids JOIN specialised USING (trader_id)""")
+    SELECT trader_id, category, bid_time, vehicle_id, 1 AS bid_value
+    FROM clean_bids JOIN specialised USING (trader_id)""")
 
 CATEGORY_VALUE = statement("SELECT trader_id, category, category_value FROM full_ranking")
 
@@ -41,7 +42,8 @@ TOP_TRADERS_BY_CLOSING_BIDS = statement("""
 
 TOP_TRADERS_RECENCY_WEIGHTED = statement("""
     SELECT trader_id, category, sum(256 >> least(age // 604800, 8))::BIGINT AS category_value,
-           row_number() OVER (PARTITION BY category ORDER BY category_value DESC, trader_id DESC)::INTEGER AS trader_rank
+           row_number() OVER (
+               PARTITION BY category ORDER BY category_value DESC, trader_id DESC)::INTEGER AS trader_rank
     FROM (SELECT *, epoch(TIMESTAMP '2025-04-28')::BIGINT - bid_time AS age FROM clean_bids WHERE age >= 0)
     JOIN specialised USING (trader_id) GROUP BY trader_id, category QUALIFY trader_rank <= 20""")
 

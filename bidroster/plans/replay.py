@@ -31,8 +31,8 @@ def scratch_history(spark: SparkSession, snapshots: DataFrame | None = None) ->
 
 
 def empty_source(spark: SparkSession, schema: str = schemas.MESSAGES, from_latest: bool = False) -> FolderSource:
-    """A folder for `deliver` to fill."""
-    return FolderSource(scratch_folder(spark, "source"), schema, from_latest)
+    """A folder for `deliver` to fill. The files of one delivery have no order, so they are read as one batch."""
+    return FolderSource(scratch_folder(spark, "source"), schema, from_latest, max_bytes_per_batch=None)
 
 
 def deliver(source: FolderSource, rows: DataFrame) -> None:

@@ -39,5 +39,6 @@ QUIET_AUCTION_ALERTS_STREAM = statement("""
     SELECT vehicle_id, category, opened_second FROM auctions a
     WHERE (opened_second + 21600) * 1000000 < (SELECT max(epoch_us(delivered_at)) FROM bids)
       AND NOT EXISTS (
-          FROM clean_bids b WHERE b.vehicle_id = a.vehicle_id AND bid_time BETWEEN opened_second AND opened_second + 21600
+          FROM clean_bids b
+          WHERE b.vehicle_id = a.vehicle_id AND bid_time BETWEEN opened_second AND opened_second + 21600
       )""")

@@ -31,21 +31,23 @@ class Sink(Protocol):
 class FolderSource:
     """A folder in which Parquet files keep arriving.
 
-    With `from_latest`, the files that are there at the job's first start are never read. A job with two sources
-    cannot use that setting.
+    With `from_latest`, the files that are there at the job's first start are never read; only a job with one source
+    and no state store can start that way. Without `max_bytes_per_batch`, a batch takes all files that are waiting.
     """
 
     path: str
     schema: str = schemas.MESSAGES
     from_latest: bool = False
-    max_bytes_per_batch: int = 64 * 1024**3
+    max_bytes_per_batch: int | None = 64 * 1024**3
 
     def __post_init__(self) -> None:
         require_text(path=self.path)
 
     def subscribe(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         """The rows of the folder's files, oldest file first."""
-        reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", self.max_bytes_per_batch)
+        reader = spark.readStream.schema(self.schema)
+        if self.max_bytes_per_batch is not None:
+            reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_batch)
         stream = reader.parquet(self.path)
         started = f"{checkpoint}/start-position-taken"
         if self.from_latest and not files.exists(spark, started):

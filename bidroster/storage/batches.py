@@ -14,6 +14,8 @@ from bidroster.validation import require_text
 
 BATCH = "batch"
 _SUCCESS_MARKER = re.compile(rf"(?P<folder>.*/{BATCH}=(?P<number>\d+)/attempt=\w+)/_SUCCESS")
+# Up to this many batches are looked up by name, which takes the same time however old the folder is.
+_MOST_DIRECT_LOOKUPS = 32
 
 
 @dataclass(frozen=True)
@@ -31,23 +33,19 @@ class BatchFolder:
     def __post_init__(self) -> None:
         require_text(path=self.path)
 
-    @property
-    def columns(self) -> list[str]:
-        """Names of the stored columns."""
-        return StructType.fromDDL(self.schema).names
-
     def batch_ids(self, spark: SparkSession) -> list[int]:
         """Numbers of the stored batches, ascending."""
         return sorted(self._folders(spark))
 
     def has(self, spark: SparkSession, batch_id: int) -> bool:
         """Whether the batch is stored."""
-        return bool(self._folders(spark, str(batch_id)))
+        return bool(self._folders(spark, [batch_id]))
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch, unless an earlier attempt already has."""
+        """Store the schema's columns of a batch, unless an earlier attempt already has."""
         if not self.has(rows.sparkSession, batch_id):
-            writer = rows.select(*self.columns).write.partitionBy(*self.partition_by)
+            schema = StructType.fromDDL(self.schema)
+            writer = rows.select(*schema.names).to(schema).write.partitionBy(*self.partition_by)
             writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
                 f"{self.path}/{BATCH}={batch_id}/attempt=a{uuid4().hex}"
             )
@@ -59,15 +57,19 @@ class BatchFolder:
     def read_numbered(self, spark: SparkSession, batch_ids: Collection[int] | None = None) -> DataFrame:
         """Like `read`, with each row's batch number in the column `batch`."""
         schema = StructType.fromDDL(f"{self.schema}, {BATCH} bigint")
-        folders = [path for number, path in self._folders(spark).items() if batch_ids is None or number in batch_ids]
+        folders = self._folders(spark, batch_ids).values()
         if not folders:
-            return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+            # Unlike an empty list of rows, a limit of 0 lets Spark drop every join with the result from its plan.
+            return spark.createDataFrame([], schema).limit(0)
         return spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
 
     def read_last(self, spark: SparkSession) -> DataFrame:
         """The newest batch alone, for folders in which every batch supersedes the one before."""
         return self.read(spark, self.batch_ids(spark)[-1:])
 
-    def _folders(self, spark: SparkSession, number: str = "*") -> dict[int, str]:
-        markers = map(_SUCCESS_MARKER.fullmatch, files.matching(spark, f"{self.path}/{BATCH}={number}/*/_SUCCESS"))
-        return {int(marker["number"]): marker["folder"] for marker in markers if marker}
+    def _folders(self, spark: SparkSession, batch_ids: Collection[int] | None = None) -> dict[int, str]:
+        """The folder of each stored batch, or of those among `batch_ids`."""
+        names = ["*"] if batch_ids is None or len(batch_ids) > _MOST_DIRECT_LOOKUPS else batch_ids
+        paths = (path for name in names for path in files.matching(spark, self.path, f"{BATCH}={name}/*/_SUCCESS"))
+        stored = {int(found["number"]): found["folder"] for found in map(_SUCCESS_MARKER.fullmatch, paths) if found}
+        return {number: folder for number, folder in stored.items() if batch_ids is None or number in batch_ids}

@@ -15,7 +15,8 @@ class BidStore(WeeklyLog):
     """
 
     def __init__(self, path: str):
-        super().__init__(path, "bid_time bigint, trader_id string, vehicle_id string, first_delivered bigint", "bid_time")
+        schema = "bid_time bigint, trader_id string, vehicle_id string, first_delivered bigint"
+        super().__init__(path, schema, "bid_time")
 
     def merge(self, bids: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Insert those of the distinct `bids` that are not stored yet, and return the rows that this batch added.

@@ -22,9 +22,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, in name order."""
-    system, location = _resolve(spark, pattern)
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below `folder` that match a glob pattern, in name order."""
+    system, location = _resolve(spark, f"{folder}/{pattern}")
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 

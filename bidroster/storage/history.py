@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidroster.operators.snapshots import RUN, newest_snapshot
+from bidroster.operators.snapshots import RUN
 from bidroster.sources import schemas
 from bidroster.validation import require_text
 
@@ -17,6 +17,9 @@ _ROW_OVERHEAD_BYTES = 64
 class EmptyHistoryError(RuntimeError):
     """No ranking run has been stored yet, so there are no lists to advise from."""
 
+    def __init__(self, table: str):
+        super().__init__(f"{table} holds no snapshot; run the ranking job first")
+
 
 @dataclass(frozen=True)
 class SnapshotHistory:
@@ -62,32 +65,33 @@ class SnapshotHistory:
         if self.location is not None:
             self.create(spark)
         if not spark.catalog.tableExists(self.name) or self.read(spark).isEmpty():
-            raise EmptyHistoryError(f"{self.name} holds no snapshot; run the ranking job first")
+            raise EmptyHistoryError(self.name)
 
     def in_force(self, spark: SparkSession) -> DataFrame:
         """The rows of the run that is newest now, marked for broadcast if their measured size allows it."""
         snapshots = self.read(spark)
         row_bytes = F.octet_length(F.concat_ws("", "category", "category_top_traders")) + _ROW_OVERHEAD_BYTES
-        run, size = newest_snapshot(snapshots).agg(F.max(F.unix_micros(RUN)), F.sum(row_bytes)).first()
-        if run is None:
-            raise EmptyHistoryError(f"{self.name} holds no snapshot; run the ranking job first")
-        lists = snapshots.where(F.col(RUN) == F.timestamp_micros(F.lit(run)))
-        return F.broadcast(lists) if size <= BROADCAST_LIMIT_BYTES else lists
+        runs = snapshots.groupBy(F.unix_micros(RUN).alias("micros")).agg(F.sum(row_bytes).alias("size"))
+        newest = runs.orderBy(F.desc("micros")).first()
+        if newest is None:
+            raise EmptyHistoryError(self.name)
+        lists = snapshots.where(F.col(RUN) == F.timestamp_micros(F.lit(newest.micros)))
+        return F.broadcast(lists) if newest.size <= BROADCAST_LIMIT_BYTES else lists
 
     def stage(self, lists: DataFrame) -> None:
         """Replace the content of the staging table with the lists of the current run."""
         self._create_table(lists.sparkSession, self.staging_name, schemas.LISTS)
         lists.select("category", "category_top_traders").write.insertInto(self.staging_name, overwrite=True)
 
+    def staged(self, spark: SparkSession) -> DataFrame:
+        """The lists that were staged last."""
+        return spark.table(self.staging_name)
+
     def publish_staged(self, spark: SparkSession, run_time: int) -> None:
-        """Append the staged lists under one whole-second timestamp."""
-        staged = spark.table(self.staging_name)
-        self.append_missing(staged.withColumn(RUN, F.timestamp_seconds(F.lit(run_time))))
-
-    def append_missing(self, snapshots: DataFrame) -> None:
-        """Append the rows whose run and category are not stored yet, so that a retried run is stored once."""
-        stored = self.read(snapshots.sparkSession)
-        self.append(snapshots.join(stored, [RUN, "category"], "left_anti"))
+        """Append the staged lists under one whole-second timestamp. A run that is retried is stored once."""
+        run = F.timestamp_seconds(F.lit(run_time))
+        stored = self.read(spark).where(F.col(RUN) == run)
+        self.append(self.staged(spark).join(stored, "category", "left_anti").withColumn(RUN, run))
 
     def append(self, snapshots: DataFrame) -> None:
         """Append rows as they are.

@@ -36,6 +36,8 @@ class AdviceJob(StreamingJob):
     history: SnapshotHistory = SnapshotHistory()
     dead_letters: Sink | None = None
 
+    can_skip_folder_backlog = True
+
     def stream(self, spark: SparkSession) -> DataFrame:
         self.history.require_snapshot(spark)
         return parse_vehicles(self.source.subscribe(spark, self.checkpoint))

@@ -4,11 +4,13 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, fields
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from bidroster.sources.streams import FolderSource
 from bidroster.storage import files
 from bidroster.storage.scratch import cached
 from bidroster.validation import require_text
@@ -39,8 +41,15 @@ class StreamingJob(ABC):
 
     checkpoint: str
 
+    output_mode: ClassVar[str] = "append"
+    can_skip_folder_backlog: ClassVar[bool] = False
+
     def __post_init__(self) -> None:
-        require_text(**{field.name: getattr(self, field.name) for field in fields(self) if field.default is not None})
+        required = {field.name: getattr(self, field.name) for field in fields(self) if field.default is not None}
+        require_text(**required)
+        skips_backlog = any(isinstance(value, FolderSource) and value.from_latest for value in required.values())
+        if skips_backlog and not self.can_skip_folder_backlog:
+            raise ValueError(f"{type(self).__name__} must read a source folder from its start")
 
     @abstractmethod
     def stream(self, spark: SparkSession) -> DataFrame:
@@ -52,7 +61,7 @@ class StreamingJob(ABC):
 
     def start(self, spark: SparkSession, **trigger: str | bool) -> StreamingQuery:
         """Start the job, or resume it from its checkpoint. Keywords are those of Spark's `trigger`."""
-        writer = self.stream(spark).writeStream.outputMode("update").foreachBatch(self._run_batch)
+        writer = self.stream(spark).writeStream.outputMode(self.output_mode).foreachBatch(self._run_batch)
         if trigger:
             writer = writer.trigger(**trigger)
         is_mounted = files.scheme(spark, self.checkpoint) == "file"
@@ -77,7 +86,9 @@ class StreamingJob(ABC):
 
 
 class StatefulJob(StreamingJob):
-    """A job whose stream keeps state in Spark's state store."""
+    """A job whose stream keeps state in Spark's state store. A batch holds the rows that changed."""
+
+    output_mode = "update"
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Every state partition must be committed, even if `process` skips a batch that it has already stored.

@@ -13,3 +13,11 @@ def require_integer(**settings: int) -> None:
     wrong = [name for name, value in settings.items() if isinstance(value, bool) or not isinstance(value, int)]
     if wrong:
         raise ValueError(f"settings must be integers: {', '.join(wrong)}")
+
+
+def require_positive(**settings: int) -> None:
+    """Raise a ValueError that names every setting that is not a whole number above zero."""
+    require_integer(**settings)
+    wrong = [name for name, value in settings.items() if value <= 0]
+    if wrong:
+        raise ValueError(f"settings must be positive: {', '.join(wrong)}")

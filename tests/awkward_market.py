@@ -33,8 +33,14 @@ _DELAYS = [-1, 0, 1, 59, 60, 1800, 1801, HOUR, HOUR + 1, 6 * HOUR, 6 * HOUR + 1,
 _DELIVERY_LAGS = [-1, 0, 0, 0, 0, 1, 1, 4, 5, 40]
 # Ids of 36 code points whose order in UTF-16 differs from their order by code point.
 _WIDE_IDS = ["\N{AUTOMOBILE}" * 36, "\N{FULLWIDTH TILDE}" * 36]
-_BAD_TIMES = [None, "", "174100000", "17410000000", " 174100000", "174100000\n", "1.741000E9", "2025-03-03", "١٧٤١٠٠٠٠٠٠"]
-_BROKEN_LINES = ["", " \t", "{", "}", "{,}", "null", "42", "[]", "[null]", "[1, 2]", "[[{}]]", "[{}, {}]", "{}", "<eof>"]
+_BAD_TIMES = [
+    *(None, "", "174100000", "17410000000"),
+    *(" 174100000", "174100000\n", "1.741000E9", "2025-03-03", "١٧٤١٠٠٠٠٠٠"),
+]
+_BROKEN_LINES = [
+    *("", " \t", "{", "}", "{,}", "null", "42"),
+    *("[]", "[null]", "[1, 2]", "[[{}]]", "[{}, {}]", "{}", "<eof>"),
+]
 
 
 def write_tables(folder, tables):
@@ -46,7 +52,9 @@ def write_tables(folder, tables):
 
 def write_awkward_market(folder, seed=7):
     chance = random.Random(seed)
-    openings = {number: T0 + chance.randrange(62 * 4) * 6 * HOUR + chance.choice([-1, 0, 0, 900]) for number in range(160)}
+    openings = {
+        number: T0 + chance.randrange(62 * 4) * 6 * HOUR + chance.choice([-1, 0, 0, 900]) for number in range(160)
+    }
     openings |= {160 + index: T0 + days * DAY - early for index, (days, early) in enumerate(_borders())}
     openings |= {number: T0 + 20 * DAY + number for number in range(200, 230)}
     bids = _bids(chance, openings)
@@ -142,7 +150,8 @@ def _messages(chance, openings):
             }
             sent.append(((opening + lag) * MICROS + chance.choice([0, 0, 400_000, 600_000]), payload(**fields)))
     odd = [None, b"", b"42", b"null", b"{}", b"[{}]", b'{"category": "Van", ', b'{"category": "Van", "brand": "\xff"}']
-    odd += [payload(category="Van"), payload(category="Van", vehicle_id='é"\\\t'), payload(Category="Van", vehicle_id=5)]
+    odd += [payload(category="Van"), payload(category="Van", vehicle_id='é"\\\t')]
+    odd += [payload(Category="Van", vehicle_id=5)]
     odd += [b'{"category": "Estate",\n "category": "Van", "seller": {"vehicle_id": "nested"}}']
     sent += [((T0 + 30 * DAY) * MICROS, value) for value in odd]
     sent += [(time * MICROS, payload(category="Van", vehicle_id=vehicle(999))) for time in (-1, T0 + 900 * DAY)]

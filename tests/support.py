@@ -94,9 +94,8 @@ def assert_matches_sql(result, sql, data_dir):
     """Same column names, same types and the same bag of rows. Returns the number of rows."""
     actual, expected = result.toArrow(), pa.table(duck(data_dir).sql(sql))
     assert [(f.name, _kind(f.type)) for f in actual.schema] == [(f.name, _kind(f.type)) for f in expected.schema]
-    actual_rows, expected_rows = (in_order(zip(*table.to_pydict().values(), strict=True)) for table in (actual, expected))
-    assert_same_rows(actual_rows, expected_rows)
-    return len(actual_rows)
+    assert_same_rows(_tuples(actual), _tuples(expected))
+    return actual.num_rows
 
 
 def assert_same_rows(actual, expected, rel=1e-9):
@@ -108,5 +107,9 @@ def assert_same_rows(actual, expected, rel=1e-9):
     assert len(actual) == len(expected)
 
 
+def _tuples(table):
+    return in_order(zip(*table.to_pydict().values(), strict=True))
+
+
 def _kind(arrow_type):
     return ("list", arrow_type.value_type) if pa.types.is_list(arrow_type) else arrow_type

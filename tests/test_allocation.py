@@ -16,7 +16,8 @@ def assert_lawful(result, data_dir, places=20, daily_limit=5):
     breaches = {
         "not a candidate, or invited twice": "FROM allocated EXCEPT ALL FROM candidates",
         "auction overbooked": f"SELECT vehicle_id FROM allocated GROUP BY ALL HAVING count(*) > {places}",
-        "trader overbooked": f"SELECT trader_id, invite_day FROM allocated GROUP BY ALL HAVING count(*) > {daily_limit}",
+        "trader overbooked": f"""
+            SELECT trader_id, invite_day FROM allocated GROUP BY ALL HAVING count(*) > {daily_limit}""",
         "passed over without a full day": f"""
             FROM candidates ANTI JOIN allocated USING (vehicle_id, trader_id)
             LEFT JOIN (SELECT vehicle_id, count(*) AS taken, max(trader_rank) AS worst FROM allocated GROUP BY ALL)

@@ -24,8 +24,10 @@ def assert_close_counts(estimated_and_true):
 
 
 def test_top_traders_are_estimated_closely_and_none_is_missed(spark, market_dir):
-    true = {row[:2]: row[2] for row in exact(market_dir, "SELECT category, trader_id, category_value FROM full_ranking")}
-    result = rows(estimates.approx_top_traders(spark, market_dir), "category", "trader_rank", "estimated_value", "trader_id")
+    values = exact(market_dir, "SELECT category, trader_id, category_value FROM full_ranking")
+    true = {(category, who): value for category, who, value in values}
+    estimated = estimates.approx_top_traders(spark, market_dir)
+    result = rows(estimated, "category", "trader_rank", "estimated_value", "trader_id")
 
     assert_close_counts((value, true[category, who]) for category, _, value, who in result)
     for category in {category for category, _ in true}:

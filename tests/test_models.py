@@ -46,7 +46,8 @@ def test_every_later_auction_gets_a_full_list_of_earlier_bidders(spark, market_d
     places = f"SELECT vehicle_id, unnest(range(1, 21))::INTEGER AS list_rank FROM auctions WHERE opened_second >= {CUT}"
     earlier_bidders = f"(FROM clean_bids WHERE bid_time < {CUT})"
     proper = f"SELECT DISTINCT vehicle_id, trader_id FROM result SEMI JOIN {earlier_bidders} USING (trader_id)"
-    assert assert_matches_sql(lists.drop("trader_id"), statement(places), market_dir) == len(ask(market_dir, lists, proper))
+    n_places = assert_matches_sql(lists.drop("trader_id"), statement(places), market_dir)
+    assert len(ask(market_dir, lists, proper)) == n_places
 
 
 def test_learned_lists_name_more_real_bidders_than_lists_by_bid_count(spark, sample_dir):
@@ -135,7 +136,8 @@ def test_category_predictions_are_official_and_depend_on_the_details_alone(spark
         SELECT message_id, category FROM parsed
         WHERE is_object AND (sent_second >= {CUT} OR (category IN (FROM vehicle_categories)) IS NOT TRUE)"""
     by_details = """
-        SELECT count(DISTINCT predicted_category) = 1 AND bool_and(predicted_category IN (FROM vehicle_categories)) AS sound
+        SELECT count(DISTINCT predicted_category) = 1
+               AND bool_and(predicted_category IN (FROM vehicle_categories)) AS sound
         FROM result JOIN parsed USING (message_id) GROUP BY brand, model, model_year, mileage"""
     assert assert_matches_sql(predicted.drop("predicted_category"), statement(unlabelled), market_dir)
     assert ask(market_dir, predicted, by_details).sound.all()
