@@ -45,7 +45,7 @@ def advice_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that the advice job sends when all retained announcements stream through it."""
     tables = Tables(spark, data_dir)
     job = _advice_job(spark, scratch_history(spark, tables.snapshots))
-    replay(spark, job, {job.source: [tables.messages]})
+    replay(spark, job, {job.messages: [tables.messages]})
     return job.sink.read(spark).select("value")
 
 
@@ -53,7 +53,7 @@ def advice_stream_restart(spark: SparkSession, data_dir: str, stop: int = CHANGE
     """All advice of a job that is down while the messages from `stop` on arrive, catches up, and starts once more."""
     tables = Tables(spark, data_dir)
     job = _advice_job(spark, scratch_history(spark, tables.snapshots))
-    replay(spark, job, {job.source: split_at(tables.messages, "sent_at", stop)})
+    replay(spark, job, {job.messages: split_at(tables.messages, "sent_at", stop)})
     job.catch_up(spark)
     return job.sink.read(spark).select(*_ANSWER)
 
@@ -62,7 +62,7 @@ def advice_stream_from_latest(spark: SparkSession, data_dir: str, first_start: i
     """All advice of a new job that skips the backlog of messages from before `first_start`, and later skips nothing."""
     tables = Tables(spark, data_dir)
     job = _advice_job(spark, scratch_history(spark, tables.snapshots), from_latest=True)
-    replay(spark, job, {job.source: split_at(tables.messages, "sent_at", first_start)})
+    replay(spark, job, {job.messages: split_at(tables.messages, "sent_at", first_start)})
     return job.sink.read(spark).select(*_ANSWER)
 
 
@@ -74,10 +74,10 @@ def advice_stream_live_refresh(spark: SparkSession, data_dir: str, changeover: i
     earlier_messages, later_messages = split_at(tables.messages, "sent_at", changeover)
     job = _advice_job(spark, scratch_history(spark, earlier_runs))
     with job.running(spark) as query:
-        deliver(job.source, earlier_messages)
+        deliver(job.messages, earlier_messages)
         query.processAllAvailable()
         job.history.append(later_runs)
-        deliver(job.source, later_messages)
+        deliver(job.messages, later_messages)
         query.processAllAvailable()
     return job.sink.read(spark).select(*_ANSWER, RUN)
 
@@ -89,7 +89,7 @@ def advice_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = RankingSettings(as_text_files(tables.bid_lines), as_text_files(tables.trader_lines), history=history)
     run_ranking(spark, settings, NEXT_RUN)
     job = _advice_job(spark, history)
-    replay(spark, job, {job.source: [tables.messages]})
+    replay(spark, job, {job.messages: [tables.messages]})
     return job.sink.read(spark).select("value")
 
 
@@ -100,11 +100,11 @@ def advice_after_trader_removal(spark: SparkSession, data_dir: str, changeover:
     job = _advice_job(spark, scratch_history(spark))
     store_ranking(top_traders(tables.bids, tables.traders), job.history, changeover - RUN_INTERVAL)
     with job.running(spark) as query:
-        deliver(job.source, earlier_messages)
+        deliver(job.messages, earlier_messages)
         query.processAllAvailable()
         next_traders = read_trader_file(spark, as_text_files(tables.trader_lines))
         store_ranking(top_traders(tables.bids, next_traders), job.history, changeover)
-        deliver(job.source, later_messages)
+        deliver(job.messages, later_messages)
         query.processAllAvailable()
     run_number = F.when(F.col(RUN) < changeover, 1).otherwise(2).alias("run_number")
     return job.sink.read(spark).select("message_id", "vehicle_id", run_number, "category_top_traders")
@@ -115,7 +115,7 @@ def vehicle_dead_letters_stream(spark: SparkSession, data_dir: str) -> DataFrame
     tables = Tables(spark, data_dir)
     dead_letters = BatchFolder(scratch_folder(spark, "dead-letters"), DEAD_LETTERS)
     job = _advice_job(spark, scratch_history(spark, tables.snapshots), dead_letters=dead_letters)
-    replay(spark, job, {job.source: messages_in_order(tables.messages, 2)})
+    replay(spark, job, {job.messages: messages_in_order(tables.messages, 2)})
     return dead_letters.read(spark).drop("value")
 
 
@@ -123,12 +123,12 @@ def advice_once_per_vehicle_stream(spark: SparkSession, data_dir: str) -> DataFr
     """All advice of the job that answers each vehicle and category only once."""
     tables = Tables(spark, data_dir)
     job = SingleAdviceJob(
-        source=empty_source(spark),
+        messages=empty_source(spark),
         sink=BatchFolder(scratch_folder(spark, "advice"), SINGLE_ADVICE),
         history=scratch_history(spark, tables.snapshots),
         checkpoint=scratch_folder(spark, "checkpoint"),
     )
-    replay(spark, job, {job.source: messages_in_order(tables.messages)})
+    replay(spark, job, {job.messages: messages_in_order(tables.messages)})
     return job.sink.read(spark).drop("value")
 
 
@@ -136,7 +136,7 @@ def _advice_job(
     spark: SparkSession, history: SnapshotHistory, from_latest: bool = False, dead_letters: BatchFolder | None = None
 ) -> AdviceJob:
     return AdviceJob(
-        source=empty_source(spark, from_latest=from_latest),
+        messages=empty_source(spark, from_latest=from_latest),
         sink=BatchFolder(scratch_folder(spark, "advice"), ADVICE),
         history=history,
         dead_letters=dead_letters,

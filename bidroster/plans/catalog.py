@@ -13,3 +13,9 @@ PLANS: dict[str, Callable[..., DataFrame]] = {
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }
+
+
+def parameters(plan: Callable[..., DataFrame]) -> dict[str, type]:
+    """The types of the optional parameters that a plan takes after the session and the folder."""
+    declared = inspect.signature(plan).parameters.values()
+    return {each.name: each.annotation for each in declared if each.default is not each.empty}

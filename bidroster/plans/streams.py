@@ -17,15 +17,15 @@ from bidroster.streaming.vehicles import VehicleArrivalsJob, VehicleRegistryJob
 
 def vehicle_registry_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's newest details."""
-    job = VehicleRegistryJob(source=empty_source(spark), **_folders(spark))
-    replay(spark, job, {job.source: messages_in_order(Tables(spark, data_dir).messages)})
+    job = VehicleRegistryJob(messages=empty_source(spark), **_folders(spark))
+    replay(spark, job, {job.messages: messages_in_order(Tables(spark, data_dir).messages)})
     return job.registry.read(spark)
 
 
 def vehicle_arrivals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and vehicles per category in one-hour windows that start every quarter of an hour."""
-    job = VehicleArrivalsJob(source=empty_source(spark), **_folders(spark))
-    replay(spark, job, {job.source: messages_in_order(Tables(spark, data_dir).messages)})
+    job = VehicleArrivalsJob(messages=empty_source(spark), **_folders(spark))
+    replay(spark, job, {job.messages: messages_in_order(Tables(spark, data_dir).messages)})
     return job.counts.read(spark)
 
 
@@ -33,23 +33,23 @@ def invitation_daily_cap_stream(spark: SparkSession, data_dir: str) -> DataFrame
     """The invitations granted when a trader takes at most five a day."""
     tables = Tables(spark, data_dir)
     history = scratch_history(spark, tables.snapshots)
-    job = CappedInvitationsJob(source=empty_source(spark), history=history, **_folders(spark))
-    replay(spark, job, {job.source: messages_in_order(tables.messages)})
+    job = CappedInvitationsJob(messages=empty_source(spark), history=history, **_folders(spark))
+    replay(spark, job, {job.messages: messages_in_order(tables.messages)})
     return job.granted.read(spark)
 
 
 def bids_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid bid that was delivered within two days, once."""
-    job = BidIngestJob(source=empty_source(spark, DELIVERED_BIDS), **_folders(spark))
-    replay(spark, job, {job.source: deliveries_in_order(Tables(spark, data_dir).bids)})
+    job = BidIngestJob(bids=empty_source(spark, DELIVERED_BIDS), **_folders(spark))
+    replay(spark, job, {job.bids: deliveries_in_order(Tables(spark, data_dir).bids)})
     return job.clean.read(spark)
 
 
 def top_traders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranking published after the last batch of bids."""
     tables = Tables(spark, data_dir)
-    job = LiveRankingJob(source=empty_source(spark, DELIVERED_BIDS), traders=tables.traders, **_folders(spark))
-    replay(spark, job, {job.source: deliveries_in_order(tables.bids)})
+    job = LiveRankingJob(bids=empty_source(spark, DELIVERED_BIDS), traders=tables.traders, **_folders(spark))
+    replay(spark, job, {job.bids: deliveries_in_order(tables.bids)})
     return job.rankings.read_last(spark)
 
 

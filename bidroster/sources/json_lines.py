@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidroster.sources.schemas import BID_FIELDS, TRADER_FIELDS, text_schema
+from bidroster.validation import require_text
 
 UNPARSED = "_unparsed"
 JSON_OPTIONS = {
@@ -18,11 +19,13 @@ JSON_OPTIONS = {
 
 def read_bid_file(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Raw, unvalidated bid records."""
+    require_text(bids_path=path)
     return _read_records(spark, path, BID_FIELDS)
 
 
 def read_trader_file(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Raw, unvalidated trader records, without the name that no job needs."""
+    require_text(traders_path=path)
     return _read_records(spark, path, TRADER_FIELDS)
 
 

@@ -62,13 +62,15 @@ class FolderSource:
 class KafkaTopic:
     """A topic of JSON messages, as source or as at-least-once sink. Needs Spark's Kafka connector on the class path.
 
-    With `from_latest`, a job's first start skips the messages that the topic already holds.
+    With `from_latest`, a job's first start skips the messages that the topic already holds. `connector` is the name of
+    Spark's data source, which must be the provider's class name if a bundled jar does not register the short one.
     """
 
     bootstrap_servers: str
     topic: str
     from_latest: bool = True
     max_messages_per_batch: int = 10_000_000
+    connector: str = "kafka"
 
     def __post_init__(self) -> None:
         require_text(bootstrap_servers=self.bootstrap_servers, topic=self.topic)
@@ -76,7 +78,7 @@ class KafkaTopic:
     def subscribe(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         """The topic's messages. `message_id` packs offset and partition, so it is unique and rises in a partition."""
         records = (
-            spark.readStream.format("kafka")
+            spark.readStream.format(self.connector)
             .option("kafka.bootstrap.servers", self.bootstrap_servers)
             .option("subscribe", self.topic)
             .option("startingOffsets", "latest" if self.from_latest else "earliest")
@@ -88,5 +90,5 @@ class KafkaTopic:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Send the `value` of each row."""
-        writer = rows.select("value").write.format("kafka").mode("append")
+        writer = rows.select("value").write.format(self.connector).mode("append")
         writer.option("kafka.bootstrap.servers", self.bootstrap_servers).option("topic", self.topic).save()

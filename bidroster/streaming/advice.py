@@ -31,7 +31,7 @@ class AdviceJob(StreamingJob):
     Messages without such a list go to `dead_letters` with their raw payload, or nowhere if that is not set.
     """
 
-    source: Source
+    messages: Source
     sink: Sink
     history: SnapshotHistory = SnapshotHistory()
     dead_letters: Sink | None = None
@@ -40,7 +40,7 @@ class AdviceJob(StreamingJob):
 
     def stream(self, spark: SparkSession) -> DataFrame:
         self.history.require_snapshot(spark)
-        return parse_vehicles(self.source.subscribe(spark, self.checkpoint))
+        return parse_vehicles(self.messages.subscribe(spark, self.checkpoint))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -58,14 +58,15 @@ class AdviceJob(StreamingJob):
 class SingleAdviceJob(StatefulJob):
     """Answer only the first message of each vehicle and category, so that a resent one invites nobody twice."""
 
-    source: Source
+    messages: Source
     sink: Sink
     history: SnapshotHistory = SnapshotHistory()
 
     def stream(self, spark: SparkSession) -> DataFrame:
         self.history.require_snapshot(spark)
         keys = ["vehicle_id", "category"]
-        return first_arrivals(parse_vehicles(self.source.subscribe(spark, self.checkpoint)).dropna(subset=keys), keys)
+        vehicles = parse_vehicles(self.messages.subscribe(spark, self.checkpoint))
+        return first_arrivals(vehicles.dropna(subset=keys), keys)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         snapshot = newest_snapshot(self.history.read(batch.sparkSession))

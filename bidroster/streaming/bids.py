@@ -24,7 +24,7 @@ class BidIngestJob(StreamingJob):
     A watermark would judge rows by the newest timestamp seen, and one far-future bid would then drop all the rest.
     """
 
-    source: Source
+    bids: Source
     path: str
     max_delay: int = 2 * DAY
 
@@ -41,7 +41,7 @@ class BidIngestJob(StreamingJob):
     def stream(self, spark: SparkSession) -> DataFrame:
         delay = delivered_second() - bid_time()
         untimely = F.when(delay < 0, "too_early").when(delay > self.max_delay, "too_late")
-        deliveries = self.source.subscribe(spark, self.checkpoint)
+        deliveries = self.bids.subscribe(spark, self.checkpoint)
         return deliveries.withColumn("reason", F.coalesce(rejection_reason(), untimely))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -53,7 +53,7 @@ class BidIngestJob(StreamingJob):
 class LiveRankingJob(StreamingJob):
     """Publish the top traders of each category after every batch of bids. `traders` holds the raw trader records."""
 
-    source: Source
+    bids: Source
     traders: DataFrame
     path: str
     list_size: int = LIST_SIZE
@@ -65,7 +65,7 @@ class LiveRankingJob(StreamingJob):
         return BatchFolder(f"{self.path}/rankings", schema)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return self.source.subscribe(spark, self.checkpoint)
+        return self.bids.subscribe(spark, self.checkpoint)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         ranking = IncrementalRanking(f"{self.path}/state")

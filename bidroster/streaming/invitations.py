@@ -26,7 +26,7 @@ class CappedInvitationsJob(StatefulJob):
     themselves the record of used allowances, which therefore cannot drift from them after a restart.
     """
 
-    source: Source
+    messages: Source
     path: str
     history: SnapshotHistory = SnapshotHistory()
     daily_limit: int = 5
@@ -39,7 +39,7 @@ class CappedInvitationsJob(StatefulJob):
 
     def stream(self, spark: SparkSession) -> DataFrame:
         self.history.require_snapshot(spark)
-        vehicles = parse_vehicles(self.source.subscribe(spark, self.checkpoint)).where(F.isnotnull("vehicle_id"))
+        vehicles = parse_vehicles(self.messages.subscribe(spark, self.checkpoint)).where(F.isnotnull("vehicle_id"))
         offer = F.struct("message_id", "category", utc_date(F.unix_seconds("sent_at")).alias("invite_day"))
         return first_arrivals(vehicles, ["vehicle_id"], F.min(offer).alias("offer")).select("vehicle_id", "offer.*")
 

@@ -16,7 +16,7 @@ from bidroster.streaming.runtime import StatefulJob, first_arrivals
 class VehicleRegistryJob(StatefulJob):
     """Keep each vehicle's newest details. Newest means last sent, so a late message cannot undo a correction."""
 
-    source: Source
+    messages: Source
     path: str
 
     @property
@@ -32,7 +32,7 @@ class VehicleRegistryJob(StatefulJob):
         details = ("category", "brand", "model", "model_year", "mileage")
         message = F.struct("sent_at", F.col("message_id").alias("last_message_id"), *details)
         return (
-            parse_vehicle_details(self.source.subscribe(spark, self.checkpoint))
+            parse_vehicle_details(self.messages.subscribe(spark, self.checkpoint))
             .where(F.isnotnull("vehicle_id"))
             .groupBy("vehicle_id")
             .agg(
@@ -53,7 +53,7 @@ class VehicleArrivalsJob(StatefulJob):
     There is no watermark: a message counts in its own windows however late it comes.
     """
 
-    source: Source
+    messages: Source
     path: str
     window_seconds: int = HOUR
     slide_seconds: int = 15 * MINUTE
@@ -68,7 +68,7 @@ class VehicleArrivalsJob(StatefulJob):
         """A mark for each message in each of its windows, and one more where its vehicle is new to the window."""
         window = F.window("sent_at", f"{self.window_seconds} seconds", f"{self.slide_seconds} seconds")
         messages = (
-            parse_vehicles(self.source.subscribe(spark, self.checkpoint))
+            parse_vehicles(self.messages.subscribe(spark, self.checkpoint))
             .select(window, "category", "vehicle_id")
             .select(F.unix_seconds("window.start").alias("window_start"), "category", "vehicle_id")
         )

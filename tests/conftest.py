@@ -1,8 +1,10 @@
 import os
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import SparkSession
 
+from bidroster.storage.history import SnapshotHistory
 from tests.awkward_market import write_awkward_market
 
 
@@ -11,7 +13,10 @@ def spark(tmp_path_factory):
     """A local session in a time zone far from UTC, on which no result may depend."""
     session = (
         SparkSession.builder.master("local[*]")
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "6g")
+        # The tests' many short queries end before the JVM's optimising compiler could pay off.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -44,6 +49,12 @@ def market_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture
+def history(tmp_path):
+    """A snapshot history that does not exist yet."""
+    return SnapshotHistory(f"test_{uuid4().hex}", location=str(tmp_path / "history"))
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -3,6 +3,8 @@
 import importlib
 import importlib.util
 import json
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -35,6 +37,20 @@ def payload(**fields):
     return json.dumps(fields).encode()
 
 
+def bid_line(time, who, what):
+    return json.dumps({"bidding_timestamp": str(time), "trader_id": trader(who), "vehicle_id": vehicle(what)})
+
+
+def trader_line(who, categories):
+    return json.dumps({"trader_id": trader(who), "name": f"Firm {who}", "specialised_categories": categories})
+
+
+def text_file(path, lines):
+    """Write the lines to a file and return its location."""
+    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(path)
+
+
 def frame(spark, rows, schema):
     """A DataFrame of tuples. Timestamps are given in epoch microseconds."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
@@ -76,6 +92,26 @@ def in_order(tuples):
     return sorted(tuples, key=lambda row: [(value is not None, value) for value in row])
 
 
+def final_plan(result, capsys):
+    """Run a DataFrame and return the physical plan on which adaptive execution settled."""
+    result.collect()
+    capsys.readouterr()
+    result.explain()
+    return capsys.readouterr().out.split("\n+- == Initial Plan ==")[0]
+
+
+@contextmanager
+def started_ahead(request, check):
+    """Futures of `check` by the parameter `case` of each selected test of the module.
+
+    A plan on a small input leaves most cores idle, so running a few at a time shortens the suite by minutes.
+    """
+    cases = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {case: pool.submit(check, case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
 def duck(data_dir):
     """A DuckDB connection with a view for each table of the folder."""
     connection = duckdb.connect()
