@@ -15,11 +15,12 @@ from bidroster.functions.times import utc_date
 from bidroster.operators.joins import spread
 from bidroster.operators.ordering import number_rows
 from bidroster.operators.ranking import LIST_SIZE
-from bidroster.storage.scratch import materialize
+from bidroster.storage.scratch import cached, materialize
 from bidroster.validation import require_positive
 
 _POOL = ["invite_day", "category"]
 _ALLOWANCE = ["invite_day", "trader_id"]
+_CANDIDATE = [*_POOL, "lots", "block", "trader_id", "trader_rank", "holds"]
 _RANKS_PER_BLOCK = 256
 # Ever more traders are full, so each pass looks this many times further ahead for each free place than the one before.
 _LOOKAHEAD_GROWTH = 4
@@ -64,8 +65,8 @@ def _match(pools: DataFrame, ranking: DataFrame, places: int, daily_limit: int)
     for number in count():
         lookahead = F.greatest(traders_needed, F.lit(_LEAST_LOOKAHEAD)) * float(_LOOKAHEAD_GROWTH**number)
         asking = unfilled.withColumn("last_rank", F.least(F.col("next_rank") + lookahead, "length").cast("bigint"))
-        candidates = _with_capacity(_candidates(asking, ranking), granted, daily_limit)
-        answers = materialize(_answer(_offer(candidates)))
+        with cached(_available(_candidates(asking, ranking), granted, daily_limit)) as available:
+            answers = materialize(_answer(_offer(available)))
         granted = answers if granted is None else granted.union(answers)
         unfilled = materialize(_still_unfilled(asking, answers))
         if unfilled.isEmpty():
@@ -83,29 +84,28 @@ def _candidates(pools: DataFrame, ranking: DataFrame) -> DataFrame:
     )
 
 
-def _with_capacity(candidates: DataFrame, granted: DataFrame | None, daily_limit: int) -> DataFrame:
-    """Add `capacity`: how many more invitations the trader takes on that day."""
+def _available(candidates: DataFrame, granted: DataFrame | None, daily_limit: int) -> DataFrame:
+    """The candidates with `capacity` left for the day, and the `room` that they have for places in this pool."""
     if granted is None:
-        return candidates.withColumn("capacity", F.lit(daily_limit))
-    left = granted.groupBy(*_ALLOWANCE).agg((daily_limit - F.sum("accepted")).alias("capacity"))
-    return candidates.join(left, _ALLOWANCE, "left").fillna(daily_limit, ["capacity"])
+        candidates = candidates.withColumn("capacity", F.lit(daily_limit))
+    else:
+        left = granted.groupBy(*_ALLOWANCE).agg((daily_limit - F.sum("accepted")).alias("capacity"))
+        candidates = candidates.join(left, _ALLOWANCE, "left").fillna(daily_limit, ["capacity"])
+    room = F.least("capacity", F.col("lots") - F.col("holds"))
+    return candidates.where(room > 0).select(*_CANDIDATE, "free", "capacity", room.alias("room"))
 
 
-def _offer(candidates: DataFrame) -> DataFrame:
+def _offer(available: DataFrame) -> DataFrame:
     """The candidates that get an `offer`: best first, each as much as it could take, until the pool runs out."""
-    room = F.least("capacity", F.col("lots") - F.col("holds"))
-    return (
-        _with_sum_of_better(candidates.withColumn("room", room).where(F.col("room") > 0), "room")
-        .withColumn("offer", F.least("room", F.col("free") - F.col("before")))
-        .where(F.col("offer") > 0)
-    )
+    offer = F.least("room", F.col("free") - F.col("before"))
+    return _with_sum_of_better(available, "room").withColumn("offer", offer).where(F.col("offer") > 0)
 
 
 def _answer(offers: DataFrame) -> DataFrame:
     """Add the places `accepted`. Small pools come first, as they would go down their lists in many small steps."""
     earlier_offers = _sum_before("offer", Window.partitionBy(*_ALLOWANCE).orderBy("lots", "category"))
     accepted = F.greatest(F.least("offer", F.col("capacity") - earlier_offers), F.lit(0)).alias("accepted")
-    return offers.select(*_POOL, "lots", "block", "trader_id", "trader_rank", "holds", "offer", accepted)
+    return offers.select(*_CANDIDATE, "offer", accepted)
 
 
 def _still_unfilled(pools: DataFrame, answers: DataFrame) -> DataFrame:

@@ -167,6 +167,5 @@ def _session(options: Namespace, history: SnapshotHistory | None = None) -> Spar
     builder = SparkSession.builder.appName(f"bidroster {options.name}")
     if options.master:
         builder = builder.master(options.master)
-    if history is not None and history.location is None:
-        builder = builder.enableHiveSupport()
-    return builder.getOrCreate()
+    needs_metastore = history is not None and history.location is None
+    return builder.config("spark.sql.catalogImplementation", "hive" if needs_metastore else "in-memory").getOrCreate()

@@ -1,4 +1,4 @@
-"""A review queue for accounts that look scripted or sham. A high score is a reason to look, not a verdict."""
+"""Scores for accounts that look scripted or sham. A high score is a reason to look, not a verdict."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -1,5 +1,6 @@
 """Iterative graph algorithms. Every iteration is written to shared storage, so a lost executor costs one at most."""
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -54,42 +55,50 @@ def _replace(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The `score` of each `node` after a fixed number of iterations over edges `source`, `target`, `weight`.
 
-    A node without outgoing edges spreads its score over all nodes, so the scores always sum to 1. The edges are
-    partitioned once and stay where they are; those of a hub lie in several lanes, each of which gets the hub's score.
+    A node without outgoing edges spreads its score over all nodes, so the scores always sum to 1.
+
+    All score starts out spread evenly, at the outset or in some iteration, and then follows the edges. So it is enough
+    to follow one even spread step by step and to mix the steps in the end; no iteration waits for a global sum. The
+    edges are partitioned once and stay where they are. Those of a hub lie in several lanes, which all get its mass.
     """
     lanes = F.ceil(F.count("*") / _EDGES_PER_LANE).cast("int").alias("lanes")
     outgoing = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("total"), lanes)
     # The iterations move numbers of eight bytes around instead of the nodes' names.
     numbered = materialize(nodes.join(outgoing, "node", "left").withColumn("number", F.monotonically_increasing_id()))
-    n_nodes = numbered.count() or 1
-    blank = numbered.select("number", "lanes", F.lit(0.0).alias("inflow"))
     each_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
+    received = F.sum(F.col("mass") * F.col("share")).alias("mass")
 
-    state, score = blank, F.lit(1.0 / n_nodes)
+    steps = [numbered.select("number", "lanes", F.lit(1.0).alias("mass"))]
     with cached(_shares(edges, numbered).repartition(*_LANE).sortWithinPartitions(*_LANE)) as shares:
         for _ in range(iterations):
-            sent = state.select(F.col("number").alias("sender"), each_lane, score.alias("score"))
-            flows = shares.join(sent, _LANE).select(
-                F.col("receiver").alias("number"), (F.col("score") * F.col("share")).alias("inflow")
-            )
-            received = (
-                blank.unionByName(flows, allowMissingColumns=True)
-                .groupBy("number")
-                .agg(F.max("lanes").alias("lanes"), F.sum("inflow").alias("inflow"))
-            )
-            state, measured = materialize_measured(received, moved=F.sum("inflow"))
-            # Whatever did not move along an edge is spread evenly: the teleport and the scores of dead ends.
-            score = damping * F.col("inflow") + (1.0 - damping * (measured["moved"] or 0.0)) / n_nodes
-    return state.join(numbered.select("number", "node"), "number").select("node", score.alias("score"))
+            sent = steps[-1].select(F.col("number").alias("sender"), each_lane, "mass")
+            steps.append(materialize(shares.join(sent, _LANE).groupBy("number", "lanes").agg(received)))
+
+    walk = reduce(lambda a, b: a.union(b), (rows.withColumn("step", F.lit(step)) for step, rows in enumerate(steps)))
+    mass_at_step = dict(walk.groupBy("step").sum("mass").collect())
+    mix = _mix_of_steps([mass_at_step.get(step, 0.0) for step in range(len(steps))], damping)
+    scores = walk.groupBy("number").agg(F.sum(F.col("mass") * F.get(F.lit(mix), F.col("step"))).alias("score"))
+    return numbered.join(scores, "number").select("node", "score")
 
 
 def _shares(edges: DataFrame, numbered: DataFrame) -> DataFrame:
-    """The edges as numbers of a `sender` and a `receiver`, with their `lane` and `share` of the sender's score."""
-    senders = numbered.select(F.col("node").alias("source"), F.col("number").alias("sender"), "total", "lanes")
-    receivers = numbered.select(F.col("node").alias("target"), F.col("number").alias("receiver"))
-    return skew_safe_join(skew_safe_join(edges, senders, "source"), receivers, "target").select(
-        "sender",
-        F.pmod(F.hash("receiver"), "lanes").alias("lane"),
-        "receiver",
-        (F.col("weight") / F.col("total")).alias("share"),
-    )
+    """Each edge's `sender`, `lane` and `share` of the sender's mass, and its target's `number` and `lanes`."""
+    senders = numbered.withColumnsRenamed({"node": "source", "number": "sender"})
+    lane = F.pmod(F.hash("target"), "lanes").alias("lane")
+    share = (F.col("weight") / F.col("total")).alias("share")
+    sent = skew_safe_join(edges, senders, "source").select("sender", lane, share, F.col("target").alias("node"))
+    return skew_safe_join(sent, numbered, "node").select(*_LANE, "share", "number", "lanes")
+
+
+def _mix_of_steps(masses: list[float], damping: float) -> list[float]:
+    """The factor of each step in the final scores, from the total mass that is left at each step.
+
+    An iteration takes all score one step further, damped. What that loses, at dead ends too, is spread evenly anew.
+    """
+    n_nodes = masses[0] or 1.0
+    mix = [1.0 / n_nodes]
+    for _ in masses[1:]:
+        moved = [damping * factor for factor in mix]
+        lost = 1.0 - sum(factor * mass for factor, mass in zip(moved, masses[1:], strict=False))
+        mix = [lost / n_nodes, *moved]
+    return mix

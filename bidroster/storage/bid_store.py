@@ -32,5 +32,7 @@ class BidStore(WeeklyLog):
         elif batch_id not in stored_ids:
             with cached(bids):
                 known = self.read(spark, stored_ids, weeks_of(bids, "bid_time"))
-                self.append(bids.join(known, BID_KEY, "left_anti"), batch_id)
+                # An anti-join alone would shuffle those weeks even for a delivery that is small enough to broadcast.
+                repeats = known.join(bids, BID_KEY, "left_semi")
+                self.append(bids.join(repeats, BID_KEY, "left_anti"), batch_id)
         return self.read(spark, [batch_id])

@@ -101,17 +101,21 @@ def final_plan(result, capsys):
 
 
 @contextmanager
-def started_ahead(request, check):
-    """Futures of `check` by the parameter `case` of each selected test of the module.
+def started_ahead(work, cases):
+    """A future of `work` for each case.
 
     A plan on a small input leaves most cores idle, so running a few at a time shortens the suite by minutes.
     """
-    cases = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(max_workers=4) as pool:
-        yield {case: pool.submit(check, case) for case in cases}
+        yield {case: pool.submit(work, case) for case in cases}
         pool.shutdown(cancel_futures=True)
 
 
+def selected_cases(request):
+    """The parameter `case` of each test of the module that this run of pytest includes."""
+    return [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+
+
 def duck(data_dir):
     """A DuckDB connection with a view for each table of the folder."""
     connection = duckdb.connect()

@@ -1,28 +1,68 @@
 """The models beat their baselines on held-out weeks, answer for every row, and never look past the cut."""
 
 import random
+import shutil
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from bidroster.functions.times import DAY, HOUR, instant
-from bidroster.models.churn import predict_churn
 from bidroster.models.communities import find_communities, merge_communities
-from bidroster.models.demand import predict_demand
-from bidroster.models.invitation_lists import learn_invitation_lists
-from bidroster.models.response import predict_responses
 from bidroster.models.suspicion import score_bidders
 from bidroster.operators.bids import distinct_bids, valid_bids
-from bidroster.operators.vehicles import auctions, detailed_auctions
+from bidroster.operators.vehicles import auctions
 from bidroster.plans import models
+from bidroster.plans.catalog import PLANS
 from bidroster.plans.dates import HOLD_OUT_FROM as CUT
 from bidroster.plans.shared_sql import statement, top_20
-from bidroster.sources.tables import Tables
-from tests.support import T0, assert_matches_sql, assert_same_rows, duck, messages, raw_bids, rows, trader
+from bidroster.storage.scratch import materialize
+from tests.support import (
+    T0,
+    assert_matches_sql,
+    assert_same_rows,
+    duck,
+    messages,
+    raw_bids,
+    rows,
+    started_ahead,
+    trader,
+)
 
 # Later auctions were still running when the last bids were delivered.
 SETTLED = f"opened_second < {instant('2025-04-25')}"
+# The models that learn from bids before the cut, and the columns in which they report what happened afterwards.
+OUTCOMES = {
+    models.learned_invitation_lists: [],
+    models.invitation_response_model: ["accepted"],
+    models.auction_demand_model: ["bidder_count"],
+    models.trader_churn_model: ["went_quiet"],
+}
+
+
+@pytest.fixture(scope="module")
+def fitted(spark, awkward_dir, sample_dir, early_dir):
+    """The stored result of a model's plan on a marketplace. Each is fitted once for all tests."""
+
+    def fit(case):
+        plan, data_dir = case
+        return materialize(plan(spark, data_dir))
+
+    plans = [plan for plan in PLANS.values() if plan.__module__ == models.__name__]
+    with started_ahead(fit, [*product(plans, (awkward_dir, sample_dir)), *product(OUTCOMES, [early_dir])]) as futures:
+        yield lambda plan, data_dir: futures[plan, data_dir].result()
+
+
+@pytest.fixture(scope="module")
+def early_dir(awkward_dir, tmp_path_factory):
+    """The marketplace of edge cases without the bids timed from the cut on."""
+    folder = shutil.copytree(awkward_dir, tmp_path_factory.mktemp("early"), dirs_exist_ok=True)
+    earlier = duck(awkward_dir).sql(f"FROM bids WHERE (try_cast(bidding_timestamp AS BIGINT) >= {CUT}) IS NOT TRUE")
+    pq.write_table(pa.table(earlier), folder / "bids.parquet")
+    return str(folder)
 
 
 def ask(data_dir, result, query):
@@ -41,8 +81,8 @@ def assert_probabilities(result):
     assert all(0 <= probability <= 1 for (probability,) in rows(result, "probability"))
 
 
-def test_every_later_auction_gets_a_full_list_of_earlier_bidders(spark, market_dir):
-    lists = models.learned_invitation_lists(spark, market_dir)
+def test_every_later_auction_gets_a_full_list_of_earlier_bidders(fitted, market_dir):
+    lists = fitted(models.learned_invitation_lists, market_dir)
     places = f"SELECT vehicle_id, unnest(range(1, 21))::INTEGER AS list_rank FROM auctions WHERE opened_second >= {CUT}"
     earlier_bidders = f"(FROM clean_bids WHERE bid_time < {CUT})"
     proper = f"SELECT DISTINCT vehicle_id, trader_id FROM result SEMI JOIN {earlier_bidders} USING (trader_id)"
@@ -50,18 +90,18 @@ def test_every_later_auction_gets_a_full_list_of_earlier_bidders(spark, market_d
     assert len(ask(market_dir, lists, proper)) == n_places
 
 
-def test_learned_lists_name_more_real_bidders_than_lists_by_bid_count(spark, sample_dir):
+def test_learned_lists_name_more_real_bidders_than_lists_by_bid_count(fitted, sample_dir):
     by_count = top_20(f"(FROM clean_bids WHERE bid_time < {CUT})", "specialised")
     query = f"""
         SELECT (SELECT count(*) FROM result JOIN entries USING (vehicle_id, trader_id)) AS learned, count(*) AS baseline
         FROM auctions JOIN ({by_count}) USING (category) JOIN entries USING (vehicle_id, trader_id)
         WHERE opened_second >= {CUT}"""
-    hits = ask(sample_dir, models.learned_invitation_lists(spark, sample_dir), query).iloc[0]
+    hits = ask(sample_dir, fitted(models.learned_invitation_lists, sample_dir), query).iloc[0]
     assert hits.learned >= 1.15 * hits.baseline
 
 
-def test_every_later_invitation_gets_its_outcome_and_a_probability(spark, market_dir):
-    predicted = models.invitation_response_model(spark, market_dir)
+def test_every_later_invitation_gets_its_outcome_and_a_probability(fitted, market_dir):
+    predicted = fitted(models.invitation_response_model, market_dir)
     outcomes = f"""
         SELECT vehicle_id, trader_id, list_rank,
                count(*) FILTER (bid_time - opened_second BETWEEN 0 AND 259200) > 0 AS accepted
@@ -70,16 +110,16 @@ def test_every_later_invitation_gets_its_outcome_and_a_probability(spark, market
     assert_probabilities(predicted)
 
 
-def test_response_probabilities_rank_and_average_well(spark, sample_dir):
-    predicted = models.invitation_response_model(spark, sample_dir)
+def test_response_probabilities_rank_and_average_well(fitted, sample_dir):
+    predicted = fitted(models.invitation_response_model, sample_dir)
     judged = ask(sample_dir, predicted, f"SELECT result.* FROM result JOIN auctions USING (vehicle_id) WHERE {SETTLED}")
     by_place = area_under_curve(judged.accepted, -judged.list_rank)
     assert area_under_curve(judged.accepted, judged.probability) > max(0.7, by_place)
     assert 1 / 1.5 <= judged.probability.mean() / judged.accepted.mean() <= 1.5
 
 
-def test_every_later_auction_gets_its_bidder_count_and_a_prediction(spark, market_dir):
-    predicted = models.auction_demand_model(spark, market_dir)
+def test_every_later_auction_gets_its_bidder_count_and_a_prediction(fitted, market_dir):
+    predicted = fitted(models.auction_demand_model, market_dir)
     counts = f"""
         SELECT vehicle_id, count(trader_id) AS bidder_count FROM auctions LEFT JOIN entries USING (vehicle_id)
         WHERE opened_second >= {CUT} GROUP BY ALL"""
@@ -87,18 +127,18 @@ def test_every_later_auction_gets_its_bidder_count_and_a_prediction(spark, marke
     assert all(0 <= bidders < np.inf for (bidders,) in rows(predicted, "predicted_bidders"))
 
 
-def test_demand_predictions_beat_the_training_mean(spark, sample_dir):
+def test_demand_predictions_beat_the_training_mean(fitted, sample_dir):
     query = f"""
         SELECT ln(1 + bidder_count) AS actual, ln(1 + predicted_bidders) AS predicted, (
             SELECT avg(y) FROM (SELECT ln(1 + count(trader_id)) AS y FROM auctions LEFT JOIN entries USING (vehicle_id)
                                 WHERE opened_second < {CUT - 3 * DAY} GROUP BY vehicle_id)) AS baseline
         FROM result JOIN auctions USING (vehicle_id) WHERE {SETTLED}"""
-    judged = ask(sample_dir, models.auction_demand_model(spark, sample_dir), query)
+    judged = ask(sample_dir, fitted(models.auction_demand_model, sample_dir), query)
     assert np.linalg.norm(judged.predicted - judged.actual) <= 0.93 * np.linalg.norm(judged.baseline - judged.actual)
 
 
-def test_every_earlier_bidder_gets_its_outcome_and_a_churn_probability(spark, market_dir):
-    predicted = models.trader_churn_model(spark, market_dir)
+def test_every_earlier_bidder_gets_its_outcome_and_a_churn_probability(fitted, market_dir):
+    predicted = fitted(models.trader_churn_model, market_dir)
     outcomes = f"""
         SELECT trader_id, NOT bool_or(bid_time >= {CUT} AND bid_time < {CUT + 14 * DAY}) AS went_quiet
         FROM clean_bids GROUP BY trader_id HAVING min(bid_time) < {CUT}"""
@@ -106,32 +146,20 @@ def test_every_earlier_bidder_gets_its_outcome_and_a_churn_probability(spark, ma
     assert_probabilities(predicted)
 
 
-def test_churn_probabilities_beat_the_best_constant(spark, sample_dir):
-    judged = models.trader_churn_model(spark, sample_dir).toPandas()
+def test_churn_probabilities_beat_the_best_constant(fitted, sample_dir):
+    judged = fitted(models.trader_churn_model, sample_dir).toPandas()
     assert area_under_curve(judged.went_quiet, judged.probability) >= 0.75
     assert ((judged.probability - judged.went_quiet) ** 2).mean() <= 0.9 * judged.went_quiet.var(ddof=0)
 
 
-@pytest.mark.parametrize(
-    "predict",
-    [
-        lambda opened, history, bids: learn_invitation_lists(opened, bids, CUT),
-        lambda opened, history, bids: predict_responses(opened, history, bids, CUT).drop("accepted"),
-        lambda opened, history, bids: predict_demand(opened, bids, CUT).drop("bidder_count"),
-        lambda opened, history, bids: predict_churn(bids, CUT).drop("went_quiet"),
-    ],
-    ids=["lists", "responses", "demand", "churn"],
-)
-def test_later_bids_do_not_influence_predictions(spark, awkward_dir, predict):
-    tables = Tables(spark, awkward_dir)
-    opened, bids = detailed_auctions(tables.messages), valid_bids(tables.bids)
-    with_later = rows(predict(opened, tables.snapshots, bids))
-    without_later = rows(predict(opened, tables.snapshots, bids.where(F.col("bid_time") < CUT)))
-    assert_same_rows(with_later, without_later, rel=1e-6)
+@pytest.mark.parametrize("plan", OUTCOMES)
+def test_later_bids_do_not_influence_predictions(fitted, awkward_dir, early_dir, plan):
+    with_later, without_later = (fitted(plan, folder).drop(*OUTCOMES[plan]) for folder in (awkward_dir, early_dir))
+    assert_same_rows(rows(with_later), rows(without_later), rel=1e-6)
 
 
-def test_category_predictions_are_official_and_depend_on_the_details_alone(spark, market_dir):
-    predicted = models.vehicle_category_model(spark, market_dir)
+def test_category_predictions_are_official_and_depend_on_the_details_alone(fitted, market_dir):
+    predicted = fitted(models.vehicle_category_model, market_dir)
     unlabelled = f"""
         SELECT message_id, category FROM parsed
         WHERE is_object AND (sent_second >= {CUT} OR (category IN (FROM vehicle_categories)) IS NOT TRUE)"""
@@ -143,14 +171,14 @@ def test_category_predictions_are_official_and_depend_on_the_details_alone(spark
     assert ask(market_dir, predicted, by_details).sound.all()
 
 
-def test_most_later_categories_are_predicted_rightly(spark, sample_dir):
-    predicted = models.vehicle_category_model(spark, sample_dir)
+def test_most_later_categories_are_predicted_rightly(fitted, sample_dir):
+    predicted = fitted(models.vehicle_category_model, sample_dir)
     judged = ask(sample_dir, predicted, "FROM result SEMI JOIN vehicle_categories USING (category)")
     assert (judged.category == judged.predicted_category).mean() >= 0.8
 
 
-def test_segments_are_tight_and_settled(spark, market_dir):
-    segments = models.trader_segments(spark, market_dir)
+def test_segments_are_tight_and_settled(fitted, market_dir):
+    segments = fitted(models.trader_segments, market_dir)
     official_entries = "entries JOIN auctions USING (vehicle_id) JOIN vehicle_categories USING (category)"
     totals = f"SELECT trader_id, count(*) AS n_auctions FROM {official_entries} GROUP BY ALL"
     assert assert_matches_sql(segments.drop("segment"), statement(totals), market_dir)
@@ -181,8 +209,8 @@ def test_planted_markets_are_recovered_and_an_island_stands_alone(spark):
     assert rows(found, "trader_id", "community_id", "community_size") == planted + islands
 
 
-def test_communities_hold_far_more_of_their_members_bidding_than_chance(spark, sample_dir):
-    found = models.trader_communities(spark, sample_dir)
+def test_communities_hold_far_more_of_their_members_bidding_than_chance(fitted, sample_dir):
+    found = fitted(models.trader_communities, sample_dir)
     sizes = "SELECT trader_id, count(*) AS n_vehicles FROM entries GROUP BY ALL"
     assert assert_matches_sql(found.select("trader_id", "n_vehicles"), statement(sizes), sample_dir)
 
@@ -214,8 +242,8 @@ def test_planted_cheats_score_highest_for_the_right_reasons(spark):
     assert highest == [(trader(1), "pace"), (trader(2), "timing"), (trader(3), "company"), (trader(4), "company")]
 
 
-def test_every_bidder_gets_a_suspicion_score(spark, awkward_dir):
-    scores = models.suspicious_bidder_scores(spark, awkward_dir)
+def test_every_bidder_gets_a_suspicion_score(fitted, awkward_dir):
+    scores = fitted(models.suspicious_bidder_scores, awkward_dir)
     counts = "SELECT trader_id, count(*) AS bid_count FROM clean_bids GROUP BY ALL"
     assert assert_matches_sql(scores.select("trader_id", "bid_count"), statement(counts), awkward_dir)
     assert all(0 <= score < np.inf for (score,) in rows(scores, "suspicion_score"))

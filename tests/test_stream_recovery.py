@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 from bidroster.plans.catalog import PLANS
 from bidroster.storage.batches import BatchFolder
 from bidroster.streaming.runtime import StreamingJob
-from tests.support import assert_matches_sql, sql_of, started_ahead
+from tests.support import assert_matches_sql, selected_cases, sql_of, started_ahead
 
 ONE_PLAN_PER_JOB = [
     "quiet_auction_alerts_stream",
@@ -48,7 +48,7 @@ def crashes_survived(request, spark, awkward_dir):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(BatchFolder, "write", write_then_crash)
         patch.setattr(StreamingJob, "catch_up", restart_until_caught_up)
-        with started_ahead(request, compare) as futures:
+        with started_ahead(compare, selected_cases(request)) as futures:
             yield futures
 
 
