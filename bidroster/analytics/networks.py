@@ -50,13 +50,14 @@ def rings(bids: DataFrame, min_shared: int = LINK_VEHICLES, min_jaccard: float =
 
 
 def closest_links(entries: DataFrame, min_shared: int = LINK_VEHICLES, min_jaccard: float = LINK_JACCARD) -> DataFrame:
-    """Each linked trader of the materialized `entries`, with its greatest Jaccard similarity as `closest_overlap`."""
+    """Each linked trader of the materialized `entries`, with the similarity and the vehicles of its closest link."""
     members, pairs = _links(entries, min_shared, min_jaccard)
     return (
-        pairs.select(F.explode(F.array("trader_a", "trader_b")).alias("trader_id"), "jaccard")
-        .union(members.where(F.col("accounts") > 1).select("trader_id", F.lit(1.0)))
+        pairs.select(F.explode(F.array("trader_a", "trader_b")).alias("trader_id"), "jaccard", "shared_vehicles")
+        .union(members.where(F.col("accounts") > 1).select("trader_id", F.lit(1.0), "size"))
         .groupBy("trader_id")
-        .agg(F.max("jaccard").alias("closest_overlap"))
+        .agg(F.max(F.struct(F.col("jaccard").alias("closest_overlap"), "shared_vehicles")).alias("link"))
+        .select("trader_id", "link.*")
     )
 
 

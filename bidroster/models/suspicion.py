@@ -1,4 +1,8 @@
-"""Scores for accounts that look scripted or sham. A high score is a reason to look, not a verdict."""
+"""Scores for accounts that look scripted or sham. A high score is a reason to look, not a proof.
+
+Every signal is a count of odd occasions among all of a trader's occasions. It is scored by how unlikely that count is
+for an ordinary trader, so much evidence outweighs little: forty scripted bids of fifty count for more than two of two.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,67 +13,74 @@ from bidroster.functions.times import DAY, HOUR, MINUTE
 from bidroster.operators.joins import skew_safe_join
 from bidroster.storage.scratch import materialize, materialize_measured
 
-# The measurements behind each of the three scores.
-SIGNALS = {
-    "pace": ("peak_load", "burst_share"),
-    "timing": ("instant_share", "premature_share", "night_share"),
-    "company": ("closest_overlap",),
+# The counts of odd occasions, each with the count of all occasions that it is part of.
+_OCCASIONS = {
+    "burst_bids": "bid_count",
+    "instant_entries": "n_vehicles",
+    "premature_entries": "n_vehicles",
+    "night_entries": "n_vehicles",
 }
-# Shares are taken as if each trader had this many more ordinary entries, so that one odd bid of two does not stand out.
-_ORDINARY_ENTRIES = 10
+# Honest traders differ, so only what exceeds this multiple of the usual rate is held against anybody.
+_TOLERANCE = 3
 
 
 def score_bidders(bids: DataFrame, auctions: DataFrame, night_ends: int = 5 * HOUR) -> DataFrame:
-    """One row per trader of the distinct `bids`, with its measurements and scores.
+    """One row per trader of the distinct `bids`, with three scores in standard deviations and the counts behind them.
 
-    - `peak_load`, `burst_share`: its most bids in a minute, and the share of its bids that came in bursts.
-    - `instant_share`, `premature_share`, `night_share`: the share of its auctions that it entered within a minute of
-      the announcement, before the announcement, and between midnight UTC and `night_ends`.
-    - `closest_overlap`: its greatest Jaccard similarity to an account that it is linked with as in a ring, else 0.
+    - `pace_score`: for the `burst_bids` that came ten or more to the minute.
+    - `timing_score`: for the vehicles on which it first bid within a minute of the announcement (`instant_entries`),
+      before the announcement (`premature_entries`), or between midnight UTC and `night_ends` (`night_entries`).
+    - `company_score`: for the `shared_vehicles` that it has with the most similar account that it is linked to as in a
+      ring. `closest_overlap` is their Jaccard similarity.
 
-    Pace, timing and company each score as many standard deviations as their most unusual measurement lies above the
-    mean of all traders. `suspicion_score` is the length of that vector, and `main_signal` names its largest part.
+    `suspicion_score` is the length of the vector of these three, and `main_signal` names the largest.
     """
-    measurements = [name for names in SIGNALS.values() for name in names]
-    traders, norms = materialize_measured(
-        _measure(bids, auctions, night_ends),
-        **{f"{name}_mean": F.avg(name) for name in measurements},
-        **{f"{name}_spread": F.stddev_pop(name) for name in measurements},
+    entries = materialize(bids.groupBy("trader_id", "vehicle_id").agg(F.min("bid_time").alias("entered")))
+    traders, usual = materialize_measured(
+        pace(bids)
+        .drop("peak_time")
+        .join(_timing(entries, auctions, night_ends), "trader_id")
+        .join(closest_links(entries.drop("entered")), "trader_id", "left")
+        .fillna(0),
+        **{odd: F.avg(F.col(odd) / F.col(total)) for odd, total in _OCCASIONS.items()},
     )
+    excess = {odd: surprise(F.col(odd), F.col(total), F.lit(usual[odd] or 0.0)) for odd, total in _OCCASIONS.items()}
 
-    def excess(name: str) -> Column:
-        spread = norms[f"{name}_spread"]
-        return (F.col(name) - norms[f"{name}_mean"]) / spread if spread else F.lit(0.0)
-
-    scores = {f"{signal}_score": F.greatest(F.lit(0.0), *map(excess, names)) for signal, names in SIGNALS.items()}
-    parts = (F.struct(F.col(f"{signal}_score").alias("score"), F.lit(signal).alias("signal")) for signal in SIGNALS)
+    # Two unrelated traders with n vehicles each out of all v have about n * n / v of their 2 * n in common.
+    either_bid_on = F.try_divide("shared_vehicles", "closest_overlap")
+    all_vehicles = max(entries.agg(F.approx_count_distinct("vehicle_id")).first()[0], 1)
+    scores = {
+        "pace": excess["burst_bids"],
+        "timing": F.greatest(excess["instant_entries"], excess["premature_entries"], excess["night_entries"]),
+        "company": surprise(F.col("shared_vehicles"), either_bid_on, either_bid_on / (4 * all_vehicles)),
+    }
+    named = (F.struct(F.col(f"{signal}_score").alias("score"), F.lit(signal).alias("signal")) for signal in scores)
     return (
-        traders.withColumns(scores)
-        .withColumn("suspicion_score", F.sqrt(sum(F.pow(name, 2) for name in scores)))
-        .withColumn("main_signal", F.when(F.col("suspicion_score") > 0, F.greatest(*parts)["signal"]))
+        traders.withColumns({f"{signal}_score": score for signal, score in scores.items()})
+        .withColumn("suspicion_score", F.sqrt(sum(F.pow(f"{signal}_score", 2) for signal in scores)))
+        .withColumn("main_signal", F.when(F.col("suspicion_score") > 0, F.greatest(*named)["signal"]))
     )
 
 
-def _measure(bids: DataFrame, auctions: DataFrame, night_ends: int) -> DataFrame:
-    def share(condition: Column) -> Column:
-        return F.count_if(condition) / (F.count("*") + _ORDINARY_ENTRIES)
+def surprise(odd: Column, total: Column, usual_rate: Column) -> Column:
+    """By how many standard deviations `odd` of `total` occasions exceed the tolerated rate, or 0 if they do not.
 
-    entries = materialize(bids.groupBy("trader_id", "vehicle_id").agg(F.min("bid_time").alias("entered")))
+    This is the root of the binomial deviance. The first odd occasion is forgiven, as one wrong timestamp can cause it.
+    """
+    rate, tolerated = (odd - 1) / total, _TOLERANCE * usual_rate
+    deviance = 2 * total * (rate * F.log(rate / tolerated) + (1 - rate) * F.log((1 - rate) / (1 - tolerated)))
+    return F.when(rate > tolerated, F.sqrt(F.abs(deviance))).otherwise(0.0)
+
+
+def _timing(entries: DataFrame, auctions: DataFrame, night_ends: int) -> DataFrame:
     delay = F.col("entered") - F.col("opened_second")
-    timing = (
+    return (
         skew_safe_join(entries, auctions, "vehicle_id", "left")
         .groupBy("trader_id")
         .agg(
-            share(delay.between(0, MINUTE)).alias("instant_share"),
-            share(delay < 0).alias("premature_share"),
-            share(F.pmod("entered", F.lit(DAY)) < night_ends).alias("night_share"),
+            F.count("*").alias("n_vehicles"),
+            F.count_if(delay.between(0, MINUTE)).alias("instant_entries"),
+            F.count_if(delay < 0).alias("premature_entries"),
+            F.count_if(F.pmod("entered", F.lit(DAY)) < night_ends).alias("night_entries"),
         )
     )
-    burst_share = F.col("burst_bids") / (F.col("bid_count") + _ORDINARY_ENTRIES)
-    return (
-        pace(bids)
-        .select("trader_id", "bid_count", "peak_load", burst_share.alias("burst_share"))
-        .join(timing, "trader_id")
-        .join(closest_links(entries.drop("entered")), "trader_id", "left")
-        .fillna(0.0, ["closest_overlap"])
-    )

@@ -48,12 +48,14 @@ def split_at(rows: DataFrame, time_column: str, second: int) -> tuple[DataFrame,
 
 def messages_in_order(messages: DataFrame, n_parts: int = 3) -> list[DataFrame]:
     """All messages in consecutive parts, in the order in which they first arrived."""
-    return _consecutive_parts(messages, F.col("message_id"), n_parts)
+    message_id = F.col("message_id")
+    return [messages.where(message_id.between(*ends)) for ends in _equal_spans(messages, message_id, n_parts)]
 
 
 def deliveries_in_order(bids: DataFrame, n_parts: int = 3) -> list[DataFrame]:
     """All bid deliveries in consecutive parts, oldest first."""
-    return _consecutive_parts(bids, F.unix_micros("delivered_at"), n_parts)
+    spans = _equal_spans(bids, F.unix_micros("delivered_at"), n_parts)
+    return [bids.where(F.col("delivered_at").between(*map(F.timestamp_micros, ends))) for ends in spans]
 
 
 def replay(spark: SparkSession, job: StreamingJob, arrivals: dict[FolderSource, Sequence[DataFrame]]) -> None:
@@ -64,7 +66,8 @@ def replay(spark: SparkSession, job: StreamingJob, arrivals: dict[FolderSource,
         job.catch_up(spark)
 
 
-def _consecutive_parts(rows: DataFrame, position: Column, n_parts: int) -> list[DataFrame]:
+def _equal_spans(rows: DataFrame, position: Column, n_parts: int) -> list[tuple[Column, Column]]:
+    """The first and the last value of `n_parts` spans that together cover the integer `position` of all rows."""
     first, last = (bound or 0 for bound in rows.agg(F.min(position), F.max(position)).first())
     borders = [first + (last + 1 - first) * part // n_parts for part in range(n_parts + 1)]
-    return [rows.where(position.between(start, end - 1)) for start, end in pairwise(borders)]
+    return [(F.lit(start), F.lit(end - 1)) for start, end in pairwise(borders)]

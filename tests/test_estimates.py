@@ -4,8 +4,6 @@ import math
 import random
 from itertools import combinations
 
-import pytest
-
 from bidroster.analytics.estimates import estimated_top_traders, heavy_bidders
 from bidroster.operators.minhash import similar_pairs
 from bidroster.plans import estimates

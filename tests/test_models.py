@@ -209,12 +209,14 @@ def test_planted_markets_are_recovered_and_an_island_stands_alone(spark):
     assert rows(found, "trader_id", "community_id", "community_size") == planted + islands
 
 
-def test_communities_hold_far_more_of_their_members_bidding_than_chance(fitted, sample_dir):
-    found = fitted(models.trader_communities, sample_dir)
+def test_every_bidder_is_in_one_community(fitted, market_dir):
+    placed = fitted(models.trader_communities, market_dir).where(F.isnotnull("community_id"))
     sizes = "SELECT trader_id, count(*) AS n_vehicles FROM entries GROUP BY ALL"
-    assert assert_matches_sql(found.select("trader_id", "n_vehicles"), statement(sizes), sample_dir)
+    assert assert_matches_sql(placed.select("trader_id", "n_vehicles"), statement(sizes), market_dir)
+
 
-    traders = found.toPandas()
+def test_communities_hold_far_more_of_their_members_bidding_than_chance(fitted, sample_dir):
+    traders = fitted(models.trader_communities, sample_dir).toPandas()
     weight = traders.n_vehicles / traders.n_vehicles.sum()
     assert (weight * traders.loyalty).sum() - (weight.groupby(traders.community_id).sum() ** 2).sum() >= 0.3
 
@@ -235,11 +237,14 @@ def test_planted_cheats_score_highest_for_the_right_reasons(spark):
     placed += [(opening[5] + HOUR + second, 1, 5) for second in range(40)]
     placed += [(opening[what] + 2, 2, what) for what in range(5, 300, 10)]
     placed += [(opening[what] + HOUR, who, what) for who in (3, 4) for what in range(4, 150, 10)]
+    # A newcomer whose only bid has a wrong timestamp is no cheat.
+    placed += [(opening[7] - DAY, 5, 7)]
     opened = auctions(messages(spark, [(what, time, what, "Van") for what, time in opening.items()]))
     scores = score_bidders(distinct_bids(raw_bids(spark, placed)), opened)
 
     highest = rows(scores.orderBy(F.desc("suspicion_score")).limit(4), "trader_id", "main_signal")
     assert highest == [(trader(1), "pace"), (trader(2), "timing"), (trader(3), "company"), (trader(4), "company")]
+    assert rows(scores.where(F.col("trader_id") == trader(5)), "premature_entries", "suspicion_score") == [(1, 0.0)]
 
 
 def test_every_bidder_gets_a_suspicion_score(fitted, awkward_dir):
