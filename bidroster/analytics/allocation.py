@@ -23,8 +23,8 @@ _ALLOWANCE = ["invite_day", "trader_id"]
 _CANDIDATE = [*_POOL, "lots", "block", "trader_id", "trader_rank", "holds"]
 _RANKS_PER_BLOCK = 256
 # Ever more traders are full, so each pass looks this many times further ahead for each free place than the one before.
-_LOOKAHEAD_GROWTH = 4
-_LEAST_LOOKAHEAD = 16
+_LOOKAHEAD_GROWTH = 2
+_LEAST_LOOKAHEAD = 32
 
 
 def allocate_invitations(

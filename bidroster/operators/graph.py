@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidroster.operators.joins import skew_safe_join
-from bidroster.storage.scratch import cached, materialize, materialize_measured
+from bidroster.storage.scratch import cached, materialize
 
 _LANE = ["sender", "lane"]
 _EDGES_PER_LANE = 250_000
@@ -34,8 +34,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         for end in ("a", "b"):
             edges = _replace(edges, end, leaders)
         remaining = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b")
-        edges, measured = materialize_measured(remaining.distinct(), edges=F.count("*"))
-        if not measured["edges"]:
+        edges = materialize(remaining.distinct())
+        if edges.isEmpty():
             break
 
     labels = contractions.pop()

@@ -7,9 +7,11 @@ from bidroster.operators.joins import skew_safe_join, spread
 from bidroster.operators.overlap import jaccard
 from bidroster.storage.scratch import materialize
 
-# Band i is made of the minima i, i + 1 and i + 3, so two bands have at most one minimum in common. With 96 of each,
-# a pair of similarity 0.5 is found 97 times in 100 if its sets are tiny, and nearly always otherwise.
-_HASHES = 96
+# A signature is spread over several rows, because Spark's generated code for a hundred aggregates compiles slowly.
+_ROWS = 8
+_HASHES_PER_ROW = 12
+# Band i of a row is made of its minima i, i + 1 and i + 3, so two bands have at most one in common. With 96 bands, a
+# pair of similarity 0.5 is found 98 times in 100 if its sets are tiny, and nearly always otherwise.
 _BAND_OFFSETS = (0, 1, 3)
 # The low bits of every hash tell which vehicle it came from.
 _VEHICLE_TAG = 0xFFFF
@@ -35,13 +37,14 @@ def similar_pairs(entries: DataFrame, min_similarity: float = 0.5, min_size: int
 
 
 def _signatures(entries: DataFrame, min_size: int) -> DataFrame:
-    minima = ", ".join(
-        f"min((xxhash64(key, {seed}) & ~{_VEHICLE_TAG}) | (key & {_VEHICLE_TAG}))" for seed in range(_HASHES)
-    )
+    key = F.col("key")
+    hashes = (F.xxhash64(key, F.col("row") * _HASHES_PER_ROW + index) for index in range(_HASHES_PER_ROW))
+    minima = (F.min(value.bitwiseAND(~_VEHICLE_TAG).bitwiseOR(key.bitwiseAND(_VEHICLE_TAG))) for value in hashes)
     return materialize(
         entries.select("trader_id", F.xxhash64("vehicle_id").alias("key"))
-        .groupBy("trader_id")
-        .agg(F.count("*").alias("size"), F.expr(f"array({minima})").alias("minima"))
+        .withColumn("row", F.explode(F.lit(list(range(_ROWS)))))
+        .groupBy("trader_id", "row")
+        .agg(F.count("*").alias("size"), F.array(*minima).alias("minima"))
         .where(F.col("size") >= min_size)
     )
 
@@ -56,9 +59,9 @@ def _candidates(signatures: DataFrame, min_similarity: float) -> DataFrame:
     def tag(minimum: Column) -> Column:
         return minimum.bitwiseAND(_VEHICLE_TAG)
 
-    first, second, third = (F.get("minima", (F.col("band") + offset) % _HASHES) for offset in _BAND_OFFSETS)
+    first, second, third = (F.get("minima", (F.col("band") + offset) % _HASHES_PER_ROW) for offset in _BAND_OFFSETS)
     buckets = (
-        signatures.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(_HASHES - 1))))
+        signatures.withColumn("band", F.explode(F.lit(list(range(_HASHES_PER_ROW)))))
         .where((tag(first) != tag(second)) & (tag(first) != tag(third)) & (tag(second) != tag(third)))
         .select(F.xxhash64(first, second, third).alias("bucket"), "trader_id", "size")
     )

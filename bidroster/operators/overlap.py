@@ -80,7 +80,7 @@ def _candidates(postings: DataFrame, n_aside: int, min_jaccard: float) -> DataFr
     too, so every common vehicle that is not counted here is among those of `a`.
     """
     aside_columns = [f"aside_{index}" for index in range(n_aside)]
-    aside = (
+    aside = materialize(
         top_per_group(postings, ["trader"], [F.desc("vehicle")], n_aside, "place")
         .groupBy("trader")
         .agg(F.sort_array(F.collect_list("vehicle")).alias("aside"))

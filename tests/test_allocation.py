@@ -38,4 +38,5 @@ def test_allocation_keeps_the_laws(spark, market_dir):
 
 def test_allocation_keeps_the_laws_when_places_are_scarce_and_pools_span_blocks(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(allocation, "_RANKS_PER_BLOCK", 3)
+    monkeypatch.setattr(allocation, "_LEAST_LOOKAHEAD", 1)
     assert_lawful(invitation_allocation(spark, awkward_dir, places=3, daily_limit=2), awkward_dir, 3, 2)
