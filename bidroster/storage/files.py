@@ -10,10 +10,10 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
-def scheme(spark: SparkSession, path: str) -> str:
-    """The kind of file system that `path` lies on, such as 'hdfs' or 'file'."""
-    system, _ = _resolve(spark, path)
-    return system.getUri().getScheme()
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of `path`, starting with its file system's scheme, such as 'hdfs:' or 'file:'."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from bidroster.operators.snapshots import RUN
 from bidroster.sources import schemas
+from bidroster.storage import files
 from bidroster.validation import require_text
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
@@ -52,7 +53,7 @@ class SnapshotHistory:
 
     def create(self, spark: SparkSession) -> None:
         """Create the database and the history table where they are absent."""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} {self._location_clause('')}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} {self._location_clause(spark, '')}")
         self._create_table(spark, self.name, schemas.SNAPSHOTS)
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -102,11 +103,12 @@ class SnapshotHistory:
         rows.hint("rebalance", RUN).write.insertInto(self.name)
 
     def _create_table(self, spark: SparkSession, name: str, schema: str) -> None:
-        location = self._location_clause(name.partition(".")[2])
+        location = self._location_clause(spark, name.partition(".")[2])
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING orc {location}")
 
-    def _location_clause(self, folder: str) -> str:
+    def _location_clause(self, spark: SparkSession, folder: str) -> str:
         if self.location is None:
             return ""
-        escaped = f"{self.location}/{folder}".replace("\\", "\\\\").replace("'", "\\'")
+        # The catalog would resolve a relative path against its warehouse, unlike every other path of a job.
+        escaped = files.qualified(spark, f"{self.location}/{folder}").replace("\\", "\\\\").replace("'", "\\'")
         return f"LOCATION '{escaped}'"

@@ -64,7 +64,7 @@ class StreamingJob(ABC):
         writer = self.stream(spark).writeStream.outputMode(self.output_mode).foreachBatch(self._run_batch)
         if trigger:
             writer = writer.trigger(**trigger)
-        is_mounted = files.scheme(spark, self.checkpoint) == "file"
+        is_mounted = files.qualified(spark, self.checkpoint).startswith("file:")
         with _session_defaults(spark, _STATE_STORE_DEFAULTS | (_MOUNTED_CHECKPOINT_DEFAULTS if is_mounted else {})):
             return writer.start(checkpointLocation=self.checkpoint)
 

@@ -1,5 +1,6 @@
 """The ranking job, from files to the stored history. The corrupted lines are made up for the tests."""
 
+import os
 import time
 from dataclasses import replace
 from pathlib import Path
@@ -108,6 +109,12 @@ def test_a_first_run_creates_the_orc_tables_and_stamps_the_lists_with_the_presen
     assert with_orc_files == {"ranked_traders", "ranked_traders_tmp"}
 
 
+def test_a_relative_location_is_taken_from_the_working_directory(spark, settings_for, history):
+    relative = replace(history, location=os.path.relpath(history.location))
+    run_ranking(spark, replace(settings_for(), history=relative), T0)
+    assert list(Path(history.location, history.table).glob("*.orc"))
+
+
 def test_a_later_run_replaces_staging_and_appends_to_the_history(spark, settings_for, history):
     run_ranking(spark, settings_for(), T0)
     run_ranking(spark, settings_for(traders=[trader_line(2, "Van")]), T0 + 1)
