@@ -15,6 +15,7 @@ from bidroster.operators.joins import skew_safe_join
 from bidroster.operators.ranking import LIST_SIZE, leaders
 from bidroster.operators.snapshots import RUN, list_places, with_run_in_force
 from bidroster.operators.vehicles import parse_vehicles
+from bidroster.storage.scratch import materialize
 
 RESPONSE_TIME = 3 * DAY
 _LIST = [RUN, "category"]
@@ -39,7 +40,7 @@ def bids_of_listed(bids: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 def conversion(auctions: DataFrame, snapshots: DataFrame, bids: DataFrame) -> DataFrame:
     """How often and how fast invited traders bid, by category and place in the list. Bids may repeat."""
-    served = with_run_in_force(auctions, snapshots).select("vehicle_id", "opened_second", *_LIST)
+    served = materialize(with_run_in_force(auctions, snapshots).select("vehicle_id", "opened_second", *_LIST))
     sent = served.groupBy(*_LIST).agg(F.count("*").alias("invited"))
     answered = (
         responses(bids_of_listed(bids, snapshots), served)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from bidroster.functions.times import utc_monday
 from bidroster.operators.joins import skew_safe_join
+from bidroster.storage.scratch import materialize
 
 # Names of the grouping sets of cube(category, week_start), in the order of their grouping ids.
 _GRAINS = ["category_week", "category", "week", "total"]
@@ -30,7 +31,7 @@ def summarise_auctions(auctions: DataFrame, bids: DataFrame) -> DataFrame:
 
 def supply_and_demand(auctions: DataFrame, bids: DataFrame) -> DataFrame:
     """Auctions, bids and distinct bidders by category and opening week, with subtotals that `grain` tells apart."""
-    weekly = auctions.select("vehicle_id", "category", utc_monday("opened_second").alias("week_start"))
+    weekly = materialize(auctions.select("vehicle_id", "category", utc_monday("opened_second").alias("week_start")))
     entries = bids.groupBy("vehicle_id", "trader_id").agg(F.count("*").alias("bids"))
     supply = (
         weekly.join(entries.groupBy("vehicle_id").agg(F.sum("bids").alias("bids")), "vehicle_id", "left")

@@ -25,9 +25,9 @@ def scheduled_snapshots(
     """
     waited = F.unix_micros("delivered_at") - schedule.start * _MICROS
     first_run_to_see = F.greatest(F.ceil(waited / (schedule.step * _MICROS)), F.lit(0)).alias("run")
+    in_time = delivered_bids.where(F.col("delivered_at") <= F.timestamp_seconds(F.lit(schedule[-1])))
     new_bids = (
-        valid_bids(delivered_bids, first_run_to_see)
-        .where(F.col("run") < len(schedule))
+        valid_bids(in_time, first_run_to_see)
         .groupBy(*BID_KEY)
         .agg(F.min("run").alias("run"))
         .groupBy("trader_id", "run")

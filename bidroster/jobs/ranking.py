@@ -58,20 +58,35 @@ def rank_files(spark: SparkSession, settings: RankingSettings) -> DataFrame:
     return top_traders(bids, traders, settings.list_size, settings.strict)
 
 
-def store_ranking(
+def stage_ranking(
     ranked: DataFrame, history: SnapshotHistory, run_time: int | None = None, max_turnover: float | None = None
 ) -> int:
-    """Stage a ranking's lists and append them to the history under `run_time`, by default now, which is returned.
+    """Compute a ranking's lists into the staging table, unless those of this run are there already.
 
-    A run that stopped at any point can be started again with the same `run_time`; it is stored once.
+    Returns `run_time`, which by default is the second at which the lists were finished.
     """
     spark = ranked.sparkSession
     history.create(spark)
+    if run_time is not None and history.is_ready(spark, run_time):
+        return run_time
     history.stage(as_lists(ranked))
     if max_turnover is not None:
         _check_turnover(spark, history, max_turnover)
     run_time = int(time.time()) if run_time is None else run_time
-    history.publish_staged(spark, run_time)
+    history.mark_ready(spark, run_time)
+    return run_time
+
+
+def store_ranking(
+    ranked: DataFrame, history: SnapshotHistory, run_time: int | None = None, max_turnover: float | None = None
+) -> int:
+    """Stage a ranking's lists and append them to the history under `run_time`, by default now, which is returned.
+
+    A run that stopped at any point can be started again with the same `run_time`. It is stored once, and if it had
+    got past staging, the bids are not read again.
+    """
+    run_time = stage_ranking(ranked, history, run_time, max_turnover)
+    history.publish_staged(ranked.sparkSession, run_time)
     return run_time
 
 

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from bidroster.jobs.backfill import RUN_INTERVAL
 from bidroster.jobs.ranking import RankingSettings, run_ranking, store_ranking
 from bidroster.operators.advice import advice_message, advise, advise_as_of
-from bidroster.operators.ranking import top_traders
+from bidroster.operators.bids import bid_values
+from bidroster.operators.ranking import in_categories, leaders, trader_values
 from bidroster.operators.snapshots import RUN, newest_snapshot
+from bidroster.operators.traders import specialisations
 from bidroster.operators.vehicles import parse_vehicles
 from bidroster.plans.dates import CHANGEOVER, FIRST_START, NEXT_RUN
 from bidroster.plans.replay import (
@@ -23,7 +25,7 @@ from bidroster.sources.json_lines import read_trader_file
 from bidroster.sources.tables import Tables
 from bidroster.storage.batches import BatchFolder
 from bidroster.storage.history import SnapshotHistory
-from bidroster.storage.scratch import scratch_folder
+from bidroster.storage.scratch import materialize, scratch_folder
 from bidroster.streaming.advice import ADVICE, DEAD_LETTERS, SINGLE_ADVICE, AdviceJob, SingleAdviceJob
 
 _ANSWER = ("message_id", "vehicle_id", "category_top_traders")
@@ -98,12 +100,17 @@ def advice_after_trader_removal(spark: SparkSession, data_dir: str, changeover:
     tables = Tables(spark, data_dir)
     earlier_messages, later_messages = split_at(tables.messages, "sent_at", changeover)
     job = _advice_job(spark, scratch_history(spark))
-    store_ranking(top_traders(tables.bids, tables.traders), job.history, changeover - RUN_INTERVAL)
+    # Only the traders differ between the runs, so the bids are counted once.
+    values = materialize(trader_values(bid_values(tables.bids)))
+
+    def run_with(raw_traders: DataFrame, run_time: int) -> None:
+        store_ranking(leaders(in_categories(values, specialisations(raw_traders))), job.history, run_time)
+
+    run_with(tables.traders, changeover - RUN_INTERVAL)
     with job.running(spark) as query:
         deliver(job.messages, earlier_messages)
         query.processAllAvailable()
-        next_traders = read_trader_file(spark, as_text_files(tables.trader_lines))
-        store_ranking(top_traders(tables.bids, next_traders), job.history, changeover)
+        run_with(read_trader_file(spark, as_text_files(tables.trader_lines)), changeover)
         deliver(job.messages, later_messages)
         query.processAllAvailable()
     run_number = F.when(F.col(RUN) < changeover, 1).otherwise(2).alias("run_number")

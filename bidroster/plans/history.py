@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bidroster.analytics import audit
 from bidroster.jobs.backfill import RUN_INTERVAL, backfill
-from bidroster.jobs.ranking import RankingSettings, run_ranking, store_ranking
+from bidroster.jobs.ranking import RankingSettings, run_ranking, stage_ranking, store_ranking
 from bidroster.operators.bids import valid_bids
 from bidroster.operators.ranking import LIST_SIZE, as_lists, top_traders
 from bidroster.operators.snapshots import list_turnover, newest_snapshot, run_second
@@ -39,7 +39,7 @@ def ranking_reprocess_job(
 
     all_bids = tables.bids.drop("delivered_at").unionByName(read_bid_file(spark, as_text_files(tables.bid_lines)))
     reranked = top_traders(all_bids, read_trader_file(spark, as_text_files(tables.trader_lines)), list_size)
-    history.stage(as_lists(reranked))
+    stage_ranking(reranked, history, run_time + RUN_INTERVAL)
     store_ranking(reranked, history, run_time + RUN_INTERVAL)
     return _stored(spark, history)
 

@@ -1,5 +1,6 @@
 """The ORC table of ranking snapshots: all that the ranking job and the advice stream share."""
 
+import json
 import re
 from dataclasses import dataclass
 
@@ -52,9 +53,10 @@ class SnapshotHistory:
         return f"{self.name}_tmp"
 
     def create(self, spark: SparkSession) -> None:
-        """Create the database and the history table where they are absent."""
+        """Create the database and both tables where they are absent."""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} {self._location_clause(spark, '')}")
         self._create_table(spark, self.name, schemas.SNAPSHOTS)
+        self._create_table(spark, self.staging_name, schemas.LISTS)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All snapshots, also those that another application has appended since the last read."""
@@ -81,13 +83,21 @@ class SnapshotHistory:
 
     def stage(self, lists: DataFrame) -> None:
         """Replace the content of the staging table with the lists of the current run."""
-        self._create_table(lists.sparkSession, self.staging_name, schemas.LISTS)
         lists.select("category", "category_top_traders").write.insertInto(self.staging_name, overwrite=True)
 
     def staged(self, spark: SparkSession) -> DataFrame:
         """The lists that were staged last."""
+        spark.catalog.refreshTable(self.staging_name)
         return spark.table(self.staging_name)
 
+    def mark_ready(self, spark: SparkSession, run_time: int) -> None:
+        """Record that the staged lists are the finished lists of this run. The next `stage` wipes the record."""
+        files.touch(spark, self._ready_marker(spark, run_time))
+
+    def is_ready(self, spark: SparkSession, run_time: int) -> bool:
+        """Whether the staging table holds the finished lists of this run."""
+        return files.exists(spark, self._ready_marker(spark, run_time))
+
     def publish_staged(self, spark: SparkSession, run_time: int) -> None:
         """Append the staged lists under one whole-second timestamp. A run that is retried is stored once."""
         run = F.timestamp_seconds(F.lit(run_time))
@@ -102,6 +112,10 @@ class SnapshotHistory:
         rows = snapshots.select("category", "category_top_traders", RUN)
         rows.hint("rebalance", RUN).write.insertInto(self.name)
 
+    def _ready_marker(self, spark: SparkSession, run_time: int) -> str:
+        (description,) = spark.sql(f"DESCRIBE TABLE EXTENDED {self.staging_name} AS JSON").first()
+        return f"{json.loads(description)['location']}/_ready_for_{run_time}"
+
     def _create_table(self, spark: SparkSession, name: str, schema: str) -> None:
         location = self._location_clause(spark, name.partition(".")[2])
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING orc {location}")

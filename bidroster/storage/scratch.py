@@ -30,8 +30,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to scratch space and read them back.
 
-    This cuts the lineage in a way that survives the loss of executors, fixes non-deterministic columns, and lets
-    Spark plan later joins from a measured size.
+    Rows that several steps read are then computed once. It also cuts the lineage in a way that survives the loss of
+    executors, fixes non-deterministic columns, and lets Spark plan later joins from a measured size.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"

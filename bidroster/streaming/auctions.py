@@ -67,12 +67,7 @@ class EarlyBidsJob(StreamingJob):
         return BatchFolder(f"{self.path}/matches", schema)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        announcements = (
-            parse_vehicles(self.messages.subscribe(spark, self.checkpoint))
-            .where(F.isnotnull("vehicle_id"))
-            .select("message_id", "vehicle_id", "category", F.unix_seconds("sent_at").alias("sent_second"))
-        )
-        return _interleave(announcements, self.bids.subscribe(spark, self.checkpoint))
+        return _interleave(*(source.subscribe(spark, self.checkpoint) for source in (self.messages, self.bids)))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Report a pair in the batch that brings the later of its two sides."""
@@ -81,7 +76,8 @@ class EarlyBidsJob(StreamingJob):
         schema = "message_id bigint, vehicle_id string, category string, sent_second bigint"
         message_log = WeeklyLog(f"{self.path}/messages", schema, "sent_second")
         bid_store = BidStore(f"{self.path}/bids")
-        message_log.append(announced, batch_id)
+        vehicles = parse_vehicles(announced).where(F.isnotnull("vehicle_id"))
+        message_log.append(vehicles.withColumn("sent_second", F.unix_seconds("sent_at")), batch_id)
         new_messages = message_log.read(spark, [batch_id])
         new_bids = bid_store.merge(first_deliveries(delivered), batch_id)
 

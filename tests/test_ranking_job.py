@@ -17,6 +17,7 @@ from bidroster.jobs.ranking import (
     prepare_traders,
     rank_files,
     run_ranking,
+    stage_ranking,
 )
 from bidroster.operators.ranking import full_ranking, top_traders
 from bidroster.operators.snapshots import run_second
@@ -124,7 +125,7 @@ def test_a_later_run_replaces_staging_and_appends_to_the_history(spark, settings
     assert stored(spark, history) == run_of(T0, LISTS) + run_of(T0 + 1, newest)
 
 
-def test_a_run_that_stops_after_staging_leaves_no_trace_and_is_stored_once(spark, settings_for, history):
+def test_a_run_that_stops_after_staging_resumes_there_and_is_stored_once(spark, settings_for, history):
     def stop(*arguments):
         raise KeyboardInterrupt
 
@@ -134,7 +135,15 @@ def test_a_run_that_stops_after_staging_leaves_no_trace_and_is_stored_once(spark
     with pytest.raises(EmptyHistoryError):
         history.in_force(spark)
 
-    run_ranking(spark, settings_for(), T0)
+    fails_if_read = settings_for([bid_line("2025-03-03", 1, 1)], strict=True)
+    run_ranking(spark, fails_if_read, T0)
+    run_ranking(spark, fails_if_read, T0)
+    assert stored(spark, history) == run_of(T0, LISTS)
+
+
+def test_a_stopped_run_never_publishes_the_lists_that_another_run_staged_meanwhile(spark, settings_for, history):
+    stage_ranking(rank_files(spark, settings_for()), history, T0)
+    stage_ranking(rank_files(spark, settings_for(list_size=1)), history, T0 + 1)
     run_ranking(spark, settings_for(), T0)
     assert stored(spark, history) == run_of(T0, LISTS)
 
