@@ -31,10 +31,11 @@ def estimated_top_traders(bids: DataFrame, specialised: DataFrame, list_size: in
 
 def daily_bidder_sketches(bids: DataFrame, auctions: DataFrame) -> DataFrame:
     """A sketch of the `bidders` of each category and day. Stored, these answer for any period without the bids."""
+    visits = bids.select("vehicle_id", utc_date("bid_time").alias("bid_day"), F.xxhash64("trader_id").alias("bidder"))
     return (
-        skew_safe_join(bids, auctions.where(F.isnotnull("category")), "vehicle_id")
-        .groupBy("category", utc_date("bid_time").alias("bid_day"))
-        .agg(F.hll_sketch_agg("trader_id", _REGISTER_BITS).alias("bidders"))
+        skew_safe_join(visits.distinct(), auctions.where(F.isnotnull("category")), "vehicle_id")
+        .groupBy("category", "bid_day")
+        .agg(F.hll_sketch_agg("bidder", _REGISTER_BITS).alias("bidders"))
     )
 
 

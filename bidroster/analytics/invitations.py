@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bidroster.functions.aggregates import sum_if
 from bidroster.functions.times import DAY, utc_date
 from bidroster.operators.advice import invitations
-from bidroster.operators.bids import participations
+from bidroster.operators.bids import BID_KEY, participations
 from bidroster.operators.joins import skew_safe_join
 from bidroster.operators.ranking import LIST_SIZE, leaders
 from bidroster.operators.snapshots import RUN, list_places, with_run_in_force
@@ -34,8 +34,12 @@ def responses(bids: DataFrame, auctions: DataFrame, response_time: int = RESPONS
 
 
 def bids_of_listed(bids: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The bids of the traders who were on any list. Only these can answer an invitation."""
-    return skew_safe_join(bids, list_places(snapshots).select("trader_id").distinct(), "trader_id", "left_semi")
+    """The distinct bids of the traders who were on any list. Only these can answer an invitation.
+
+    Where the history is small enough to broadcast, Spark drops the other traders' bids before it removes repeats.
+    """
+    listed = list_places(snapshots).select("trader_id").distinct()
+    return skew_safe_join(bids.select(*BID_KEY).distinct(), listed, "trader_id", "left_semi")
 
 
 def conversion(auctions: DataFrame, snapshots: DataFrame, bids: DataFrame) -> DataFrame:

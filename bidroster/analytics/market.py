@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidroster.functions.times import utc_monday
+from bidroster.operators.bids import participations
 from bidroster.operators.joins import skew_safe_join
 from bidroster.storage.scratch import materialize
 
@@ -80,7 +81,7 @@ def retention(auctions: DataFrame, bids: DataFrame) -> DataFrame:
     cohort_size = F.max("n_active").over(Window.partitionBy("cohort_week"))
     # Each window has one row per week at most.
     return (
-        skew_safe_join(bids, weekly, "vehicle_id")
+        skew_safe_join(participations(bids), weekly, "vehicle_id")
         .select("trader_id", "week")
         .distinct()
         .withColumn("cohort_week", F.min("week").over(Window.partitionBy("trader_id")))

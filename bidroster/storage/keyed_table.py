@@ -37,16 +37,15 @@ class KeyedTable:
             self._compacted.write(self.read(spark), recent[-1])
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The table as it is now. Filters on the keys reach the files."""
+        """The table as it is now. While the recent changes are few, reading does not shuffle the compacted copy."""
         compacted, recent = self._parts(spark)
-        rows = self._changes.read_numbered(spark, recent)
-        if compacted:
-            rows = rows.unionByName(self._compacted.read_numbered(spark, compacted))
-        columns = rows.drop(BATCH).columns
-        if len(compacted) + len(recent) > 1:
-            values = F.struct(*(name for name in columns if name not in self._keys))
-            rows = rows.groupBy(*self._keys).agg(F.max_by(values, BATCH).alias("row")).select(*self._keys, "row.*")
-        return rows.select(*columns).where(self._keep)
+        older = self._compacted.read(spark, compacted)
+        changes = self._changes.read_numbered(spark, recent)
+        unchanged = older.join(changes, [older[key].eqNullSafe(changes[key]) for key in self._keys], "left_anti")
+        if len(recent) > 1:
+            newest = F.max_by(F.struct(*(name for name in older.columns if name not in self._keys)), BATCH)
+            changes = changes.groupBy(*self._keys).agg(newest.alias("row")).select(*self._keys, "row.*")
+        return unchanged.unionByName(changes.drop(BATCH)).where(self._keep)
 
     def _parts(self, spark: SparkSession) -> tuple[list[int], list[int]]:
         """The number of the newest compacted copy, if there is one, and the numbers of the upserts after it."""

@@ -37,6 +37,19 @@ def bids_soon_after(bids: DataFrame, announcements: DataFrame, start: str, horiz
     )
 
 
+def _outermost_bids(bids: DataFrame, length: int) -> DataFrame:
+    """Each vehicle's first and last bid time in every period of `length`.
+
+    A span of that length covers the end of one period and the start of the next, so if it holds any of the vehicle's
+    bids, it holds one of these.
+    """
+    return (
+        bids.groupBy("vehicle_id", period("bid_time", length))
+        .agg(F.array_distinct(F.array(F.min("bid_time"), F.max("bid_time"))).alias("times"))
+        .select("vehicle_id", F.explode("times").alias("bid_time"))
+    )
+
+
 def _interleave(announcements: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Both streams as one, so that they share batches and a checkpoint. `_separate` takes a batch apart again."""
     return announcements.withColumn("is_bid", F.lit(False)).unionByName(
@@ -120,7 +133,7 @@ class QuietAuctionsJob(StatefulJob):
         opened, delivered = _separate(batch)
         opened = opened.select("vehicle_id", "category", "opened_second")
         bid_log = WeeklyLog(f"{self.path}/bids", "vehicle_id string, bid_time bigint", "bid_time")
-        bid_log.append(valid_bids(delivered), batch_id)
+        bid_log.append(_outermost_bids(valid_bids(delivered), self.patience), batch_id)
         clock = self._advance_clock(delivered, batch_id)
 
         # Watched auctions have met all older bids already; only newly announced ones need them.

@@ -42,6 +42,19 @@ def test_the_ranking_prunes_its_scans_and_cuts_each_list_before_the_shuffle(spar
     assert "Broadcast" not in plan
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        *("top_traders", "top_traders_by_closing_bids", "approx_top_traders", "bid_delivery_quality"),
+        *("invitation_conversion", "uninvited_bidders", "trader_retention", "trader_bid_sessions"),
+    ],
+)
+def test_copies_of_a_bid_are_combined_before_the_first_shuffle(spark, awkward_dir, capsys, name):
+    PLANS[name](spark, awkward_dir).explain()
+    *above_bid_scans, _ = re.split(r"FileScan parquet \[bidding_timestamp", capsys.readouterr().out)
+    assert above_bid_scans and all("Aggregate" in steps.rpartition("Exchange")[2] for steps in above_bid_scans)
+
+
 def test_each_payload_is_parsed_once(spark, awkward_dir, capsys):
     assert final_plan(PLANS["vehicle_advice"](spark, awkward_dir), capsys).count("from_json") == 1
 

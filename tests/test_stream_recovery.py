@@ -1,4 +1,7 @@
-"""Every streaming job gives its exact result although it crashes after each single write and is started again."""
+"""Every streaming job gives its exact result under the worst conditions.
+
+It crashes after each single write and is started again, and whatever it caches is lost at once, as with an executor.
+"""
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -48,6 +51,7 @@ def crashes_survived(request, spark, awkward_dir):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(BatchFolder, "write", write_then_crash)
         patch.setattr(StreamingJob, "catch_up", restart_until_caught_up)
+        patch.setattr(type(spark.range(0)), "persist", lambda rows: rows)
         with started_ahead(compare, selected_cases(request)) as futures:
             yield futures
 
