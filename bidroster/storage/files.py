@@ -1,5 +1,6 @@
 """The few file operations that jobs need, on any file system that Hadoop can reach."""
 
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -34,10 +35,29 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
-def temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Make a uniquely named folder in `parent`. That new folder alone is removed when the application ends."""
-    path = f"{parent}/{label}-{uuid4().hex}"
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. It is an error if there is one already."""
+    system, location = _resolve(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
     system, location = _resolve(spark, path)
     system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+
+
+class TemporaryFolder:
+    """A new, uniquely named folder in `parent`. It alone is removed, when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = f"{parent}/{label}-{uuid4().hex}"
+        self._system, self._location = _resolve(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Give the space back now."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

@@ -24,7 +24,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty shared folder that lasts until the application ends."""
-    return files.temporary_folder(spark, shared_root(spark), f"bidroster-{label}")
+    return _new_folder(spark, label).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -33,10 +33,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     Rows that several steps read are then computed once. It also cuts the lineage in a way that survives the loss of
     executors, fixes non-deterministic columns, and lets Spark plan later joins from a measured size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return Steps().advance(rows)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -49,6 +46,28 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return stored, stored.agg(*(value.alias(name) for name, value in measures.items())).first().asDict()
 
 
+class Steps:
+    """The successive states of an iteration, of which only the newest takes up scratch space."""
+
+    def __init__(self) -> None:
+        self._newest: files.TemporaryFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Materialize the next state. It may derive from the one before, which cannot be read afterwards."""
+        spark = rows.sparkSession
+        folder = _new_folder(spark, "step")
+        rows.write.parquet(f"{folder.path}/rows")
+        self.release()
+        self._newest = folder
+        return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+
+    def release(self) -> None:
+        """Give up the newest state too."""
+        if self._newest:
+            self._newest.remove()
+            self._newest = None
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows in the executors' cache for the length of the block. Lost parts are recomputed."""
@@ -56,3 +75,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _new_folder(spark: SparkSession, label: str) -> files.TemporaryFolder:
+    return files.TemporaryFolder(spark, shared_root(spark), f"bidroster-{label}")
