@@ -13,7 +13,7 @@ import numpy as np
 Features = tuple[np.ndarray, np.ndarray]
 
 _BATCH_EXAMPLES = 32
-_WEIGHT_RATE = 1.0
+_WEIGHT_RATE = 2.0
 _THRESHOLD_RATE = 0.1
 
 

@@ -60,8 +60,8 @@ def fit_quality_model(
     ratings: DataFrame,
     n_grades: int,
     max_examples: int = 20_000,
-    l1: float = 0.1,
-    n_updates: int = 2000,
+    l1: float = 0.3,
+    n_updates: int = 1500,
 ) -> OrdinalModel:
     """Learn from `ratings`, which give a `doc_id` a `grade` from 0, the worst, to `n_grades` - 1.
 
