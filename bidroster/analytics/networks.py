@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from bidroster.operators.bids import BID_KEY, participations
 from bidroster.operators.graph import both_ways, connected_components, page_rank
 from bidroster.operators.joins import skew_safe_join
-from bidroster.operators.minhash import similar_pairs
 from bidroster.operators.ordering import with_previous
-from bidroster.operators.overlap import overlapping_pairs
+from bidroster.operators.overlap import overlapping_pairs, similar_pairs
 from bidroster.storage.scratch import materialize
 
 # Two traders are linked if they have this many vehicles in common, and these are this share of those either bid on.

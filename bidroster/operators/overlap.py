@@ -1,8 +1,9 @@
 """Pairs of traders with many vehicles in common, found exactly and without pairing up all bidders of a vehicle.
 
-This is a prefix filter (Chaudhuri, Ganti and Kaushik, 2006). Two traders with c vehicles in common still have one in
-common after each has set its c - 1 busiest vehicles aside. So candidates come from the quieter vehicles alone, and a
-vehicle on which everybody bids makes none. The vehicles set aside are then looked up for each candidate.
+This is a prefix filter (Chaudhuri, Ganti and Kaushik, 2006; Bayardo, Ma and Srikant, 2007). Two traders with c vehicles
+in common still have one in common after each has set its c - 1 busiest vehicles aside, and the more vehicles a trader
+has, the greater is the c that a least similarity demands. So candidates come from the quieter vehicles alone, and
+vehicles on which everybody bids make none. Those set aside are looked up for the candidates that can still qualify.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,14 +11,12 @@ from pyspark.sql import functions as F
 
 from bidroster.operators.joins import skew_safe_join, spread
 from bidroster.operators.ordering import top_per_group
-from bidroster.storage.scratch import materialize
+from bidroster.storage.scratch import materialize, materialize_measured
 
 _TILE_WIDTH = 512
-
-
-def jaccard(shared: str, size_a: str, size_b: str) -> Column:
-    """The size of two sets' intersection divided by that of their union."""
-    return F.col(shared) / (F.col(size_a) + F.col(size_b) - F.col(shared))
+# Keeps a product such as 0.1 * 30 from being rounded up past the whole number that it stands for.
+_JUST_UNDER_ONE = 1 - 1e-12
+_PAIR = ["a", "b", "size_a", "size_b"]
 
 
 def overlapping_pairs(
@@ -30,26 +29,16 @@ def overlapping_pairs(
     """
     if min_shared < 2:
         raise ValueError("min_shared must be at least 2; with 1 the result is every pair of bidders of every vehicle")
-    sizes = entries.groupBy("trader_id").agg(F.count("*").alias("size")) if among is None else among
-    traders = _numbered_traders(sizes.where(F.col("size") >= min_shared))
+    sizes = _sizes(entries) if among is None else among
+    traders, most_aside = _numbered_traders(sizes.where(F.col("size") >= min_shared), min_shared, min_jaccard)
     known = skew_safe_join(skew_safe_join(entries, traders, "trader_id"), _numbered_vehicles(entries), "vehicle_id")
-    postings = materialize(known.select("trader", "size", "vehicle", "bidders"))
-
-    def can_qualify(unchecked: int) -> Column:
-        best = F.least(F.col("shared") + unchecked, "size_a", "size_b")
-        return (best >= min_shared) & (best / (F.col("size_a") + F.col("size_b") - best) >= min_jaccard)
-
-    n_aside = min_shared - 1
-    pairs = _candidates(postings, n_aside, min_jaccard)
-    holdings = postings.select(F.col("trader").alias("b"), "vehicle", F.lit(1).alias("held"))
-    for index in range(n_aside):
-        asking = pairs.where(can_qualify(n_aside - index)).withColumnRenamed(f"aside_{index}", "vehicle")
-        pairs = (
-            skew_safe_join(asking, holdings, ["b", "vehicle"], "left")
-            .withColumn("shared", F.col("shared") + F.coalesce("held", F.lit(0)))
-            .drop("vehicle", "held")
-        )
-    pairs = pairs.where(can_qualify(0))
+    postings = _with_borders(materialize(known.drop("trader_id", "vehicle_id")), most_aside)
+
+    def suffices(shared: Column) -> Column:
+        return (shared >= min_shared) & (_jaccard(F.least(shared, "size_a")) >= min_jaccard)
+
+    candidates = _candidates(postings, min_jaccard).where(suffices(F.col("shared") + F.col("unchecked")))
+    pairs = _with_all_shared(candidates, postings, suffices(F.col("shared"))).where(suffices(F.col("shared")))
     for side in ("a", "b"):
         names = traders.select(F.col("trader").alias(side), F.col("trader_id").alias(f"id_{side}"))
         pairs = skew_safe_join(pairs, names, side)
@@ -57,13 +46,42 @@ def overlapping_pairs(
         F.least("id_a", "id_b").alias("trader_a"),
         F.greatest("id_a", "id_b").alias("trader_b"),
         F.col("shared").alias("shared_vehicles"),
-        jaccard("shared", "size_a", "size_b").alias("jaccard"),
+        _jaccard(F.col("shared")).alias("jaccard"),
     )
 
 
-def _numbered_traders(sizes: DataFrame) -> DataFrame:
-    """The traders, each with a number that keeps the many candidate rows narrow."""
-    return materialize(sizes.select("trader_id", "size", F.monotonically_increasing_id().alias("trader")))
+def similar_pairs(entries: DataFrame, min_similarity: float = 0.5, min_size: int = 5) -> DataFrame:
+    """The `overlapping_pairs` among traders of `min_size` or more vehicles, with their Jaccard `similarity`."""
+    pairs = overlapping_pairs(entries, 2, min_similarity, among=_sizes(entries).where(F.col("size") >= min_size))
+    return pairs.select("trader_a", "trader_b", F.col("jaccard").alias("similarity"))
+
+
+def _sizes(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("trader_id").agg(F.count("*").alias("size"))
+
+
+def _jaccard(shared: Column) -> Column:
+    return shared / (F.col("size_a") + F.col("size_b") - shared)
+
+
+def _numbered_traders(sizes: DataFrame, min_shared: int, min_jaccard: float) -> tuple[DataFrame, int]:
+    """The traders, each with a number that keeps the many candidate rows narrow, and the most that any sets aside.
+
+    A trader sets `aside_a` vehicles aside as the smaller of a pair, and `aside_b`, which are no more, as the larger.
+    """
+
+    def aside(least_share: float) -> Column:
+        return F.greatest(F.lit(min_shared), F.ceil(F.col("size") * least_share * _JUST_UNDER_ONE)) - 1
+
+    numbered = sizes.select(
+        "trader_id",
+        "size",
+        F.monotonically_increasing_id().alias("trader"),
+        aside(2 * min_jaccard / (1 + min_jaccard)).alias("aside_a"),
+        aside(min_jaccard).alias("aside_b"),
+    )
+    traders, measured = materialize_measured(numbered, most=F.max("aside_a"))
+    return traders, measured["most"] or 1
 
 
 def _numbered_vehicles(entries: DataFrame) -> DataFrame:
@@ -73,45 +91,55 @@ def _numbered_vehicles(entries: DataFrame) -> DataFrame:
     return materialize(quietest_first.withColumn("vehicle", F.monotonically_increasing_id()))
 
 
-def _candidates(postings: DataFrame, n_aside: int, min_jaccard: float) -> DataFrame:
-    """Pairs `a`, `b` with the number of `shared` vehicles that neither has set aside, and those that `a` has.
-
-    `a` is the trader who starts setting aside at the lower vehicle number. What `b` sets aside lies beyond that number
-    too, so every common vehicle that is not counted here is among those of `a`.
-    """
-    aside_columns = [f"aside_{index}" for index in range(n_aside)]
-    aside = materialize(
-        top_per_group(postings, ["trader"], [F.desc("vehicle")], n_aside, "place")
-        .groupBy("trader")
-        .agg(F.sort_array(F.collect_list("vehicle")).alias("aside"))
-        .select("trader", *(F.get("aside", index).alias(name) for index, name in enumerate(aside_columns)))
+def _with_borders(postings: DataFrame, most_aside: int) -> DataFrame:
+    """Add `border_a` and `border_b`: the vehicle numbers from which the trader sets aside in either role."""
+    busiest = top_per_group(postings, ["trader"], [F.desc("vehicle")], most_aside, "place")
+    borders = (
+        F.min(F.when(F.col("place") <= F.col(f"aside_{side}"), F.col("vehicle"))).alias(f"border_{side}")
+        for side in ("a", "b")
     )
-    kept = skew_safe_join(postings, aside, "trader").where(F.col("vehicle") < F.col("aside_0"))
+    return materialize(skew_safe_join(postings, busiest.groupBy("trader").agg(*borders), "trader"))
+
 
+def _candidates(postings: DataFrame, min_jaccard: float) -> DataFrame:
+    """Pairs of a trader `a` and a larger one `b`, with the number of `shared` vehicles below both their borders.
+
+    Every other common vehicle is among the `unchecked` ones that the `asker` has set aside, from the lower `border` on.
+    """
     # A vehicle that still has many bidders is cut into tiles, so that its candidates are made by many tasks.
     tiles = F.ceil(F.col("bidders") / _TILE_WIDTH).cast("int")
-    left = kept.select(
-        "vehicle",
-        F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"),
-        F.col("trader").alias("a"),
-        F.col("size").alias("size_a"),
-        *aside_columns,
-    )
-    right = kept.select(
-        "vehicle",
-        F.pmod(F.hash("trader"), tiles).alias("tile"),
-        F.col("trader").alias("b"),
-        F.col("size").alias("size_b"),
-        F.col("aside_0").alias("b_aside_from"),
-    )
+
+    def kept(side: str, tile: Column) -> DataFrame:
+        own = F.col("trader").alias(side), F.col("size").alias(f"size_{side}"), f"aside_{side}", f"border_{side}"
+        return postings.where(F.col("vehicle") < F.col(f"border_{side}")).select("vehicle", tile.alias("tile"), *own)
+
+    def of_asker(of_a: str, of_b: str) -> Column:
+        return F.when(F.col("border_a") <= F.col("border_b"), F.col(of_a)).otherwise(F.col(of_b))
+
     return (
-        spread(left, "vehicle", "tile")
-        .join(right.hint("merge"), ["vehicle", "tile"])
-        .where(
-            (F.col("aside_0") < F.col("b_aside_from"))
-            | ((F.col("aside_0") == F.col("b_aside_from")) & (F.col("a") < F.col("b")))
+        spread(kept("a", F.explode(F.sequence(F.lit(0), tiles - 1))), "vehicle", "tile")
+        .join(kept("b", F.pmod(F.hash("trader"), tiles)).hint("merge"), ["vehicle", "tile"])
+        .where((F.col("size_a") < F.col("size_b")) | ((F.col("size_a") == F.col("size_b")) & (F.col("a") < F.col("b"))))
+        .where(F.col("size_a") / F.col("size_b") >= min_jaccard)
+        .groupBy(
+            *_PAIR,
+            of_asker("a", "b").alias("asker"),
+            of_asker("aside_a", "aside_b").alias("unchecked"),
+            of_asker("border_a", "border_b").alias("border"),
         )
-        .where(F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= min_jaccard)
-        .groupBy("a", "b", "size_a", "size_b", *aside_columns)
         .agg(F.count("*").alias("shared"))
     )
+
+
+def _with_all_shared(candidates: DataFrame, postings: DataFrame, is_certain: Column) -> DataFrame:
+    """The candidates that are certain or have further vehicles in common, with the full count as `shared`."""
+    aside = postings.where(F.col("vehicle") >= F.col("border_a")).select(F.col("trader").alias("asker"), "vehicle")
+    holdings = postings.select(F.col("trader").alias("asked"), "vehicle", F.lit(True).alias("is_held"))
+    asked = F.when(F.col("asker") == F.col("a"), F.col("b")).otherwise(F.col("a"))
+    questions = skew_safe_join(candidates, aside, "asker").where(F.col("vehicle") >= F.col("border"))
+    return (
+        skew_safe_join(questions.withColumn("asked", asked), holdings, ["asked", "vehicle"], "left")
+        .where(F.col("is_held") | is_certain)
+        .groupBy(*_PAIR)
+        .agg((F.max("shared") + F.count("is_held")).alias("shared"))
+    )

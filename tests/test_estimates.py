@@ -5,7 +5,7 @@ import random
 from itertools import combinations
 
 from bidroster.analytics.estimates import estimated_top_traders, heavy_bidders
-from bidroster.operators.minhash import similar_pairs
+from bidroster.operators.overlap import similar_pairs
 from bidroster.plans import estimates
 from bidroster.plans.shared_sql import date, statement
 from tests.support import duck, frame, rows

@@ -67,7 +67,7 @@ def test_page_rank_with_a_hub_in_several_lanes_and_dead_ends(spark, monkeypatch)
     assert [score for _, score in scores] == pytest.approx(expected)
 
 
-@pytest.mark.parametrize(("min_shared", "min_jaccard"), [(2, 0.0), (3, 0.0), (5, 0.25), (2, 0.5)])
+@pytest.mark.parametrize(("min_shared", "min_jaccard"), [(2, 0.0), (3, 0.0), (5, 0.25), (2, 0.5), (2, 0.1)])
 def test_overlapping_pairs_are_those_of_comparing_all_pairs(spark, monkeypatch, min_shared, min_jaccard):
     monkeypatch.setattr(overlap, "_TILE_WIDTH", 16)
     chance = random.Random(3)
@@ -83,3 +83,15 @@ def test_overlapping_pairs_are_those_of_comparing_all_pairs(spark, monkeypatch,
     entries = [(who, str(what)) for who, vehicles in sets.items() for what in vehicles]
     entries = frame(spark, entries, "trader_id string, vehicle_id string")
     assert expected and rows(overlap.overlapping_pairs(entries, min_shared, min_jaccard)) == expected
+
+
+@pytest.mark.parametrize(("n_own", "min_shared", "min_jaccard"), [(40, 5, 0.25), (10, 5, 0.25), (15, 2, 0.5)])
+def test_vehicles_common_to_all_traders_make_no_candidates(spark, monkeypatch, n_own, min_shared, min_jaccard):
+    made, make = [], overlap._candidates
+    monkeypatch.setattr(overlap, "_candidates", lambda *arguments: made.append(make(*arguments)) or made[-1])
+    # Each two traders have their other vehicles in common, so 600 traders make 300 pairs of the 179,700 possible.
+    vehicles = f"if(id % {5 + n_own} < 5, id % {5 + n_own}, id % {5 + n_own} + 100 * (id div {2 * (5 + n_own)}))"
+    entries = spark.range(600 * (5 + n_own)).selectExpr(f"id div {5 + n_own} AS trader_id", f"{vehicles} AS vehicle_id")
+    pairs = overlap.overlapping_pairs(entries, min_shared, min_jaccard)
+    assert rows(pairs) == [(who, who + 1, 5 + n_own, 1.0) for who in range(0, 600, 2)]
+    assert made[0].count() == 300
