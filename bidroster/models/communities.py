@@ -1,106 +1,94 @@
 """Sub-markets: communities of traders who compete for the same vehicles.
 
 The search maximises modularity on the graph of traders and vehicles itself (Barber, 2007), so pairs of traders are
-never formed. The busiest traders each start a community. Vehicles and traders then take turns to join the community
-in which their neighbours most exceed what chance would give. In between, communities that belong together are merged.
+never formed. Every trader starts as a community of its own. Vehicles and then traders move to the community in which
+their neighbours most exceed what chance would give, and communities with more traffic between them than chance would
+give are merged. That is repeated for as long as modularity rises. Nothing limits the number of communities.
 """
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidroster.operators.bids import participations
-from bidroster.operators.graph import connected_components
+from bidroster.operators.graph import ENDS, both_ways
 from bidroster.operators.joins import skew_safe_join
-from bidroster.operators.ranking import best_first
-from bidroster.storage.scratch import materialize
+from bidroster.storage.scratch import Steps, materialize, materialize_measured
 
 
-def find_communities(bids: DataFrame, n_seeds: int = 256, sweeps: int = 2) -> DataFrame:
+def find_communities(bids: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     """One row per bidder: its `community_id` (the least member), the `community_size`, its `n_vehicles` and `loyalty`.
 
-    Loyalty is the share of the trader's vehicles that belong to its own community. `sweeps` is the number of turns
-    before and after the merge. Traders whom no seed reaches form communities with those they are connected to.
+    Loyalty is the share of the trader's vehicles that belong to its own community. Once no merge would raise
+    modularity, the search ends with the first turn of moves that raises it by less than `tolerance`.
     """
-    entries = materialize(participations(bids))
-    degrees = materialize(entries.groupBy("trader_id").agg(F.count("*").alias("degree")))
-    seeds = [row.trader_id for row in degrees.orderBy(*best_first("degree")).take(n_seeds)]
-    seed_number = F.array_position(F.lit(seeds).cast("array<string>"), F.col("trader_id")) - 1
-    traders = degrees.withColumn("community", F.when(seed_number >= 0, seed_number.cast("int")))
-    for sweep in range(2 * sweeps):
-        vehicles = _choose_communities(entries, traders, "trader_id", "vehicle_id", n_seeds)
-        traders = _choose_communities(entries, vehicles, "vehicle_id", "trader_id", n_seeds)
-        if sweep == sweeps - 1:
-            merged = merge_communities(_traffic(entries, traders, vehicles, n_seeds))
-            traders = traders.withColumn("community", F.get(_array(merged, "int"), F.col("community")))
-
-    labelled = traders.join(_islands(entries, traders), "trader_id", "left").select(
-        "trader_id",
-        F.coalesce(F.col("community").cast("string"), "island").alias("label"),
-        F.col("degree").alias("n_vehicles"),
-        (F.coalesce("inside", "degree") / F.col("degree")).alias("loyalty"),
-    )
-    names = labelled.groupBy("label").agg(
+    numbered = participations(bids).select("trader_id", F.xxhash64("trader_id"), F.xxhash64("vehicle_id"))
+    entries, measured = materialize_measured(numbered.toDF("trader_id", "trader", "vehicle"), n=F.count("*"))
+    names = materialize(entries.groupBy("trader_id", "trader").agg(F.count("*").alias("degree")))
+    alone = names.select("trader", "degree", F.col("trader").alias("community"))
+    found = _search(entries.drop("trader_id"), alone, max(measured["n"], 1), tolerance)
+
+    members = names.drop("degree").join(found, "trader")
+    communities = members.groupBy("community").agg(
         F.min("trader_id").alias("community_id"), F.count("*").alias("community_size")
     )
-    return skew_safe_join(labelled, names, "label").select(
-        "trader_id", "community_id", "community_size", "n_vehicles", "loyalty"
+    return skew_safe_join(members, communities, "community").select(
+        "trader_id",
+        "community_id",
+        "community_size",
+        F.col("degree").alias("n_vehicles"),
+        (F.col("inside") / F.col("degree")).alias("loyalty"),
     )
 
 
-def merge_communities(traffic: np.ndarray) -> np.ndarray:
-    """For each community the one that it ends up in, when the best pair is merged for as long as modularity rises."""
-    excess = traffic - np.outer(traffic.sum(axis=1), traffic.sum(axis=0)) / max(traffic.sum(), 1)
-    gain = excess + excess.T
-    np.fill_diagonal(gain, -np.inf)
-    target = np.arange(len(gain))
-    while gain.max() > 0:
-        kept, absorbed = np.unravel_index(gain.argmax(), gain.shape)
-        gain[kept] = gain[:, kept] = gain[kept] + gain[absorbed]
-        gain[absorbed] = gain[:, absorbed] = -np.inf
-        target[target == absorbed] = kept
-    return target
-
-
-def _array(values: np.ndarray, element_type: str) -> Column:
-    return F.lit(values).cast(f"array<{element_type}>")
-
-
-def _choose_communities(entries: DataFrame, labelled: DataFrame, side: str, chooser: str, n_seeds: int) -> DataFrame:
-    """Each `chooser` with its `degree`, its best `community` and how many of its neighbours are `inside` that."""
-    volumes = dict(labelled.groupBy("community").agg(F.sum("degree")).collect())
-    by_chance = np.array([volumes.get(number, 0) for number in range(n_seeds)]) / max(sum(volumes.values()), 1)
-
-    def appeal(vote: Column) -> Column:
-        excess = vote["count"] - F.col("degree") * F.get(_array(by_chance, "double"), vote["community"])
-        return F.when(vote["community"].isNotNull(), F.struct(excess.alias("excess"), vote.alias("vote")))
-
-    # A chooser collects at most one vote per seed, however many neighbours it has.
-    return materialize(
-        skew_safe_join(entries, labelled, side)
-        .groupBy(chooser, "community")
-        .count()
-        .groupBy(chooser)
-        .agg(F.sum("count").alias("degree"), F.collect_list(F.struct("community", "count")).alias("votes"))
-        .withColumn("best", F.array_max(F.transform("votes", appeal))["vote"])
-        .select(chooser, "degree", "best.community", F.col("best.count").alias("inside"))
-    )
+def _search(entries: DataFrame, start: DataFrame, n_entries: int, tolerance: float) -> DataFrame:
+    """The traders in the best communities that moving and merging reach from those of `start`."""
+    vehicle_steps, merged_steps, spare_steps, best_steps = Steps(), Steps(), Steps(), Steps()
+    best, best_modularity = start, -1.0
+    while True:
+        vehicles = vehicle_steps.advance(_moved(entries, start, "trader", "vehicle", n_entries))
+        traders = spare_steps.advance(_moved(entries, vehicles, "vehicle", "trader", n_entries))
+        modularity = (traders.agg(F.sum("excess")).first()[0] or 0) / n_entries
+        if modularity <= best_modularity + 0.5 / n_entries**2:
+            return best
+        mergers = _mergers(entries, traders, vehicles, n_entries)
+        if modularity < best_modularity + tolerance and mergers.isEmpty():
+            return traders
+        best, best_modularity, best_steps, spare_steps = traders, modularity, spare_steps, best_steps
+        merged = skew_safe_join(traders, mergers, "community", "left")
+        start = merged_steps.advance(merged.withColumn("community", F.coalesce("into", "community")).drop("into"))
+
+
+def _volumes(members: DataFrame, name: str) -> DataFrame:
+    return members.groupBy("community").agg(F.sum("degree").cast("double").alias(name))
 
 
-def _traffic(entries: DataFrame, traders: DataFrame, vehicles: DataFrame, n_seeds: int) -> np.ndarray:
-    """The participations between each community of traders and each of vehicles: an `n_seeds` square."""
-    of_trader = traders.select("trader_id", F.col("community").alias("row")).dropna()
-    of_vehicle = vehicles.select("vehicle_id", F.col("community").alias("column")).dropna()
-    cells = skew_safe_join(skew_safe_join(entries, of_trader, "trader_id"), of_vehicle, "vehicle_id")
-    traffic = np.zeros((n_seeds, n_seeds))
-    for row, column, count in cells.groupBy("row", "column").count().collect():
-        traffic[row, column] = count
-    return traffic
+def _moved(entries: DataFrame, settled: DataFrame, side: str, mover: str, n_entries: int) -> DataFrame:
+    """Each `mover` with its `degree`, its best `community`, and its neighbours `inside` that and their `excess`."""
+    neighbours = skew_safe_join(settled.select(side, "community"), _volumes(settled, "volume"), "community")
+    degrees = entries.groupBy(mover).agg(F.count("*").alias("degree"))
+    votes = skew_safe_join(entries, neighbours, side).groupBy(mover, "community", "volume").count()
+    excess = F.col("count") - F.col("degree") * F.col("volume") / n_entries
+    option = F.struct(excess.alias("excess"), "community", F.col("count").alias("inside"), "degree")
+    choices = skew_safe_join(votes, degrees, mover).groupBy(mover).agg(F.max(option).alias("best"))
+    return choices.select(mover, "best.*")
 
 
-def _islands(entries: DataFrame, traders: DataFrame) -> DataFrame:
-    """The traders without a community, each with the least of those that it is connected to as `island`."""
-    unreached = materialize(skew_safe_join(entries, traders.where(F.isnull("community")), "trader_id", "left_semi"))
-    anchors = unreached.groupBy("vehicle_id").agg(F.min("trader_id").alias("b"))
-    edges = skew_safe_join(unreached, anchors, "vehicle_id").select(F.col("trader_id").alias("a"), "b")
-    return connected_components(edges).select(F.col("node").alias("trader_id"), F.col("component").alias("island"))
+def _mergers(entries: DataFrame, traders: DataFrame, vehicles: DataFrame, n_entries: int) -> DataFrame:
+    """Each `community` that merges, and the one that it goes `into`.
+
+    A community goes to the partner that gains it most, if that is the larger one and does not go anywhere itself.
+    """
+    of_trader = traders.select("trader", F.col("community").alias("a"))
+    of_vehicle = vehicles.select("vehicle", F.col("community").alias("b"))
+    crossing = skew_safe_join(skew_safe_join(entries, of_trader, "trader"), of_vehicle, "vehicle").where("a != b")
+    pairs = both_ways(crossing.select("a", "b")).groupBy("node", "neighbour").count()
+    volumes = _volumes(traders, "demand").join(_volumes(vehicles, "supply"), "community", "full").fillna(0.0)
+    for end in ENDS:
+        pairs = skew_safe_join(pairs, volumes.toDF(end, f"{end}_demand", f"{end}_supply"), end)
+
+    by_chance = F.expr("node_demand * neighbour_supply + neighbour_demand * node_supply") / n_entries
+    own, other = (F.struct(F.expr(f"{end}_demand + {end}_supply AS volume"), F.col(end).alias("id")) for end in ENDS)
+    option = F.struct((F.col("count") - by_chance).alias("gain"), "neighbour", (other > own).alias("is_larger"))
+    partners = pairs.where(F.col("count") > by_chance).groupBy("node").agg(F.max(option).alias("best"))
+    leaving = materialize(partners.where("best.is_larger").select("node", "best.neighbour").toDF("community", "into"))
+    return skew_safe_join(leaving, leaving.select(F.col("community").alias("into")), "into", "left_anti")
