@@ -16,12 +16,14 @@ _PRIOR_WEIGHT = 50.0
 _SEGMENT = ["category", "brand"]
 
 
-def learn_invitation_lists(auctions: DataFrame, bids: DataFrame, cut: int, list_size: int = LIST_SIZE) -> DataFrame:
+def learn_invitation_lists(
+    auctions: DataFrame, bids: DataFrame, specialised: DataFrame, cut: int, list_size: int = LIST_SIZE
+) -> DataFrame:
     """`list_size` traders, by `list_rank`, for each detailed auction that opens from `cut` on.
 
     A trader's score is its share of the recent participations, before `cut`, in auctions of the same category and
-    brand. Where those are few the score leans on its share in the category, and that on its share in the whole market,
-    so that a vehicle unlike any seen before still gets a full list.
+    brand. Where those are few the score leans on its share in the category, and that on who is `specialised` in it
+    and on its share in the whole market, so that a vehicle unlike any seen before still gets a full list.
     """
     segment = (F.coalesce(loose_spelling(name), F.lit("")).alias(name) for name in _SEGMENT)
     described = materialize(auctions.select("vehicle_id", "opened_second", *segment))
@@ -40,7 +42,8 @@ def learn_invitation_lists(auctions: DataFrame, bids: DataFrame, cut: int, list_
     market_list = in_market.orderBy(*best_first("score")).limit(list_size).agg(F.collect_list("trader_id")).scalar()
     categories = segments.select("category").distinct().withColumn("listed", market_list)
     from_market = categories.select("category", F.explode("listed").alias("trader_id"))
-    in_category = materialize(_refine(weights, ["category"], in_market, from_market))
+    with_declared = weights.drop("brand").unionByName(_declared_weights(specialised, in_market))
+    in_category = materialize(_refine(with_declared, ["category"], in_market, from_market))
     from_category = skew_safe_join(segments, leaders(in_category, list_size, by=["score"]), "category")
     in_segment = _refine(weights, _SEGMENT, in_category, from_category)
     lists = leaders(in_segment, list_size, by=["score"], within=_SEGMENT)
@@ -49,6 +52,15 @@ def learn_invitation_lists(auctions: DataFrame, bids: DataFrame, cut: int, list_
     )
 
 
+def _declared_weights(specialised: DataFrame, in_market: DataFrame) -> DataFrame:
+    """Imagined participations in each category, shared among the bidders who declare it by their market scores."""
+    declared = specialised.select("trader_id", loose_spelling("category").alias("category")).distinct()
+    bidders = declared.join(in_market, "trader_id")
+    totals = bidders.groupBy("category").agg(F.sum("score").alias("total"))
+    weight = (_PRIOR_WEIGHT * F.col("score") / F.col("total")).alias("weight")
+    return skew_safe_join(bidders, totals, "category").select("trader_id", "category", weight)
+
+
 def _refine(weights: DataFrame, keys: list[str], broader: DataFrame, inherited: DataFrame) -> DataFrame:
     """Scores in the groups of `keys`, from their own weights and the `broader` scores that lack the last key.
 

@@ -1,6 +1,6 @@
 """The chance that an invited trader will bid."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidroster.analytics.invitations import RESPONSE_TIME, bids_of_listed, responses
@@ -10,10 +10,10 @@ from bidroster.operators.advice import invitations
 from bidroster.operators.joins import skew_safe_join
 from bidroster.storage.scratch import materialize
 
-_FITTING_WEEKS = 2
 # A rate starts from this many imagined invitations at the rate of the level above; a new trader starts from the base.
 _PRIOR_INVITATIONS = 10
 _BASE_RATE = 0.1
+_COUNTS = ("asked", "answered")
 _RECORD_FEATURES = ["overall_odds", "recent_odds", "category_odds", "brand_odds"]
 
 
@@ -21,55 +21,57 @@ def predict_responses(auctions: DataFrame, snapshots: DataFrame, bids: DataFrame
     """A `probability` for each invitation to a detailed auction that opens from `cut` on, and if it was `accepted`.
 
     Only invitations whose response time was over at `cut` are learned from. The model weighs the vehicle against the
-    trader's record. It is fitted on the last weeks with the record as it stood before them, so that no invitation
-    sees its own outcome.
+    trader's record. It is fitted on all of them, each with the record as it stood before its own week, so that no
+    invitation sees its own outcome.
     """
     auctions = materialize(auctions)
     answers = responses(bids_of_listed(bids, snapshots), auctions.select("vehicle_id", "opened_second"))
+    # Weeks count back from the last opening that is learned from. All that is predicted lies in week 0.
+    week = F.least(period(F.col("opened_second") - (cut - RESPONSE_TIME), WEEK), F.lit(0))
     features = vehicle_features() | {"log_rank": F.log("list_rank")}
     invited = materialize(
         invitations(auctions, snapshots)
         .join(answers.drop("opened_second"), ["vehicle_id", "trader_id"], "left")
         .select(
             *("vehicle_id", "trader_id", "list_rank", "category", "brand", "opened_second"),
-            period(F.col("opened_second") - (cut - RESPONSE_TIME), WEEK).alias("week"),
+            week.alias("week"),
             F.isnotnull("delay").alias("accepted"),
             *(feature.alias(name) for name, feature in features.items()),
         )
     )
-    tallies = materialize(
-        invited.where(F.col("week") < 0)
-        .groupBy("trader_id", "category", "brand", "week")
-        .agg(F.count("*").alias("asked"), F.count_if("accepted").alias("answered"))
-    )
-    fitting = invited.where(F.col("week").between(-_FITTING_WEEKS, -1))
+    invited = materialize(_with_record(invited))
     predicted = with_probability(
-        _with_record(fitting, tallies, -_FITTING_WEEKS),
-        _with_record(invited.where(F.col("opened_second") >= cut), tallies, 0),
+        invited.where(F.col("week") < 0),
+        invited.where(F.col("opened_second") >= cut),
         F.col("accepted"),
         [*features, *_RECORD_FEATURES],
     )
     return predicted.select("vehicle_id", "trader_id", "list_rank", "accepted", "probability")
 
 
-def _with_record(invited: DataFrame, tallies: DataFrame, week: int) -> DataFrame:
-    """Add the log odds that the trader answered before `week`: overall, of late, by category and by brand."""
+def _with_record(invited: DataFrame) -> DataFrame:
+    """Add the log odds that the trader answered in earlier weeks: overall, of late, by category and by brand."""
+    tallies = materialize(
+        invited.groupBy("trader_id", "category", "brand", "week").agg(
+            F.count("*").alias("asked"), F.count_if("accepted").alias("answered")
+        )
+    )
 
-    def tally(counts: Column) -> Column:
-        return F.struct(*(F.sum(F.when(counts, F.col(name))).alias(name) for name in ("asked", "answered")))
+    def with_tallies(rows: DataFrame, keys: list[str], **first_weeks: int) -> DataFrame:
+        weekly = tallies.groupBy(*keys, "week").agg(*(F.sum(count).alias(count) for count in _COUNTS))
+        for name, first_week in first_weeks.items():
+            # The window has one row per week.
+            span = Window.partitionBy(*keys).orderBy("week").rangeBetween(first_week, -1)
+            weekly = weekly.withColumn(name, F.struct(*(F.sum(count).over(span).alias(count) for count in _COUNTS)))
+        return skew_safe_join(rows, weekly.drop(*_COUNTS), [*keys, "week"], "left")
 
     def rate(name: str, prior: Column) -> Column:
         answered, asked = (F.coalesce(F.col(name)[field], F.lit(0)) for field in ("answered", "asked"))
         return (answered + _PRIOR_INVITATIONS * prior) / (asked + _PRIOR_INVITATIONS)
 
-    is_past = F.col("week") < week
-    by_trader = tallies.groupBy("trader_id").agg(
-        tally(is_past).alias("overall_tally"), tally(F.col("week") == week - 1).alias("recent_tally")
-    )
-    invited = skew_safe_join(invited, by_trader, "trader_id", "left")
-    for key in ("category", "brand"):
-        by_key = tallies.groupBy("trader_id", key).agg(tally(is_past).alias(f"{key}_tally"))
-        invited = skew_safe_join(invited, by_key, ["trader_id", key], "left")
+    invited = with_tallies(invited, ["trader_id"], overall_tally=Window.unboundedPreceding, recent_tally=-1)
+    invited = with_tallies(invited, ["trader_id", "category"], category_tally=Window.unboundedPreceding)
+    invited = with_tallies(invited, ["trader_id", "brand"], brand_tally=Window.unboundedPreceding)
     overall = rate("overall_tally", F.lit(_BASE_RATE))
     rates = [overall, *(rate(f"{level}_tally", overall) for level in ("recent", "category", "brand"))]
     return invited.withColumns({name: F.log(p / (1 - p)) for name, p in zip(_RECORD_FEATURES, rates, strict=True)})

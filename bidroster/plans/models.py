@@ -12,6 +12,7 @@ from bidroster.models.response import predict_responses
 from bidroster.models.segments import segment_traders
 from bidroster.models.suspicion import score_bidders
 from bidroster.operators.bids import distinct_bids, valid_bids
+from bidroster.operators.traders import specialisations
 from bidroster.operators.vehicles import auctions, detailed_auctions, parse_vehicle_details
 from bidroster.plans.dates import HOLD_OUT_FROM
 from bidroster.sources.tables import Tables
@@ -20,7 +21,8 @@ from bidroster.sources.tables import Tables
 def learned_invitation_lists(spark: SparkSession, data_dir: str, cut: int = HOLD_OUT_FROM) -> DataFrame:
     """Twenty traders for each single vehicle, chosen by their taste in categories and brands."""
     tables = Tables(spark, data_dir)
-    return learn_invitation_lists(detailed_auctions(tables.messages), valid_bids(tables.bids), cut)
+    specialised = specialisations(tables.traders)
+    return learn_invitation_lists(detailed_auctions(tables.messages), valid_bids(tables.bids), specialised, cut)
 
 
 def invitation_response_model(spark: SparkSession, data_dir: str, cut: int = HOLD_OUT_FROM) -> DataFrame:

@@ -11,14 +11,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from bidroster.functions.times import DAY, HOUR, instant
-from bidroster.models.communities import find_communities, merge_communities
+from bidroster.models.communities import find_communities
+from bidroster.models.invitation_lists import learn_invitation_lists
+from bidroster.models.response import predict_responses
 from bidroster.models.suspicion import score_bidders
 from bidroster.operators.bids import distinct_bids, valid_bids
-from bidroster.operators.vehicles import auctions
+from bidroster.operators.traders import specialisations
+from bidroster.operators.vehicles import auctions, detailed_auctions
 from bidroster.plans import models
 from bidroster.plans.catalog import PLANS
 from bidroster.plans.dates import HOLD_OUT_FROM as CUT
 from bidroster.plans.shared_sql import statement, top_20
+from bidroster.sources.tables import Tables
 from bidroster.storage.scratch import materialize
 from tests.support import (
     T0,
@@ -27,6 +31,7 @@ from tests.support import (
     duck,
     messages,
     raw_bids,
+    raw_traders,
     rows,
     started_ahead,
     trader,
@@ -100,6 +105,14 @@ def test_learned_lists_name_more_real_bidders_than_lists_by_bid_count(fitted, sa
     assert hits.learned >= 1.15 * hits.baseline
 
 
+def test_a_category_that_nobody_has_bid_in_goes_first_to_the_trader_who_declares_it(spark):
+    announced = detailed_auctions(messages(spark, [(1, T0, 1, "Van"), (2, T0, 2, "Van"), (3, CUT, 3, "Quad")]))
+    placed = valid_bids(raw_bids(spark, [(T0, 1, 1), (T0, 1, 2), (T0, 2, 1)]))
+    declared = specialisations(raw_traders(spark, {1: "Van", 2: "Van/Quad", 3: "Quad"}))
+    lists = learn_invitation_lists(announced, placed, declared, CUT)
+    assert rows(lists, "list_rank", "trader_id") == [(1, trader(2)), (2, trader(1))]
+
+
 def test_every_later_invitation_gets_its_outcome_and_a_probability(fitted, market_dir):
     predicted = fitted(models.invitation_response_model, market_dir)
     outcomes = f"""
@@ -118,6 +131,14 @@ def test_response_probabilities_rank_and_average_well(fitted, sample_dir):
     assert 1 / 1.5 <= judged.probability.mean() / judged.accepted.mean() <= 1.5
 
 
+def test_responses_are_learned_from_older_weeks_when_the_last_two_had_no_auctions(spark, sample_dir):
+    tables = Tables(spark, sample_dir)
+    with_gap = detailed_auctions(tables.messages).where(~F.col("opened_second").between(CUT - 17 * DAY, CUT - 1))
+    predicted = predict_responses(with_gap, tables.snapshots, valid_bids(tables.bids), CUT)
+    judged = ask(sample_dir, predicted, f"SELECT result.* FROM result JOIN auctions USING (vehicle_id) WHERE {SETTLED}")
+    assert area_under_curve(judged.accepted, judged.probability) > 0.7
+
+
 def test_every_later_auction_gets_its_bidder_count_and_a_prediction(fitted, market_dir):
     predicted = fitted(models.auction_demand_model, market_dir)
     counts = f"""
@@ -202,7 +223,7 @@ def test_planted_markets_are_recovered_and_an_island_stands_alone(spark):
     placed = [(T0, who, who // 40 * 100 + chance.randrange(60)) for who in range(160) for _ in range(12)]
     placed += [(T0, who, chance.randrange(400)) for who in range(160)] + [(T0, who, 999) for who in range(160)]
     placed += [(T0, 500, 5000), (T0, 501, 5000), (T0, 501, 5001), (T0, 502, 5001), (T0, 600, 6000)]
-    found = find_communities(valid_bids(raw_bids(spark, placed)), n_seeds=32)
+    found = find_communities(valid_bids(raw_bids(spark, placed)))
 
     planted = [(trader(who), trader(who // 40 * 40), 40) for who in range(160)]
     islands = [(trader(who), trader(500), 3) for who in (500, 501, 502)] + [(trader(600), trader(600), 1)]
@@ -221,9 +242,26 @@ def test_communities_hold_far_more_of_their_members_bidding_than_chance(fitted,
     assert (weight * traders.loyalty).sum() - (weight.groupby(traders.community_id).sum() ** 2).sum() >= 0.3
 
 
-def test_only_communities_with_much_traffic_between_them_merge():
-    traffic = np.array([[5, 0, 5, 1], [0, 5, 0, 5], [5, 1, 5, 0], [0, 5, 0, 5]], dtype=float)
-    assert merge_communities(traffic).tolist() == [0, 1, 0, 1]
+def test_quiet_markets_stay_apart_beside_one_of_many_busy_traders(spark):
+    chance = random.Random(4)
+    placed = [(T0, who, chance.randrange(1000)) for who in range(300) for _ in range(60)]
+    placed += [(T0, who, (7 + who // 100) * 100 + chance.randrange(100)) for who in range(300, 1300) for _ in range(10)]
+    placed += [(T0, who, chance.randrange(2000)) for who in range(0, 1300, 2)]
+    found = find_communities(valid_bids(raw_bids(spark, placed)))
+    planted = [(trader(who), trader(0 if who < 300 else who // 100 * 100)) for who in range(1300)]
+    assert rows(found, "trader_id", "community_id") == planted
+
+
+def test_three_hundred_connected_markets_stay_apart(spark):
+    chance = random.Random(4)
+    placed = [(T0, who, who // 15 * 16 + what) for who in range(4500) for what in chance.sample(range(16), 14)]
+    placed += [(T0, 15 * market, (market + 1) % 300 * 16) for market in range(300)]
+    found = find_communities(valid_bids(raw_bids(spark, placed)))
+    assert rows(found, "trader_id", "community_id") == [(trader(who), trader(who // 15 * 15)) for who in range(4500)]
+
+
+def test_no_bids_make_no_communities(spark):
+    assert rows(find_communities(valid_bids(raw_bids(spark, [])))) == []
 
 
 def test_planted_cheats_score_highest_for_the_right_reasons(spark):
