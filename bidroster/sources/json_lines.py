@@ -1,50 +1,53 @@
-"""Readers for the JSON-lines files in which bids and traders are delivered."""
+"""The reader for the JSON-lines files in which bids and traders are delivered."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidroster.sources.schemas import BID_FIELDS, TRADER_FIELDS, text_schema
+from bidroster.functions.json_texts import bound, json_objects
+from bidroster.sources.schemas import BID_FIELDS, TRADER_FIELDS, TRADER_FILE_FIELDS
 from bidroster.validation import require_text
 
-UNPARSED = "_unparsed"
-JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": UNPARSED,
-}
+# A JSON string that needs no decoding. Bytes that are no UTF-8 appear as the replacement character.
+_PLAIN_STRING = r'"[ !#-\[\]-\x{FFFC}]*+"'
 
 
 def read_bid_file(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Raw, unvalidated bid records."""
     require_text(bids_path=path)
-    return _read_records(spark, path, BID_FIELDS)
+    return read_with_lines(spark, path, BID_FIELDS).select(*BID_FIELDS)
 
 
 def read_trader_file(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Raw, unvalidated trader records, without the name that no job needs."""
     require_text(traders_path=path)
-    return _read_records(spark, path, TRADER_FIELDS)
-
-
-def _read_records(spark: SparkSession, path: str | list[str], fields: Sequence[str]) -> DataFrame:
-    """One row per JSON object, none for a blank line and one row of nulls for a malformed line."""
-    records = spark.read.schema(text_schema(*fields, UNPARSED)).options(**JSON_OPTIONS).json(path, lineSep="\n")
-    # Spark salvages the leading fields of some broken lines, but half a record is not to be trusted.
-    return records.select(*(F.when(F.isnull(UNPARSED), F.col(field)).alias(field) for field in fields))
-
-
-def read_with_lines(spark: SparkSession, path: str | list[str], fields: Sequence[str]) -> DataFrame:
-    """The same records as the readers above, each with its raw `line` and an `is_malformed` flag."""
-    lines = spark.read.text(path, lineSep="\n").toDF("line").where(F.col("line").rlike(r"[^ \t\r]"))
-    # The JSON file reader skips a byte order mark; from_json does not.
-    text = F.ltrim("line", F.lit("\N{BYTE ORDER MARK}"))
-    parsed = lines.withColumn("records", F.from_json(text, f"array<struct<{text_schema(*fields)}>>", JSON_OPTIONS))
-    # A salvaged record has a null field. Parsing its line again without fields to salvage shows whether it is JSON.
-    has_gap = F.exists("records", lambda record: F.exists(F.array(*(record[name] for name in fields)), F.isnull))
-    bare = F.from_json(text, f"array<struct<{text_schema(UNPARSED)}>>", JSON_OPTIONS)
-    is_malformed = F.isnull("records") | F.exists("records", F.isnull) | (has_gap & F.isnull(bare))
-    records = F.when(F.col("is_malformed"), F.array(F.lit(None))).otherwise(F.col("records"))
-    return parsed.withColumn("is_malformed", is_malformed).select("line", "is_malformed", F.inline(records))
+    return read_with_lines(spark, path, TRADER_FIELDS, TRADER_FILE_FIELDS).select(*TRADER_FIELDS)
+
+
+def read_with_lines(
+    spark: SparkSession, path: str | list[str], fields: Sequence[str], usual_fields: Sequence[str] | None = None
+) -> DataFrame:
+    """The `fields` of each record as text, with its raw `line` and an `is_malformed` flag.
+
+    An object is one record, an array of objects one per element, and a blank line none. Any other line is one record
+    of nulls. Most lines hold just the `usual_fields` in order, as plain strings, and are merely cut at their quotes.
+    """
+    usual_fields = usual_fields or fields
+    members = ", ?".join(f'"{name}": ?{_PLAIN_STRING}' for name in usual_fields)
+
+    def record(is_malformed: bool, values: Sequence[Column]) -> Column:
+        named = (value.alias(name) for name, value in zip(fields, values, strict=True))
+        return F.struct(F.lit(is_malformed).alias("is_malformed"), *named)
+
+    def cut(parts: Column) -> Column:
+        return F.array(record(False, [parts[4 * usual_fields.index(name) + 3] for name in fields]))
+
+    objects = json_objects(F.try_validate_utf8(F.ltrim("line", F.lit("\N{BYTE ORDER MARK}"))), fields)
+    records = F.coalesce(
+        F.when(F.col("line").rlike(rf"\A\{{{members}\}}\z"), bound(F.split("line", '"'), cut)),
+        F.when(~F.col("line").rlike(r"[^ \t\r]"), F.array()),
+        F.transform(objects, lambda found: record(False, [found[name] for name in fields])),
+        F.array(record(True, [F.lit(None).cast("string")] * len(fields))),
+    )
+    return spark.read.text(path, lineSep="\n").toDF("line").select("line", F.inline(records))

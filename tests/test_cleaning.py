@@ -3,12 +3,25 @@
 import pytest
 from pyspark.errors import PySparkException
 
+from bidroster.jobs.quarantine import quarantine_bids
 from bidroster.operators.bids import bid_values, distinct_bids, rejection_reason
 from bidroster.operators.traders import rejected_traders, specialisations
 from bidroster.operators.vehicles import auctions, parse_vehicle_details
 from bidroster.sources import schemas
 from bidroster.sources.json_lines import read_bid_file, read_with_lines
-from tests.support import T0, frame, messages, payload, raw_bids, raw_traders, rows, text_file, trader, vehicle
+from tests.support import (
+    T0,
+    bid_line,
+    frame,
+    messages,
+    payload,
+    raw_bids,
+    raw_traders,
+    rows,
+    text_file,
+    trader,
+    vehicle,
+)
 
 NULLS = (None, None, None)
 RECORDS_OF_LINE = {
@@ -19,7 +32,18 @@ RECORDS_OF_LINE = {
     '[{"trader_id": "a"}, {"trader_id": "b"}]': [(None, "a", None), (None, "b", None)],
     '{"bidding_timestamp": "1", "trader_id": "t", "vehicle_id": "cut off': [NULLS],
     '{"bidding_timestamp": "1", "trader_id": "t", "vehicle_id": "v"': [NULLS],
+    '[{"trader_id":"a"},{"trader_id":"b\\q}]': [NULLS],
+    '[{"trader_id":"a"},{"trader_id":"b\\q"}]': [NULLS],
+    '[{"trader_id": "a"}, 7]': [NULLS],
+    '{"bidding_timestamp": 1.741000E9, "trader_id": "2.50", "vehicle_id": -0}': [("1.741000E9", "2.50", "-0")],
+    '[{"bidding_timestamp": 1741234000.0, "vehicle_id": [1e3,"\\":1.0"]}]': [("1741234000.0", None, '[1e3,"\\":1.0"]')],
+    '{"bidding_timestamp": 01.5}': [NULLS],
+    '{"bidding_timestamp": 1.5, 2.5: 1}': [NULLS],
+    '{"bidding_timestamp":"1","trader_id":"raw\ttab","vehicle_id":"v"}': [NULLS],
+    '\N{BYTE ORDER MARK}{"trader_id": "\N{AUTOMOBILE}"}\r': [(None, "\N{AUTOMOBILE}", None)],
     "not JSON": [NULLS],
+    "null": [NULLS],
+    "[]": [],
     "   ": [],
     "": [],
 }
@@ -36,6 +60,15 @@ def test_both_readers_give_the_records_of_a_line(spark, tmp_path, line):
     assert rows(read_with_lines(spark, path, schemas.BID_FIELDS), *schemas.BID_FIELDS) == RECORDS_OF_LINE[line]
 
 
+def test_valid_and_rejected_records_add_up_to_those_scanned(spark, tmp_path):
+    times = "1.741000E9", "1741234000.0", "1741000000"
+    unquoted = [bid_line(time, 1, 1).replace(f'"{time}"', time) for time in times]
+    path = text_file(tmp_path / "bids.json", [*RECORDS_OF_LINE, *unquoted])
+    rejected = rows(quarantine_bids(spark, path, str(tmp_path / "valid"), str(tmp_path / "rejected")))
+    assert len(rejected) + spark.read.parquet(str(tmp_path / "valid")).count() == read_bid_file(spark, path).count()
+    assert [dict(rejected).get(line) for line in unquoted] == ["timestamp_not_integer", "timestamp_length", None]
+
+
 def test_a_rejected_bid_names_the_first_rule_that_it_breaks(spark):
     judged = [
         ("1741000000", trader(1), vehicle(1), None),
@@ -110,6 +143,10 @@ def test_only_whole_json_objects_in_utf8_are_decoded(spark):
         payload(category=7, year="+2019", mileage="9" * 19): (True, "7", None, None),
         payload(Category="Van", seller={"category": "Van"}): (True, None, None, None),
         b'{\n  "category": "Van"\n}': (True, "Van", None, None),
+        b'{"category": 2.50, "year": 2019.0, "mileage": -0}': (True, "2.50", None, 0),
+        b'{"category": 1e999, "year": 2019}': (True, "1e999", 2019, None),
+        b'{"category": {"a":[1e3,"2.0"]}}': (True, '{"a":[1e3,"2.0"]}', None, None),
+        b'{"category": 2.50': nothing,
         b'{"category": "Van", "year": "20': nothing,
         b'{"category": "Coup\xe9"}': nothing,
         b'[{"category": "Van"}]': nothing,
