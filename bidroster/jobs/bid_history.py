@@ -38,14 +38,14 @@ class IncrementalRanking:
         """Count a delivery of distinct bids. Deliveries come in rising numbers; one that repeats changes nothing."""
         spark = bids.sparkSession
         self._bids.merge(bids, delivery)
-        last_counted = max(self._counts.batch_ids(spark), default=-1)
-        if delivery <= last_counted:
+        last_counted = self._counts.last_id(spark, delivery)
+        if last_counted == delivery:
             return
         # This also catches up on a delivery whose run stopped between storing its bids and counting them.
-        new_bids = self._bids.read(spark, range(last_counted + 1, delivery + 1))
+        new_bids = self._bids.read_batches(spark, range(last_counted + 1, delivery + 1))
         added = new_bids.select("trader_id", F.lit(BID_VALUE).alias("category_value"), F.lit(1).alias("added_bids"))
         counts = (
-            self._counts.read_last(spark)
+            self._counts.read(spark, [last_counted])
             .withColumn("added_bids", F.lit(0))
             .unionByName(added)
             .groupBy("trader_id")
@@ -53,8 +53,8 @@ class IncrementalRanking:
         )
         self._counts.write(counts, delivery)
 
-    def top_traders(self, raw_traders: DataFrame, list_size: int = LIST_SIZE) -> DataFrame:
-        """The ranking after the last delivery. `added_bids` is how much of a trader's value that delivery added."""
-        counts = self._counts.read_last(raw_traders.sparkSession)
+    def top_traders(self, raw_traders: DataFrame, list_size: int = LIST_SIZE, delivery: int | None = None) -> DataFrame:
+        """The ranking after a delivery, by default the last. `added_bids` is what that added to a trader's value."""
+        counts = self._counts.read_last(raw_traders.sparkSession, delivery)
         ranked = leaders(in_categories(counts, specialisations(raw_traders)), list_size)
         return ranked.select("trader_id", "category", "category_value", "trader_rank", "added_bids")

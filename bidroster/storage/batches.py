@@ -17,6 +17,11 @@ _SUCCESS_MARKER = re.compile(rf"(?P<folder>.*/{BATCH}=(?P<number>\d+)/attempt=\w
 _MOST_DIRECT_LOOKUPS = 32
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table. Unlike an empty list of rows, a limit of 0 lets Spark drop every join with it from a plan."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 @dataclass(frozen=True)
 class BatchFolder:
     """An append-only table in `path/batch=N/attempt=X`, and the exactly-once sink of the streaming jobs.
@@ -32,9 +37,23 @@ class BatchFolder:
     def __post_init__(self) -> None:
         require_text(path=self.path)
 
-    def batch_ids(self, spark: SparkSession) -> list[int]:
-        """Numbers of the stored batches, ascending."""
-        return sorted(self._folders(spark))
+    def batch_ids(self, spark: SparkSession, among: Collection[int] | None = None) -> list[int]:
+        """Numbers of the stored batches, or of those `among` the given ones, ascending."""
+        return sorted(self._folders(spark, among))
+
+    def last_id(self, spark: SparkSession, up_to: int | None = None) -> int:
+        """The greatest stored number, if asked the greatest up to a limit, or -1.
+
+        A stream stores every batch, so with its current number as the limit the folder is never listed.
+        """
+        if up_to is None:
+            return max(self._folders(spark), default=-1)
+        numbers = range(up_to + 1)
+        return max(self._folders(spark, numbers[-2:]) or self._folders(spark, numbers[:-2]), default=-1)
+
+    def folder(self, spark: SparkSession, batch_id: int) -> str:
+        """Where the files of a stored batch are."""
+        return self._folders(spark, [batch_id])[batch_id]
 
     def has(self, spark: SparkSession, batch_id: int) -> bool:
         """Whether the batch is stored."""
@@ -58,13 +77,12 @@ class BatchFolder:
         schema = StructType.fromDDL(f"{self.schema}, {BATCH} bigint")
         folders = self._folders(spark, batch_ids).values()
         if not folders:
-            # Unlike an empty list of rows, a limit of 0 lets Spark drop every join with the result from its plan.
-            return spark.createDataFrame([], schema).limit(0)
+            return no_rows(spark, schema)
         return spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
 
-    def read_last(self, spark: SparkSession) -> DataFrame:
-        """The newest batch alone, for folders in which every batch supersedes the one before."""
-        return self.read(spark, self.batch_ids(spark)[-1:])
+    def read_last(self, spark: SparkSession, up_to: int | None = None) -> DataFrame:
+        """The batch of `last_id` alone, for folders in which every batch supersedes the one before."""
+        return self.read(spark, [self.last_id(spark, up_to)])
 
     def _folders(self, spark: SparkSession, batch_ids: Collection[int] | None = None) -> dict[int, str]:
         """The folder of each stored batch, or of those among `batch_ids`."""

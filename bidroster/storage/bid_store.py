@@ -24,15 +24,14 @@ class BidStore(WeeklyLog):
         Without a number the bids form the next batch. Repeating a number returns that batch as it was stored.
         """
         spark = bids.sparkSession
-        stored_ids = self.batches.batch_ids(spark)
         if batch_id is None:
-            batch_id = max(stored_ids, default=-1) + 1
-        if not stored_ids:
+            batch_id = self.batches.last_id(spark) + 1
+        if self.batches.last_id(spark, batch_id) in (-1, batch_id):
             self.append(bids, batch_id)
-        elif batch_id not in stored_ids:
+        else:
             with cached(bids):
-                known = self.read(spark, stored_ids, weeks_of(bids, "bid_time"))
+                known = self.read(spark, weeks_of(bids, "bid_time"), up_to=batch_id - 1)
                 # An anti-join alone would shuffle those weeks even for a delivery that is small enough to broadcast.
                 repeats = known.join(bids, BID_KEY, "left_semi")
                 self.append(bids.join(repeats, BID_KEY, "left_anti"), batch_id)
-        return self.read(spark, [batch_id])
+        return self.read_batches(spark, [batch_id])

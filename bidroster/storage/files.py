@@ -29,17 +29,40 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
+def sizes(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """The size in bytes of each file below `folder` that matches a glob pattern."""
+    system, location = _resolve(spark, f"{folder}/{pattern}")
+    return {status.getPath().toString(): status.getLen() for status in system.globStatus(location) or ()}
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless there is one."""
     system, location = _resolve(spark, path)
     system.createNewFile(location)
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file. It is an error if there is one already."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     system, location = _resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, which appears whole or not at all."""
+    draft = f"{path}.{uuid4().hex}.draft"
+    system, location = _resolve(spark, draft)
     with closing(system.create(location, False)) as stream:
         stream.write(content)
+    rename(spark, draft, path)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that is still free."""
+    system, location = _resolve(spark, path)
+    target = spark._jvm.org.apache.hadoop.fs.Path(new_path)
+    if system.exists(target) or not system.rename(location, target):
+        raise OSError(f"cannot rename {path} to {new_path}")
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

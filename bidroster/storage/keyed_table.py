@@ -26,19 +26,22 @@ class KeyedTable:
 
     def last_batch_id(self, spark: SparkSession) -> int:
         """Number of the newest upsert, or -1 before the first."""
-        return max(self._changes.batch_ids(spark), default=-1)
+        return self._changes.last_id(spark)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace rows, at most one per key. Repeating a batch number changes nothing."""
         spark = rows.sparkSession
         self._changes.write(rows, batch_id)
-        _, recent = self._parts(spark)
+        _, recent = self._parts(spark, batch_id)
         if len(recent) >= self._compact_after:
-            self._compacted.write(self.read(spark), recent[-1])
+            self._compacted.write(self.read(spark, batch_id), batch_id)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The table as it is now. While the recent changes are few, reading does not shuffle the compacted copy."""
-        compacted, recent = self._parts(spark)
+    def read(self, spark: SparkSession, up_to: int | None = None) -> DataFrame:
+        """The table as it is now, or after the upserts up to a number, which spares listing the older ones.
+
+        While the recent changes are few, reading does not shuffle the compacted copy.
+        """
+        compacted, recent = self._parts(spark, self.last_batch_id(spark) if up_to is None else up_to)
         older = self._compacted.read(spark, compacted)
         changes = self._changes.read_numbered(spark, recent)
         unchanged = older.join(changes, [older[key].eqNullSafe(changes[key]) for key in self._keys], "left_anti")
@@ -47,8 +50,9 @@ class KeyedTable:
             changes = changes.groupBy(*self._keys).agg(newest.alias("row")).select(*self._keys, "row.*")
         return unchanged.unionByName(changes.drop(BATCH)).where(self._keep)
 
-    def _parts(self, spark: SparkSession) -> tuple[list[int], list[int]]:
+    def _parts(self, spark: SparkSession, up_to: int) -> tuple[list[int], list[int]]:
         """The number of the newest compacted copy, if there is one, and the numbers of the upserts after it."""
-        compacted = self._compacted.batch_ids(spark)[-1:]
-        covered = max(compacted, default=-1)
-        return compacted, [number for number in self._changes.batch_ids(spark) if number > covered]
+        numbers, reach = range(up_to + 1), self._compact_after + 2
+        latest, older = numbers[-reach:], numbers[:-reach]
+        copies = self._compacted.batch_ids(spark, latest) or self._compacted.batch_ids(spark, older)
+        return copies[-1:], self._changes.batch_ids(spark, numbers[max(copies, default=-1) + 1 :])

@@ -1,42 +1,113 @@
 """An append-only table of timed rows, from which a job reads only the weeks that it needs."""
 
-from collections.abc import Collection
+import json
+from collections import Counter
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidroster.functions.times import WEEK, period
-from bidroster.storage.batches import BatchFolder
+from bidroster.storage import files
+from bidroster.storage.batches import BatchFolder, no_rows
 
 # The times that ten characters can spell. They span 18,189 weeks, which bounds every list of weeks below.
 _EARLIEST, _LATEST = -999_999_999, 9_999_999_999
+MOST_PIECES_PER_WEEK = 8
+
+# For each week, the pieces that hold its rows, oldest first: their folders within the log, and their sizes in bytes.
+Manifest = dict[int, dict[str, int]]
 
 
 def _week(seconds: Column) -> Column:
     return period(F.least(F.greatest(seconds, F.lit(_EARLIEST)), F.lit(_LATEST)), WEEK).cast("int")
 
 
-def weeks_of(rows: DataFrame, time_column: str, before: int = 0, after: int = 0) -> list[int]:
-    """The distinct weeks that the rows touch, from `before` seconds before each row's time to `after` seconds after."""
-    seconds = F.col(time_column)
-    weeks = rows.select(F.explode(F.sequence(_week(seconds - before), _week(seconds + after))).alias("week"))
-    return sorted(weeks.agg(F.collect_set("week")).first()[0])
+def weeks_of(rows: DataFrame, time: str, before: int = 0, after: int = 0) -> set[int]:
+    """The weeks that the rows touch, from `before` seconds before each row's `time` to `after` seconds after."""
+    weeks = rows.select(F.explode(F.sequence(_week(F.expr(time) - before), _week(F.expr(time) + after))).alias("week"))
+    return set(weeks.agg(F.collect_set("week")).first()[0])
+
+
+def weeks_between(first: int, last: int) -> set[int]:
+    """The weeks that a span of epoch seconds touches."""
+    first, last = (min(max(second, _EARLIEST), _LATEST) // WEEK for second in (first, last))
+    return set(range(first, last + 1))
 
 
 class WeeklyLog:
-    """Batches of rows, partitioned by the week of `time_column`, which holds epoch seconds."""
+    """Batches of rows, in rising numbers, partitioned by the week of `time`: an SQL expression in epoch seconds.
+
+    Each batch leaves a manifest of all pieces so far, so the next one finds them without listing the earlier batches.
+    A week that gets too many pieces has its newer ones merged. The work per batch therefore does not grow with the
+    log's age. Merged pieces stay where they are, and a reader of an older manifest is never disturbed.
+    """
 
-    def __init__(self, path: str, schema: str, time_column: str):
+    def __init__(self, path: str, schema: str, time: str):
         self.batches = BatchFolder(path, f"{schema}, week int", partition_by=("week",))
-        self._time_column = time_column
+        self._merged = BatchFolder(f"{path}/merged", self.batches.schema, partition_by=("week",))
+        self._path, self._schema, self._time = path, schema, time
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch once. Rebalancing gathers a quiet week in one file and spreads a busy one over many."""
-        self.batches.write(rows.withColumn("week", _week(F.col(self._time_column))).hint("rebalance", "week"), batch_id)
-
-    def read(
-        self, spark: SparkSession, batch_ids: Collection[int] | None = None, weeks: list[int] | None = None
-    ) -> DataFrame:
-        """The stored rows, if asked only those of some batches and some weeks."""
-        rows = self.batches.read(spark, batch_ids)
-        return (rows if weeks is None else rows.where(F.col("week").isin(weeks))).drop("week")
+        """Store a batch once. After a crash at any point, appending it again finishes the work."""
+        spark = rows.sparkSession
+        if files.exists(spark, self._manifest_file(batch_id)):
+            return
+        self.batches.write(self._by_week(rows), batch_id)
+        manifest = self._manifest(spark, batch_id - 1)
+        self._enter(spark, manifest, self.batches, batch_id)
+        if surplus := [piece for pieces in manifest.values() for piece in _take_surplus(pieces)]:
+            self._merged.write(self._by_week(self._read_pieces(spark, surplus)), batch_id)
+            self._enter(spark, manifest, self._merged, batch_id)
+        files.write_bytes(spark, self._manifest_file(batch_id), json.dumps(manifest).encode())
+
+    def read(self, spark: SparkSession, weeks: Collection[int] | None = None, up_to: int | None = None) -> DataFrame:
+        """The stored rows, if asked only those of some weeks and of the batches up to a number."""
+        wanted = (pieces for week, pieces in self._manifest(spark, up_to).items() if weeks is None or week in weeks)
+        return self._read_pieces(spark, (piece for pieces in wanted for piece in pieces))
+
+    def read_batches(self, spark: SparkSession, batch_ids: Collection[int]) -> DataFrame:
+        """The rows that these batches added."""
+        return self.batches.read(spark, batch_ids).drop("week")
+
+    def _by_week(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gathers a quiet week in one file and spreads a busy one over many."""
+        return rows.withColumn("week", _week(F.expr(self._time))).hint("rebalance", "week")
+
+    def _read_pieces(self, spark: SparkSession, pieces: Iterable[str]) -> DataFrame:
+        folders = [f"{self._path}/{piece}" for piece in pieces]
+        return spark.read.schema(self._schema).parquet(*folders) if folders else no_rows(spark, self._schema)
+
+    def _manifest_file(self, batch_id: int) -> str:
+        return f"{self._path}/manifests/{batch_id}.json"
+
+    def _manifest(self, spark: SparkSession, up_to: int | None) -> Manifest:
+        """The newest manifest up to a number, with any later batches that were stored but did not get theirs."""
+        number, unlisted = self.batches.last_id(spark, up_to), []
+        while number >= 0 and not files.exists(spark, self._manifest_file(number)):
+            unlisted.append(number)
+            number = self.batches.last_id(spark, number - 1)
+        stored = json.loads(files.read_bytes(spark, self._manifest_file(number))) if number >= 0 else {}
+        manifest = {int(week): pieces for week, pieces in stored.items()}
+        for number in reversed(unlisted):
+            self._enter(spark, manifest, self.batches, number)
+        return manifest
+
+    def _enter(self, spark: SparkSession, manifest: Manifest, origin: BatchFolder, batch_id: int) -> None:
+        root, sizes = f"{files.qualified(spark, self._path)}/", Counter()
+        for file, size in files.sizes(spark, origin.folder(spark, batch_id), "week=*/*.parquet").items():
+            sizes[file.removeprefix(root).rpartition("/")[0]] += size
+        for piece, size in sizes.items():
+            manifest.setdefault(int(piece.rpartition("=")[2]), {})[piece] = size
+
+
+def _take_surplus(pieces: dict[str, int]) -> list[str]:
+    """Remove and return the pieces of a week that are due to be merged.
+
+    An older piece joins in only when the newer ones together have reached its size, so a row is seldom rewritten.
+    """
+    taken = {}
+    if len(pieces) > MOST_PIECES_PER_WEEK:
+        while pieces and (len(taken) < 2 or next(reversed(pieces.values())) <= sum(taken.values())):
+            taken.update([pieces.popitem()])
+    return list(taken)

@@ -7,7 +7,7 @@ that its own rows can match.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidroster.functions.times import HOUR, period
@@ -15,12 +15,13 @@ from bidroster.operators.bids import first_deliveries, valid_bids
 from bidroster.operators.joins import skew_safe_join
 from bidroster.operators.vehicles import auctions, parse_vehicles
 from bidroster.sources.streams import Source
-from bidroster.storage.batches import BatchFolder
+from bidroster.storage.batches import BATCH, BatchFolder
 from bidroster.storage.bid_store import BidStore
-from bidroster.storage.keyed_table import KeyedTable
-from bidroster.storage.weekly_log import WeeklyLog, weeks_of
+from bidroster.storage.weekly_log import WeeklyLog, weeks_between, weeks_of
 from bidroster.streaming.runtime import StatefulJob, StreamingJob
 
+_BEFORE_ANY_TIME = -(2**62)
+
 
 def bids_soon_after(bids: DataFrame, announcements: DataFrame, start: str, horizon: int) -> DataFrame:
     """Pair each announcement with its vehicle's bids from `start` to `horizon` seconds later, as `delay_seconds`.
@@ -61,6 +62,13 @@ def _separate(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     return batch.where(~F.col("is_bid")), batch.where("is_bid")
 
 
+def _standing(verdicts: DataFrame) -> DataFrame:
+    """Each vehicle's newest verdict on its earliest opening. A late message can only move an opening earlier."""
+    verdict = F.struct("opened_second", (-F.col("judged_in")).alias("age"), "category", "status")
+    newest = verdicts.groupBy("vehicle_id").agg(F.min(verdict).alias("verdict"))
+    return newest.select("vehicle_id", "verdict.category", "verdict.opened_second", "verdict.status")
+
+
 @dataclass(frozen=True, kw_only=True)
 class EarlyBidsJob(StreamingJob):
     """Report every bid that follows a message about its vehicle within `horizon` seconds."""
@@ -91,11 +99,11 @@ class EarlyBidsJob(StreamingJob):
         bid_store = BidStore(f"{self.path}/bids")
         vehicles = parse_vehicles(announced).where(F.isnotnull("vehicle_id"))
         message_log.append(vehicles.withColumn("sent_second", F.unix_seconds("sent_at")), batch_id)
-        new_messages = message_log.read(spark, [batch_id])
+        new_messages = message_log.read_batches(spark, [batch_id])
         new_bids = bid_store.merge(first_deliveries(delivered), batch_id)
 
-        all_messages = message_log.read(spark, weeks=weeks_of(new_bids, "bid_time", before=self.horizon))
-        old_bids = bid_store.read(spark, range(batch_id), weeks_of(new_messages, "sent_second", after=self.horizon))
+        all_messages = message_log.read(spark, weeks_of(new_bids, "bid_time", before=self.horizon), up_to=batch_id)
+        old_bids = bid_store.read(spark, weeks_of(new_messages, "sent_second", after=self.horizon), up_to=batch_id - 1)
         of_new_bids = bids_soon_after(new_bids, all_messages, "sent_second", self.horizon)
         of_old_bids = bids_soon_after(old_bids, new_messages, "sent_second", self.horizon)
         self.matches.write(of_new_bids.unionByName(of_old_bids), batch_id)
@@ -115,14 +123,14 @@ class QuietAuctionsJob(StatefulJob):
     patience: int = 6 * HOUR
 
     @property
-    def watch_list(self) -> KeyedTable:
-        """The auctions without a bid in time: 'waiting' before they are judged and 'quiet' afterwards."""
-        schema = "vehicle_id string, category string, opened_second bigint, status string"
-        return KeyedTable(f"{self.path}/watch_list", schema, ["vehicle_id"], keep="status != 'active'")
+    def verdicts(self) -> WeeklyLog:
+        """Every change in an auction's status: 'active' with a bid in time, else 'waiting' and, once due, 'quiet'."""
+        schema = "vehicle_id string, category string, opened_second bigint, status string, judged_in bigint"
+        return WeeklyLog(f"{self.path}/verdicts", schema, "opened_second")
 
     def alerts(self, spark: SparkSession) -> DataFrame:
         """The alerts that stand now."""
-        return self.watch_list.read(spark).where(F.col("status") == "quiet").drop("status")
+        return _standing(self.verdicts.read(spark)).where(F.col("status") == "quiet").drop("status")
 
     def stream(self, spark: SparkSession) -> DataFrame:
         opened = auctions(self.messages.subscribe(spark, self.checkpoint))
@@ -134,25 +142,28 @@ class QuietAuctionsJob(StatefulJob):
         opened = opened.select("vehicle_id", "category", "opened_second")
         bid_log = WeeklyLog(f"{self.path}/bids", "vehicle_id string, bid_time bigint", "bid_time")
         bid_log.append(_outermost_bids(valid_bids(delivered), self.patience), batch_id)
-        clock = self._advance_clock(delivered, batch_id)
+        was_due, now_due = self._advance_clock(delivered, batch_id)
 
         # Watched auctions have met all older bids already; only newly announced ones need them.
-        old_bids = bid_log.read(spark, range(batch_id), weeks_of(opened, "opened_second", after=self.patience))
-        bids = bid_log.read(spark, [batch_id]).unionByName(old_bids)
-        watched = self.watch_list.read(spark).join(opened, "vehicle_id", "left_anti")
-        candidates = watched.unionByName(opened, allowMissingColumns=True)
-        in_time = bids_soon_after(bids, candidates, "opened_second", self.patience)
+        new_bids = bid_log.read_batches(spark, [batch_id])
+        old_bids = bid_log.read(spark, weeks_of(opened, "opened_second", after=self.patience), up_to=batch_id - 1)
+        # A verdict can change only in the weeks that a new bid reaches or in which auctions have just fallen due.
+        weeks = weeks_of(new_bids, "bid_time", before=self.patience) | weeks_between(was_due, now_due)
+        watched = _standing(self.verdicts.read(spark, weeks, up_to=batch_id - 1)).where(F.col("status") != "active")
+        candidates = watched.join(opened, "vehicle_id", "left_anti").unionByName(opened, allowMissingColumns=True)
+        in_time = bids_soon_after(new_bids.unionByName(old_bids), candidates, "opened_second", self.patience)
         active = in_time.select("vehicle_id", F.lit(True).alias("has_bid")).distinct()
 
-        is_due = F.timestamp_seconds(F.col("opened_second") + self.patience) < clock
-        status = F.when(F.col("has_bid"), "active").when(is_due, "quiet").otherwise("waiting")
+        status = F.when(F.col("has_bid"), "active").when(F.col("opened_second") < now_due, "quiet").otherwise("waiting")
         changed = candidates.join(active, "vehicle_id", "left").where(~status.eqNullSafe(F.col("status")))
-        self.watch_list.upsert(changed.withColumn("status", status), batch_id)
+        self.verdicts.append(changed.withColumns({"status": status, "judged_in": F.lit(batch_id)}), batch_id)
 
-    def _advance_clock(self, delivered: DataFrame, batch_id: int) -> Column:
-        """Store and return the time of the newest delivery so far."""
+    def _advance_clock(self, delivered: DataFrame, batch_id: int) -> tuple[int, int]:
+        """Store the time of the newest delivery. Return the second before which openings were due, and are now."""
         spark = delivered.sparkSession
         clock = BatchFolder(f"{self.path}/clock", "delivered_at timestamp")
-        times = delivered.select("delivered_at").union(clock.read_last(spark))
+        times = delivered.select("delivered_at").union(clock.read(spark, [batch_id - 1]))
         clock.write(times.agg(F.max("delivered_at").alias("delivered_at")), batch_id)
-        return clock.read_last(spark).scalar()
+        due = F.ceil(F.col("delivered_at").cast("decimal(20, 6)")).cast("bigint") - self.patience
+        readings = dict(clock.read_numbered(spark, [batch_id - 1, batch_id]).dropna().select(BATCH, due).collect())
+        return readings.get(batch_id - 1, _BEFORE_ANY_TIME), readings.get(batch_id, _BEFORE_ANY_TIME)

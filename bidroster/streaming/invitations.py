@@ -5,17 +5,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidroster.functions.times import utc_date
+from bidroster.functions.times import DAY, utc_date
 from bidroster.operators.joins import skew_safe_join
 from bidroster.operators.ordering import top_per_group
 from bidroster.operators.snapshots import list_places, newest_snapshot
 from bidroster.operators.vehicles import parse_vehicles
 from bidroster.sources.streams import Source
-from bidroster.storage.batches import BatchFolder
 from bidroster.storage.history import SnapshotHistory
+from bidroster.storage.weekly_log import WeeklyLog, weeks_of
 from bidroster.streaming.runtime import StatefulJob, first_arrivals
 
 _ALLOWANCE = ["trader_id", "invite_day"]
+_START_OF_DAY = f"bigint(unix_date(invite_day)) * {DAY}"
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -32,10 +33,10 @@ class CappedInvitationsJob(StatefulJob):
     daily_limit: int = 5
 
     @property
-    def granted(self) -> BatchFolder:
+    def granted(self) -> WeeklyLog:
         """The invitations. `slot` counts a trader's invitations of the day from 1."""
         schema = "trader_id string, invite_day date, slot int, message_id bigint, vehicle_id string"
-        return BatchFolder(self.path, schema)
+        return WeeklyLog(self.path, schema, _START_OF_DAY)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         self.history.require_snapshot(spark)
@@ -50,8 +51,7 @@ class CappedInvitationsJob(StatefulJob):
         listed = list_places(newest_snapshot(self.history.read(spark)))
         offers = skew_safe_join(leading, listed, "category")
         queued = top_per_group(offers, _ALLOWANCE, ["message_id"], self.daily_limit, "turn")
-        earliest_day = batch.agg(F.min("invite_day")).scalar()
-        recent = self.granted.read(spark).where(F.col("invite_day") >= earliest_day)
+        recent = self.granted.read(spark, weeks_of(batch, _START_OF_DAY), up_to=batch_id - 1)
         used = recent.groupBy(*_ALLOWANCE).agg(F.max("slot").alias("used"))
         slots = queued.join(used, _ALLOWANCE, "left").withColumn("slot", F.col("turn") + F.coalesce("used", F.lit(0)))
-        self.granted.write(slots.where(F.col("slot") <= self.daily_limit), batch_id)
+        self.granted.append(slots.where(F.col("slot") <= self.daily_limit), batch_id)

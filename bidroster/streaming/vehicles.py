@@ -81,7 +81,7 @@ class VehicleArrivalsJob(StatefulJob):
             F.count_if(~F.col("is_vehicle")).alias("n_messages"), F.count_if("is_vehicle").alias("n_vehicles")
         )
         earliest_window = batch.agg(F.min("window_start")).first()[0]
-        stored = self.counts.read(batch.sparkSession).where(F.col("window_start") >= F.lit(earliest_window))
+        stored = self.counts.read(batch.sparkSession, batch_id).where(F.col("window_start") >= F.lit(earliest_window))
         totals = (
             added.withColumn("is_touched", F.lit(True))
             .unionByName(stored, allowMissingColumns=True)
