@@ -11,6 +11,8 @@ from bidroster.storage import files
 from bidroster.validation import require_text
 
 _KAFKA_PARTITION_BITS = 16
+# By default Spark passes over a file that is a week older than the newest, as one that was moved or restored may be.
+ANY_FILE_AGE = "3650000d"
 
 
 class Source(Protocol):
@@ -44,8 +46,8 @@ class FolderSource:
         require_text(path=self.path)
 
     def subscribe(self, spark: SparkSession, checkpoint: str) -> DataFrame:
-        """The rows of the folder's files, oldest file first."""
-        reader = spark.readStream.schema(self.schema)
+        """The rows of the folder's files, oldest file first, however old a file is when it arrives."""
+        reader = spark.readStream.schema(self.schema).option("maxFileAge", ANY_FILE_AGE)
         if self.max_bytes_per_batch is not None:
             reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_batch)
         stream = reader.parquet(self.path)

@@ -2,18 +2,24 @@
 
 import json
 import re
+from collections import Counter
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bidroster.operators.snapshots import RUN
 from bidroster.sources import schemas
+from bidroster.sources.streams import ANY_FILE_AGE
 from bidroster.storage import files
 from bidroster.validation import require_text
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 64
+# The ending that the names of all files of one append share. It starts with the number of those files.
+_APPEND_ENDING = re.compile(r"-of-(\d+)-\w+\.orc\Z")
 
 
 class EmptyHistoryError(RuntimeError):
@@ -59,9 +65,22 @@ class SnapshotHistory:
         self._create_table(spark, self.staging_name, schemas.LISTS)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All snapshots, also those that another application has appended since the last read."""
+        """All snapshots, also those that another application has appended since the last read.
+
+        The files of an append that is under way, or was broken off, are left out.
+        """
         spark.catalog.refreshTable(self.name)
-        return spark.table(self.name)
+        snapshots = spark.table(self.name)
+        arrived = Counter(found.group(0, 1) for found in map(_APPEND_ENDING.search, snapshots.inputFiles()) if found)
+        for (ending, n_files), n_arrived in arrived.items():
+            if n_arrived < int(n_files):
+                snapshots = snapshots.where(~F.col("_metadata.file_name").endswith(ending))
+        return snapshots
+
+    def subscribe(self, spark: SparkSession) -> DataFrame:
+        """The stream of appended rows. It tells that there is news; only `read` tells which runs are whole."""
+        reader = spark.readStream.schema(schemas.SNAPSHOTS).option("maxFileAge", ANY_FILE_AGE)
+        return reader.orc(self._folder(spark, self.name))
 
     def require_snapshot(self, spark: SparkSession) -> None:
         """Raise EmptyHistoryError unless a run is stored."""
@@ -105,16 +124,24 @@ class SnapshotHistory:
         self.append(self.staged(spark).join(stored, "category", "left_anti").withColumn(RUN, run))
 
     def append(self, snapshots: DataFrame) -> None:
-        """Append rows as they are.
-
-        A run of ordinary size lands in a single file, so a running stream sees all of it or none of it.
-        """
-        rows = snapshots.select("category", "category_top_traders", RUN)
-        rows.hint("rebalance", RUN).write.insertInto(self.name)
+        """Append rows as they are. However many files they fill, `read` sees all of them or none."""
+        spark, schema = snapshots.sparkSession, StructType.fromDDL(schemas.SNAPSHOTS)
+        folder = self._folder(spark, self.name)
+        incoming = files.TemporaryFolder(spark, folder, "_incoming")
+        snapshots.select(*schema.names).to(schema).hint("rebalance", RUN).write.orc(f"{incoming.path}/rows")
+        parts = files.matching(spark, incoming.path, "rows/*.orc")
+        ending = f"-of-{len(parts)}-{uuid4().hex}.orc"
+        for number, part in enumerate(parts, 1):
+            files.rename(spark, part, f"{folder}/part-{number}{ending}")
+        incoming.remove()
+        spark.catalog.refreshTable(self.name)
 
     def _ready_marker(self, spark: SparkSession, run_time: int) -> str:
-        (description,) = spark.sql(f"DESCRIBE TABLE EXTENDED {self.staging_name} AS JSON").first()
-        return f"{json.loads(description)['location']}/_ready_for_{run_time}"
+        return f"{self._folder(spark, self.staging_name)}/_ready_for_{run_time}"
+
+    def _folder(self, spark: SparkSession, name: str) -> str:
+        (description,) = spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").collect()[0]
+        return json.loads(description)["location"]
 
     def _create_table(self, spark: SparkSession, name: str, schema: str) -> None:
         location = self._location_clause(spark, name.partition(".")[2])

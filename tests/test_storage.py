@@ -1,6 +1,7 @@
 """Stored tables take repeated and interrupted writes, and scratch space lies where all executors can reach it."""
 
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
@@ -8,11 +9,13 @@ from bidroster.functions.times import WEEK
 from bidroster.jobs.bid_history import IncrementalRanking
 from bidroster.jobs.trader_dimension import TraderDimension
 from bidroster.operators.bids import first_deliveries
+from bidroster.storage import files, weekly_log
 from bidroster.storage.batches import BatchFolder
 from bidroster.storage.bid_store import BidStore
 from bidroster.storage.keyed_table import KeyedTable
-from bidroster.storage.scratch import materialize, shared_root
-from tests.support import T0, frame, raw_bids, raw_traders, rows, trader
+from bidroster.storage.scratch import Steps, materialize, shared_root
+from bidroster.storage.weekly_log import WeeklyLog
+from tests.support import T0, frame, raw_bids, raw_traders, rows, snapshots, trader, vehicle
 
 
 def delivery(spark, bids, delivered=T0):
@@ -58,6 +61,58 @@ def test_a_merge_inserts_only_unseen_bids_and_opens_only_their_weeks(spark, tmp_
     assert rows(store.read(spark), "first_delivered") == [(T0,), (T0,), (T0 + 5,), (T0 + 5,)]
 
 
+def test_the_paths_listed_and_read_for_a_merge_stop_growing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(weekly_log, "MOST_PIECES_PER_WEEK", 3)
+    store, listed, matching = BidStore(str(tmp_path)), [], files.matching
+    monkeypatch.setattr(files, "matching", lambda *where: listed.extend(found := matching(*where)) or found)
+    n_listed, n_read = [], []
+    for number in range(14):
+        listed.clear()
+        store.merge(delivery(spark, [(T0, 1, 0), (T0, 1, number)]), number)
+        n_listed.append(len(listed))
+        n_read.append(len(store.read(spark, up_to=number).inputFiles()))
+
+    assert max(n_listed[7:]) <= max(n_listed[:7]) and max(n_read) == 3
+    assert rows(store.read(spark), "vehicle_id") == [(vehicle(number),) for number in range(14)]
+
+
+@pytest.mark.parametrize("crashing", [(WeeklyLog, "_read_pieces"), (files, "rename")], ids=["merge", "manifest"])
+def test_every_row_is_read_once_during_and_after_a_broken_compaction(spark, tmp_path, monkeypatch, crashing):
+    monkeypatch.setattr(weekly_log, "MOST_PIECES_PER_WEEK", 1)
+    log, batches = WeeklyLog(str(tmp_path), "id bigint", "id"), [spark.range(n, 2 * WEEK, WEEK) for n in range(3)]
+    log.append(batches[0], 0)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(*crashing, Mock(side_effect=KeyboardInterrupt))
+        log.append(batches[1], 1)
+    assert rows(log.read(spark)) == [(0,), (1,), (WEEK,), (WEEK + 1,)]
+
+    for number in (1, 1, 2):
+        log.append(batches[number], number)
+    assert rows(log.read(spark, weeks=[1])) == [(WEEK,), (WEEK + 1,), (WEEK + 2,)]
+    assert rows(log.read(spark, up_to=0)) == [(0,), (WEEK,)]
+    assert len(log.read(spark).inputFiles()) == 2
+
+
+def test_a_snapshot_of_several_files_becomes_visible_at_once(spark, history, configure):
+    configure({"spark.sql.files.maxRecordsPerFile": "1"})
+    history.create(spark)
+    run, seen, rename = snapshots(spark, [(category, "[a]", T0) for category in "ABC"]), [], files.rename
+
+    def look_and_rename(*arguments):
+        seen.append(history.read(spark).count())
+        if len(seen) == 3:
+            raise KeyboardInterrupt
+        rename(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(files, "rename", look_and_rename)
+        with pytest.raises(KeyboardInterrupt):
+            history.append(run)
+        history.append(run)
+    assert seen == [0] * 6
+    assert rows(history.in_force(spark), "category") == [("A",), ("B",), ("C",)]
+
+
 def test_incremental_counts_catch_up_on_a_delivery_that_was_stored_but_not_counted(spark, tmp_path):
     ranking = IncrementalRanking(str(tmp_path))
     ranking.add(delivery(spark, [(T0, 1, 1), (T0, 2, 1)]), 0)
@@ -86,6 +141,14 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert paths and all(path.startswith(f"file://{root}/") for path in paths)
 
 
+def test_an_iteration_keeps_only_its_newest_step(spark):
+    steps = Steps()
+    first = steps.advance(spark.range(1))
+    second = steps.advance(first.selectExpr("id + 1 AS id"))
+    assert not any(files.exists(spark, path) for path in first.inputFiles())
+    assert rows(second) == [(1,)]
+
+
 def cluster_session(settings):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
