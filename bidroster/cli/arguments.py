@@ -8,10 +8,7 @@ from bidroster.functions.times import instant
 from bidroster.operators.ranking import LIST_SIZE
 from bidroster.plans.catalog import PLANS
 from bidroster.storage.history import SnapshotHistory
-
-# The topics on which the marketplace announces vehicles and expects advice.
-VEHICLE_TOPIC = "vehicle.auction"
-ADVICE_TOPIC = "vehicle.auction.traders.advice"
+from bidroster.streaming.service import ADVICE_TOPIC, VEHICLE_TOPIC
 
 # The environment variable that stands in for each option.
 VARIABLES = {
@@ -26,6 +23,7 @@ VARIABLES = {
 
 _BID_FILE = "JSON-lines bid file or folder"
 _TRADER_FILE = "JSON-lines trader file or folder"
+_FIRST_START = "where a first start begins: by default at the latest, but --once and --retry read a folder whole"
 
 
 def build_parser(environment: Mapping[str, str]) -> ArgumentParser:
@@ -57,12 +55,13 @@ def build_parser(environment: Mapping[str, str]) -> ArgumentParser:
     setting(advise, "--kafka", "Kafka brokers")
     setting(advise, "--vehicle-topic", "topic to read", VEHICLE_TOPIC)
     setting(advise, "--advice-topic", "topic to write", ADVICE_TOPIC)
-    setting(advise, "--checkpoint", "folder for the job's progress, by default one in spark.checkpoint.dir")
+    setting(advise, "--checkpoint", "folder for the job's progress; by default it follows from the other settings")
     advise.add_argument("--sink-folder", help="write the advice to this folder instead of Kafka")
-    advise.add_argument("--start", choices=("latest", "earliest"), default="latest", help="where a first start begins")
+    advise.add_argument("--start", choices=("latest", "earliest"), help=_FIRST_START)
     variant = advise.add_mutually_exclusive_group()
     variant.add_argument("--dead-letters", help="folder for the messages that get no advice")
     variant.add_argument("--once", action="store_true", help="answer each vehicle and category only once")
+    variant.add_argument("--retry", action="store_true", help="hold a message without a list for up to three days")
 
     follow = command(commands.follow, _add_history, _add_streaming)
     follow.add_argument("job", choices=commands.FOLLOWERS, help="which table to keep up to date")

@@ -18,15 +18,13 @@ from bidroster.sources.json_lines import read_trader_file
 from bidroster.sources.schemas import DELIVERED_BIDS
 from bidroster.sources.streams import FolderSource, KafkaTopic, Source
 from bidroster.sources.tables import Tables
-from bidroster.storage.batches import BatchFolder
 from bidroster.storage.bid_store import BidStore
 from bidroster.storage.history import SnapshotHistory
-from bidroster.storage.scratch import shared_root
-from bidroster.streaming.advice import ADVICE, DEAD_LETTERS, SINGLE_ADVICE, AdviceJob, SingleAdviceJob
 from bidroster.streaming.auctions import EarlyBidsJob, QuietAuctionsJob
 from bidroster.streaming.bids import BidIngestJob, LiveRankingJob
 from bidroster.streaming.invitations import CappedInvitationsJob
 from bidroster.streaming.runtime import StreamingJob
+from bidroster.streaming.service import AdviceSettings, advice_job
 from bidroster.streaming.vehicles import VehicleArrivalsJob, VehicleRegistryJob
 from bidroster.validation import require_text
 
@@ -52,20 +50,10 @@ def rank(options: Namespace) -> None:
 
 def advise(options: Namespace) -> None:
     """Answer each vehicle announcement with the newest list of its category."""
-    history = _history(options)
-    source = _announcements(options, from_latest=options.start == "latest")
-    if options.sink_folder is None:
-        sink = KafkaTopic(options.kafka, options.advice_topic)
-    else:
-        sink = BatchFolder(options.sink_folder, SINGLE_ADVICE if options.once else ADVICE)
-    spark = _session(options, history)
-    checkpoint = f"{shared_root(spark)}/traders-advice" if options.checkpoint is None else options.checkpoint
-    if options.once:
-        job = SingleAdviceJob(messages=source, sink=sink, history=history, checkpoint=checkpoint)
-    else:
-        dead_letters = None if options.dead_letters is None else BatchFolder(options.dead_letters, DEAD_LETTERS)
-        job = AdviceJob(messages=source, sink=sink, history=history, checkpoint=checkpoint, dead_letters=dead_letters)
-    _run_stream(spark, job, options)
+    named = {field.name: getattr(options, field.name) for field in fields(AdviceSettings) if field.name != "history"}
+    settings = AdviceSettings(history=_history(options), **named)
+    spark = _session(options, settings.history)
+    _run_stream(spark, advice_job(spark, settings), options)
 
 
 def follow(options: Namespace) -> None:
@@ -76,7 +64,7 @@ def follow(options: Namespace) -> None:
     history = _history(options) if "history" in needed else None
     spark = _session(options, history)
     inputs = {
-        "messages": lambda: _announcements(options, from_latest=False),
+        "messages": lambda: _announcements(options),
         "bids": lambda: FolderSource(options.bid_folder, DELIVERED_BIDS),
         "traders": lambda: read_trader_file(spark, options.traders),
         "history": lambda: history,
@@ -145,10 +133,10 @@ def _plan_setting(plan: Callable[..., DataFrame], assignment: str) -> tuple[str,
     return name, instant(text) if is_time else types[name](text)
 
 
-def _announcements(options: Namespace, from_latest: bool) -> Source:
+def _announcements(options: Namespace) -> Source:
     if options.source_folder is None:
-        return KafkaTopic(options.kafka, options.vehicle_topic, from_latest)
-    return FolderSource(options.source_folder, from_latest=from_latest)
+        return KafkaTopic(options.kafka, options.vehicle_topic, from_latest=False)
+    return FolderSource(options.source_folder)
 
 
 def _run_stream(spark: SparkSession, job: StreamingJob, options: Namespace) -> None:

@@ -1,5 +1,8 @@
 """Advice for the retained messages: in batch, and by replaying them through the streaming jobs."""
 
+from contextlib import suppress
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +30,8 @@ from bidroster.storage.batches import BatchFolder
 from bidroster.storage.history import SnapshotHistory
 from bidroster.storage.scratch import materialize, scratch_folder
 from bidroster.streaming.advice import ADVICE, DEAD_LETTERS, SINGLE_ADVICE, AdviceJob, SingleAdviceJob
+from bidroster.streaming.ownership import ForeignOutputError
+from bidroster.streaming.service import AdviceSettings, advice_job
 
 _ANSWER = ("message_id", "vehicle_id", "category_top_traders")
 
@@ -139,6 +144,45 @@ def advice_once_per_vehicle_stream(spark: SparkSession, data_dir: str) -> DataFr
     return job.sink.read(spark).drop("value")
 
 
+def advice_retry_stream(spark: SparkSession, data_dir: str, changeover: int = CHANGEOVER) -> DataFrame:
+    """What became of each message in the job that holds those without a list, as runs and messages arrive in turn."""
+    tables = Tables(spark, data_dir)
+    job = advice_job(spark, replace(_folder_settings(spark, scratch_history(spark)), retry=True))
+    job.history.create(spark)
+    earlier_runs, later_runs = split_at(tables.snapshots, RUN, changeover)
+    earlier_messages, later_messages = split_at(tables.messages, "sent_at", changeover)
+    job.history.append(earlier_runs)
+    replay(spark, job, {job.messages: [earlier_messages]})
+    job.history.append(later_runs)
+    job.catch_up(spark)
+    replay(spark, job, {job.messages: [later_messages]})
+    return job.statuses(spark)
+
+
+def advice_service_default_checkpoint(spark: SparkSession, data_dir: str, stop: int = CHANGEOVER) -> DataFrame:
+    """The messages sent by a job that names no checkpoint and is started anew, in another session, at `stop`.
+
+    A third start names a new checkpoint for the same sink. It is refused, and so adds nothing.
+    """
+    tables = Tables(spark, data_dir)
+    settings = _folder_settings(spark, scratch_history(spark, tables.snapshots))
+    earlier_messages, later_messages = split_at(tables.messages, "sent_at", stop)
+    first, second, third = (spark.newSession() for _ in range(3))
+    with advice_job(first, settings).running(first) as query:
+        deliver(settings.source, earlier_messages)
+        query.processAllAvailable()
+    deliver(settings.source, later_messages)
+    advice_job(second, settings).catch_up(second)
+    with suppress(ForeignOutputError):
+        advice_job(third, replace(settings, checkpoint=scratch_folder(spark, "checkpoint"))).catch_up(third)
+    return settings.sink.read(spark).select("value")
+
+
+def _folder_settings(spark: SparkSession, history: SnapshotHistory) -> AdviceSettings:
+    source, sink = scratch_folder(spark, "source"), scratch_folder(spark, "advice")
+    return AdviceSettings(source_folder=source, sink_folder=sink, history=history)
+
+
 def _advice_job(
     spark: SparkSession, history: SnapshotHistory, from_latest: bool = False, dead_letters: BatchFolder | None = None
 ) -> AdviceJob:

@@ -50,3 +50,24 @@ VEHICLE_DEAD_LETTERS_STREAM = statement("""
 ADVICE_ONCE_PER_VEHICLE_STREAM = statement("""
     SELECT vehicle_id, category, max(category_top_traders) AS category_top_traders
     FROM parsed JOIN newest USING (category) WHERE vehicle_id IS NOT NULL GROUP BY ALL""")
+
+ADVICE_SERVICE_DEFAULT_CHECKPOINT = ADVICE_STREAM_JOB
+
+ADVICE_RETRY_STREAM = statement("""
+    WITH lists AS (
+        SELECT category, epoch_us(processed_timestamp) AS run, max(category_top_traders) AS category_top_traders
+        FROM ranked_traders GROUP BY ALL),
+    timed AS (
+        SELECT message_id, vehicle_id, category, sent, sent + 259200000000 AS deadline,
+               (SELECT max(run) FROM lists WHERE run <= sent) AS own_run
+        FROM parsed JOIN (SELECT message_id, epoch_us(sent_at) AS sent FROM vehicle_messages) USING (message_id)
+        WHERE category IS NOT NULL),
+    answered AS (
+        SELECT *, (SELECT min(run) FROM lists WHERE lists.category = timed.category
+                   AND run BETWEEN coalesce(own_run, sent) AND deadline) AS run
+        FROM timed)
+    SELECT message_id, vehicle_id, category,
+           CASE WHEN run <= sent THEN 'answered' WHEN run > sent THEN 'retried'
+                WHEN deadline < (SELECT max(run) FROM lists) THEN 'expired' ELSE 'waiting' END AS status,
+           floor(run / 1000000)::BIGINT AS processed_timestamp, category_top_traders
+    FROM answered LEFT JOIN lists USING (category, run)""")

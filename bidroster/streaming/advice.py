@@ -14,15 +14,19 @@ from bidroster.operators.joins import skew_safe_join
 from bidroster.operators.snapshots import newest_snapshot
 from bidroster.operators.vehicles import parse_vehicles
 from bidroster.sources.streams import Sink, Source
+from bidroster.storage.batches import BatchFolder
 from bidroster.storage.history import SnapshotHistory
+from bidroster.storage.keyed_table import KeyedTable
 from bidroster.storage.scratch import cached
-from bidroster.streaming.runtime import StatefulJob, StreamingJob, first_arrivals
+from bidroster.streaming.runtime import StatefulJob, StreamingJob, arrivals
 
 # What the jobs hand to their sinks. A folder stores the columns of its own schema, and Kafka sends `value` alone.
 ADVICE = "message_id bigint, vehicle_id string, category_top_traders string, processed_timestamp bigint, value string"
 SINGLE_ADVICE = "vehicle_id string, category string, category_top_traders string, value string"
 DEAD_LETTERS = "message_id bigint, vehicle_id string, category string, reason string, value binary"
 
+_PAIR = ["vehicle_id", "category"]
+
 
 @dataclass(frozen=True, kw_only=True)
 class AdviceJob(StreamingJob):
@@ -56,7 +60,11 @@ class AdviceJob(StreamingJob):
 
 @dataclass(frozen=True, kw_only=True)
 class SingleAdviceJob(StatefulJob):
-    """Answer only the first message of each vehicle and category, so that a resent one invites nobody twice."""
+    """Answer each vehicle and category only once, so that a resent message invites nobody twice.
+
+    The state store tells which pairs have been seen. Those of them that found no list are noted beside the checkpoint,
+    and are answered when they are sent again after a run has brought one.
+    """
 
     messages: Source
     sink: Sink
@@ -64,11 +72,20 @@ class SingleAdviceJob(StatefulJob):
 
     def stream(self, spark: SparkSession) -> DataFrame:
         self.history.require_snapshot(spark)
-        keys = ["vehicle_id", "category"]
         vehicles = parse_vehicles(self.messages.subscribe(spark, self.checkpoint))
-        return first_arrivals(vehicles.dropna(subset=keys), keys)
+        return arrivals(vehicles.dropna(subset=_PAIR), _PAIR)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        snapshot = newest_snapshot(self.history.read(batch.sparkSession))
+        spark = batch.sparkSession
+        schema = "vehicle_id string, category string, category_top_traders string, is_new boolean"
+        owed = KeyedTable(f"{self.checkpoint}/owed", schema, _PAIR, keep="category_top_traders IS NULL")
+        resent = batch.where(~F.col("is_new")).join(owed.read(spark, batch_id - 1), _PAIR, "left_semi")
+        snapshot = newest_snapshot(self.history.read(spark))
         lists = snapshot.groupBy("category").agg(F.max("category_top_traders").alias("category_top_traders"))
-        self.sink.write(skew_safe_join(batch, lists, "category").select("*", advice_message()), batch_id)
+
+        # The outcome is stored first, so that both writes below agree even if a run arrives between two attempts.
+        outcomes = BatchFolder(f"{self.checkpoint}/outcomes", schema)
+        outcomes.write(skew_safe_join(batch.where("is_new").unionByName(resent), lists, "category", "left"), batch_id)
+        outcome, has_list = outcomes.read(spark, [batch_id]), F.isnotnull("category_top_traders")
+        self.sink.write(outcome.where(has_list).select("*", advice_message()), batch_id)
+        owed.upsert(outcome.where(F.col("is_new") != has_list), batch_id)

@@ -12,7 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bidroster.sources.streams import FolderSource
 from bidroster.storage import files
+from bidroster.storage.batches import BatchFolder
 from bidroster.storage.scratch import cached
+from bidroster.streaming import ownership
 from bidroster.validation import require_text
 
 # No job may forget a key, so state belongs on the executors' disks rather than on their heaps.
@@ -59,9 +61,20 @@ class StreamingJob(ABC):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Write the results of one batch of `stream`."""
 
+    def output_folders(self) -> list[str]:
+        """The job's own `path`, if it has one, and the folders among its sinks."""
+        settings = {field.name: getattr(self, field.name) for field in fields(self)}
+        sinks = [value.path for value in settings.values() if isinstance(value, BatchFolder)]
+        return [settings["path"], *sinks] if "path" in settings else sinks
+
     def start(self, spark: SparkSession, **trigger: str | bool) -> StreamingQuery:
-        """Start the job, or resume it from its checkpoint. Keywords are those of Spark's `trigger`."""
+        """Start the job, or resume it from its checkpoint. Keywords are those of Spark's `trigger`.
+
+        It raises ForeignOutputError rather than write to a folder that another checkpoint has filled.
+        """
+        ownership.require_own(spark, self.checkpoint, self.output_folders())
         writer = self.stream(spark).writeStream.outputMode(self.output_mode).foreachBatch(self._run_batch)
+        ownership.claim(spark, self.checkpoint, self.output_folders())
         if trigger:
             writer = writer.trigger(**trigger)
         is_mounted = files.qualified(spark, self.checkpoint).startswith("file:")
@@ -99,16 +112,20 @@ class StatefulJob(StreamingJob):
                 self.process(batch, batch_id)
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Each key once, in the first batch that holds it, with `aggregates` over its rows in that batch.
+def arrivals(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Each key once per batch that holds it, with whether it `is_new` and with `aggregates` over its rows so far.
 
     Unlike `dropDuplicates`, this combines copies before the shuffle, so a flood of one key does not land on one task,
     and it leaves no doubt about which copy wins. In a stream `current_timestamp` is the time of the batch, which the
     checkpoint keeps: a repeated batch finds the same keys new.
     """
-    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    return stamped.groupBy(*keys).agg(is_new, *aggregates).where("_is_new").drop("_is_new")
+    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("is_new")
+    return stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys).agg(is_new, *aggregates)
+
+
+def first_arrivals(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Each key once, in the first batch that holds it, with `aggregates` over its rows in that batch."""
+    return arrivals(stream, keys, *aggregates).where("is_new").drop("is_new")
 
 
 @contextmanager

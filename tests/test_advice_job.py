@@ -1,12 +1,15 @@
 """The advice job: what it sends, when it refuses to start, and how it follows the history."""
 
+import os
 import shutil
+import time
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
 import pytest
 
+from bidroster.functions.times import DAY
 from bidroster.operators.advice import advise
 from bidroster.operators.vehicles import parse_vehicles
 from bidroster.plans.replay import deliver
@@ -15,7 +18,8 @@ from bidroster.sources.streams import FolderSource, KafkaTopic
 from bidroster.storage import history as history_module
 from bidroster.storage.batches import BatchFolder
 from bidroster.storage.history import EmptyHistoryError, SnapshotHistory
-from bidroster.streaming.advice import ADVICE, AdviceJob, SingleAdviceJob
+from bidroster.streaming.advice import ADVICE, SINGLE_ADVICE, AdviceJob, SingleAdviceJob
+from bidroster.streaming.ownership import ForeignOutputError
 from tests.kafka_stand_in import register_kafka_stand_in, sent_to
 from tests.support import T0, final_plan, frame, messages, payload, rows, snapshots
 
@@ -91,6 +95,41 @@ def test_only_the_first_start_skips_and_it_skips_by_position(spark, job, backlog
     assert rows(job.sink.read(spark), "message_id") == [(2,)]
 
 
+def test_a_file_that_arrives_with_an_old_date_is_answered(spark, job):
+    announce(spark, job, 1)
+    job.catch_up(spark)
+    answered = set(Path(job.messages.path).glob("*.parquet"))
+    announce(spark, job, 2)
+    (restored,) = set(Path(job.messages.path).glob("*.parquet")) - answered
+    os.utime(restored, (time.time() - 30 * DAY,) * 2)
+    job.catch_up(spark)
+    assert rows(job.sink.read(spark), "message_id") == [(1,), (2,)]
+
+
+@pytest.mark.parametrize("is_marked", [True, False], ids=["filled by a job", "filled by hand"])
+def test_a_new_checkpoint_is_refused_on_a_used_folder(spark, job, is_marked):
+    announce(spark, job, 1)
+    if is_marked:
+        job.catch_up(spark)
+    else:
+        job.sink.write(frame(spark, [], ADVICE), 0)
+    for _ in range(2):
+        with pytest.raises(ForeignOutputError, match="another checkpoint"):
+            replace(job, checkpoint=f"{job.checkpoint}-new").catch_up(spark)
+    assert job.sink.batch_ids(spark) == [0]
+
+
+def test_a_vehicle_that_found_no_list_is_answered_once_when_it_is_resent_after_a_run_has_one(spark, job):
+    sink = replace(job.sink, schema=SINGLE_ADVICE)
+    job = SingleAdviceJob(messages=job.messages, sink=sink, history=job.history, checkpoint=job.checkpoint)
+    for number in range(4):
+        if number == 2:
+            job.history.append(snapshots(spark, [("Quad", "[q]", T0 + 1), ("Van", "[v]", T0 + 1)]))
+        deliver(job.messages, messages(spark, [(2 * number, T0, 1, "Van"), (2 * number + 1, T0, 2, "Quad")]))
+        job.catch_up(spark)
+    assert rows(sink.read_numbered(spark), "batch", "category_top_traders") == [(0, "[a, b]"), (2, "[q]")]
+
+
 def test_a_long_backlog_is_worked_off_in_batches_of_bounded_size(spark, job):
     for number in (1, 2):
         announce(spark, job, number)

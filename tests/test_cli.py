@@ -8,7 +8,7 @@ from bidroster.plans.catalog import PLANS
 from bidroster.storage.batches import BatchFolder
 from bidroster.streaming.advice import DEAD_LETTERS
 from bidroster.streaming.runtime import StreamingJob
-from tests.support import T0, bid_line, listing, messages, raw_bids, rows, text_file, trader, trader_line
+from tests.support import T0, bid_line, listing, messages, raw_bids, rows, text_file, trader, trader_line, vehicle
 
 
 @pytest.fixture
@@ -49,6 +49,22 @@ def test_ranked_traders_are_advised(spark, run, in_history, tmp_path):
     assert advised("once", "--once") == [(listing(1),)]
 
 
+@pytest.mark.parametrize("variant", [["--start", "earliest"], ["--once"]])
+def test_starts_without_a_checkpoint_answer_every_message_once(spark, run, in_history, tmp_path, capsys, variant):
+    folders = "--source-folder", tmp_path / "in", "--sink-folder", tmp_path / "out"
+    run("rank", *in_history)
+    for number in (1, 2):
+        messages(spark, [(number, T0, number, "Van")]).write.mode("append").parquet(str(tmp_path / "in"))
+        # Each application has scratch space of its own, so the checkpoint must not lie there.
+        spark.sparkContext.setCheckpointDir(str(tmp_path / f"scratch-{number}"))
+        run("advise", "--catch-up", *variant, *in_history, *folders)
+    with pytest.raises(SystemExit):
+        run("advise", "--catch-up", *variant, *in_history, *folders, "--checkpoint", tmp_path / "new")
+
+    assert "another checkpoint" in capsys.readouterr().err
+    assert rows(BatchFolder(str(tmp_path / "out"), "vehicle_id string").read(spark)) == [(vehicle(1),), (vehicle(2),)]
+
+
 def test_files_are_loaded_merged_and_applied(spark, run, tmp_path):
     assert "malformed" in run("load-bids", "--valid", tmp_path / "valid", "--quarantine", tmp_path / "quarantine")
     assert spark.read.parquet(str(tmp_path / "valid")).count() == 3

@@ -1,12 +1,14 @@
 """Every streaming job gives its exact result under the worst conditions.
 
 It crashes after each single write and is started again, and whatever it caches is lost at once, as with an executor.
+Its logs are compacted in every batch, so it also crashes in the middle of that.
 """
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from bidroster.plans.catalog import PLANS
+from bidroster.storage import weekly_log
 from bidroster.storage.batches import BatchFolder
 from bidroster.streaming.runtime import StreamingJob
 from tests.support import assert_matches_sql, selected_cases, sql_of, started_ahead
@@ -20,6 +22,7 @@ ONE_PLAN_PER_JOB = [
     "vehicle_arrivals_stream",
     "vehicle_registry_upsert_stream",
     "advice_once_per_vehicle_stream",
+    "advice_retry_stream",
     "vehicle_dead_letters_stream",
 ]
 CRASH = "crash made up for the test"
@@ -50,6 +53,7 @@ def crashes_survived(request, spark, awkward_dir):
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(BatchFolder, "write", write_then_crash)
+        patch.setattr(weekly_log, "MOST_PIECES_PER_WEEK", 1)
         patch.setattr(StreamingJob, "catch_up", restart_until_caught_up)
         patch.setattr(type(spark.range(0)), "persist", lambda rows: rows)
         with started_ahead(compare, selected_cases(request)) as futures:
