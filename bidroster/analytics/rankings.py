@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidroster.functions.times import DAY, WEEK, period
-from bidroster.operators.bids import participations
 from bidroster.operators.joins import skew_safe_join
 from bidroster.operators.ordering import number_rows, top_per_group
 from bidroster.operators.ranking import LIST_SIZE, best_first, in_categories, leaders, trader_values
@@ -24,9 +23,11 @@ def by_own_category(
 
 def by_closing_bids(bids: DataFrame, specialised: DataFrame, list_size: int = LIST_SIZE) -> DataFrame:
     """Rank traders by how often they placed a vehicle's last bid, then by vehicles bid on. Bids may repeat."""
-    closers = bids.groupBy("vehicle_id").agg(F.max(F.struct("bid_time", "trader_id"))["trader_id"].alias("trader_id"))
+    entries = bids.groupBy("vehicle_id", "trader_id").agg(F.max("bid_time").alias("last"))
+    closers = entries.groupBy("vehicle_id").agg(F.max(F.struct("last", "trader_id"))["trader_id"].alias("trader_id"))
     closed = closers.groupBy("trader_id").agg(F.count("*").alias("closing_bids"))
-    entered = participations(bids).groupBy("trader_id").agg(F.count("*").alias("vehicles_bid"))
+    # Counting `last` keeps the same columns in both uses of the entries, so that one scan and shuffle serves both.
+    entered = entries.groupBy("trader_id").agg(F.count("last").alias("vehicles_bid"))
     scores = closed.join(entered, "trader_id", "right").fillna(0)
     return leaders(in_categories(scores, specialised), list_size, by=("closing_bids", "vehicles_bid"))
 

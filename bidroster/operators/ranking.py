@@ -28,10 +28,13 @@ def trader_values(bids: DataFrame) -> DataFrame:
     return bids.groupBy("trader_id").agg(F.sum("bid_value").alias("category_value"))
 
 
-def in_categories(rows: DataFrame, specialised: DataFrame) -> DataFrame:
-    """Repeat each row for every category of its trader. Rows of unknown traders drop out."""
-    others = [name for name in rows.columns if name != "trader_id"]
-    return skew_safe_join(rows, specialised, "trader_id").select("trader_id", "category", *others)
+def in_categories(rows: DataFrame, specialised: DataFrame, busy_traders: bool = False) -> DataFrame:
+    """Repeat each row for every category of its trader. Rows of unknown traders drop out.
+
+    Totals per trader are joined where they were summed. With `busy_traders`, a trader's rows may span many tasks.
+    """
+    joined = skew_safe_join(rows, specialised, "trader_id") if busy_traders else rows.join(specialised, "trader_id")
+    return joined.select("trader_id", "category", *(name for name in rows.columns if name != "trader_id"))
 
 
 def leaders(

@@ -32,7 +32,7 @@ def trader_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def bids_with_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bid under every category that it counts for: the evidence behind a trader's value."""
     tables = Tables(spark, data_dir)
-    return ranking.in_categories(distinct_bids(tables.bids), specialisations(tables.traders))
+    return ranking.in_categories(distinct_bids(tables.bids), specialisations(tables.traders), busy_traders=True)
 
 
 def category_value(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,12 @@ def test_the_ranking_prunes_its_scans_and_cuts_each_list_before_the_shuffle(spar
     assert "PushedFilters: [IsNotNull(bidding_timestamp), IsNotNull(trader_id), IsNotNull(vehicle_id)]" in plan
     assert re.search(r"WindowGroupLimit .* 20, Partial", plan)
     assert "Broadcast" not in plan
+    assert plan.count("Exchange") == 5
+
+
+def test_the_ranking_by_closing_bids_scans_the_bids_once(spark, awkward_dir, capsys):
+    plan = final_plan(PLANS["top_traders_by_closing_bids"](spark, awkward_dir), capsys)
+    assert plan.count("FileScan parquet [bidding_timestamp") == 1
 
 
 @pytest.mark.parametrize(
