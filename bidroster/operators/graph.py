@@ -1,13 +1,14 @@
 """Iterative graph algorithms. Every iteration is written to shared storage, so a lost executor costs one at most."""
 
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidroster.operators.joins import skew_safe_join
-from bidroster.storage.scratch import cached, materialize
+from bidroster.storage.scratch import Steps, cached, materialize
+
+ENDS = ("node", "neighbour")
 
 _LANE = ["sender", "lane"]
 _EDGES_PER_LANE = 250_000
@@ -57,27 +58,25 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
 
     A node without outgoing edges spreads its score over all nodes, so the scores always sum to 1.
 
-    All score starts out spread evenly, at the outset or in some iteration, and then follows the edges. So it is enough
-    to follow one even spread step by step and to mix the steps in the end; no iteration waits for a global sum. The
-    edges are partitioned once and stay where they are. Those of a hub lie in several lanes, which all get its mass.
+    The edges are partitioned once and stay where they are. Those of a hub lie in several lanes, which all get its
+    score. Only the newest iteration is kept.
     """
     lanes = F.ceil(F.count("*") / _EDGES_PER_LANE).cast("int").alias("lanes")
     outgoing = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("total"), lanes)
     # The iterations move numbers of eight bytes around instead of the nodes' names.
     numbered = materialize(nodes.join(outgoing, "node", "left").withColumn("number", F.monotonically_increasing_id()))
     each_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
-    received = F.sum(F.col("mass") * F.col("share")).alias("mass")
+    n_nodes = max(numbered.count(), 1)
 
-    steps = [numbered.select("number", "lanes", F.lit(1.0).alias("mass"))]
+    scores, steps = numbered.select("number", "lanes", F.lit(1 / n_nodes).alias("score")), Steps()
     with cached(_shares(edges, numbered).repartition(*_LANE).sortWithinPartitions(*_LANE)) as shares:
         for _ in range(iterations):
-            sent = steps[-1].select(F.col("number").alias("sender"), each_lane, "mass")
-            steps.append(materialize(shares.join(sent, _LANE).groupBy("number", "lanes").agg(received)))
-
-    walk = reduce(lambda a, b: a.union(b), (rows.withColumn("step", F.lit(step)) for step, rows in enumerate(steps)))
-    mass_at_step = dict(walk.groupBy("step").sum("mass").collect())
-    mix = _mix_of_steps([mass_at_step.get(step, 0.0) for step in range(len(steps))], damping)
-    scores = walk.groupBy("number").agg(F.sum(F.col("mass") * F.get(F.lit(mix), F.col("step"))).alias("score"))
+            sent = scores.select(F.col("number").alias("sender"), each_lane, "score")
+            received = shares.join(sent, _LANE).select("number", "lanes", damping * F.col("share") * F.col("score"))
+            passed_on = scores.agg(F.sum(F.when(F.isnotnull("lanes"), F.col("score")).otherwise(0.0))).scalar()
+            spread_evenly = scores.withColumn("score", (1 - damping * passed_on) / n_nodes)
+            parts = spread_evenly.union(received)
+            scores = steps.advance(parts.groupBy("number", "lanes").agg(F.sum("score").alias("score")))
     return numbered.join(scores, "number").select("node", "score")
 
 
@@ -88,17 +87,3 @@ def _shares(edges: DataFrame, numbered: DataFrame) -> DataFrame:
     share = (F.col("weight") / F.col("total")).alias("share")
     sent = skew_safe_join(edges, senders, "source").select("sender", lane, share, F.col("target").alias("node"))
     return skew_safe_join(sent, numbered, "node").select(*_LANE, "share", "number", "lanes")
-
-
-def _mix_of_steps(masses: list[float], damping: float) -> list[float]:
-    """The factor of each step in the final scores, from the total mass that is left at each step.
-
-    An iteration takes all score one step further, damped. What that loses, at dead ends too, is spread evenly anew.
-    """
-    n_nodes = masses[0] or 1.0
-    mix = [1.0 / n_nodes]
-    for _ in masses[1:]:
-        moved = [damping * factor for factor in mix]
-        lost = 1.0 - sum(factor * mass for factor, mass in zip(moved, masses[1:], strict=False))
-        mix = [lost / n_nodes, *moved]
-    return mix
