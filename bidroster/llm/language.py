@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidroster.llm import gru
+from bidroster.llm.lookups import broadcast_if_small
 from bidroster.llm.workers import per_batch, utf8
 from bidroster.operators.ordering import top_per_group
+from bidroster.storage.scratch import materialize
 from bidroster.validation import require_positive
 
 UNDETERMINED = "und"
@@ -51,14 +53,7 @@ def fit_language_model(
     the model does not depend on order or partitioning. Without any example, the model finds every text undetermined.
     """
     require_positive(per_language=per_language, max_examples=max_examples, n_units=n_units, n_updates=n_updates)
-    draw = F.xxhash64(F.lit(seed), "doc_id", "text")
-    start = F.pmod(draw, F.greatest(F.octet_length("text") - _EXCERPT_BYTES + 1, F.lit(1))).cast("int")
-    excerpts = docs.where(F.isnotnull("lang") & _has_letter("text")).select(
-        "lang", draw.alias("draw"), F.substring(utf8("text"), start + 1, _EXCERPT_BYTES).alias("excerpt")
-    )
-    drawn = top_per_group(excerpts, ["lang"], ["draw"], per_language, "place")
-    examples = drawn.orderBy("place", "lang").limit(max_examples).collect()
-
+    examples = _excerpts(docs, per_language, seed).orderBy("place", "lang").limit(max_examples).collect()
     languages = tuple(sorted({example.lang for example in examples}))
     random = np.random.default_rng(seed)
     network = gru.new_network(n_units, max(len(languages), 1), random)
@@ -97,6 +92,21 @@ def _has_letter(text: str) -> Column:
     return F.col(text).rlike(r"\p{L}")
 
 
+def _excerpts(docs: DataFrame, per_language: int, seed: int) -> DataFrame:
+    """The `lang`, `excerpt` and `place` in its language of each drawn document.
+
+    Each language is thinned to about twice its quota where it is read, so little is shuffled however large it is.
+    """
+    labelled = docs.where(F.isnotnull("lang")).select("doc_id", "text", "lang")
+    counted = labelled.join(broadcast_if_small(materialize(labelled.groupBy("lang").count())), "lang")
+    draw = F.xxhash64(F.lit(seed), "doc_id", "text")
+    start = F.pmod(F.xxhash64(draw), F.greatest(F.octet_length("text") - _EXCERPT_BYTES + 1, F.lit(1))).cast("int")
+    excerpts = counted.where((F.pmod(draw, F.col("count")) < 2 * per_language) & _has_letter("text")).select(
+        "lang", draw.alias("draw"), F.substring(utf8("text"), start + 1, _EXCERPT_BYTES).alias("excerpt")
+    )
+    return top_per_group(excerpts, ["lang"], ["draw"], per_language, "place")
+
+
 def _verdict(model: LanguageModel) -> tuple[Column, Column]:
     if not model.languages:
         return F.lit(UNDETERMINED), F.lit(0.0)

@@ -26,7 +26,7 @@ _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]++)([!-@\[-`{-~]*)")
 # Byte-level vocabularies spell the bytes that are not printable in Latin-1 with the code points from 256 on.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _BYTE_SPELLING = {byte: 256 + index for index, byte in enumerate(_UNPRINTABLE)}
-_PROBE = "The  Ünïcode\tFOX's\n\nstraße, isn't it?! Año12... (café) a-b 1,5\r\nàí' é ́x 日本語 the end. "
+_PROBE = "The  Ünïcode\tFOX's\n\nstraße, isn't it?! Año12... (café) a-b 1,5\r\nàí' e\u0301 \u0301x 日本語 the end. "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -11,10 +11,10 @@ from bidroster.llm.exact_dedup import drop_exact_duplicates, exact_duplicate_gro
 from tests.llm.corpora import ODD_DOCUMENTS, as_given, documents, prose, smallest
 from tests.support import assert_matches_sql, final_plan, in_order, rows
 
-SPACINGS = ["a b", "a  b", "a\tb", "a \r\n\x0b\x0cb", " a b", "\n\na b", "a b ", "A b", "a\N{NO-BREAK SPACE}b", "a\x1cb"]
+SPACED = ["a b", "a  b", "a\tb", "a \r\n\x0b\x0cb", " a b", "\n\na b", "a b ", "A b", "a\N{NO-BREAK SPACE}b", "a\x1cb"]
 RECORDS = [
     *ODD_DOCUMENTS,
-    *((number, text, "aa", "web") for number, text in enumerate(SPACINGS)),
+    *((number, text, "aa", "web") for number, text in enumerate(SPACED)),
     *((100 + number, prose(number % 40 if number % 3 else "hot", 8), "aa", "web") for number in range(90)),
 ]
 
@@ -49,7 +49,7 @@ def test_one_unchanged_row_of_each_group_stays_when_nothing_can_be_broadcast(spa
 
 
 def test_each_level_of_the_tree_is_one_exchange_of_sorted_runs(spark, capsys):
-    entries = spark.range(9, numPartitions=3).selectExpr("id AS run", "id AS doc_id", "id AS text_hash", "id % 2 AS key")
+    entries = spark.range(0, 9, 1, 3).selectExpr("id AS run", "id AS doc_id", "id AS text_hash", "id % 2 AS key")
     merged = merge_runs(entries, ["key"], n_runs=9, fan_in=2)
     plan = final_plan(merged, capsys)
     assert (plan.count("Exchange hashpartitioning"), plan.count("SortAggregate")) == (4, 8)

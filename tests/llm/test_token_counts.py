@@ -31,7 +31,8 @@ def documents_in(name):
 
 
 @pytest.mark.parametrize(
-    ("dtype", "block_tokens", "through_spark"), [("<u2", 1, False), (">u4", 7, False), ("<u2", 7, True), ("<i4", 999, False)]
+    ("dtype", "block_tokens", "through_spark"),
+    [("<u2", 1, False), (">u4", 7, False), ("<u2", 7, True), ("<i4", 999, False)],
 )
 def test_documents_are_stitched_across_blocks(spark, tmp_path, monkeypatch, dtype, block_tokens, through_spark):
     (tmp_path / "nested").mkdir()
