@@ -1,72 +1,69 @@
 """Top-level fields of JSON objects as text. A value that is no string keeps its JSON text, with numbers as sent."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from bidroster.sources.schemas import text_schema
 
-_UNPARSED = "_unparsed"
-_OPTIONS = {
+UNPARSED = "_unparsed"
+JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": _UNPARSED,
+    "columnNameOfCorruptRecord": UNPARSED,
 }
 
-# Spark would respell 2.50, 1e3 and -0. In the few texts that may hold one, numbers pass through as marked strings.
-_MAY_BE_RESPELT = r"[:,\[]\s*+(?:-0|-?\d++[.eE])"
+# `from_json` respells 2.50, 1e3 and -0, and leaves a value that begins like this. As marked strings, numbers survive.
+_MAY_BE_RESPELT = r'\A(?:[\[{]|-?\d++\.|0\z|"?-?Infinity)'
 _UP_TO_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
 _NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,\]}])"
 # The mark is framed by a code point that Unicode reserves for internal use.
-_MARK = "\ufdd0number\ufdd0"
+_MARK = f"{0xFDD0:c}number{0xFDD0:c}"
 
 
-def bound(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use` applied to `value`, which is computed once. Spark would compute it anew in each branch that names it."""
-    return F.transform(F.array(value), lambda computed: use(computed))[0]
+def json_object(text: Column, fields: Sequence[str]) -> Column:
+    """An array of one struct of the fields. It is null or has `UNPARSED` unless the text is an object in UTF-8.
 
+    Only a text in which a number may have been respelt is parsed a second time.
+    """
 
-def json_object(text: Column, fields: Sequence[str]) -> Column:
-    """A struct of the fields, or null unless the whole text is an object."""
+    def parse(source: Column) -> Column:
+        return F.from_json(source, text_schema(*fields, UNPARSED), JSON_OPTIONS)
 
-    def parse(source: Column, restore: Callable[[Column], Column]) -> Column:
-        parsed = F.from_json(source, text_schema(*fields, _UNPARSED), _OPTIONS)
-        return bound(parsed, lambda found: F.when(found.isNotNull() & found[_UNPARSED].isNull(), restore(found)))
+    def as_sent(found: Column) -> Column:
+        is_in_doubt = reduce(or_, (found[name].rlike(_MAY_BE_RESPELT) for name in fields))
+        return F.transform(F.when(is_in_doubt, F.array(parse(_marked(text)))), _unmarked([*fields, UNPARSED]))[0]
 
-    return _with_numbers_as_sent(text, fields, parse)
+    return F.transform(F.array(parse(F.try_validate_utf8(text))), lambda found: F.coalesce(as_sent(found), found))
 
 
 def json_objects(text: Column, fields: Sequence[str]) -> Column:
-    """An array with a struct of the fields per object, or null unless the whole text is an object or array of them."""
+    """A struct of the fields per object, or null unless the whole text is an object or an array of them in UTF-8."""
+    marked = _marked(text)
 
-    def parse(source: Column, restore: Callable[[Column], Column]) -> Column:
-        def as_array_of(*names: str) -> Column:
-            return F.from_json(source, f"array<struct<{text_schema(*names)}>>", _OPTIONS)
+    def as_array_of(*names: str) -> Column:
+        return F.from_json(marked, f"array<struct<{text_schema(*names)}>>", JSON_OPTIONS)
 
-        def if_whole(objects: Column) -> Column:
-            # Spark salvages an object with a broken value, as null. Without fields to salvage, it rejects the text.
-            has_gap = F.exists(objects, lambda found: F.exists(F.array(*(found[name] for name in fields)), F.isnull))
-            is_broken = F.exists(objects, F.isnull) | (has_gap & as_array_of(_UNPARSED).isNull())
-            return F.when(~is_broken, F.transform(objects, restore))
+    def if_whole(objects: Column) -> Column:
+        # Spark salvages an object with a broken value, as null. Without fields to salvage, it rejects the text.
+        has_gap = F.exists(objects, lambda found: F.concat(*(found[name] for name in fields)).isNull())
+        is_broken = has_gap & (F.exists(objects, F.isnull) | as_array_of(UNPARSED).isNull())
+        return F.when(~is_broken, F.transform(objects, _unmarked(fields)))
 
-        return bound(as_array_of(*fields), if_whole)
+    # As the argument of a lambda the text is parsed once, not in every branch that looks at the result.
+    return F.transform(F.array(as_array_of(*fields)), if_whole)[0]
 
-    return _with_numbers_as_sent(text, fields, parse)
 
+def _marked(text: Column) -> Column:
+    return F.regexp_replace(F.try_validate_utf8(text), _UP_TO_NEXT_NUMBER + _NUMBER, f'$1"{_MARK}$2"')
 
-def _with_numbers_as_sent(text: Column, fields: Sequence[str], parse: Callable[..., Column]) -> Column:
-    """Call `parse` with the text to parse, and with a function that restores the fields of an object found in it."""
 
-    def unmarked(value: Column) -> Column:
+def _unmarked(fields: Sequence[str]) -> Callable[[Column], Column]:
+    def as_sent(value: Column) -> Column:
         return F.when(value.contains(_MARK), F.regexp_replace(value, f'"?{_MARK}([^"]*+)"?', "$1")).otherwise(value)
 
-    def restore(found: Column) -> Column:
-        return F.struct(*(unmarked(found[name]).alias(name) for name in fields))
-
-    def marked(sent: Column) -> Column:
-        quoted = F.regexp_replace(sent, _UP_TO_NEXT_NUMBER + _NUMBER, f'$1"{_MARK}$2"')
-        return F.when(sent.rlike(_MAY_BE_RESPELT), quoted).otherwise(sent)
-
-    return parse(bound(text, marked), restore)
+    return lambda found: F.struct(*(as_sent(found[name]).alias(name) for name in fields))

@@ -5,15 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidroster.functions.json_texts import json_object
+from bidroster.functions.json_texts import UNPARSED, json_object
 from bidroster.functions.texts import integer_or_null
 
 
 def _with_payload(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add `payload`: the named top-level fields as text, or null unless `value` is a JSON object in UTF-8."""
-    payload = json_object(F.try_validate_utf8(F.col("value").cast("string")), fields)
     # Spark copies a projected expression into each filter above it; behind a generator the JSON is parsed once.
-    return messages.withColumn("payload", F.explode(F.array(payload)))
+    decoded = messages.withColumn("payload", F.explode(json_object(F.col("value").cast("string"), fields)))
+    return decoded.withColumn("payload", F.when(F.isnull(F.col("payload")[UNPARSED]), F.col("payload")))
 
 
 def parse_vehicles(messages: DataFrame) -> DataFrame:

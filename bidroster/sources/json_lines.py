@@ -1,53 +1,62 @@
-"""The reader for the JSON-lines files in which bids and traders are delivered."""
+"""Readers for the JSON-lines files in which bids and traders are delivered.
+
+An object is one record, an array of objects one per element, and a blank line none. Any other line is one record of
+nulls. A number is read as the text in which it was sent.
+"""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidroster.functions.json_texts import bound, json_objects
-from bidroster.sources.schemas import BID_FIELDS, TRADER_FIELDS, TRADER_FILE_FIELDS
+from bidroster.functions.json_texts import JSON_OPTIONS, UNPARSED, json_objects
+from bidroster.sources.schemas import BID_FIELDS, LINES, TRADER_FIELDS, text_schema
 from bidroster.validation import require_text
 
-# A JSON string that needs no decoding. Bytes that are no UTF-8 appear as the replacement character.
-_PLAIN_STRING = r'"[ !#-\[\]-\x{FFFC}]*+"'
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_OPENS_ARRAY = rf"\A{_BYTE_ORDER_MARK}?[ \t\r]*+\["
 
 
 def read_bid_file(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Raw, unvalidated bid records."""
     require_text(bids_path=path)
-    return read_with_lines(spark, path, BID_FIELDS).select(*BID_FIELDS)
+    return _read_records(spark, path, BID_FIELDS)
 
 
 def read_trader_file(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Raw, unvalidated trader records, without the name that no job needs."""
     require_text(traders_path=path)
-    return read_with_lines(spark, path, TRADER_FIELDS, TRADER_FILE_FIELDS).select(*TRADER_FIELDS)
+    return _read_records(spark, path, TRADER_FIELDS)
+
 
+def read_with_lines(spark: SparkSession, path: str | list[str], fields: Sequence[str]) -> DataFrame:
+    """The same records as the readers above, each with its raw `line` and an `is_malformed` flag."""
+    lines = _lines(spark, path).where(F.col("line").rlike(r"[^ \t\r]"))
+    records = lines.select("line", F.explode(F.coalesce(_objects(*fields), F.array(F.lit(None)))).alias("record"))
+    return records.select("line", F.isnull("record").alias("is_malformed"), "record.*")
 
-def read_with_lines(
-    spark: SparkSession, path: str | list[str], fields: Sequence[str], usual_fields: Sequence[str] | None = None
-) -> DataFrame:
-    """The `fields` of each record as text, with its raw `line` and an `is_malformed` flag.
 
-    An object is one record, an array of objects one per element, and a blank line none. Any other line is one record
-    of nulls. Most lines hold just the `usual_fields` in order, as plain strings, and are merely cut at their quotes.
+def _read_records(spark: SparkSession, path: str | list[str], fields: Sequence[str]) -> DataFrame:
+    """Where the lines are not needed, Spark's file reader finds the same records in half the time.
+
+    It may salvage several rows from a broken array, so such lines are counted as `read_with_lines` does it. A job that
+    keeps only valid records has no use for these rows of nulls, and Spark then drops that second scan from its plan.
     """
-    usual_fields = usual_fields or fields
-    members = ", ?".join(f'"{name}": ?{_PLAIN_STRING}' for name in usual_fields)
-
-    def record(is_malformed: bool, values: Sequence[Column]) -> Column:
-        named = (value.alias(name) for name, value in zip(fields, values, strict=True))
-        return F.struct(F.lit(is_malformed).alias("is_malformed"), *named)
-
-    def cut(parts: Column) -> Column:
-        return F.array(record(False, [parts[4 * usual_fields.index(name) + 3] for name in fields]))
-
-    objects = json_objects(F.try_validate_utf8(F.ltrim("line", F.lit("\N{BYTE ORDER MARK}"))), fields)
-    records = F.coalesce(
-        F.when(F.col("line").rlike(rf"\A\{{{members}\}}\z"), bound(F.split("line", '"'), cut)),
-        F.when(~F.col("line").rlike(r"[^ \t\r]"), F.array()),
-        F.transform(objects, lambda found: record(False, [found[name] for name in fields])),
-        F.array(record(True, [F.lit(None).cast("string")] * len(fields))),
-    )
-    return spark.read.text(path, lineSep="\n").toDF("line").select("line", F.inline(records))
+    records = spark.read.schema(text_schema(*fields, UNPARSED)).options(**JSON_OPTIONS).json(path, lineSep="\n")
+    # Spark also salvages the leading fields of some broken objects, but half a record is not to be trusted.
+    whole = (F.when(F.isnull(UNPARSED), F.col(field)).alias(field) for field in fields)
+    # Spark refuses to read the unparsed text alone, as a count would, so the condition names a field too.
+    broken_line = F.coalesce(UNPARSED, F.substring(fields[0], 1, 0), F.lit(""))
+    usual = records.where(~broken_line.rlike(_OPENS_ARRAY)).select(*whole)
+    broken_arrays = _lines(spark, path).where(F.col("line").rlike(_OPENS_ARRAY) & _objects(*fields).isNull())
+    return usual.unionByName(broken_arrays.select(), allowMissingColumns=True)
+
+
+def _lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    return spark.read.schema(LINES).text(path, lineSep="\n")
+
+
+@cache
+def _objects(*fields: str) -> Column:
+    return json_objects(F.regexp_replace("line", rf"\A{_BYTE_ORDER_MARK}", ""), fields)

@@ -2,7 +2,6 @@
 
 BID_FIELDS = ("bidding_timestamp", "trader_id", "vehicle_id")
 TRADER_FIELDS = ("trader_id", "specialised_categories")
-TRADER_FILE_FIELDS = ("trader_id", "name", "specialised_categories")
 
 DELIVERED_BIDS = "bidding_timestamp string, trader_id string, vehicle_id string, delivered_at timestamp"
 TRADERS = "trader_id string, name string, specialised_categories string"

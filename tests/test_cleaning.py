@@ -1,5 +1,8 @@
 """Reading and validating bids, traders and messages. The corrupted lines and payloads are made up for the tests."""
 
+import random
+from collections import Counter
+
 import pytest
 from pyspark.errors import PySparkException
 
@@ -60,6 +63,18 @@ def test_both_readers_give_the_records_of_a_line(spark, tmp_path, line):
     assert rows(read_with_lines(spark, path, schemas.BID_FIELDS), *schemas.BID_FIELDS) == RECORDS_OF_LINE[line]
 
 
+def test_both_readers_agree_on_thousands_of_mutated_lines(spark, tmp_path):
+    chance, lines = random.Random(0), []
+    flat = [line for line in RECORDS_OF_LINE if "[1e3" not in line]
+    for _ in range(6000):
+        line = chance.choice([chance.choice(flat), f"[{chance.choice(flat)},{chance.choice(flat)}]"])
+        place = chance.randrange(len(line) + 1)
+        lines.append(line[:place] + chance.choice(["", *'"\\,:]} -.e0\té']) + line[place + chance.randrange(2) :])
+    path = text_file(tmp_path / "bids.json", lines)
+    with_lines = read_with_lines(spark, path, schemas.BID_FIELDS)
+    assert Counter(rows(read_bid_file(spark, path))) == Counter(rows(with_lines, *schemas.BID_FIELDS))
+
+
 def test_valid_and_rejected_records_add_up_to_those_scanned(spark, tmp_path):
     times = "1.741000E9", "1741234000.0", "1741000000"
     unquoted = [bid_line(time, 1, 1).replace(f'"{time}"', time) for time in times]

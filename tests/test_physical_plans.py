@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from bidroster.jobs.ranking import RankingSettings, rank_files
 from bidroster.operators.joins import skew_safe_join
 from bidroster.plans.catalog import PLANS
-from tests.support import final_plan
+from tests.support import final_plan, text_file
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -43,6 +44,12 @@ def test_the_ranking_prunes_its_scans_and_cuts_each_list_before_the_shuffle(spar
     assert plan.count("Exchange") == 5
 
 
+def test_the_ranking_job_reads_each_file_once(spark, tmp_path, capsys):
+    paths = (text_file(tmp_path / name, ["{}"]) for name in ("bids.json", "traders.json"))
+    rank_files(spark, RankingSettings(*paths)).explain()
+    assert re.findall(r"FileScan (\w+)", capsys.readouterr().out) == ["json", "json"]
+
+
 def test_the_ranking_by_closing_bids_scans_the_bids_once(spark, awkward_dir, capsys):
     plan = final_plan(PLANS["top_traders_by_closing_bids"](spark, awkward_dir), capsys)
     assert plan.count("FileScan parquet [bidding_timestamp") == 1
@@ -61,8 +68,9 @@ def test_copies_of_a_bid_are_combined_before_the_first_shuffle(spark, awkward_di
     assert above_bid_scans and all("Aggregate" in steps.rpartition("Exchange")[2] for steps in above_bid_scans)
 
 
-def test_each_payload_is_parsed_once(spark, awkward_dir, capsys):
-    assert final_plan(PLANS["vehicle_advice"](spark, awkward_dir), capsys).count("from_json") == 1
+def test_each_payload_is_parsed_once_and_again_only_for_a_number_in_doubt(spark, awkward_dir, capsys):
+    _, between, _ = final_plan(PLANS["vehicle_advice"](spark, awkward_dir), capsys).split("from_json")
+    assert re.search(r"CASE WHEN \(RLIKE.* THEN array\($", between) and "\n" not in between
 
 
 @pytest.mark.parametrize(
