@@ -5,10 +5,10 @@ every chain of l consecutive segments holds at most l * d / m of the differences
 shuffle key, longer ones prune the candidates that meet in a bucket, and only the survivors get the full Hamming check.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import combinations, count
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,13 @@ _BITS = 64
 _LONGEST_KEYED_CHAIN = 5
 # Shuffling and sorting one row takes about as long as this many comparisons.
 _COMPARISONS_PER_ROW = 64
+_LARGEST_SWEPT_CELL = 256
+_PAIRS_AT_ONCE = 1 << 15
+# The low bits of a cell's number hold the segment at which its chains start.
+_START_BITS = 0b11111
+
+# Takes the differing bits of candidate pairs and the start of their chains, and returns the indexes of the close pairs.
+Check = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -77,7 +84,7 @@ class Ring:
 
 
 def spanning_links(
-    fingerprints: DataFrame, max_distance: int, keyed_chain: int | None = None, block_rows: int = 1024
+    fingerprints: DataFrame, max_distance: int, keyed_chain: int | None = None, block_rows: int = 4096
 ) -> DataFrame:
     """Edges `a`, `b` that connect exactly the fingerprints joined by steps of at most `max_distance` differing bits.
 
@@ -105,39 +112,77 @@ def _in_tiles(entries: DataFrame, block_rows: int) -> DataFrame:
     own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks"))
     others = F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), own)
     tiled = lookup(entries, broadcast_if_small(crowded), ["bucket"]).withColumn("other", F.explode_outer(others))
-    cell = F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other"))
-    return tiled.select(cell.alias("cell"), "start", "fingerprint")
+    cell = F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other")).bitwiseAND(~_START_BITS)
+    return tiled.select((cell + F.col("start")).alias("cell"), "fingerprint")
 
 
 def _link_cells(ring: Ring, keyed_chain: int, batches: Batches) -> Batches:
     """Link every fingerprint to the least one that it is connected to within a stretch of whole cells."""
-    chains = [
-        (np.array([ring.chain(start, length) for start in range(ring.size)], np.uint64), ring.budget(length))
-        for length in range(keyed_chain, ring.size)
-    ]
-    for cell, start, fingerprint in _whole_cells(batches):
-        bits = fingerprint.view(np.uint64)
+    check = _chain_check(ring, keyed_chain)
+    for cell, fingerprint in _whole_cells(batches):
+        bits, start = fingerprint.view(np.uint64), cell & _START_BITS
+        _, firsts, sizes = np.unique(cell, return_index=True, return_counts=True)
+        is_large = sizes > _LARGEST_SWEPT_CELL
+        searches = [_sweep(bits, start, np.repeat(np.where(is_large, 0, firsts + sizes), sizes), check)]
+        for first, size in zip(firsts[is_large], sizes[is_large], strict=True):
+            searches.append([_flood(bits, start[first], np.arange(first, first + size), check)])
+
         distinct, node = np.unique(fingerprint, return_inverse=True)
         root = np.arange(len(distinct))
-        cell_end = np.searchsorted(cell, cell, side="right")
-        waiting = np.arange(len(cell))
-        for gap in count(1):
-            waiting = left = waiting[waiting + gap < cell_end[waiting]]
-            if not left.size:
-                break
-            differing = bits[left] ^ bits[left + gap]
-            for masks, budget in chains:
-                viable = np.bitwise_count(differing & masks[start[left]]) <= budget
-                left, differing = left[viable], differing[viable]
-            left = left[np.bitwise_count(differing) <= ring.max_distance]
-            root = _unite(root, node[left], node[left + gap])
+        for search in searches:
+            for ones, others in search:
+                root = _unite(root, node[ones], node[others])
         linked = np.flatnonzero(root != np.arange(len(root)))
         yield pa.record_batch({"a": distinct[root[linked]], "b": distinct[linked]})
 
 
+def _chain_check(ring: Ring, keyed_chain: int) -> Check:
+    """Hold ever longer chains to their budgets, and then the whole ring, which is the Hamming check."""
+    chains = [
+        (np.array([ring.chain(start, length) for start in range(ring.size)], np.uint64), ring.budget(length))
+        for length in range(keyed_chain, ring.size)
+    ]
+
+    def check(differing: np.ndarray, start: np.ndarray) -> np.ndarray:
+        pairs, start = np.arange(len(differing)), np.broadcast_to(start, differing.shape)
+        for masks, budget in chains:
+            viable = np.flatnonzero(np.bitwise_count(differing & masks[start]) <= budget)
+            pairs, differing, start = pairs[viable], differing[viable], start[viable]
+        return pairs[np.bitwise_count(differing) <= ring.max_distance]
+
+    return check
+
+
+def _sweep(bits: np.ndarray, start: np.ndarray, cell_end: np.ndarray, check: Check) -> Iterator[tuple]:
+    """The close pairs of many small cells at once: each row meets the next of its cell, then the next but one."""
+    rows, gap = np.arange(len(bits)), 1
+    while (rows := rows[rows + gap < cell_end[rows]]).size:
+        close = rows[check(bits[rows] ^ bits[rows + gap], start[rows])]
+        yield close, close + gap
+        gap += 1
+
+
+def _flood(bits: np.ndarray, start: np.ndarray, rows: np.ndarray, check: Check) -> tuple[np.ndarray, np.ndarray]:
+    """Each row of one large cell, and the first row that it is connected to.
+
+    Only rows that no link has reached yet are candidates, so the denser a cluster is, the less of it is compared.
+    """
+    own, origin = bits[rows], rows.copy()
+    unreached = np.arange(len(rows))
+    while unreached.size:
+        frontier, unreached = unreached[:1], unreached[1:]
+        while frontier.size and unreached.size:
+            asking, frontier = np.split(frontier, [_PAIRS_AT_ONCE // len(unreached) + 1])
+            if (close := check((own[asking, None] ^ own[unreached]).ravel(), start)).size:
+                found = np.unique(close % len(unreached))
+                origin[unreached[found]] = origin[asking[0]]
+                frontier, unreached = np.append(frontier, unreached[found]), np.delete(unreached, found)
+    return rows, origin
+
+
 def _whole_cells(batches: Batches) -> Iterator[np.ndarray]:
     """The columns of sorted batches, regrouped so that no cell is cut."""
-    unfinished = np.empty((3, 0), np.int64)
+    unfinished = np.empty((2, 0), np.int64)
     for batch in batches:
         columns = np.hstack([unfinished, np.stack([column.to_numpy() for column in batch.columns])])
         finished, unfinished = np.hsplit(columns, [np.searchsorted(columns[0], columns[0, -1])])

@@ -76,7 +76,7 @@ def test_larger_corpora_are_keyed_on_longer_chains():
 def test_links_connect_what_all_pairs_connect(spark, configure, max_distance, keyed_chain, block_rows):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "300"})
     chance, prints = random.Random(1), set()
-    for n_copies in [300] + [3] * 100:
+    for n_copies in [300 if block_rows < 100 else 2000] + [3] * 100:
         centre = chance.getrandbits(64)
         for _ in range(n_copies):
             flipped = chance.sample(range(64), chance.randrange(max_distance + 3))
