@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidroster.analytics import behaviour, market, networks
+from bidroster.analytics import behaviour, market, networks, reviews
 from bidroster.analytics.evaluation import category_participations
 from bidroster.operators.bids import distinct_bids, valid_bids
 from bidroster.operators.vehicles import auctions
 from bidroster.sources.tables import Tables
+from bidroster.storage.scratch import materialize
 
 
 def auction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +54,12 @@ def bidding_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.rings(valid_bids(Tables(spark, data_dir).bids))
 
 
+def ring_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts to review next: those without a verdict that bid in a ring with a known offender."""
+    verdicts = reviews.standing_verdicts(Tables(spark, data_dir).reviews)
+    return reviews.review_queue(materialize(bidding_rings(spark, data_dir)), verdicts)
+
+
 def trader_influence(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
     """Each bidder's score by whom it outbids."""
     return networks.influence(valid_bids(Tables(spark, data_dir).bids), iterations)

@@ -70,6 +70,12 @@ BIDDING_RINGS = statement("""
            (SELECT count(*) FROM links WHERE links.trader_id = reached.trader_id) AS link_count
     FROM reached GROUP BY trader_id""")
 
+RING_REVIEW_QUEUE = statement(f"""
+    SELECT trader_id, ring_id, ring_size, count(*) FILTER (is_offender) OVER ring AS n_offenders,
+           avg(is_offender::INTEGER) OVER ring AS offender_share
+    FROM ({BIDDING_RINGS}) LEFT JOIN verdicts USING (trader_id)
+    WINDOW ring AS (PARTITION BY ring_id) QUALIFY is_offender IS NULL AND n_offenders > 0""")
+
 TRADER_INFLUENCE = statement("""
     WITH RECURSIVE outbid AS (
         SELECT lag(trader_id) OVER (PARTITION BY vehicle_id ORDER BY bid_time, trader_id) AS loser, trader_id AS winner

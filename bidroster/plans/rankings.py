@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidroster.analytics import evaluation
+from bidroster.analytics import evaluation, reviews
 from bidroster.analytics import rankings as variants
 from bidroster.jobs.bid_history import IncrementalRanking, read_delivery
 from bidroster.operators import ranking
@@ -91,6 +91,12 @@ def top_traders_with_ties(spark: SparkSession, data_dir: str, list_size: int = L
     return variants.with_ties(category_value(spark, data_dir), list_size)
 
 
+def top_traders_without_offenders(spark: SparkSession, data_dir: str, list_size: int = LIST_SIZE) -> DataFrame:
+    """The lists without the accounts that the staff found to be sham or scripted."""
+    verdicts = reviews.standing_verdicts(Tables(spark, data_dir).reviews)
+    return reviews.without_offenders(category_value(spark, data_dir), verdicts, list_size)
+
+
 def top_n_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the real bidding lists of various lengths would reach."""
     tables = Tables(spark, data_dir)

@@ -98,3 +98,10 @@ TRADER_SPECIALISATION_FIT = statement("""
         WHERE category IS NOT NULL GROUP BY ALL
     )
     SELECT *, n_auctions / nullif(sum(n_auctions) OVER (PARTITION BY trader_id), 0) AS auction_share FROM counted""")
+
+TOP_TRADERS_WITHOUT_OFFENDERS = statement("""
+    SELECT trader_id, category, category_value, is_reviewed, place AS trader_rank FROM (
+        SELECT *, is_offender IS NOT NULL AS is_reviewed,
+               row_number() OVER (PARTITION BY category ORDER BY trader_rank)::INTEGER AS place
+        FROM full_ranking LEFT JOIN verdicts USING (trader_id) WHERE is_offender IS NOT TRUE)
+    WHERE place <= 20""")

@@ -112,6 +112,10 @@ _TERMS = {
         SELECT vehicle_id, trader_id, category, list_rank, opened_second
         FROM auctions ASOF JOIN run_times ON sent_at >= processed_timestamp
         JOIN places USING (processed_timestamp, category)""",
+    "verdicts": """
+        SELECT trader_id, lower(trim(verdict, ' ')) <> 'cleared' AS is_offender FROM account_reviews
+        WHERE lower(trim(verdict, ' ')) IN ('cleared', 'sham', 'scripted')
+        QUALIFY row_number() OVER (PARTITION BY trader_id ORDER BY reviewed_at DESC, review_id DESC) = 1""",
     "pairs": """
         WITH sized AS (SELECT *, count(*) OVER (PARTITION BY trader_id) AS size FROM entries)
         SELECT a.trader_id AS trader_a, b.trader_id AS trader_b, count(*) AS shared_vehicles,

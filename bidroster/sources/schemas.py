@@ -10,6 +10,7 @@ MESSAGES = "message_id bigint, sent_at timestamp, value binary"
 LISTS = "category string, category_top_traders string"
 SNAPSHOTS = f"{LISTS}, processed_timestamp timestamp"
 CATEGORIES = "category string"
+REVIEWS = "review_id bigint, trader_id string, reviewed_at timestamp, verdict string"
 
 
 def text_schema(*fields: str) -> str:

@@ -49,5 +49,10 @@ class Tables:
         """The official vehicle categories. The other tables are not held to them."""
         return self._read("vehicle_categories", schemas.CATEGORIES)
 
+    @property
+    def reviews(self) -> DataFrame:
+        """The staff's verdicts on trader accounts. An account may have several, or none."""
+        return self._read("account_reviews", schemas.REVIEWS)
+
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")

@@ -22,6 +22,7 @@ SCHEMAS = {
     "vehicle_messages": {"message_id": pa.int64(), "sent_at": _TIME, "value": pa.binary()},
     "ranked_traders": {"category": _TEXT, "category_top_traders": _TEXT, "processed_timestamp": _TIME},
     "vehicle_categories": {"category": _TEXT},
+    "account_reviews": {"review_id": pa.int64(), "trader_id": _TEXT, "reviewed_at": _TIME, "verdict": _TEXT},
 }
 
 _CATEGORIES = ["Van", "Van", "Van", "Coupé", "Estate", "van", " Van", "", "COUPÉ", "Retired", "Unranked", None]
@@ -67,6 +68,7 @@ def write_awkward_market(folder, seed=7):
             "trader_lines": _trader_lines(_traders(chance, range(5, 78))),
             "vehicle_messages": _messages(chance, openings),
             "ranked_traders": _history(chance),
+            "account_reviews": _reviews(random.Random(seed), bids),
             "vehicle_categories": [("Van",), ("VAN",), ("Coupé",), ("Estate",), ("Quad",)],
         },
     )
@@ -159,6 +161,15 @@ def _messages(chance, openings):
     return [(3 * index - 50, micros, value) for index, (micros, value) in enumerate(sent)]
 
 
+def _reviews(chance, bids):
+    accounts = list(dict.fromkeys(who for _, who, _, _ in bids))
+    verdicts = ["cleared", "cleared", "Cleared", "sham", " SHAM", "scripted", "undecided", None]
+    return [
+        (number, chance.choice(accounts), (T0 + chance.randrange(2)) * MICROS, chance.choice(verdicts))
+        for number in range(len(accounts))
+    ]
+
+
 def _history(chance):
     days = [-400, 1, 1.25, 9, 20, 28.75, 29, 45, 60]
     runs = [int((T0 + day * DAY) * MICROS) for day in days] + [(T0 + 9 * DAY) * MICROS + 500_000]

@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from bidroster.analytics import audit, behaviour, evaluation, invitations, market, quality, rankings
+from bidroster.analytics import audit, behaviour, evaluation, invitations, market, quality, rankings, reviews
 from bidroster.functions.times import DAY, WEEK
 from bidroster.operators.bids import distinct_bids
 from bidroster.operators.snapshots import list_turnover
@@ -225,3 +225,16 @@ def test_a_list_with_ties_shows_whom_only_the_tie_break_leaves_out(spark):
     values = [(who, "Van", value) for who, value in zip("abcd", (9, 5, 5, 4), strict=True)]
     found = rankings.with_ties(frame(spark, values, "trader_id string, category string, category_value bigint"), 2)
     assert [row[2:] for row in rows(found)] == [(9, 1, 1, 1, True), (5, 3, 2, 2, False), (5, 2, 2, 2, True)]
+
+
+def test_the_last_deciding_review_takes_a_place_away_and_puts_ring_mates_in_the_queue(spark):
+    log = [(1, "a", 5, "Sham"), (2, "a", 4, "cleared"), (3, "a", 6, "undecided"), (4, "b", 5, "scripted")]
+    log += [(5, "b", 5, "cleared"), (6, "c", 5, None)]
+    verdicts = reviews.standing_verdicts(frame(spark, log, schemas.REVIEWS))
+    values = [(who, "Van", value) for who, value in zip("abcd", (9, 8, 7, 6), strict=True)]
+    values = frame(spark, values, "trader_id string, category string, category_value bigint")
+    rings = [*((who, "a", 3) for who in "abc"), *((who, "d", 2) for who in "de")]
+    rings = frame(spark, rings, "trader_id string, ring_id string, ring_size bigint")
+
+    assert rows(reviews.without_offenders(values, verdicts, 2)) == [("b", "Van", 8, True, 1), ("c", "Van", 7, False, 2)]
+    assert rows(reviews.review_queue(rings, verdicts)) == [("c", "a", 3, 1, 0.5)]
