@@ -12,6 +12,7 @@ ENDS = ("node", "neighbour")
 
 _LANE = ["sender", "lane"]
 _EDGES_PER_LANE = 250_000
+_UNHASHED_ITERATIONS = 3
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -24,24 +25,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Every `node` of the undirected edges `a`, `b`, with the least node that it is connected to as `component`.
 
     Each iteration contracts every node into the member of its neighbourhood with the least hash. As the hash changes
-    every time, the graph shrinks by a constant factor whatever its shape (Bögeholz, Brand and Todor, 2020).
+    every time, the graph shrinks by a constant factor whatever its shape (Bögeholz, Brand and Todor, 2020). The first
+    iterations take the least member itself, which finishes the usual small and dense components sooner.
     """
-    contractions = []
+    contractions, steps = [], Steps()
     for iteration in count():
         links = both_ways(edges)
-        by_hash = [F.struct(F.xxhash64(F.lit(iteration), end), F.col(end).alias("id")) for end in ("node", "neighbour")]
+        hashed = F.lit(iteration >= _UNHASHED_ITERATIONS)
+        by_hash = [F.struct(F.when(hashed, F.xxhash64(F.lit(iteration), end)), F.col(end).alias("id")) for end in ENDS]
         leaders = materialize(links.groupBy("node").agg(F.min(F.least(*by_hash))["id"].alias("leader")))
         contractions.append(leaders)
         for end in ("a", "b"):
             edges = _replace(edges, end, leaders)
         remaining = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b")
-        edges = materialize(remaining.distinct())
+        edges = steps.advance(remaining.distinct())
         if edges.isEmpty():
             break
 
     labels = contractions.pop()
     for leaders in reversed(contractions):
-        labels = materialize(_replace(leaders, "leader", labels))
+        labels = steps.advance(_replace(leaders, "leader", labels))
     components = labels.groupBy("leader").agg(F.min("node").alias("component"))
     return skew_safe_join(labels, components, "leader").drop("leader")
 
