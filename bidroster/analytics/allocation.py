@@ -15,7 +15,7 @@ from bidroster.functions.times import utc_date
 from bidroster.operators.joins import spread
 from bidroster.operators.ordering import number_rows
 from bidroster.operators.ranking import LIST_SIZE
-from bidroster.storage.scratch import cached, materialize
+from bidroster.storage.scratch import Steps, cached, materialize
 from bidroster.validation import require_positive
 
 _POOL = ["invite_day", "category"]
@@ -59,7 +59,8 @@ def _match(pools: DataFrame, ranking: DataFrame, places: int, daily_limit: int)
     """
     lengths = ranking.groupBy("category").agg(F.max("trader_rank").alias("length"))
     start = {"free": places * F.col("lots"), "next_rank": F.lit(1), "next_holds": F.lit(0)}
-    unfilled = materialize(pools.join(lengths, "category").withColumns(start))
+    steps = Steps()
+    unfilled = steps.advance(pools.join(lengths, "category").withColumns(start))
     traders_needed = F.ceil(F.col("free") / F.least("lots", F.lit(daily_limit)))
     granted = None
     for number in count():
@@ -68,7 +69,7 @@ def _match(pools: DataFrame, ranking: DataFrame, places: int, daily_limit: int)
         with cached(_available(_candidates(asking, ranking), granted, daily_limit)) as available:
             answers = materialize(_answer(_offer(available)))
         granted = answers if granted is None else granted.union(answers)
-        unfilled = materialize(_still_unfilled(asking, answers))
+        unfilled = steps.advance(_still_unfilled(asking, answers))
         if unfilled.isEmpty():
             return granted.where(F.col("accepted") > 0)
 
