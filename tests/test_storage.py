@@ -1,5 +1,6 @@
 """Stored tables take repeated and interrupted writes, and scratch space lies where all executors can reach it."""
 
+from dataclasses import replace
 from types import SimpleNamespace
 from unittest.mock import Mock
 
@@ -113,6 +114,13 @@ def test_a_snapshot_of_several_files_becomes_visible_at_once(spark, history, con
     assert rows(history.in_force(spark), "category") == [("A",), ("B",), ("C",)]
 
 
+def test_a_history_may_lie_in_a_folder_whose_name_a_uri_would_escape(spark, history, tmp_path):
+    history = replace(history, location=str(tmp_path / "100% of the runs é"))
+    history.create(spark)
+    history.append(snapshots(spark, [("Van", "[a]", T0)]))
+    assert rows(history.in_force(spark), "category") == [("Van",)]
+
+
 def test_incremental_counts_catch_up_on_a_delivery_that_was_stored_but_not_counted(spark, tmp_path):
     ranking = IncrementalRanking(str(tmp_path))
     ranking.add(delivery(spark, [(T0, 1, 1), (T0, 2, 1)]), 0)
