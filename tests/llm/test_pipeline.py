@@ -7,7 +7,7 @@ import pytest
 import corpus_pipeline
 from bidroster.storage.scratch import materialize
 from tests.llm.corpora import ODD_DOCUMENTS, SYLLABLES, as_given, documents, prose
-from tests.support import rows
+from tests.support import in_order, rows
 
 CLEAN = [(number, prose(number, 900, lang), lang, lang) for number, lang in enumerate(list(SYLLABLES) * 12)]
 UNREADABLE = [(100, None, "aa", "aa"), (101, "1, 2, 3", "aa", "aa")]
@@ -30,6 +30,17 @@ def test_each_stage_removes_what_it_is_there_for_and_nothing_else(spark):
     assert rows(after["best_fit_packing"].where("piece = 0"), "doc_id") == [row[:1] for row in mixed]
 
 
+@pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES[:-1]])
+def test_each_selecting_stage_takes_odd_rows_and_returns_some_unchanged(spark, name):
+    kept = rows(dict(corpus_pipeline.STAGES)[name](spark, documents(spark, ODD_DOCUMENTS), "unused"))
+    assert kept and set(kept) <= set(map(as_given, ODD_DOCUMENTS))
+
+
+def test_the_packing_stage_places_every_odd_row(spark):
+    packed = corpus_pipeline.pack_sequences(spark, documents(spark, ODD_DOCUMENTS), "unused")
+    assert rows(packed.where("piece = 0"), "doc_id") == in_order(record[:1] for record in ODD_DOCUMENTS)
+
+
 @pytest.mark.parametrize(("records", "survivor"), [(ODD_DOCUMENTS, [2**62]), ([], [])], ids=["odd", "empty"])
 def test_the_pipeline_runs_from_a_folder(spark, tmp_path, records, survivor):
     documents(spark, records).write.parquet(str(tmp_path / "documents.parquet"))
