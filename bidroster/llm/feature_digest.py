@@ -7,7 +7,7 @@ text's size, and two digests are alike as far as their filters have more bits in
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -106,33 +106,40 @@ def digest_of(text: bytes, rarity: np.ndarray) -> bytes:
 
 
 def likeness_of(one: bytes, other: bytes) -> float:
-    """The `likeness` of two digests."""
-    if one == other:
-        return 1.0
-    ours, theirs = (np.frombuffer(chain, np.uint64).reshape(-1, _FILTER_BITS // 64) for chain in (one, other))
-    n_bits = int.from_bytes(one + other).bit_count()
-    return (_bits_found(ours, theirs) + _bits_found(theirs, ours)) / n_bits
-
+    """The `likeness` of two digests: the mean, weighted by bits, of how well each filter is matched in the other.
 
-def _bits_found(ours: np.ndarray, theirs: np.ndarray) -> float:
-    """How many of our bits the best matches among their filters explain.
-
-    An overlap counts from chance, as 0, to all bits of our filter, as 1, if it stands out from chance and has room for
-    a whole feature. An insertion moves features along the chain, so two neighbouring filters may match together.
+    An overlap that stands out from chance counts from the expected overlap, as 0, to all bits of the filter, as 1.
     """
-    their_bits, found = np.bitwise_count(theirs).sum(axis=1, dtype=float), 0.0
-    n_rows = max(_FILTER_PAIRS_AT_ONCE // len(theirs), 1)
-    for start in range(0, len(ours), n_rows):
-        filters = ours[start : start + n_rows, None]
-        own_bits = np.bitwise_count(filters).sum(axis=2, dtype=float)
-        common = np.bitwise_count(filters & theirs).sum(axis=2, dtype=float)
-        chance = own_bits * their_bits / _FILTER_BITS
-        spread = np.sqrt(chance * (1 - own_bits / _FILTER_BITS) * (1 - their_bits / _FILTER_BITS))
-        least = np.maximum(chance + _STANDARD_DEVIATIONS * spread, np.minimum(own_bits, len(_HASH_SHIFTS)))
-        shares = (common >= least) * (common - chance) / (own_bits - chance)
-        shares[:, 1:] += shares[:, :-1].copy()
-        found += float(np.minimum(shares.max(axis=1), 1) @ own_bits[:, 0])
-    return found
+    if one == other:
+        return 1.0
+    filters = np.frombuffer(one + other, np.uint64).reshape(-1, _FILTER_BITS // 64)
+    bits, matched = np.bitwise_count(filters).sum(axis=1), np.zeros(len(filters))
+    n_ours = 8 * len(one) // _FILTER_BITS
+    theirs, n_rows = slice(n_ours, None), max(_FILTER_PAIRS_AT_ONCE // (len(filters) - n_ours), 1)
+    for start in range(0, n_ours, n_rows):
+        ours = slice(start, min(start + n_rows + 1, n_ours))
+        our_bits, their_bits = bits[ours, None], bits[theirs]
+        common = np.bitwise_count(filters[ours, None] & filters[theirs]).sum(axis=2)
+        if (stands_out := common >= _least_overlaps()[our_bits, their_bits]).any():
+            chance = our_bits * their_bits / _FILTER_BITS
+            excess = stands_out * (common - chance)
+            matched[ours] = _best_matches((excess / (our_bits - chance)).T)
+            matched[theirs] = np.maximum(matched[theirs], _best_matches(excess / (their_bits - chance)))
+    return round(float(np.minimum(matched, 1) @ bits / bits.sum()), 9)
+
+
+def _best_matches(shares: np.ndarray) -> np.ndarray:
+    """Each column's best sum of two neighbouring rows, since an insertion moves features along the chain."""
+    return (shares[1:] + shares[:-1]).max(axis=0) if len(shares) > 1 else shares[0]
+
+
+@cache
+def _least_overlaps() -> np.ndarray:
+    """By the bits set in each of two filters, the overlap that stands out from chance and has room for a feature."""
+    ours, theirs = np.ogrid[: _FILTER_BITS + 1, : _FILTER_BITS + 1]
+    chance = ours * theirs / _FILTER_BITS
+    spread = np.sqrt(chance * (1 - ours / _FILTER_BITS) * (1 - theirs / _FILTER_BITS))
+    return np.maximum(chance + _STANDARD_DEVIATIONS * spread, np.minimum(ours, theirs).clip(max=len(_HASH_SHIFTS)))
 
 
 def _tally_scores(batches: Batches) -> Batches:
