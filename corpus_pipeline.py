@@ -6,6 +6,8 @@ given. Null, empty and letterless texts go in the first stage and repeated rows
 accepts them, as its operator describes. No documents give no sequences.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bidroster.llm import queries
@@ -58,3 +60,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = steps.advance(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Clean, mix and pack a corpus.")
+    parser.add_argument("tables", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the pieces and their places")
+    options = parser.parse_args()
+    run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), options.tables).write.parquet(options.output)
