@@ -1,6 +1,6 @@
 """Top-level fields of JSON objects as text. A value that is no string keeps its JSON text, with numbers as sent."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -26,44 +26,45 @@ _MARK = f"{0xFDD0:c}number{0xFDD0:c}"
 
 
 def json_object(text: Column, fields: Sequence[str]) -> Column:
-    """An array of one struct of the fields. It is null or has `UNPARSED` unless the text is an object in UTF-8.
-
-    Only a text in which a number may have been respelt is parsed a second time.
-    """
-
-    def parse(source: Column) -> Column:
-        return F.from_json(source, text_schema(*fields, UNPARSED), JSON_OPTIONS)
+    """An array of one struct of the fields. It is null or has `UNPARSED` unless the text is an object in UTF-8."""
+    schema = text_schema(*fields, UNPARSED)
 
     def as_sent(found: Column) -> Column:
-        is_in_doubt = reduce(or_, (found[name].rlike(_MAY_BE_RESPELT) for name in fields))
-        return F.transform(F.when(is_in_doubt, F.array(parse(_marked(text)))), _unmarked([*fields, UNPARSED]))[0]
+        is_in_doubt = _is_in_doubt(found, fields) & found[UNPARSED].isNull()
+        return F.when(is_in_doubt, _with_numbers_as_sent(text, schema)).otherwise(found)
 
-    return F.transform(F.array(parse(F.try_validate_utf8(text))), lambda found: F.coalesce(as_sent(found), found))
+    return F.transform(F.array(_parse(text, schema)), as_sent)
 
 
 def json_objects(text: Column, fields: Sequence[str]) -> Column:
-    """A struct of the fields per object, or null unless the whole text is an object or an array of them in UTF-8."""
-    marked = _marked(text)
-
-    def as_array_of(*names: str) -> Column:
-        return F.from_json(marked, f"array<struct<{text_schema(*names)}>>", JSON_OPTIONS)
+    """A struct of the fields per object, or null if the text `is_malformed`."""
+    schema = f"array<struct<{text_schema(*fields)}>>"
 
     def if_whole(objects: Column) -> Column:
-        # Spark salvages an object with a broken value, as null. Without fields to salvage, it rejects the text.
+        # Whatever Spark salvages from a broken text has a null in it.
         has_gap = F.exists(objects, lambda found: F.concat(*(found[name] for name in fields)).isNull())
-        is_broken = has_gap & (F.exists(objects, F.isnull) | as_array_of(UNPARSED).isNull())
-        return F.when(~is_broken, F.transform(objects, _unmarked(fields)))
+        is_in_doubt = F.exists(objects, lambda found: _is_in_doubt(found, fields))
+        as_sent = F.when(is_in_doubt, _with_numbers_as_sent(text, schema)).otherwise(objects)
+        return F.when(~(has_gap & is_malformed(text)), as_sent)
 
     # As the argument of a lambda the text is parsed once, not in every branch that looks at the result.
-    return F.transform(F.array(as_array_of(*fields)), if_whole)[0]
+    return F.transform(F.array(_parse(text, schema)), if_whole)[0]
+
+
+def is_malformed(text: Column) -> Column:
+    """Whether the text is neither an object nor an array of objects, in UTF-8. With no fields, nothing is salvaged."""
+    return ~F.exists(_parse(text, f"array<struct<{text_schema(UNPARSED)}>>"), F.isnull).eqNullSafe(False)
+
 
+def _parse(text: Column, schema: str) -> Column:
+    return F.from_json(F.try_validate_utf8(text), schema, JSON_OPTIONS)
 
-def _marked(text: Column) -> Column:
-    return F.regexp_replace(F.try_validate_utf8(text), _UP_TO_NEXT_NUMBER + _NUMBER, f'$1"{_MARK}$2"')
 
+def _is_in_doubt(found: Column, fields: Sequence[str]) -> Column:
+    return reduce(or_, (found[name].rlike(_MAY_BE_RESPELT) for name in fields))
 
-def _unmarked(fields: Sequence[str]) -> Callable[[Column], Column]:
-    def as_sent(value: Column) -> Column:
-        return F.when(value.contains(_MARK), F.regexp_replace(value, f'"?{_MARK}([^"]*+)"?', "$1")).otherwise(value)
 
-    return lambda found: F.struct(*(as_sent(found[name]).alias(name) for name in fields))
+def _with_numbers_as_sent(text: Column, schema: str) -> Column:
+    """The slow way, for the few texts in doubt: quote and mark every number, pick the fields, and undo the marking."""
+    picked = _parse(F.regexp_replace(text, _UP_TO_NEXT_NUMBER + _NUMBER, f'$1"{_MARK}$2"'), schema)
+    return _parse(F.regexp_replace(F.to_json(picked), rf'\\"{_MARK}([^\\]*+)\\"|{_MARK}', "$1"), schema)

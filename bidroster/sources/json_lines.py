@@ -5,12 +5,11 @@ nulls. A number is read as the text in which it was sent.
 """
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidroster.functions.json_texts import JSON_OPTIONS, UNPARSED, json_objects
+from bidroster.functions.json_texts import JSON_OPTIONS, UNPARSED, is_malformed, json_objects
 from bidroster.sources.schemas import BID_FIELDS, LINES, TRADER_FIELDS, text_schema
 from bidroster.validation import require_text
 
@@ -33,7 +32,8 @@ def read_trader_file(spark: SparkSession, path: str | list[str]) -> DataFrame:
 def read_with_lines(spark: SparkSession, path: str | list[str], fields: Sequence[str]) -> DataFrame:
     """The same records as the readers above, each with its raw `line` and an `is_malformed` flag."""
     lines = _lines(spark, path).where(F.col("line").rlike(r"[^ \t\r]"))
-    records = lines.select("line", F.explode(F.coalesce(_objects(*fields), F.array(F.lit(None)))).alias("record"))
+    objects = F.coalesce(json_objects(_json_text(), fields), F.array(F.lit(None)))
+    records = lines.select("line", F.explode(objects).alias("record"))
     return records.select("line", F.isnull("record").alias("is_malformed"), "record.*")
 
 
@@ -49,7 +49,7 @@ def _read_records(spark: SparkSession, path: str | list[str], fields: Sequence[s
     # Spark refuses to read the unparsed text alone, as a count would, so the condition names a field too.
     broken_line = F.coalesce(UNPARSED, F.substring(fields[0], 1, 0), F.lit(""))
     usual = records.where(~broken_line.rlike(_OPENS_ARRAY)).select(*whole)
-    broken_arrays = _lines(spark, path).where(F.col("line").rlike(_OPENS_ARRAY) & _objects(*fields).isNull())
+    broken_arrays = _lines(spark, path).where(F.col("line").rlike(_OPENS_ARRAY) & is_malformed(_json_text()))
     return usual.unionByName(broken_arrays.select(), allowMissingColumns=True)
 
 
@@ -57,6 +57,6 @@ def _lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return spark.read.schema(LINES).text(path, lineSep="\n")
 
 
-@cache
-def _objects(*fields: str) -> Column:
-    return json_objects(F.regexp_replace("line", rf"\A{_BYTE_ORDER_MARK}", ""), fields)
+def _json_text() -> Column:
+    """A line without the byte order mark that Spark's file reader skips."""
+    return F.regexp_replace("line", rf"\A{_BYTE_ORDER_MARK}", "")

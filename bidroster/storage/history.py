@@ -140,6 +140,8 @@ class SnapshotHistory:
         return f"{self._folder(spark, self.staging_name)}/_ready_for_{run_time}"
 
     def _folder(self, spark: SparkSession, name: str) -> str:
+        if self.location is not None:
+            return f"{self.location}/{name.partition('.')[2]}"
         (description,) = spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").collect()[0]
         return json.loads(description)["location"]
 

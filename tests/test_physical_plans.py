@@ -69,8 +69,10 @@ def test_copies_of_a_bid_are_combined_before_the_first_shuffle(spark, awkward_di
 
 
 def test_each_payload_is_parsed_once_and_again_only_for_a_number_in_doubt(spark, awkward_dir, capsys):
-    _, between, _ = final_plan(PLANS["vehicle_advice"](spark, awkward_dir), capsys).split("from_json")
-    assert re.search(r"CASE WHEN \(RLIKE.* THEN array\($", between) and "\n" not in between
+    plan = final_plan(PLANS["vehicle_advice"](spark, awkward_dir), capsys)
+    (step,) = (step for step in plan.splitlines() if "from_json" in step)
+    always, _ = step.split("CASE WHEN ((RLIKE")
+    assert always.count("from_json") == 1
 
 
 @pytest.mark.parametrize(

@@ -114,8 +114,9 @@ def test_a_snapshot_of_several_files_becomes_visible_at_once(spark, history, con
     assert rows(history.in_force(spark), "category") == [("A",), ("B",), ("C",)]
 
 
-def test_a_history_may_lie_in_a_folder_whose_name_a_uri_would_escape(spark, history, tmp_path):
-    history = replace(history, location=str(tmp_path / "100% of the runs é"))
+@pytest.mark.parametrize("folder", ["100% of the runs é", None], ids=["awkward name", "warehouse"])
+def test_a_history_is_appended_to_wherever_it_lies(spark, history, tmp_path, folder):
+    history = replace(history, location=folder and str(tmp_path / folder))
     history.create(spark)
     history.append(snapshots(spark, [("Van", "[a]", T0)]))
     assert rows(history.in_force(spark), "category") == [("Van",)]
