@@ -6,8 +6,13 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
+def _location(spark: SparkSession, path: str):
+    # By its full name the class takes one call to the JVM, not one per package.
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _location(spark, path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -60,7 +65,7 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file a name that is still free."""
     system, location = _resolve(spark, path)
-    target = spark._jvm.org.apache.hadoop.fs.Path(new_path)
+    target = _location(spark, new_path)
     if system.exists(target) or not system.rename(location, target):
         raise OSError(f"cannot rename {path} to {new_path}")
 

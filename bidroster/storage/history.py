@@ -84,9 +84,11 @@ class SnapshotHistory:
 
     def require_snapshot(self, spark: SparkSession) -> None:
         """Raise EmptyHistoryError unless a run is stored."""
-        if self.location is not None:
+        if not spark.catalog.tableExists(self.name):
+            if self.location is None:
+                raise EmptyHistoryError(self.name)
             self.create(spark)
-        if not spark.catalog.tableExists(self.name) or self.read(spark).isEmpty():
+        if self.read(spark).isEmpty():
             raise EmptyHistoryError(self.name)
 
     def in_force(self, spark: SparkSession) -> DataFrame:
