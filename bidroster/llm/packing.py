@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bidroster.llm import bin_packing
 from bidroster.llm.tokens import ID_BYTES, as_bytes, encode_documents
-from bidroster.llm.workers import ship_library
+from bidroster.llm.workers import prepare_workers
 from bidroster.operators.joins import spread
 from bidroster.storage.scratch import materialize_measured
 from bidroster.validation import require_positive
@@ -49,7 +49,7 @@ def pack_pieces(pieces: DataFrame, sequence_length: int = 4096, shard_pieces: in
     def place(items: pa.Table) -> pa.Table:
         return _place(items.sort_by("item"), sequence_length)
 
-    ship_library(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     shards = spread(numbered.select(shard, "item", "length"), "shard").groupBy("shard")
     places = shards.applyInArrow(place, "item long, sequence_id long, offset long")
     return numbered.join(places, "item").select("row.*", "sequence_id", "offset")

@@ -14,11 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from bidroster.llm.workers import Batches, per_task, slices
+from bidroster.llm.workers import BATCH_BYTES, Batches, per_task, slices
 
 ID_BYTES = 4
 
-_SLICE_BYTES = 4 << 20
 _REMEMBERED_WORDS = 340_000
 _LONGEST_REMEMBERED = 32
 # Latin letters, followed by nothing but ASCII digits and punctuation.
@@ -86,7 +85,7 @@ class Encoder:
 
     def encode_batches(self, batches: Batches) -> Batches:
         """From batches of `valid_texts` to small batches of `doc_id` and `ids`."""
-        for part in slices(batches, "text", _SLICE_BYTES):
+        for part in slices(batches, "text", BATCH_BYTES):
             yield pa.record_batch({"doc_id": part["doc_id"], "ids": self.encode(part["text"])})
 
     def encode(self, texts: pa.Array) -> pa.Array:

@@ -17,10 +17,21 @@ from bidroster.storage.scratch import scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
 
+# Spark's default of 64 MiB is held several times over, outside the heap, and is no faster for these operators.
+_BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 << 20
+
 _supplied_applications: set[str] = set()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Give the Python workers the library, and small batches unless the session names a size of its own."""
+    if spark.conf.get(_BATCH_SIZE_SETTING, None) is None:
+        spark.conf.set(_BATCH_SIZE_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make the library importable in the executors' Python workers, once per application.
 
     A library that was itself imported from an archive came through `--py-files` and is there already.
@@ -40,13 +51,13 @@ def ship_library(spark: SparkSession) -> None:
 
 def per_batch(function: Callable[..., pa.Array], returns: str, *columns: Column) -> Column:
     """The column that `function` computes from one Arrow array per input column."""
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
     return F.arrow_udf(lambda *arrays: function(*arrays), returns)(*columns)
 
 
 def per_task(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """The rows that `function` makes of each task's stream of Arrow batches."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
