@@ -25,7 +25,7 @@ def find_communities(bids: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     entries, measured = materialize_measured(numbered.toDF("trader_id", "trader", "vehicle"), n=F.count("*"))
     names = materialize(entries.groupBy("trader_id", "trader").agg(F.count("*").alias("degree")))
     alone = names.select("trader", "degree", F.col("trader").alias("community"))
-    found = _search(entries.drop("trader_id"), alone, max(measured["n"], 1), tolerance)
+    found = _search(materialize(_with_degrees(entries.drop("trader_id"))), alone, max(measured["n"], 1), tolerance)
 
     members = names.drop("degree").join(found, "trader")
     communities = members.groupBy("community").agg(
@@ -40,6 +40,14 @@ def find_communities(bids: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     )
 
 
+def _with_degrees(entries: DataFrame) -> DataFrame:
+    """Add the number of entries of each one's trader and of its vehicle, which every move needs."""
+    joined = entries
+    for side in ("trader", "vehicle"):
+        joined = skew_safe_join(joined, entries.groupBy(side).agg(F.count("*").alias(f"{side}_degree")), side)
+    return joined
+
+
 def _search(entries: DataFrame, start: DataFrame, n_entries: int, tolerance: float) -> DataFrame:
     """The traders in the best communities that moving and merging reach from those of `start`."""
     vehicle_steps, merged_steps, spare_steps, best_steps = Steps(), Steps(), Steps(), Steps()
@@ -65,12 +73,11 @@ def _volumes(members: DataFrame, name: str) -> DataFrame:
 def _moved(entries: DataFrame, settled: DataFrame, side: str, mover: str, n_entries: int) -> DataFrame:
     """Each `mover` with its `degree`, its best `community`, and its neighbours `inside` that and their `excess`."""
     neighbours = skew_safe_join(settled.select(side, "community"), _volumes(settled, "volume"), "community")
-    degrees = entries.groupBy(mover).agg(F.count("*").alias("degree"))
-    votes = skew_safe_join(entries, neighbours, side).groupBy(mover, "community", "volume").count()
+    links = entries.select(side, mover, F.col(f"{mover}_degree").alias("degree"))
+    votes = skew_safe_join(links, neighbours, side).groupBy(mover, "degree", "community", "volume").count()
     excess = F.col("count") - F.col("degree") * F.col("volume") / n_entries
     option = F.struct(excess.alias("excess"), "community", F.col("count").alias("inside"), "degree")
-    choices = skew_safe_join(votes, degrees, mover).groupBy(mover).agg(F.max(option).alias("best"))
-    return choices.select(mover, "best.*")
+    return votes.groupBy(mover).agg(F.max(option).alias("best")).select(mover, "best.*")
 
 
 def _mergers(entries: DataFrame, traders: DataFrame, vehicles: DataFrame, n_entries: int) -> DataFrame:

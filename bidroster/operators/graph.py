@@ -84,7 +84,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
 
 
 def _shares(edges: DataFrame, numbered: DataFrame) -> DataFrame:
-    """Each edge's `sender`, `lane` and `share` of the sender's mass, and its target's `number` and `lanes`."""
+    """Each edge's `sender`, `lane` and `share` of the sender's score, and its target's `number` and `lanes`."""
     senders = numbered.withColumnsRenamed({"node": "source", "number": "sender"})
     lane = F.pmod(F.hash("target"), "lanes").alias("lane")
     share = (F.col("weight") / F.col("total")).alias("share")
