@@ -89,6 +89,15 @@ def build_parser(environment: Mapping[str, str]) -> ArgumentParser:
     setting(update, "--traders", _TRADER_FILE)
     update.add_argument("--store", required=True, help="folder of the trader table")
 
+    compact = command(commands.compact_bids)
+    compact.add_argument("--bid-folder", help="Parquet files of whole bid deliveries to add first")
+    compact.add_argument("--store", required=True, help="folder of the deliveries and the compacted weeks")
+
+    erase = command(commands.erase_traders)
+    erase.add_argument("--ids", required=True, help="Parquet table with the trader_id of everyone to erase")
+    erase.add_argument("--store", required=True, help="folder of the three stores")
+    erase.add_argument("--tables", help="folder of tables to copy into the stores if they are empty; it stays as it is")
+
     report = command(commands.report, _add_tables)
     report.add_argument("plan", choices=PLANS, metavar="plan", help="one of those that the command `plans` lists")
     report.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the plan")

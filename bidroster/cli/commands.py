@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from bidroster.functions.times import instant
 from bidroster.jobs import backfill as scheduled_runs
 from bidroster.jobs.bid_history import merge_bid_file
+from bidroster.jobs.compaction import DeliveryStore
+from bidroster.jobs.erasure import TraderStores
 from bidroster.jobs.quarantine import quarantine_bids
 from bidroster.jobs.ranking import RankingSettings, run_ranking
 from bidroster.jobs.trader_dimension import TraderDimension
@@ -20,6 +22,7 @@ from bidroster.sources.streams import FolderSource, KafkaTopic, Source
 from bidroster.sources.tables import Tables
 from bidroster.storage.bid_store import BidStore
 from bidroster.storage.history import SnapshotHistory
+from bidroster.storage.pieces import PieceStore
 from bidroster.streaming.auctions import EarlyBidsJob, QuietAuctionsJob
 from bidroster.streaming.bids import BidIngestJob, LiveRankingJob
 from bidroster.streaming.invitations import CappedInvitationsJob
@@ -102,6 +105,26 @@ def update_traders(options: Namespace) -> None:
     print(f"{dimension.read(spark).where('is_active').count()} traders are active")
 
 
+def compact_bids(options: Namespace) -> None:
+    """Add any new deliveries to a store of bids, and fold all its deliveries into weeks."""
+    store = DeliveryStore(_session(options), options.store)
+    if options.bid_folder is not None:
+        store.add(store.spark.read.schema(DELIVERED_BIDS).parquet(options.bid_folder))
+    store.compact()
+    _tidy(store)
+
+
+def erase_traders(options: Namespace) -> None:
+    """Erase traders from the stored bids, trader records and ranking history."""
+    stores = TraderStores(_session(options), options.store)
+    if options.tables is not None and not stores.pieces():
+        tables = Tables(stores.spark, options.tables)
+        stores.fill(tables.bids, tables.traders, tables.snapshots)
+    account = stores.erase(stores.spark.read.parquet(options.ids))
+    account.groupBy("store_name").sum("n_before", "n_after").orderBy("store_name").show()
+    _tidy(stores)
+
+
 def report(options: Namespace) -> None:
     """Run a plan over a folder of tables, and show its result or write it as Parquet."""
     plan = PLANS[options.plan]
@@ -133,6 +156,11 @@ def _plan_setting(plan: Callable[..., DataFrame], assignment: str) -> tuple[str,
     return name, instant(text) if is_time else types[name](text)
 
 
+def _tidy(store: PieceStore) -> None:
+    for path in store.remove_replaced():
+        print(f"no longer in use, and yours to delete: {path}")
+
+
 def _announcements(options: Namespace) -> Source:
     if options.source_folder is None:
         return KafkaTopic(options.kafka, options.vehicle_topic, from_latest=False)

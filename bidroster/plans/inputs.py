@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from bidroster.analytics import quality
 from bidroster.jobs.bid_history import merge_bid_file
+from bidroster.jobs.compaction import DeliveryStore
+from bidroster.jobs.erasure import TraderStores, departed_traders
 from bidroster.jobs.quarantine import quarantine_bids, quarantine_traders
 from bidroster.jobs.ranking import prepare_bids
 from bidroster.jobs.trader_dimension import TraderDimension
 from bidroster.operators.bids import distinct_bids, first_deliveries, valid_bids
 from bidroster.operators.traders import specialisations
 from bidroster.operators.vehicles import parse_vehicle_details
-from bidroster.plans.dates import NEWEST_FILE_DELIVERED
-from bidroster.plans.replay import as_text_files
+from bidroster.plans.dates import CHANGEOVER, NEWEST_FILE_DELIVERED
+from bidroster.plans.replay import as_text_files, split_at
 from bidroster.sources.json_lines import read_bid_file, read_trader_file
 from bidroster.sources.tables import Tables
 from bidroster.storage.bid_store import BidStore
@@ -112,3 +114,28 @@ def trader_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     dimension.apply(next_file)
     dimension.apply(next_file)
     return dimension.read(spark)
+
+
+def bid_store_compaction(spark: SparkSession, data_dir: str, first_compaction: int = CHANGEOVER) -> DataFrame:
+    """The stored bids after the deliveries were folded into weeks twice. The second time breaks off and is repeated."""
+    earlier, later = split_at(Tables(spark, data_dir).bids, "delivered_at", first_compaction)
+    store = DeliveryStore(spark, scratch_folder(spark, "bids"))
+    store.add(earlier)
+    store.compact()
+    store.remove_replaced()
+    store.add(later)
+    store.write_weeks()
+    store.compact()
+    store.remove_replaced()
+    return store.read()
+
+
+def trader_erasure_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each store holds of every trader before and after those who left with the next trader file are erased."""
+    tables = Tables(spark, data_dir)
+    stores = TraderStores(spark, scratch_folder(spark, "stores"))
+    stores.fill(tables.bids, tables.traders, tables.snapshots)
+    next_file = read_trader_file(spark, as_text_files(tables.trader_lines))
+    account = stores.erase(departed_traders(tables.traders, next_file))
+    stores.remove_replaced()
+    return account

@@ -81,3 +81,23 @@ TRADER_DIMENSION_UPSERT = statement("""
            CASE WHEN old_set IS NULL THEN 'inserted' WHEN new_set IS NULL THEN 'removed'
                 WHEN old_set = new_set THEN 'unchanged' ELSE 'updated' END AS change_type
     FROM old_sets FULL JOIN new_sets USING (trader_id)""")
+
+BID_STORE_COMPACTION = statement("""
+    SELECT bid_time, trader_id, vehicle_id, date_trunc('week', make_timestamp(bid_time * 1000000))::DATE AS week_start,
+           min(delivered_second) AS first_delivered, count(*) AS n_copies
+    FROM valid_rows GROUP BY ALL""")
+
+TRADER_ERASURE_JOB = statement(r"""
+    WITH listed AS (
+        SELECT unnest(string_split(regexp_replace(category_top_traders, '^\[|\]$', '', 'g'), ', ')) AS trader_id
+        FROM ranked_traders
+    ), mentions AS (
+        SELECT 'bids' AS store_name, trader_id FROM bids
+        UNION ALL SELECT 'traders', trader_id FROM traders
+        UNION ALL SELECT 'ranked_traders', trader_id FROM listed WHERE trader_id <> ''
+    ), departed AS (
+        SELECT DISTINCT trader_id, true AS is_erased
+        FROM traders ANTI JOIN trader_records USING (trader_id) WHERE length(trader_id) = 36
+    )
+    SELECT store_name, trader_id, count(*) AS n_before, count(*) - count(is_erased) AS n_after
+    FROM mentions LEFT JOIN departed USING (trader_id) GROUP BY ALL""")

@@ -1,5 +1,6 @@
 """The few file operations that jobs need, on any file system that Hadoop can reach."""
 
+from collections.abc import Container
 from contextlib import closing
 from uuid import uuid4
 
@@ -34,6 +35,12 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
+def folders(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The folders among the `matching` paths."""
+    system, location = _resolve(spark, f"{folder}/{pattern}")
+    return sorted(status.getPath().toString() for status in system.globStatus(location) or () if status.isDirectory())
+
+
 def sizes(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
     """The size in bytes of each file below `folder` that matches a glob pattern."""
     system, location = _resolve(spark, f"{folder}/{pattern}")
@@ -76,16 +83,36 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-class TemporaryFolder:
-    """A new, uniquely named folder in `parent`. It alone is removed, when the application ends at the latest."""
+class OwnFolder:
+    """A new, uniquely named folder in `parent`. Nothing outside it is ever removed."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         self.path = f"{parent}/{label}-{uuid4().hex}"
         self._system, self._location = _resolve(spark, self.path)
         self._system.mkdirs(self._location)
-        self._system.deleteOnExit(self._location)
 
     def remove(self) -> None:
         """Give the space back now."""
         self._system.delete(self._location, True)
+
+    def keep_only(self, paths: Container[str]) -> bool:
+        """Remove its entries but for the `qualified` paths given, and itself if none is left. True if it stays."""
+        entries = [status.getPath() for status in self._system.listStatus(self._location)]
+        unwanted = [entry for entry in entries if entry.toString() not in paths]
+        stays = len(unwanted) < len(entries)
+        for entry in unwanted if stays else [self._location]:
+            self._system.delete(entry, True)
+        return stays
+
+
+class TemporaryFolder(OwnFolder):
+    """An own folder that is removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, parent, label)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Give the space back now."""
+        super().remove()
         self._system.cancelDeleteOnExit(self._location)

@@ -121,3 +121,21 @@ def test_a_job_that_cannot_run_says_why_and_fails(run, in_history, capsys, argum
         run(*arguments, *in_history)
     assert stop.value.code == 2
     assert complaint in capsys.readouterr().err
+
+
+def test_a_later_compaction_names_the_week_that_it_replaced(spark, run, tmp_path):
+    def compact_after(delivered):
+        raw_bids(spark, [(T0, 1, 1)], delivered).write.parquet(str(tmp_path / str(delivered)))
+        return run("compact-bids", "--bid-folder", tmp_path / str(delivered), "--store", tmp_path / "store")
+
+    assert compact_after(T0) == ""
+    assert [line.rpartition("/")[2] for line in compact_after(T0 + 1).splitlines()] == ["week=2025-03-03"]
+
+
+def test_a_later_erasure_names_the_files_that_still_hold_the_trader(spark, run, tmp_path, sample_dir):
+    def erase(name, condition):
+        spark.read.parquet(f"{sample_dir}/traders.parquet").where(condition).write.parquet(str(tmp_path / name))
+        return run("erase-traders", "--ids", tmp_path / name, "--store", tmp_path / "store", "--tables", sample_dir)
+
+    assert "yours to delete" not in erase("first", "trader_id LIKE 'a%'")
+    assert erase("second", "trader_id LIKE 'b%'").count("yours to delete") == 3
