@@ -66,10 +66,11 @@ def probabilities(network: Network, symbols: np.ndarray, tapes: tuple[list, list
 
 
 def gradients(network: Network, symbols: np.ndarray, classes: np.ndarray) -> Network:
-    """Backpropagate through time the mean cross-entropy of all bytes, each of which should get its lane's class."""
+    """Backpropagate through time the mean cross-entropy of all bytes, given a class per byte or per lane."""
     tapes = ([], [])
     errors = probabilities(network, symbols, tapes)
-    errors[:, classes, np.arange(len(classes))] -= 1
+    each_step, each_lane = np.indices(symbols.shape, sparse=True)
+    errors[each_step, classes, each_lane] -= 1
     counted = symbols != PADDING
     errors *= counted[:, None, :] / max(counted.sum(), 1)
 

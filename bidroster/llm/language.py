@@ -138,10 +138,16 @@ class _Texts:
 
 
 def _random_crops(texts: _Texts, classes: np.ndarray, random: np.random.Generator) -> Iterator[tuple]:
+    """Batches of symbols and the class of each. About every second crop goes over into another at a random place.
+
+    A network that had seen only one language at a time would hold on to it long after the language has changed.
+    """
     while True:
         owners = random.integers(len(classes), size=_CROPS_PER_UPDATE)
         slack = np.maximum(texts.ends[owners] - texts.starts[owners] - _CROP_BYTES, 0)
-        yield texts.symbols(owners, texts.starts[owners] + random.integers(slack + 1), _CROP_BYTES), classes[owners]
+        symbols = texts.symbols(owners, texts.starts[owners] + random.integers(slack + 1), _CROP_BYTES)
+        spliced = np.arange(_CROP_BYTES)[:, None] >= random.integers(1, 2 * _CROP_BYTES, len(owners))
+        yield tuple(np.where(spliced, np.roll(own, 1, axis=-1), own) for own in (symbols, classes[owners]))
 
 
 def _label_windows(model: LanguageModel, texts: _Texts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
