@@ -18,6 +18,8 @@ from bidroster.storage.scratch import materialize
 from bidroster.validation import require_positive
 
 _BLOCK = ["file", "block_start"]
+_STRETCH = ["file", "stretch"]
+_BLOCKS_PER_STRETCH = 4096
 _FINDINGS = "file string, block_start long, ends array<long>, open_end long"
 
 
@@ -44,13 +46,7 @@ def count_tokens(
     findings = per_task(spread(blocks, *_BLOCK), partial(_search, separator, kind), _FINDINGS)
     found = materialize(findings.withColumns({"n_ends": F.size("ends"), "last_end": F.array_max("ends")}))
 
-    earlier = Window.partitionBy("file").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
-    carried = found.select(
-        *_BLOCK,
-        F.coalesce(F.sum("n_ends").over(earlier), F.lit(0)).alias("n_before"),
-        F.coalesce(F.max("last_end").over(earlier), F.lit(-1)).alias("end_before"),
-    )
-    ends = found.join(carried, _BLOCK).select("*", F.posexplode("ends").alias("index", "end"))
+    ends = found.join(_prefix_scan(found, block_tokens), _BLOCK).select("*", F.posexplode("ends").alias("index", "end"))
     start = F.coalesce(F.get("ends", F.col("index") - 1), "end_before") + 1
     return ends.select(
         "file",
@@ -61,6 +57,29 @@ def count_tokens(
     )
 
 
+def _prefix_scan(found: DataFrame, block_tokens: int) -> DataFrame:
+    """For each block, the number of ends before it in its file, and the last of them.
+
+    The scan runs over stretches of blocks first and inside each afterwards, so no task holds all blocks of a huge file.
+    """
+    stretch = F.floor(F.col("block_start") / (block_tokens * _BLOCKS_PER_STRETCH)).alias("stretch")
+    blocks = found.select(*_BLOCK, stretch, "n_ends", "last_end")
+    stretches = blocks.groupBy(*_STRETCH).agg(F.sum("n_ends").alias("n_ends"), F.max("last_end").alias("last_end"))
+    # Each stretch opens with a row that has no block and stands for all earlier stretches.
+    openings = _with_earlier(stretches, ["file"], "stretch").select(
+        *_STRETCH, F.col("n_before").alias("n_ends"), F.col("end_before").alias("last_end")
+    )
+    scanned = _with_earlier(blocks.unionByName(openings, allowMissingColumns=True), _STRETCH, "block_start")
+    return scanned.select(*_BLOCK, "n_before", "end_before").dropna()
+
+
+def _with_earlier(summaries: DataFrame, within: list[str], order: str) -> DataFrame:
+    earlier = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    n_before = F.coalesce(F.sum("n_ends").over(earlier), F.lit(0))
+    end_before = F.coalesce(F.max("last_end").over(earlier), F.lit(-1))
+    return summaries.withColumns({"n_before": n_before, "end_before": end_before})
+
+
 def _blocks(files: DataFrame, id_bytes: int, block_tokens: int) -> DataFrame:
     cut_off = F.raise_error(F.concat("file", F.lit(" ends in the middle of a token id")))
     total = F.when(F.col("length") % id_bytes == 0, (F.col("length") / id_bytes).cast("long")).otherwise(cut_off)

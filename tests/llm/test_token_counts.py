@@ -56,3 +56,11 @@ def test_half_an_id_and_an_impossible_separator_are_refused(spark, tmp_path):
         count_tokens(spark, str(tmp_path), END)
     with pytest.raises(ValueError, match="cannot be 70000"):
         count_tokens(spark, str(tmp_path), 70_000)
+
+
+def test_documents_are_stitched_across_stretches_of_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("bidroster.llm.token_counts._BLOCKS_PER_STRETCH", 3)
+    lengths = [40, 0, 5, 11, 0, 0, 70, 1, 12]
+    np.array([token for n in lengths for token in [7] * n + [9]], "<u2").tofile(tmp_path / "tokens.bin")
+    counted = count_tokens(spark, str(tmp_path), separator=9, block_tokens=4)
+    assert rows(counted, "position", "n_tokens") == list(enumerate(lengths))
