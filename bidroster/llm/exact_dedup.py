@@ -7,6 +7,7 @@ spread over the tasks by digest, so not even the root of the tree passes through
 
 The tree is climbed twice. Bare digests show which documents may have a copy at all. Only those climb again with their
 texts, and at every level two entries merge only if their texts are equal. A digest collision cannot cost a document.
+Copies merge in the task that reads them, so a text is exchanged once per run, not once per copy.
 """
 
 import math
@@ -16,11 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidroster.llm.lookups import IDENTITY, broadcast_if_small, identity, kept_rows, lookup, seniority
-from bidroster.operators.joins import skew_safe_join
 from bidroster.storage.scratch import materialize, materialize_measured
 
 # Every run of ASCII white space, except for the single spaces that need no replacing.
 _IRREGULAR_SPACE = r"\s(?:\s+|(?<! ))"
+_DIGESTS = ["digest", "text_sha256"]
 
 
 def normalised(text: Column | str) -> Column:
@@ -41,16 +42,20 @@ def exact_duplicate_groups(docs: DataFrame, fan_in: int = 8, digest_digits: int
 
     entries, n_runs = _as_runs(_digested(rows, digest_digits).drop("text"))
     repeated = materialize(merge_runs(entries, ["digest"], n_runs, fan_in).where(F.col("group_size") > 1))
-    repeated = broadcast_if_small(repeated.select("digest"))
-    unique = lookup(entries, repeated, ["digest"], "left_anti")
-    contested = materialize(lookup(entries, repeated, ["digest"], "left_semi").select(*IDENTITY).distinct())
-
-    suspects = lookup(rows, broadcast_if_small(contested), IDENTITY, "left_semi")
-    suspects, n_runs = _as_runs(_digested(suspects, digest_digits))
-    verified = skew_safe_join(suspects, merge_runs(suspects, ["digest", "text"], n_runs, fan_in), ["digest", "text"])
-
-    alone = unique.withColumns({"first": seniority(), "group_size": F.lit(1).cast("long")})
-    return alone.unionByName(verified.drop("text")).select(
+    contested = lookup(entries, broadcast_if_small(repeated.select("digest")), ["digest"], "left_semi")
+    contested = materialize(contested.groupBy(*IDENTITY).agg(F.min("run").alias("run")))
+
+    suspects = _digested(lookup(rows, broadcast_if_small(contested), IDENTITY, "inner"), digest_digits)
+    verified = merge_runs(suspects, [*_DIGESTS, "text"], n_runs, fan_in)
+    groups, measured = materialize_measured(verified.drop("text"), texts=F.count("*"), keys=F.count_distinct(*_DIGESTS))
+    # Where the texts have shown that no two groups share their digests, a row can find its group without its text.
+    if measured["texts"] == measured["keys"]:
+        grouped = lookup(entries, groups, _DIGESTS)
+    else:
+        grouped = lookup(_digested(rows, digest_digits), verified, [*_DIGESTS, "text"])
+
+    or_alone = {"first": F.coalesce("first", seniority()), "group_size": F.coalesce("group_size", F.lit(1))}
+    return grouped.withColumns(or_alone).select(
         *IDENTITY,
         F.col("first.doc_id").alias("keep_id"),
         "group_size",

@@ -5,6 +5,7 @@ from collections import defaultdict
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 from bidroster.llm import lookups, queries, queries_sql
 from bidroster.llm.exact_dedup import drop_exact_duplicates, exact_duplicate_groups, merge_runs
@@ -40,6 +41,18 @@ def test_groups_are_those_of_equal_normalised_texts(spark, settings):
     )
 
 
+def test_different_texts_stay_apart_even_if_their_full_digests_collide(spark, monkeypatch):
+    docs = documents(spark, RECORDS)
+    expected = rows(exact_duplicate_groups(docs).drop("text_sha256"))
+    monkeypatch.setattr(F, "sha2", lambda text, bits: F.hex(F.length(text) % 3))
+    assert rows(exact_duplicate_groups(docs).drop("text_sha256")) == expected
+
+
+def test_rows_find_their_groups_without_their_texts(spark, like_a_cluster, capsys):
+    plan = final_plan(exact_duplicate_groups(documents(spark, RECORDS)), capsys)
+    assert "SortMergeJoin" in plan and not re.search(r"\btext#", plan)
+
+
 def test_one_unchanged_row_of_each_group_stays_when_nothing_can_be_broadcast(spark, like_a_cluster, monkeypatch):
     monkeypatch.setattr(lookups, "_BROADCAST_BYTES", -1)
     kept = rows(drop_exact_duplicates(documents(spark, RECORDS)))
