@@ -19,6 +19,8 @@ from bidroster.validation import require_positive
 
 UNDETERMINED = "und"
 
+_VERDICT = "struct<lang: string, score: double, second_lang: string, second_score: double>"
+
 # A text is read in windows that run side by side. Each also reads some context at both ends, which it does not label.
 _WINDOW = 256
 _CONTEXT = 16
@@ -71,16 +73,28 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null text, or one without a letter, is `und` with the score 0. A tie goes to the first language by code point.
     Rows are judged one by one and where they lie, so repeated rows get equal results.
     """
-    language, score = _verdict(model)
-    return docs.withColumns({"lang_pred": language, "score": score})
+    verdict = _verdict(model)
+    return docs.withColumns({"lang_pred": verdict["lang"], "score": verdict["score"]})
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, languages: Collection[str] | None = None
+    docs: DataFrame,
+    model: LanguageModel,
+    min_score: float = 0.5,
+    languages: Collection[str] | None = None,
+    min_pair_score: float | None = None,
 ) -> DataFrame:
-    """The rows to which `with_language` gives one of `languages`, by default any learned one, and `min_score`."""
-    language, score = _verdict(model)
-    return docs.where(language.isin(list(model.languages if languages is None else languages)) & (score >= min_score))
+    """The rows to which `with_language` gives one of `languages`, by default any learned one, and `min_score`.
+
+    A text that is half in one language and half in another scores under 0.5 however clear both halves are. With
+    `min_pair_score`, it stays if its two likeliest languages are both wanted and reach that score together.
+    """
+    verdict, wanted = _verdict(model), list(model.languages if languages is None else languages)
+    is_clear = verdict["score"] >= min_score
+    if min_pair_score is not None:
+        pair_score = verdict["score"] + verdict["second_score"]
+        is_clear |= verdict["second_lang"].isin(wanted) & (pair_score >= min_pair_score)
+    return docs.where(verdict["lang"].isin(wanted) & is_clear)
 
 
 def language_spans(text: Column | str, model: LanguageModel) -> Column:
@@ -107,11 +121,12 @@ def _excerpts(docs: DataFrame, per_language: int, seed: int) -> DataFrame:
     return top_per_group(excerpts, ["lang"], ["draw"], per_language, "place")
 
 
-def _verdict(model: LanguageModel) -> tuple[Column, Column]:
+def _verdict(model: LanguageModel) -> Column:
+    """The two likeliest languages of the `text` and their scores, as a struct."""
+    undetermined = F.struct(*map(F.lit, (UNDETERMINED, 0.0) * 2)).cast(_VERDICT)
     if not model.languages:
-        return F.lit(UNDETERMINED), F.lit(0.0)
-    best, readable = per_batch(partial(_pool, model), "lang string, score double", utf8("text")), _has_letter("text")
-    return F.when(readable, best["lang"]).otherwise(UNDETERMINED), F.when(readable, best["score"]).otherwise(0.0)
+        return undetermined
+    return F.when(_has_letter("text"), per_batch(partial(_pool, model), _VERDICT, utf8("text"))).otherwise(undetermined)
 
 
 @dataclass(frozen=True)
@@ -166,13 +181,16 @@ def _label_windows(model: LanguageModel, texts: _Texts) -> Iterator[tuple[np.nda
 
 
 def _pool(model: LanguageModel, batch: pa.Array) -> pa.Array:
-    texts = _Texts.of(batch)
-    sums = np.zeros((len(batch), len(model.languages)))
+    # The last name has no probability. It comes second where only one language was learned.
+    texts, names = _Texts.of(batch), pa.array([*model.languages, UNDETERMINED])
+    sums = np.zeros((len(batch), len(names)))
     for owners, _, chances in _label_windows(model, texts):
-        np.add.at(sums, owners, chances.sum(axis=0).T)
-    scores = np.minimum(sums.max(axis=1) / np.maximum(texts.ends - texts.starts, 1), 1).round(5)
-    best = pa.array(model.languages).take(sums.argmax(axis=1))
-    return pa.StructArray.from_arrays([best, pa.array(scores)], ["lang", "score"])
+        np.add.at(sums[:, :-1], owners, chances.sum(axis=0).T)
+    scores = np.minimum(sums / np.maximum(texts.ends - texts.starts, 1)[:, None], 1).round(5)
+    fields = []
+    for language in np.argsort(-sums, kind="stable").T[:2]:
+        fields += [names.take(language), pa.array(scores[np.arange(len(batch)), language])]
+    return pa.StructArray.from_arrays(fields, ["lang", "score", "second_lang", "second_score"])
 
 
 def _spans(model: LanguageModel, batch: pa.Array) -> pa.Array:

@@ -16,13 +16,15 @@ from bidroster.llm.language import keep_identified
 from bidroster.llm.simhash import drop_near_duplicates
 from bidroster.storage.scratch import Steps
 
-# A text stays if one language is at least as likely as all the others together.
+# A text stays if one language is at least as likely as all the others together, or if two account for nearly all of it.
 MIN_LANGUAGE_SCORE = 0.5
+MIN_LANGUAGE_PAIR_SCORE = 0.9
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not recognisably in one of the languages with which the corpus is labelled."""
-    return keep_identified(docs, queries.language_model(docs), MIN_LANGUAGE_SCORE)
+    """Drop the documents that are not recognisably in one or two of the languages that the corpus names."""
+    model = queries.language_model(docs)
+    return keep_identified(docs, model, MIN_LANGUAGE_SCORE, min_pair_score=MIN_LANGUAGE_PAIR_SCORE)
 
 
 def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
