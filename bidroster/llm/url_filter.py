@@ -11,6 +11,9 @@ from bidroster.storage.scratch import materialize, materialize_measured
 
 ALLOW, BLOCK = "allow", "block"
 
+# All that rules can see of a url: its host, and as much of its path as the longest rule has.
+_SEEN = ["host", "head"]
+
 
 def rule_table(spark: SparkSession, allow: Iterable[str] = (), block: Iterable[str] = ()) -> DataFrame:
     """A short list of rules as the table that `judge_urls` takes."""
@@ -53,7 +56,7 @@ def judge_urls(
 
 
 def _with_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add the deciding `rule` and its `verdict`. Domains are matched once per distinct host, and paths per url."""
+    """Add the deciding `rule` and its `verdict`. Urls that no rule can tell apart are matched once."""
     domain = ascii_lower(F.substring_index("rule", "/", 1))
     prefix = F.regexp_extract("rule", "(?s)/.*", 0)
     parsed, measured = materialize_measured(
@@ -61,14 +64,26 @@ def _with_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
         .select(domain.alias("domain"), prefix.alias("prefix"), "rule", "verdict")
         .distinct(),
         depth=F.max(F.size(F.split("domain", r"\."))),
+        reach=F.max(F.length("prefix")),
     )
-    domains = urls.select("host").distinct().withColumn("domain", F.explode(_suffixes("host", measured["depth"] or 1)))
-    candidate = F.struct(F.length("rule").alias("length"), "verdict", "rule", "prefix")
-    by_host = lookup(domains, broadcast_if_small(parsed), ["domain"], "inner").groupBy("host")
-    candidates = materialize(by_host.agg(F.collect_list(candidate).alias("candidates")))
-    best = F.array_max(F.filter("candidates", lambda rule: F.startswith("path", rule["prefix"])))
-    fitted = lookup(urls, candidates, ["host"]).withColumn("best", best)
-    return fitted.select(*urls.columns, "best.rule", "best.verdict")
+    headed = urls.withColumn("head", F.left("path", F.lit(measured["reach"] or 0)))
+    fitting = _fitting_rules(headed.select(*_SEEN).distinct(), parsed, measured["depth"] or 1)
+    best = F.max(F.struct(F.length("rule"), "verdict", "rule")).alias("best")
+    decided = materialize(fitting.groupBy(*_SEEN).agg(best).select(*_SEEN, "best.rule", "best.verdict"))
+    return lookup(headed, broadcast_if_small(decided), _SEEN).drop("head")
+
+
+def _fitting_rules(heads: DataFrame, rules: DataFrame, depth: int) -> DataFrame:
+    """Each `host` and `head` with every rule that fits.
+
+    A head is cut at each length that its domains' rules have, and the cuts are looked up. A host with a million
+    blocked paths therefore costs each of its urls a few lookups, not a million comparisons.
+    """
+    lengths = materialize(rules.select("domain", F.length("prefix").alias("length")).distinct())
+    domains = heads.withColumn("domain", F.explode(_suffixes("host", depth)))
+    cuts = lookup(domains, broadcast_if_small(lengths), ["domain"], "inner").where(F.col("length") <= F.length("head"))
+    prefixes = cuts.withColumn("prefix", F.left("head", "length"))
+    return lookup(prefixes, broadcast_if_small(rules), ["domain", "prefix"], "inner")
 
 
 def _suffixes(host: str, depth: int) -> Column:

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from bidroster.llm import queries
+from bidroster.llm import lookups, queries
 from bidroster.llm.link_graph import host_links, propagate
 from bidroster.llm.url_filter import judge_urls, rule_table
 from tests.llm.corpora import PAGES, with_clashing_columns
@@ -38,6 +38,26 @@ def test_the_longest_fitting_rule_decides_for_odd_urls(spark):
     assert rows(judged.drop("trust", "distrust")) == in_order((page_id, *JUDGED[url]) for page_id, url, _ in records)
 
 
+def test_many_rules_for_one_host_decide_as_trying_each_would_without_any_broadcast(spark, like_a_cluster, monkeypatch):
+    monkeypatch.setattr(lookups, "_BROADCAST_BYTES", 0)
+    rules = [("blogs.net", f"/{number}", ("allow", "block")[number % 2]) for number in range(3, 9000, 7)]
+    rules += [("a.blogs.net", "/", "block"), ("net", "/1", "allow"), ("blogs.net", "/10", "block")]
+    urls = [(host, f"/{number}") for host in ("blogs.net", "a.blogs.net", "b.net") for number in range(0, 20_000, 97)]
+
+    def deciding(host, path):
+        fitting = [
+            (len(domain + prefix), verdict, domain + prefix)
+            for domain, prefix, verdict in rules
+            if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
+        ]
+        return [(host, path, *max(fitting)[1:])] if fitting else []
+
+    pages = frame(spark, [(1, f"http://{host}{path}", None) for host, path in urls], PAGES)
+    table = frame(spark, [(domain + path, verdict) for domain, path, verdict in rules], "rule string, verdict string")
+    ruled = judge_urls(pages, table, iterations=1).dropna(subset="rule")
+    assert rows(ruled, "host", "path", "verdict", "rule") == in_order(row for url in urls for row in deciding(*url))
+
+
 def test_only_anchors_to_other_hosts_are_links(spark):
     html = (
         "<A class=x HREF='HTTPS://One.net/p'>1</A><a\nhref=//two.net>2</a><a href=\"/local\">3</a>"
