@@ -51,25 +51,28 @@ def advice_as_of_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def advice_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that the advice job sends when all retained announcements stream through it."""
     tables = Tables(spark, data_dir)
-    job = _advice_job(spark, scratch_history(spark, tables.snapshots))
-    replay(spark, job, {job.messages: [tables.messages]})
+    with scratch_history(spark, tables.snapshots) as history:
+        job = _advice_job(spark, history)
+        replay(spark, job, {job.messages: [tables.messages]})
     return job.sink.read(spark).select("value")
 
 
 def advice_stream_restart(spark: SparkSession, data_dir: str, stop: int = CHANGEOVER) -> DataFrame:
     """All advice of a job that is down while the messages from `stop` on arrive, catches up, and starts once more."""
     tables = Tables(spark, data_dir)
-    job = _advice_job(spark, scratch_history(spark, tables.snapshots))
-    replay(spark, job, {job.messages: split_at(tables.messages, "sent_at", stop)})
-    job.catch_up(spark)
+    with scratch_history(spark, tables.snapshots) as history:
+        job = _advice_job(spark, history)
+        replay(spark, job, {job.messages: split_at(tables.messages, "sent_at", stop)})
+        job.catch_up(spark)
     return job.sink.read(spark).select(*_ANSWER)
 
 
 def advice_stream_from_latest(spark: SparkSession, data_dir: str, first_start: int = FIRST_START) -> DataFrame:
     """All advice of a new job that skips the backlog of messages from before `first_start`, and later skips nothing."""
     tables = Tables(spark, data_dir)
-    job = _advice_job(spark, scratch_history(spark, tables.snapshots), from_latest=True)
-    replay(spark, job, {job.messages: split_at(tables.messages, "sent_at", first_start)})
+    with scratch_history(spark, tables.snapshots) as history:
+        job = _advice_job(spark, history, from_latest=True)
+        replay(spark, job, {job.messages: split_at(tables.messages, "sent_at", first_start)})
     return job.sink.read(spark).select(*_ANSWER)
 
 
@@ -79,24 +82,25 @@ def advice_stream_live_refresh(spark: SparkSession, data_dir: str, changeover: i
     earlier_runs, _ = split_at(tables.snapshots, RUN, changeover)
     _, later_runs = split_at(Tables(spark.newSession(), data_dir).snapshots, RUN, changeover)
     earlier_messages, later_messages = split_at(tables.messages, "sent_at", changeover)
-    job = _advice_job(spark, scratch_history(spark, earlier_runs))
-    with job.running(spark) as query:
-        deliver(job.messages, earlier_messages)
-        query.processAllAvailable()
-        job.history.append(later_runs)
-        deliver(job.messages, later_messages)
-        query.processAllAvailable()
+    with scratch_history(spark, earlier_runs) as history:
+        job = _advice_job(spark, history)
+        with job.running(spark) as query:
+            deliver(job.messages, earlier_messages)
+            query.processAllAvailable()
+            job.history.append(later_runs)
+            deliver(job.messages, later_messages)
+            query.processAllAvailable()
     return job.sink.read(spark).select(*_ANSWER, RUN)
 
 
 def advice_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages sent when the ranking job has stored a first snapshot from the files and the advice job follows."""
     tables = Tables(spark, data_dir)
-    history = scratch_history(spark)
-    settings = RankingSettings(as_text_files(tables.bid_lines), as_text_files(tables.trader_lines), history=history)
-    run_ranking(spark, settings, NEXT_RUN)
-    job = _advice_job(spark, history)
-    replay(spark, job, {job.messages: [tables.messages]})
+    with scratch_history(spark) as history:
+        settings = RankingSettings(as_text_files(tables.bid_lines), as_text_files(tables.trader_lines), history=history)
+        run_ranking(spark, settings, NEXT_RUN)
+        job = _advice_job(spark, history)
+        replay(spark, job, {job.messages: [tables.messages]})
     return job.sink.read(spark).select("value")
 
 
@@ -104,20 +108,21 @@ def advice_after_trader_removal(spark: SparkSession, data_dir: str, changeover:
     """All advice of a job that keeps running while the ranking is repeated with the next trader file."""
     tables = Tables(spark, data_dir)
     earlier_messages, later_messages = split_at(tables.messages, "sent_at", changeover)
-    job = _advice_job(spark, scratch_history(spark))
     # Only the traders differ between the runs, so the bids are counted once.
     values = materialize(trader_values(bid_values(tables.bids)))
 
-    def run_with(raw_traders: DataFrame, run_time: int) -> None:
-        store_ranking(leaders(in_categories(values, specialisations(raw_traders))), job.history, run_time)
-
-    run_with(tables.traders, changeover - RUN_INTERVAL)
-    with job.running(spark) as query:
-        deliver(job.messages, earlier_messages)
-        query.processAllAvailable()
-        run_with(read_trader_file(spark, as_text_files(tables.trader_lines)), changeover)
-        deliver(job.messages, later_messages)
-        query.processAllAvailable()
+    def ranked_with(raw_traders: DataFrame) -> DataFrame:
+        return leaders(in_categories(values, specialisations(raw_traders)))
+
+    with scratch_history(spark) as history:
+        job = _advice_job(spark, history)
+        store_ranking(ranked_with(tables.traders), history, changeover - RUN_INTERVAL)
+        with job.running(spark) as query:
+            deliver(job.messages, earlier_messages)
+            query.processAllAvailable()
+            store_ranking(ranked_with(read_trader_file(spark, as_text_files(tables.trader_lines))), history, changeover)
+            deliver(job.messages, later_messages)
+            query.processAllAvailable()
     run_number = F.when(F.col(RUN) < changeover, 1).otherwise(2).alias("run_number")
     return job.sink.read(spark).select("message_id", "vehicle_id", run_number, "category_top_traders")
 
@@ -126,37 +131,40 @@ def vehicle_dead_letters_stream(spark: SparkSession, data_dir: str) -> DataFrame
     """The messages that the advice job cannot answer, each with the reason."""
     tables = Tables(spark, data_dir)
     dead_letters = BatchFolder(scratch_folder(spark, "dead-letters"), DEAD_LETTERS)
-    job = _advice_job(spark, scratch_history(spark, tables.snapshots), dead_letters=dead_letters)
-    replay(spark, job, {job.messages: messages_in_order(tables.messages, 2)})
+    with scratch_history(spark, tables.snapshots) as history:
+        job = _advice_job(spark, history, dead_letters=dead_letters)
+        replay(spark, job, {job.messages: messages_in_order(tables.messages, 2)})
     return dead_letters.read(spark).drop("value")
 
 
 def advice_once_per_vehicle_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """All advice of the job that answers each vehicle and category only once."""
     tables = Tables(spark, data_dir)
-    job = SingleAdviceJob(
-        messages=empty_source(spark),
-        sink=BatchFolder(scratch_folder(spark, "advice"), SINGLE_ADVICE),
-        history=scratch_history(spark, tables.snapshots),
-        checkpoint=scratch_folder(spark, "checkpoint"),
-    )
-    replay(spark, job, {job.messages: messages_in_order(tables.messages)})
+    with scratch_history(spark, tables.snapshots) as history:
+        job = SingleAdviceJob(
+            messages=empty_source(spark),
+            sink=BatchFolder(scratch_folder(spark, "advice"), SINGLE_ADVICE),
+            history=history,
+            checkpoint=scratch_folder(spark, "checkpoint"),
+        )
+        replay(spark, job, {job.messages: messages_in_order(tables.messages)})
     return job.sink.read(spark).drop("value")
 
 
 def advice_retry_stream(spark: SparkSession, data_dir: str, changeover: int = CHANGEOVER) -> DataFrame:
     """What became of each message in the job that holds those without a list, as runs and messages arrive in turn."""
     tables = Tables(spark, data_dir)
-    job = advice_job(spark, replace(_folder_settings(spark, scratch_history(spark)), retry=True))
-    job.history.create(spark)
-    earlier_runs, later_runs = split_at(tables.snapshots, RUN, changeover)
-    earlier_messages, later_messages = split_at(tables.messages, "sent_at", changeover)
-    job.history.append(earlier_runs)
-    replay(spark, job, {job.messages: [earlier_messages]})
-    job.history.append(later_runs)
-    job.catch_up(spark)
-    replay(spark, job, {job.messages: [later_messages]})
-    return job.statuses(spark)
+    with scratch_history(spark) as history:
+        job = advice_job(spark, replace(_folder_settings(spark, history), retry=True))
+        job.history.create(spark)
+        earlier_runs, later_runs = split_at(tables.snapshots, RUN, changeover)
+        earlier_messages, later_messages = split_at(tables.messages, "sent_at", changeover)
+        job.history.append(earlier_runs)
+        replay(spark, job, {job.messages: [earlier_messages]})
+        job.history.append(later_runs)
+        job.catch_up(spark)
+        replay(spark, job, {job.messages: [later_messages]})
+        return job.statuses(spark)
 
 
 def advice_service_default_checkpoint(spark: SparkSession, data_dir: str, stop: int = CHANGEOVER) -> DataFrame:
@@ -165,16 +173,17 @@ def advice_service_default_checkpoint(spark: SparkSession, data_dir: str, stop:
     A third start names a new checkpoint for the same sink. It is refused, and so adds nothing.
     """
     tables = Tables(spark, data_dir)
-    settings = _folder_settings(spark, scratch_history(spark, tables.snapshots))
-    earlier_messages, later_messages = split_at(tables.messages, "sent_at", stop)
-    first, second, third = (spark.newSession() for _ in range(3))
-    with advice_job(first, settings).running(first) as query:
-        deliver(settings.source, earlier_messages)
-        query.processAllAvailable()
-    deliver(settings.source, later_messages)
-    advice_job(second, settings).catch_up(second)
-    with suppress(ForeignOutputError):
-        advice_job(third, replace(settings, checkpoint=scratch_folder(spark, "checkpoint"))).catch_up(third)
+    with scratch_history(spark, tables.snapshots) as history:
+        settings = _folder_settings(spark, history)
+        earlier_messages, later_messages = split_at(tables.messages, "sent_at", stop)
+        first, second, third = (spark.newSession() for _ in range(3))
+        with advice_job(first, settings).running(first) as query:
+            deliver(settings.source, earlier_messages)
+            query.processAllAvailable()
+        deliver(settings.source, later_messages)
+        advice_job(second, settings).catch_up(second)
+        with suppress(ForeignOutputError):
+            advice_job(third, replace(settings, checkpoint=scratch_folder(spark, "checkpoint"))).catch_up(third)
     return settings.sink.read(spark).select("value")
 
 

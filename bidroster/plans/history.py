@@ -20,10 +20,10 @@ def ranking_batch_job(
 ) -> DataFrame:
     """The history after a first run of the ranking job on the newest bid and trader files."""
     tables = Tables(spark, data_dir)
-    history = scratch_history(spark)
-    settings = RankingSettings(as_text_files(tables.bid_lines), as_text_files(tables.trader_lines), list_size, history)
-    run_ranking(spark, settings, run_time)
-    return _stored(spark, history)
+    bid_file, trader_file = as_text_files(tables.bid_lines), as_text_files(tables.trader_lines)
+    with scratch_history(spark) as history:
+        run_ranking(spark, RankingSettings(bid_file, trader_file, list_size, history), run_time)
+        return _stored(spark, history)
 
 
 def ranking_reprocess_job(
@@ -34,14 +34,14 @@ def ranking_reprocess_job(
     The second run gets only as far as staging and is then started again, which leaves no trace.
     """
     tables = Tables(spark, data_dir)
-    history = scratch_history(spark, tables.snapshots)
-    store_ranking(top_traders(tables.bids, tables.traders, list_size), history, run_time)
+    with scratch_history(spark, tables.snapshots) as history:
+        store_ranking(top_traders(tables.bids, tables.traders, list_size), history, run_time)
 
-    all_bids = tables.bids.drop("delivered_at").unionByName(read_bid_file(spark, as_text_files(tables.bid_lines)))
-    reranked = top_traders(all_bids, read_trader_file(spark, as_text_files(tables.trader_lines)), list_size)
-    stage_ranking(reranked, history, run_time + RUN_INTERVAL)
-    store_ranking(reranked, history, run_time + RUN_INTERVAL)
-    return _stored(spark, history)
+        all_bids = tables.bids.drop("delivered_at").unionByName(read_bid_file(spark, as_text_files(tables.bid_lines)))
+        reranked = top_traders(all_bids, read_trader_file(spark, as_text_files(tables.trader_lines)), list_size)
+        stage_ranking(reranked, history, run_time + RUN_INTERVAL)
+        store_ranking(reranked, history, run_time + RUN_INTERVAL)
+        return _stored(spark, history)
 
 
 def ranking_scheduled_runs(
@@ -53,16 +53,16 @@ def ranking_scheduled_runs(
 ) -> DataFrame:
     """The history of all 12-hourly runs, from a backfill that ends halfway and one that adds the missing runs."""
     tables = Tables(spark, data_dir)
-    history = scratch_history(spark)
-    for until in ((first_run + last_run) // 2, last_run):
-        backfill(tables.bids, tables.traders, history, first_run, until, list_size)
-    return _stored(spark, history)
+    with scratch_history(spark) as history:
+        for until in ((first_run + last_run) // 2, last_run):
+            backfill(tables.bids, tables.traders, history, first_run, until, list_size)
+        return _stored(spark, history)
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lists in force according to the stored history. An empty history is an error."""
-    history = scratch_history(spark, Tables(spark, data_dir).snapshots)
-    return history.in_force(spark).select("category", "category_top_traders")
+    with scratch_history(spark, Tables(spark, data_dir).snapshots) as history:
+        return history.in_force(spark).select("category", "category_top_traders")
 
 
 def snapshot_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:

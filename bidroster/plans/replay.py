@@ -1,6 +1,8 @@
 """Putting retained tables back into the form in which the jobs meet them: text files, arriving files, a history."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import replace
 from itertools import pairwise
 from uuid import uuid4
 
@@ -21,13 +23,22 @@ def as_text_files(lines: DataFrame) -> str:
     return path
 
 
-def scratch_history(spark: SparkSession, snapshots: DataFrame | None = None) -> SnapshotHistory:
-    """A history in a database of its own. It starts as a copy of `snapshots`, or does not exist yet."""
+@contextmanager
+def scratch_history(spark: SparkSession, snapshots: DataFrame | None = None) -> Iterator[SnapshotHistory]:
+    """A history in a database of its own. It starts as a copy of `snapshots`, or has no tables yet.
+
+    The database leaves the catalog with the block. The tables' files stay, so what was read from them remains usable.
+    """
     history = SnapshotHistory(f"auction_{uuid4().hex}", location=scratch_folder(spark, "history"))
-    if snapshots is not None:
-        history.create(spark)
-        history.append(snapshots)
-    return history
+    # Dropping a database removes its folder, so it gets an empty one apart from the tables.
+    replace(history, location=scratch_folder(spark, "database")).create_database(spark)
+    try:
+        if snapshots is not None:
+            history.create(spark)
+            history.append(snapshots)
+        yield history
+    finally:
+        spark.sql(f"DROP DATABASE {history.database} CASCADE")
 
 
 def empty_source(spark: SparkSession, schema: str = schemas.MESSAGES, from_latest: bool = False) -> FolderSource:

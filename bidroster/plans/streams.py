@@ -32,9 +32,9 @@ def vehicle_arrivals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def invitation_daily_cap_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invitations granted when a trader takes at most five a day."""
     tables = Tables(spark, data_dir)
-    history = scratch_history(spark, tables.snapshots)
-    job = CappedInvitationsJob(messages=empty_source(spark), history=history, **_folders(spark))
-    replay(spark, job, {job.messages: messages_in_order(tables.messages)})
+    with scratch_history(spark, tables.snapshots) as history:
+        job = CappedInvitationsJob(messages=empty_source(spark), history=history, **_folders(spark))
+        replay(spark, job, {job.messages: messages_in_order(tables.messages)})
     return job.granted.read(spark)
 
 

@@ -60,10 +60,14 @@ class SnapshotHistory:
 
     def create(self, spark: SparkSession) -> None:
         """Create the database and both tables where they are absent."""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} {self._location_clause(spark, '')}")
+        self.create_database(spark)
         self._create_table(spark, self.name, schemas.SNAPSHOTS)
         self._create_table(spark, self.staging_name, schemas.LISTS)
 
+    def create_database(self, spark: SparkSession) -> None:
+        """Create the database alone, unless it exists."""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} {self._location_clause(spark, '')}")
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All snapshots, also those that another application has appended since the last read.
 

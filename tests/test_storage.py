@@ -10,9 +10,11 @@ from bidroster.functions.times import WEEK
 from bidroster.jobs.bid_history import IncrementalRanking
 from bidroster.jobs.trader_dimension import TraderDimension
 from bidroster.operators.bids import first_deliveries
+from bidroster.plans.replay import scratch_history
 from bidroster.storage import files, weekly_log
 from bidroster.storage.batches import BatchFolder
 from bidroster.storage.bid_store import BidStore
+from bidroster.storage.history import EmptyHistoryError
 from bidroster.storage.keyed_table import KeyedTable
 from bidroster.storage.scratch import Steps, materialize, shared_root
 from bidroster.storage.weekly_log import WeeklyLog
@@ -167,3 +169,16 @@ def test_a_cluster_uses_the_folder_that_it_names_and_never_a_local_one():
     assert shared_root(cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_root(cluster_session({}))
+
+
+def test_a_scratch_history_leaves_the_catalog_and_its_rows_stay_readable(spark):
+    with scratch_history(spark, snapshots(spark, [("Van", "[a]", T0)])) as history:
+        stored = history.read(spark)
+    assert not spark.catalog.databaseExists(history.database)
+    assert rows(stored, "category", "category_top_traders") == [("Van", "[a]")]
+
+
+def test_a_scratch_history_leaves_the_catalog_after_a_failure(spark):
+    with pytest.raises(EmptyHistoryError), scratch_history(spark) as history:
+        history.require_snapshot(spark)
+    assert not spark.catalog.databaseExists(history.database)

@@ -77,11 +77,11 @@ def test_an_alert_stands_after_21600_quiet_seconds_until_late_news_lifts_it(spar
 
 
 def test_a_late_message_uses_the_allowance_of_its_own_day(spark, announced, folders):
-    history = scratch_history(spark, snapshots(spark, [("Van", "[a]", T0), ("Quad", "[a]", T0)]))
-    job = CappedInvitationsJob(messages=announced, history=history, **folders)
-    first = [*((number, T0, number, "Van") for number in range(1, 5)), (5, T0 + DAY, 5, "Quad")]
-    second = [(6, T0, 1, "Van"), (7, T0 + DAY - 1, 7, "Quad"), (8, T0 + DAY - 1, 8, "Van"), (9, T0 + DAY, 9, "Van")]
-    replay(spark, job, {announced: [messages(spark, first), messages(spark, second)]})
+    with scratch_history(spark, snapshots(spark, [("Van", "[a]", T0), ("Quad", "[a]", T0)])) as history:
+        job = CappedInvitationsJob(messages=announced, history=history, **folders)
+        first = [*((number, T0, number, "Van") for number in range(1, 5)), (5, T0 + DAY, 5, "Quad")]
+        second = [(6, T0, 1, "Van"), (7, T0 + DAY - 1, 7, "Quad"), (8, T0 + DAY - 1, 8, "Van"), (9, T0 + DAY, 9, "Van")]
+        replay(spark, job, {announced: [messages(spark, first), messages(spark, second)]})
     assert rows(job.granted.read(spark), "invite_day", "slot", "message_id") == [
         *((date(2025, 3, 3), slot, number) for slot, number in enumerate([1, 2, 3, 4, 7], 1)),
         *((date(2025, 3, 4), slot, number) for slot, number in enumerate([5, 9], 1)),
