@@ -4,15 +4,24 @@ The search maximises modularity on the graph of traders and vehicles itself (Bar
 never formed. Every trader starts as a community of its own. Vehicles and then traders move to the community in which
 their neighbours most exceed what chance would give, and communities with more traffic between them than chance would
 give are merged. That is repeated for as long as modularity rises. Nothing limits the number of communities.
+
+The graph is partitioned once by trader and once by vehicle, and stays there. A move shuffles one vote per entry.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bidroster.functions.ids import pack_ids, unpack_ids
 from bidroster.operators.bids import participations
-from bidroster.operators.graph import ENDS, both_ways
-from bidroster.operators.joins import skew_safe_join
-from bidroster.storage.scratch import Steps, materialize, materialize_measured
+from bidroster.operators.graph import both_ways
+from bidroster.operators.joins import skew_safe_join, spread
+from bidroster.storage.scratch import Steps, cached, materialize, materialize_measured, pinned
+
+# A trader or vehicle with more entries than this is a hub, whose entries and votes are spread over several tasks.
+_ENTRIES_PER_LANE = 250_000
+
+# The votes for each mover and community: those for ordinary movers, partitioned by mover, and those for hubs.
+Tallies = tuple[DataFrame, DataFrame]
 
 
 def find_communities(bids: DataFrame, tolerance: float = 1e-3) -> DataFrame:
@@ -21,11 +30,20 @@ def find_communities(bids: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     Loyalty is the share of the trader's vehicles that belong to its own community. Once no merge would raise
     modularity, the search ends with the first turn of moves that raises it by less than `tolerance`.
     """
-    numbered = participations(bids).select("trader_id", F.xxhash64("trader_id"), F.xxhash64("vehicle_id"))
-    entries, measured = materialize_measured(numbered.toDF("trader_id", "trader", "vehicle"), n=F.count("*"))
-    names = materialize(entries.groupBy("trader_id", "trader").agg(F.count("*").alias("degree")))
+    hashed = participations(pack_ids(bids.withColumn("vehicle_id", F.xxhash64("vehicle_id"))))
+    entries, measured = materialize_measured(hashed, n=F.count("*"))
+    # Ties go to the greater number. In the order of a hash, that favours no kind of id.
+    names = _numbered(unpack_ids(_degrees(entries, "trader_id")).orderBy(F.xxhash64("trader_id")), "trader")
+    for side, nodes in (("trader", names), ("vehicle", _numbered(_degrees(entries, "vehicle_id"), "vehicle"))):
+        nodes = pack_ids(nodes).withColumnRenamed("degree", f"{side}_degree")
+        entries = skew_safe_join(entries, nodes, f"{side}_id").drop(f"{side}_id")
+    entries = materialize(entries)
     alone = names.select("trader", "degree", F.col("trader").alias("community"))
-    found = _search(materialize(_with_degrees(entries.drop("trader_id"))), alone, max(measured["n"], 1), tolerance)
+    with (
+        pinned(_in_lanes(entries, "trader", "vehicle")) as by_trader,
+        pinned(_in_lanes(entries, "vehicle", "trader")) as by_vehicle,
+    ):
+        found = _search(by_trader, by_vehicle, alone, max(measured["n"], 1), tolerance)
 
     members = names.drop("degree").join(found, "trader")
     communities = members.groupBy("community").agg(
@@ -40,62 +58,96 @@ def find_communities(bids: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     )
 
 
-def _with_degrees(entries: DataFrame) -> DataFrame:
-    """Add the number of entries of each one's trader and of its vehicle, which every move needs."""
-    joined = entries
-    for side in ("trader", "vehicle"):
-        joined = skew_safe_join(joined, entries.groupBy(side).agg(F.count("*").alias(f"{side}_degree")), side)
-    return joined
+def _degrees(entries: DataFrame, key: str) -> DataFrame:
+    return entries.groupBy(key).agg(F.count("*").alias("degree"))
+
+
+def _numbered(nodes: DataFrame, name: str) -> DataFrame:
+    """Add rising numbers, which compress far better than ids or hashes."""
+    return materialize(nodes.withColumn(name, F.monotonically_increasing_id()))
+
+
+def _lanes(degree: str) -> Column:
+    return F.ceil(F.col(degree) / _ENTRIES_PER_LANE)
 
 
-def _search(entries: DataFrame, start: DataFrame, n_entries: int, tolerance: float) -> DataFrame:
+def _in_lanes(entries: DataFrame, side: str, mover: str) -> DataFrame:
+    """The entries, each with the `degree` of its `mover`, laid out for joins on `side` and `lane`."""
+    lane = F.pmod(F.hash(mover), _lanes(f"{side}_degree")).alias("lane")
+    links = entries.select(side, lane, mover, F.col(f"{mover}_degree").alias("degree"))
+    return spread(links, side, "lane").sortWithinPartitions(side, "lane")
+
+
+def _search(
+    by_trader: DataFrame, by_vehicle: DataFrame, start: DataFrame, n_entries: int, tolerance: float
+) -> DataFrame:
     """The traders in the best communities that moving and merging reach from those of `start`."""
-    vehicle_steps, merged_steps, spare_steps, best_steps = Steps(), Steps(), Steps(), Steps()
+    vehicle_steps, volume_steps, merged_steps, spare_steps, best_steps = (Steps() for _ in range(5))
     best, best_modularity = start, -1.0
     while True:
-        vehicles = vehicle_steps.advance(_moved(entries, start, "trader", "vehicle", n_entries))
-        traders = spare_steps.advance(_moved(entries, vehicles, "vehicle", "trader", n_entries))
-        modularity = (traders.agg(F.sum("excess")).first()[0] or 0) / n_entries
-        if modularity <= best_modularity + 0.5 / n_entries**2:
-            return best
-        mergers = _mergers(entries, traders, vehicles, n_entries)
+        tallies = _tallies(by_trader, start, volume_steps.advance(_volumes(start)), "trader", "vehicle")
+        vehicles = vehicle_steps.advance(_moved(tallies, "vehicle", n_entries).drop("excess", "inside"))
+        supply = volume_steps.advance(_volumes(vehicles))
+        tallies = _tallies(by_vehicle, vehicles, supply, "vehicle", "trader")
+        with cached(tallies[0]):
+            traders = spare_steps.advance(_moved(tallies, "trader", n_entries))
+            modularity = (traders.agg(F.sum("excess")).first()[0] or 0) / n_entries
+            if modularity <= best_modularity + 0.5 / n_entries**2:
+                return best
+            mergers = _mergers(tallies, traders, supply, n_entries)
         if modularity < best_modularity + tolerance and mergers.isEmpty():
             return traders
         best, best_modularity, best_steps, spare_steps = traders, modularity, spare_steps, best_steps
-        merged = skew_safe_join(traders, mergers, "community", "left")
+        merged = skew_safe_join(traders.drop("excess", "inside"), mergers, "community", "left")
         start = merged_steps.advance(merged.withColumn("community", F.coalesce("into", "community")).drop("into"))
 
 
-def _volumes(members: DataFrame, name: str) -> DataFrame:
-    return members.groupBy("community").agg(F.sum("degree").cast("double").alias(name))
+def _volumes(members: DataFrame) -> DataFrame:
+    return members.groupBy("community").agg(F.sum("degree").cast("double").alias("volume"))
+
 
+def _tallies(links: DataFrame, settled: DataFrame, volumes: DataFrame, side: str, mover: str) -> Tallies:
+    """The `count` of each mover's `settled` neighbours in each `community`, with its `degree` and their `volume`."""
+    each_lane = F.explode(F.sequence(F.lit(0), _lanes("degree") - 1)).alias("lane")
+    neighbours = skew_safe_join(settled.select(side, each_lane, "community"), volumes, "community")
+    votes = links.join(neighbours, [side, "lane"]).select(mover, "degree", "community", "volume")
+    is_hub = F.col("degree") > _ENTRIES_PER_LANE
+    ordinary, of_hubs = spread(votes.where(~is_hub), mover), votes.where(is_hub)
+    return ordinary.groupBy(*votes.columns).count(), of_hubs.groupBy(*votes.columns).count()
 
-def _moved(entries: DataFrame, settled: DataFrame, side: str, mover: str, n_entries: int) -> DataFrame:
+
+def _moved(tallies: Tallies, mover: str, n_entries: int) -> DataFrame:
     """Each `mover` with its `degree`, its best `community`, and its neighbours `inside` that and their `excess`."""
-    neighbours = skew_safe_join(settled.select(side, "community"), _volumes(settled, "volume"), "community")
-    links = entries.select(side, mover, F.col(f"{mover}_degree").alias("degree"))
-    votes = skew_safe_join(links, neighbours, side).groupBy(mover, "degree", "community", "volume").count()
     excess = F.col("count") - F.col("degree") * F.col("volume") / n_entries
     option = F.struct(excess.alias("excess"), "community", F.col("count").alias("inside"), "degree")
-    return votes.groupBy(mover).agg(F.max(option).alias("best")).select(mover, "best.*")
+    ordinary, hubs = (votes.groupBy(mover).agg(F.max(option).alias("best")) for votes in tallies)
+    return ordinary.union(hubs).select(mover, "best.*")
 
 
-def _mergers(entries: DataFrame, traders: DataFrame, vehicles: DataFrame, n_entries: int) -> DataFrame:
-    """Each `community` that merges, and the one that it goes `into`.
+def _mergers(tallies: Tallies, traders: DataFrame, supply: DataFrame, n_entries: int) -> DataFrame:
+    """Each `community` that merges, and the one that it goes `into`, from the tallies by which the `traders` moved.
 
     A community goes to the partner that gains it most, if that is the larger one and does not go anywhere itself.
     """
-    of_trader = traders.select("trader", F.col("community").alias("a"))
-    of_vehicle = vehicles.select("vehicle", F.col("community").alias("b"))
-    crossing = skew_safe_join(skew_safe_join(entries, of_trader, "trader"), of_vehicle, "vehicle").where("a != b")
-    pairs = both_ways(crossing.select("a", "b")).groupBy("node", "neighbour").count()
-    volumes = _volumes(traders, "demand").join(_volumes(vehicles, "supply"), "community", "full").fillna(0.0)
-    for end in ENDS:
+    (ordinary, of_hubs), homes = tallies, traders.select("trader", F.col("community").alias("home"))
+    pairs = (
+        ordinary.join(homes, "trader")
+        .unionByName(skew_safe_join(of_hubs, homes, "trader"))
+        .where("home != community")
+        .groupBy(F.least("home", "community").alias("a"), F.greatest("home", "community").alias("b"))
+        .agg(F.sum("count").alias("count"))
+    )
+    demand = _volumes(traders).withColumnRenamed("volume", "demand")
+    volumes = demand.join(supply, "community", "full").fillna(0.0, ["demand", "volume"])
+    for end in "ab":
         pairs = skew_safe_join(pairs, volumes.toDF(end, f"{end}_demand", f"{end}_supply"), end)
 
-    by_chance = F.expr("node_demand * neighbour_supply + neighbour_demand * node_supply") / n_entries
-    own, other = (F.struct(F.expr(f"{end}_demand + {end}_supply AS volume"), F.col(end).alias("id")) for end in ENDS)
-    option = F.struct((F.col("count") - by_chance).alias("gain"), "neighbour", (other > own).alias("is_larger"))
-    partners = pairs.where(F.col("count") > by_chance).groupBy("node").agg(F.max(option).alias("best"))
+    by_chance = F.expr("a_demand * b_supply + b_demand * a_supply") / n_entries
+    of_a, of_b = (F.struct(F.expr(f"{end}_demand + {end}_supply AS volume"), F.col(end).alias("id")) for end in "ab")
+    gainful = pairs.where(F.col("count") > by_chance).select(
+        "a", "b", (F.col("count") - by_chance).alias("gain"), F.greatest(of_a, of_b)["id"].alias("larger")
+    )
+    option = F.struct("gain", "neighbour", (F.col("neighbour") == F.col("larger")).alias("is_larger"))
+    partners = both_ways(gainful).groupBy("node").agg(F.max(option).alias("best"))
     leaving = materialize(partners.where("best.is_larger").select("node", "best.neighbour").toDF("community", "into"))
     return skew_safe_join(leaving, leaving.select(F.col("community").alias("into")), "into", "left_anti")

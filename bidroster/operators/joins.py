@@ -13,13 +13,14 @@ def skew_safe_join(many: DataFrame, few: DataFrame, keys: str | Sequence[str], h
 
     Spark splits a skewed partition only if both sides of the join come straight from a shuffle and no later step
     relies on the join's partitioning. A side that was just aggregated by the key, which is the usual case here,
-    breaks the first condition, and grouping by the key afterwards breaks the second. Joining on the key's hash as
-    well gives the join a partitioning of its own, which meets both. A side that Spark finds small is still broadcast.
+    breaks the first condition, and grouping by the key afterwards breaks the second. Joining on one bit of the key's
+    hash as well gives the join a partitioning of its own, which meets both and adds next to nothing to the shuffle.
+    A side that Spark finds small is still broadcast.
 
     Combine identical rows first. Spark judges skew by compressed size, and copies compress to almost nothing.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    route = F.xxhash64(*keys)
+    route = F.xxhash64(*keys) < 0
     return many.withColumn(_ROUTE, route).join(few.withColumn(_ROUTE, route), [_ROUTE, *keys], how).drop(_ROUTE)
 
 

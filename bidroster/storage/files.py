@@ -6,6 +6,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Hexadecimal ids have no repeats for Snappy, Spark's default, to find. This codec halves them.
+COMPRESSION = "zstd"
+
 
 def _location(spark: SparkSession, path: str):
     # By its full name the class takes one call to the JVM, not one per package.

@@ -56,7 +56,7 @@ class Steps:
         """Materialize the next state. It may derive from the one before, which cannot be read afterwards."""
         spark = rows.sparkSession
         folder = _new_folder(spark, "step")
-        rows.write.parquet(f"{folder.path}/rows")
+        rows.write.parquet(f"{folder.path}/rows", compression=files.COMPRESSION)
         self.release()
         self._newest = folder
         return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
@@ -77,5 +77,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def pinned(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `cached`, but filled at once. Only then does Spark know how the rows are partitioned, and leave them so."""
+    with cached(rows):
+        rows.count()
+        yield rows
+
+
 def _new_folder(spark: SparkSession, label: str) -> files.TemporaryFolder:
     return files.TemporaryFolder(spark, shared_root(spark), f"bidroster-{label}")

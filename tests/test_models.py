@@ -290,3 +290,12 @@ def test_every_bidder_gets_a_suspicion_score(fitted, awkward_dir):
     counts = "SELECT trader_id, count(*) AS bid_count FROM clean_bids GROUP BY ALL"
     assert assert_matches_sql(scores.select("trader_id", "bid_count"), statement(counts), awkward_dir)
     assert all(0 <= score < np.inf for (score,) in rows(scores, "suspicion_score"))
+
+
+def test_hubs_in_several_lanes_keep_all_their_votes(spark, monkeypatch):
+    monkeypatch.setattr("bidroster.models.communities._ENTRIES_PER_LANE", 3)
+    market = [(0, what) for what in range(4)] + [(who, what) for who in range(1, 5) for what in (0, 1)]
+    placed = [(T0, first + who, first + what) for first in (0, 10, 20) for who, what in market]
+    found = find_communities(valid_bids(raw_bids(spark, placed)))
+    expected = [(trader(n + who), trader(n), 5, 2 if who else 4, 1.0) for n in (0, 10, 20) for who in range(5)]
+    assert rows(found) == expected

@@ -6,6 +6,7 @@ from itertools import combinations, groupby, pairwise
 import numpy as np
 import pytest
 
+from bidroster.functions.ids import pack_ids, unpack_ids
 from bidroster.functions.times import DAY
 from bidroster.operators import graph, overlap
 from bidroster.operators.ordering import number_rows, with_previous
@@ -95,3 +96,14 @@ def test_vehicles_common_to_all_traders_make_no_candidates(spark, monkeypatch, n
     pairs = overlap.overlapping_pairs(entries, min_shared, min_jaccard)
     assert rows(pairs) == [(who, who + 1, 5 + n_own, 1.0) for who in range(0, 600, 2)]
     assert made[0].count() == 300
+
+
+def test_any_text_survives_packing_and_stays_apart_from_the_others(spark):
+    # Sound and deliberately corrupted ids, made up for the test.
+    sound = "0a1b2c3d-00ff-4e5f-8a9b-c0d1e2f3a4b5"
+    corrupted = [sound.upper(), f"{sound}\n", sound.replace("-", ""), sound.replace("-", "‐"), sound[:16]]
+    texts = [sound, *corrupted, "", "\0" * 16, "\0" * 17, None]
+    ids = frame(spark, list(enumerate(texts)), "number int, trader_id string")
+    packed = [value for _, value in rows(pack_ids(pack_ids(ids)))]
+    assert len(packed[0]) == 16 and len(set(packed)) == len(texts)
+    assert rows(unpack_ids(pack_ids(ids))) == list(enumerate(texts))
