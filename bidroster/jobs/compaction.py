@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bidroster.functions.ids import pack_ids, unpack_ids
 from bidroster.functions.times import utc_monday
 from bidroster.operators.bids import BID_KEY, delivered_second, valid_bids
 from bidroster.storage import files
@@ -13,6 +14,8 @@ from bidroster.storage.pieces import PieceStore
 
 _SCHEMA = "bid_time long, trader_id string, vehicle_id string, week_start date, first_delivered long, n_copies long"
 _DELIVERY, _WEEK = "delivery", "week"
+# In this order equal ids are neighbours, and compress well in a piece and in the shuffle that reads it.
+_ORDER = ["vehicle_id", "trader_id", "bid_time"]
 
 
 class DeliveryStore(PieceStore):
@@ -20,7 +23,9 @@ class DeliveryStore(PieceStore):
 
     def add(self, raw_bids: DataFrame) -> None:
         """Store the valid rows of whole deliveries. A delivery that was stored before is passed over."""
-        rows = valid_bids(raw_bids, delivered_second()).select(
+        # Rebalancing gathers a small delivery in one file and spreads a large one over many.
+        by_delivery = pack_ids(valid_bids(raw_bids, delivered_second())).hint("rebalance", "delivered_second")
+        rows = by_delivery.select(
             *BID_KEY,
             utc_monday("bid_time").alias("week_start"),
             F.col("delivered_second").alias("first_delivered"),
@@ -49,15 +54,18 @@ class DeliveryStore(PieceStore):
         # Timestamps of ten characters span fewer than 18,200 weeks, which bounds this list.
         weeks = {f"{_WEEK}={day}" for day in delivered.agg(F.collect_set(monday)).first()[0]}
         compacted = self._read([pieces[week] for week in weeks & pieces.keys()])
-        return dict.fromkeys(deliveries) | self._write(_folded(delivered.union(compacted)), _WEEK, monday)
+        # One shuffle brings a bid's repeats together and cuts each week into as many files as its size calls for.
+        by_week = pack_ids(delivered.union(compacted)).repartitionByRange("week_start", *_ORDER)
+        return dict.fromkeys(deliveries) | self._write(_folded(by_week), _WEEK, monday)
 
     def _read(self, paths: Collection[str]) -> DataFrame:
         return self.spark.read.schema(_SCHEMA).parquet(*paths) if paths else no_rows(self.spark, _SCHEMA)
 
     def _write(self, rows: DataFrame, kind: str, key: Column) -> dict[str, str]:
-        """One piece per key. Rebalancing gathers a small piece in one file and spreads a large one over many."""
+        """One piece per key, with a file for each partition that holds some of its rows."""
         folder = self.new_folder()
-        rows.withColumn(kind, key).hint("rebalance", kind).write.mode("append").partitionBy(kind).parquet(folder)
+        ordered = unpack_ids(rows.withColumn(kind, key).sortWithinPartitions(kind, *_ORDER))
+        ordered.write.mode("append").partitionBy(kind).parquet(folder, compression=files.COMPRESSION)
         return {path.rpartition("/")[2]: path for path in files.folders(self.spark, folder, f"{kind}=*")}
 
 

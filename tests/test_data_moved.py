@@ -16,6 +16,7 @@ from tests.support import MICROS, T0, frame, payload, selected_cases, started_ah
 N_VEHICLES, BIDS_PER_VEHICLE = 2000, 12
 BYTES_PER_BID = {
     "trader_communities": 280,
+    "bid_store_compaction": 180,
 }
 
 
