@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bidroster.functions.ids import pack_ids
 from bidroster.functions.texts import has_id_length
 
 BID_KEY = ["bid_time", "trader_id", "vehicle_id"]
@@ -53,9 +54,13 @@ def delivered_second() -> Column:
     return F.unix_seconds("delivered_at").alias("delivered_second")
 
 
-def valid_bids(raw: DataFrame, *extra: Column, strict: bool = False) -> DataFrame:
-    """`bid_time`, `trader_id`, `vehicle_id` and the `extra` columns of the valid records, repeats included."""
-    return raw.where(is_valid_bid(strict)).select(bid_time(), "trader_id", "vehicle_id", *extra)
+def valid_bids(raw: DataFrame, *extra: Column, strict: bool = False, packed: bool = False) -> DataFrame:
+    """`bid_time`, `trader_id`, `vehicle_id` and the `extra` columns of the valid records, repeats included.
+
+    With `packed`, here and below, the ids come in the form of `pack_ids`, which about halves a shuffle of bids.
+    """
+    bids = raw.where(is_valid_bid(strict)).select(bid_time(), "trader_id", "vehicle_id", *extra)
+    return pack_ids(bids) if packed else bids
 
 
 def distinct_bids(raw: DataFrame, strict: bool = False) -> DataFrame:
@@ -72,9 +77,10 @@ def bid_values(raw: DataFrame, strict: bool = False) -> DataFrame:
     return distinct_bids(raw, strict).select("trader_id", "bid_value")
 
 
-def first_deliveries(raw: DataFrame) -> DataFrame:
+def first_deliveries(raw: DataFrame, packed: bool = False) -> DataFrame:
     """One row per bid, with `first_delivered`: the epoch second of the earliest delivery that held it."""
-    return valid_bids(raw, delivered_second()).groupBy(*BID_KEY).agg(F.min("delivered_second").alias("first_delivered"))
+    bids = valid_bids(raw, delivered_second(), packed=packed)
+    return bids.groupBy(*BID_KEY).agg(F.min("delivered_second").alias("first_delivered"))
 
 
 def participations(bids: DataFrame) -> DataFrame:

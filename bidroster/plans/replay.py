@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from bidroster.sources import schemas
 from bidroster.sources.streams import FolderSource
+from bidroster.storage import files
 from bidroster.storage.history import SnapshotHistory
 from bidroster.storage.scratch import scratch_folder
 from bidroster.streaming.runtime import StreamingJob
@@ -48,7 +49,7 @@ def empty_source(spark: SparkSession, schema: str = schemas.MESSAGES, from_lates
 
 def deliver(source: FolderSource, rows: DataFrame) -> None:
     """Let the rows arrive in the source."""
-    rows.write.mode("append").parquet(source.path)
+    rows.write.mode("append").parquet(source.path, compression=files.COMPRESSION)
 
 
 def split_at(rows: DataFrame, time_column: str, second: int) -> tuple[DataFrame, DataFrame]:

@@ -33,6 +33,7 @@ class BatchFolder:
     path: str
     schema: str
     partition_by: Sequence[str] = ()
+    compression: str | None = None
 
     def __post_init__(self) -> None:
         require_text(path=self.path)
@@ -65,7 +66,7 @@ class BatchFolder:
             schema = StructType.fromDDL(self.schema)
             writer = rows.select(*schema.names).to(schema).write.partitionBy(*self.partition_by)
             writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
-                f"{self.path}/{BATCH}={batch_id}/attempt=a{uuid4().hex}"
+                f"{self.path}/{BATCH}={batch_id}/attempt=a{uuid4().hex}", compression=self.compression
             )
 
     def read(self, spark: SparkSession, batch_ids: Collection[int] | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from bidroster.functions.ids import pack_ids
 from bidroster.operators.bids import BID_KEY
 from bidroster.storage.scratch import cached
 from bidroster.storage.weekly_log import WeeklyLog, weeks_of
@@ -22,15 +23,16 @@ class BidStore(WeeklyLog):
         """Insert those of the distinct `bids` that are not stored yet, and return the rows that this batch added.
 
         Without a number the bids form the next batch. Repeating a number returns that batch as it was stored.
+        Bids that were made distinct with packed ids are compared where they lie. The store always holds texts.
         """
-        spark = bids.sparkSession
+        spark, bids = bids.sparkSession, pack_ids(bids)
         if batch_id is None:
             batch_id = self.batches.last_id(spark) + 1
         if self.batches.last_id(spark, batch_id) in (-1, batch_id):
             self.append(bids, batch_id)
         else:
             with cached(bids):
-                known = self.read(spark, weeks_of(bids, "bid_time"), up_to=batch_id - 1)
+                known = pack_ids(self.read(spark, weeks_of(bids, "bid_time"), up_to=batch_id - 1))
                 # An anti-join alone would shuffle those weeks even for a delivery that is small enough to broadcast.
                 repeats = known.join(bids, BID_KEY, "left_semi")
                 self.append(bids.join(repeats, BID_KEY, "left_anti"), batch_id)

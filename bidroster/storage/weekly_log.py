@@ -7,6 +7,7 @@ from collections.abc import Collection, Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidroster.functions.ids import ID_COLUMNS, pack_ids, unpack_ids
 from bidroster.functions.times import WEEK, period
 from bidroster.storage import files
 from bidroster.storage.batches import BatchFolder, no_rows
@@ -44,8 +45,8 @@ class WeeklyLog:
     """
 
     def __init__(self, path: str, schema: str, time: str):
-        self.batches = BatchFolder(path, f"{schema}, week int", partition_by=("week",))
-        self._merged = BatchFolder(f"{path}/merged", self.batches.schema, partition_by=("week",))
+        self.batches = BatchFolder(path, f"{schema}, week int", ("week",), files.COMPRESSION)
+        self._merged = BatchFolder(f"{path}/merged", self.batches.schema, ("week",), files.COMPRESSION)
         self._path, self._schema, self._time = path, schema, time
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
@@ -71,8 +72,12 @@ class WeeklyLog:
         return self.batches.read(spark, batch_ids).drop("week")
 
     def _by_week(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gathers a quiet week in one file and spreads a busy one over many."""
-        return rows.withColumn("week", _week(F.expr(self._time))).hint("rebalance", "week")
+        """Rebalancing gathers a quiet week in one file and spreads a busy one over many.
+
+        Sorted, equal ids are neighbours, and compress well in the file and in a shuffle that reads it.
+        """
+        by_week = pack_ids(rows.withColumn("week", _week(F.expr(self._time)))).hint("rebalance", "week")
+        return unpack_ids(by_week.sortWithinPartitions("week", *(name for name in ID_COLUMNS if name in rows.columns)))
 
     def _read_pieces(self, spark: SparkSession, pieces: Iterable[str]) -> DataFrame:
         folders = [f"{self._path}/{piece}" for piece in pieces]

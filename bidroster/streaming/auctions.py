@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidroster.functions.ids import pack_ids, unpack_ids
 from bidroster.functions.times import HOUR, period
 from bidroster.operators.bids import first_deliveries, valid_bids
 from bidroster.operators.joins import skew_safe_join
@@ -29,9 +30,10 @@ def bids_soon_after(bids: DataFrame, announcements: DataFrame, start: str, horiz
     The span touches two periods of that length, and only bids of those periods are compared with it.
     """
     first_period = period(start, horizon)
-    spans = announcements.withColumn("period", F.explode(F.array(first_period, first_period + 1)))
-    return (
-        skew_safe_join(bids.withColumn("period", period("bid_time", horizon)), spans, ["vehicle_id", "period"])
+    spans = pack_ids(announcements).withColumn("period", F.explode(F.array(first_period, first_period + 1)))
+    timed = pack_ids(bids).withColumn("period", period("bid_time", horizon))
+    return unpack_ids(
+        skew_safe_join(timed, spans, ["vehicle_id", "period"])
         .withColumn("delay_seconds", F.col("bid_time") - F.col(start))
         .where(F.col("delay_seconds").between(0, horizon))
         .drop("period")
@@ -100,7 +102,7 @@ class EarlyBidsJob(StreamingJob):
         vehicles = parse_vehicles(announced).where(F.isnotnull("vehicle_id"))
         message_log.append(vehicles.withColumn("sent_second", F.unix_seconds("sent_at")), batch_id)
         new_messages = message_log.read_batches(spark, [batch_id])
-        new_bids = bid_store.merge(first_deliveries(delivered), batch_id)
+        new_bids = bid_store.merge(first_deliveries(delivered, packed=True), batch_id)
 
         all_messages = message_log.read(spark, weeks_of(new_bids, "bid_time", before=self.horizon), up_to=batch_id)
         old_bids = bid_store.read(spark, weeks_of(new_messages, "sent_second", after=self.horizon), up_to=batch_id - 1)

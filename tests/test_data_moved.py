@@ -17,6 +17,7 @@ N_VEHICLES, BIDS_PER_VEHICLE = 2000, 12
 BYTES_PER_BID = {
     "trader_communities": 280,
     "bid_store_compaction": 180,
+    "early_bids_stream_join": 190,
 }
 
 
