@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bidroster.functions.ids import pack_ids, unpack_ids
 from bidroster.operators.bids import BID_KEY, participations
 from bidroster.operators.graph import both_ways, connected_components, page_rank
 from bidroster.operators.joins import skew_safe_join
@@ -17,17 +18,17 @@ LINK_JACCARD = 0.25
 
 def co_bidders(bids: DataFrame, min_shared: int = 3) -> DataFrame:
     """All pairs of traders who bid on at least `min_shared` of the same vehicles."""
-    return overlapping_pairs(materialize(participations(bids)), min_shared)
+    return overlapping_pairs(materialize(participations(pack_ids(bids))), min_shared)
 
 
 def lookalikes(bids: DataFrame, min_similarity: float = 0.5, min_vehicles: int = 5) -> DataFrame:
     """Pairs of accounts that bid on nearly the same vehicles, and may take several list places for one buyer."""
-    return similar_pairs(materialize(participations(bids)), min_similarity, min_vehicles)
+    return similar_pairs(materialize(participations(pack_ids(bids))), min_similarity, min_vehicles)
 
 
 def rings(bids: DataFrame, min_shared: int = LINK_VEHICLES, min_jaccard: float = LINK_JACCARD) -> DataFrame:
     """Every trader that is linked to another by common vehicles, with its ring: all that it reaches along links."""
-    members, pairs = _links(materialize(participations(bids)), min_shared, min_jaccard)
+    members, pairs = _links(materialize(participations(pack_ids(bids))), min_shared, min_jaccard)
     stand_ins = members.where(F.col("trader_id") == F.col("node"))
     links = materialize(pairs.select(F.col("trader_a").alias("a"), F.col("trader_b").alias("b")))
 
@@ -78,7 +79,7 @@ def _twins(entries: DataFrame, min_size: int) -> DataFrame:
     """
     digest = F.md5("vehicle_id")
     halves = (F.bit_xor(F.conv(F.substring(digest, start, 15), 16, 10).cast("bigint")) for start in (1, 16))
-    sets = (
+    sets = unpack_ids(
         entries.groupBy("trader_id")
         .agg(F.struct(F.count("*").alias("size"), *halves).alias("fingerprint"))
         .where(F.col("fingerprint.size") >= min_size)

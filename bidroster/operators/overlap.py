@@ -1,22 +1,27 @@
 """Pairs of traders with many vehicles in common, found exactly and without pairing up all bidders of a vehicle.
 
 This is a prefix filter (Chaudhuri, Ganti and Kaushik, 2006; Bayardo, Ma and Srikant, 2007). Two traders with c vehicles
-in common still have one in common after each has set its c - 1 busiest vehicles aside, and the more vehicles a trader
-has, the greater is the c that a least similarity demands. So candidates come from the quieter vehicles alone, and
-vehicles on which everybody bids make none. Those set aside are looked up for the candidates that can still qualify.
+in common still have one in common after the smaller has set up to c - 1 busy vehicles aside, and the more vehicles it
+has, the greater is the c that a least similarity demands. So vehicles on which everybody bids make no candidates.
+Those set aside are looked up for the candidates that can still qualify.
+
+Each trader is sent its vehicles' other bidders as lists of numbers, and counts them in its own task. The many pairs
+that met once or twice by chance drop out there, and are never shuffled as rows.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bidroster.functions.ids import pack_ids, unpack_ids
 from bidroster.operators.joins import skew_safe_join, spread
 from bidroster.operators.ordering import top_per_group
 from bidroster.storage.scratch import materialize, materialize_measured
 
 _TILE_WIDTH = 512
+# A vehicle is busy if its bidders fill more than this share of a tile. Fewer are cheaper to count than to look up.
+_BUSY_SHARE = 1 / 8
 # Keeps a product such as 0.1 * 30 from being rounded up past the whole number that it stands for.
 _JUST_UNDER_ONE = 1 - 1e-12
-_PAIR = ["a", "b", "size_a", "size_b"]
 
 
 def overlapping_pairs(
@@ -26,27 +31,29 @@ def overlapping_pairs(
 
     `entries` holds distinct pairs of `trader_id` and `vehicle_id`. It is read three times, so pass it materialized.
     `among` names the traders to compare, each with its number of vehicles as `size`; by default all are.
+    The ids of either may be packed; those of the result are not.
     """
     if min_shared < 2:
         raise ValueError("min_shared must be at least 2; with 1 the result is every pair of bidders of every vehicle")
-    sizes = _sizes(entries) if among is None else among
+    entries = pack_ids(entries)
+    sizes = _sizes(entries) if among is None else pack_ids(among)
     traders, most_aside = _numbered_traders(sizes.where(F.col("size") >= min_shared), min_shared, min_jaccard)
     known = skew_safe_join(skew_safe_join(entries, traders, "trader_id"), _numbered_vehicles(entries), "vehicle_id")
-    postings = _with_borders(materialize(known.drop("trader_id", "vehicle_id")), most_aside)
-
-    def suffices(shared: Column) -> Column:
-        return (shared >= min_shared) & (_jaccard(F.least(shared, "size_a")) >= min_jaccard)
+    postings = materialize(known.drop("trader_id", "vehicle_id"))
+    needed = _needed(min_shared, min_jaccard)
+    aside = _set_aside(postings, needed, most_aside)
 
-    candidates = _candidates(postings, min_jaccard).where(suffices(F.col("shared") + F.col("unchecked")))
-    pairs = _with_all_shared(candidates, postings, suffices(F.col("shared"))).where(suffices(F.col("shared")))
+    candidates = _candidates(postings, aside, min_jaccard).where(F.col("shared") + F.col("unchecked") >= needed)
+    pairs = _with_all_shared(materialize(candidates), aside, postings, needed)
     for side in ("a", "b"):
-        names = traders.select(F.col("trader").alias(side), F.col("trader_id").alias(f"id_{side}"))
+        names = traders.select("trader", "trader_id", "size").toDF(side, f"id_{side}", f"size_{side}")
         pairs = skew_safe_join(pairs, names, side)
-    return pairs.select(
+    jaccard = F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))
+    return unpack_ids(pairs.where(jaccard >= min_jaccard), "id_a", "id_b").select(
         F.least("id_a", "id_b").alias("trader_a"),
         F.greatest("id_a", "id_b").alias("trader_b"),
         F.col("shared").alias("shared_vehicles"),
-        _jaccard(F.col("shared")).alias("jaccard"),
+        jaccard.alias("jaccard"),
     )
 
 
@@ -60,86 +67,83 @@ def _sizes(entries: DataFrame) -> DataFrame:
     return entries.groupBy("trader_id").agg(F.count("*").alias("size"))
 
 
-def _jaccard(shared: Column) -> Column:
-    return shared / (F.col("size_a") + F.col("size_b") - shared)
+def _needed(min_shared: int, min_jaccard: float) -> Column:
+    """The fewest vehicles that a trader of some `size` must share with one that is no smaller."""
+    least_share = 2 * min_jaccard / (1 + min_jaccard)
+    return F.greatest(F.lit(min_shared), F.ceil(F.col("size") * least_share * _JUST_UNDER_ONE))
 
 
-def _numbered_traders(sizes: DataFrame, min_shared: int, min_jaccard: float) -> tuple[DataFrame, int]:
-    """The traders, each with a number that keeps the many candidate rows narrow, and the most that any sets aside.
-
-    A trader sets `aside_a` vehicles aside as the smaller of a pair, and `aside_b`, which are no more, as the larger.
-    """
+def _is_busy() -> Column:
+    return F.col("bidders") > _TILE_WIDTH * _BUSY_SHARE
 
-    def aside(least_share: float) -> Column:
-        return F.greatest(F.lit(min_shared), F.ceil(F.col("size") * least_share * _JUST_UNDER_ONE)) - 1
 
-    numbered = sizes.select(
-        "trader_id",
-        "size",
-        F.monotonically_increasing_id().alias("trader"),
-        aside(2 * min_jaccard / (1 + min_jaccard)).alias("aside_a"),
-        aside(min_jaccard).alias("aside_b"),
+def _numbered_traders(sizes: DataFrame, min_shared: int, min_jaccard: float) -> tuple[DataFrame, int]:
+    """The traders, numbered so that larger ones have greater numbers, and the most vehicles that any may set aside."""
+    numbered = sizes.orderBy("size", "trader_id").select(
+        "trader_id", "size", F.monotonically_increasing_id().alias("trader")
     )
-    traders, measured = materialize_measured(numbered, most=F.max("aside_a"))
+    traders, measured = materialize_measured(numbered, most=F.max(_needed(min_shared, min_jaccard)) - 1)
     return traders, measured["most"] or 1
 
 
 def _numbered_vehicles(entries: DataFrame) -> DataFrame:
-    """The vehicles with several bidders, numbered so that busier ones have greater numbers."""
+    """The vehicles with several `bidders`, each with a number."""
     contested = entries.groupBy("vehicle_id").agg(F.count("*").alias("bidders")).where(F.col("bidders") > 1)
-    quietest_first = contested.orderBy("bidders", "vehicle_id")
-    return materialize(quietest_first.withColumn("vehicle", F.monotonically_increasing_id()))
+    return materialize(contested.withColumn("vehicle", F.monotonically_increasing_id()))
 
 
-def _with_borders(postings: DataFrame, most_aside: int) -> DataFrame:
-    """Add `border_a` and `border_b`: the vehicle numbers from which the trader sets aside in either role."""
-    busiest = top_per_group(postings, ["trader"], [F.desc("vehicle")], most_aside, "place")
-    borders = (
-        F.min(F.when(F.col("place") <= F.col(f"aside_{side}"), F.col("vehicle"))).alias(f"border_{side}")
-        for side in ("a", "b")
-    )
-    return materialize(skew_safe_join(postings, busiest.groupBy("trader").agg(*borders), "trader"))
+def _set_aside(postings: DataFrame, needed: Column, most_aside: int) -> DataFrame:
+    """Each `trader` with its busy vehicles, the busiest first, as long as they are fewer than it needs to share."""
+    busiest_first = [F.desc("bidders"), F.desc("vehicle")]
+    busiest = top_per_group(postings.where(_is_busy()), ["trader"], busiest_first, most_aside, "place")
+    return materialize(busiest.where(F.col("place") < needed).select("trader", "vehicle"))
 
 
-def _candidates(postings: DataFrame, min_jaccard: float) -> DataFrame:
-    """Pairs of a trader `a` and a larger one `b`, with the number of `shared` vehicles below both their borders.
+def _candidates(postings: DataFrame, aside: DataFrame, min_jaccard: float) -> DataFrame:
+    """Pairs of a trader `a` of some `size` and a larger one `b`, with the vehicles `shared` among those `a` kept.
 
-    Every other common vehicle is among the `unchecked` ones that the `asker` has set aside, from the lower `border` on.
+    Every other common vehicle is among the `unchecked` ones that `a` has set aside.
     """
-    # A vehicle that still has many bidders is cut into tiles, so that its candidates are made by many tasks.
+    # A vehicle that has many bidders is cut into tiles, so that its lists are short and are made by many tasks.
     tiles = F.ceil(F.col("bidders") / _TILE_WIDTH).cast("int")
+    own_tile, each_tile = F.pmod(F.hash("trader"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
 
-    def kept(side: str, tile: Column) -> DataFrame:
-        own = F.col("trader").alias(side), F.col("size").alias(f"size_{side}"), f"aside_{side}", f"border_{side}"
-        return postings.where(F.col("vehicle") < F.col(f"border_{side}")).select("vehicle", tile.alias("tile"), *own)
+    def tiled(rows: DataFrame, tile: Column) -> DataFrame:
+        return spread(rows.select("vehicle", tile.alias("tile"), "trader", "size"), "vehicle", "tile")
 
-    def of_asker(of_a: str, of_b: str) -> Column:
-        return F.when(F.col("border_a") <= F.col("border_b"), F.col(of_a)).otherwise(F.col(of_b))
+    def is_partner(other: Column) -> Column:
+        return (other["trader"] > F.col("trader")) & (F.col("size") / other["size"] >= min_jaccard)
 
+    busy_kept = postings.where(_is_busy()).join(aside, ["trader", "vehicle"], "left_anti")
+    lists = tiled(postings, own_tile).groupBy("vehicle", "tile")
+    met = (
+        tiled(postings.where(~_is_busy()).unionByName(busy_kept), each_tile)
+        .join(lists.agg(F.collect_list(F.struct("trader", "size")).alias("others")).hint("merge"), ["vehicle", "tile"])
+        .select("trader", "size", F.filter("others", is_partner)["trader"].alias("partners"))
+        .where(F.size("partners") > 0)
+    )
+    # The smaller trader does the counting, so the busier a trader is, the fewer partners it is sent.
     return (
-        spread(kept("a", F.explode(F.sequence(F.lit(0), tiles - 1))), "vehicle", "tile")
-        .join(kept("b", F.pmod(F.hash("trader"), tiles)).hint("merge"), ["vehicle", "tile"])
-        .where((F.col("size_a") < F.col("size_b")) | ((F.col("size_a") == F.col("size_b")) & (F.col("a") < F.col("b"))))
-        .where(F.col("size_a") / F.col("size_b") >= min_jaccard)
-        .groupBy(
-            *_PAIR,
-            of_asker("a", "b").alias("asker"),
-            of_asker("aside_a", "aside_b").alias("unchecked"),
-            of_asker("border_a", "border_b").alias("border"),
-        )
+        spread(met, "trader")
+        .join(aside.groupBy("trader").agg(F.count("*").alias("unchecked")), "trader", "left")
+        .fillna(0, ["unchecked"])
+        .withColumn("b", F.explode("partners"))
+        .groupBy(F.col("trader").alias("a"), "size", "unchecked", "b")
         .agg(F.count("*").alias("shared"))
     )
 
 
-def _with_all_shared(candidates: DataFrame, postings: DataFrame, is_certain: Column) -> DataFrame:
-    """The candidates that are certain or have further vehicles in common, with the full count as `shared`."""
-    aside = postings.where(F.col("vehicle") >= F.col("border_a")).select(F.col("trader").alias("asker"), "vehicle")
-    holdings = postings.select(F.col("trader").alias("asked"), "vehicle", F.lit(True).alias("is_held"))
-    asked = F.when(F.col("asker") == F.col("a"), F.col("b")).otherwise(F.col("a"))
-    questions = skew_safe_join(candidates, aside, "asker").where(F.col("vehicle") >= F.col("border"))
+def _with_all_shared(candidates: DataFrame, aside: DataFrame, postings: DataFrame, needed: Column) -> DataFrame:
+    """The candidates that have the `needed` vehicles in common, with the full count as `shared`."""
+    suffices = F.col("shared") >= needed
+    holdings = postings.where(_is_busy()).select(F.col("trader").alias("b"), "vehicle", F.lit(True).alias("is_held"))
+    questions = skew_safe_join(candidates.where("unchecked > 0"), aside.withColumnRenamed("trader", "a"), "a")
     return (
-        skew_safe_join(questions.withColumn("asked", asked), holdings, ["asked", "vehicle"], "left")
-        .where(F.col("is_held") | is_certain)
-        .groupBy(*_PAIR)
+        skew_safe_join(questions, holdings, ["b", "vehicle"], "left")
+        .where(F.col("is_held") | suffices)
+        .groupBy("a", "size", "b")
         .agg((F.max("shared") + F.count("is_held")).alias("shared"))
+        .unionByName(candidates.where("unchecked = 0").drop("unchecked"))
+        .where(suffices)
+        .drop("size")
     )

@@ -18,6 +18,7 @@ BYTES_PER_BID = {
     "trader_communities": 280,
     "bid_store_compaction": 180,
     "early_bids_stream_join": 190,
+    "co_bidding_pairs": 110,
 }
 
 
