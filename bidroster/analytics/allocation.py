@@ -11,17 +11,19 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from bidroster.functions.ids import pack_ids, unpack_ids
 from bidroster.functions.times import utc_date
-from bidroster.operators.joins import spread
+from bidroster.operators.joins import skew_safe_join, spread
 from bidroster.operators.ordering import number_rows
 from bidroster.operators.ranking import LIST_SIZE
 from bidroster.storage.scratch import Steps, cached, materialize
 from bidroster.validation import require_positive
 
 _POOL = ["invite_day", "category"]
-_ALLOWANCE = ["invite_day", "trader_id"]
-_CANDIDATE = [*_POOL, "lots", "block", "trader_id", "trader_rank", "holds"]
+_ALLOWANCE = ["invite_day", "trader"]
+_CANDIDATE = [*_POOL, "lots", "block", "trader", "trader_rank", "holds"]
 _RANKS_PER_BLOCK = 256
+_LOTS_PER_STRIP = 64
 # Ever more traders are full, so each pass looks this many times further ahead for each free place than the one before.
 _LOOKAHEAD_GROWTH = 2
 _LEAST_LOOKAHEAD = 32
@@ -37,17 +39,34 @@ def allocate_invitations(
     )
     lots = number_rows(dated, _POOL, ["vehicle_id"], "lot")
     pools = lots.groupBy(*_POOL).agg(F.count("*").alias("lots"))
-    blocked = ranking.select("category", "trader_id", "trader_rank", _block("trader_rank").alias("block"))
-    granted = _match(pools, materialize(blocked), places, daily_limit)
+    # The passes move numbers around instead of the traders' ids.
+    ranking = materialize(ranking.select("category", "trader_id", "trader_rank"))
+    names = materialize(ranking.select("trader_id").distinct().withColumn("trader", F.monotonically_increasing_id()))
+    blocked = ranking.join(names, "trader_id").drop("trader_id").withColumn("block", _block("trader_rank"))
+    granted = _with_sum_of_better(_match(pools, materialize(blocked), places, daily_limit), "accepted")
+    return _dealt(skew_safe_join(granted, pack_ids(names), "trader"), lots)
 
-    # Places are dealt to the pool's auctions in turn. No trader holds more than there are auctions, so none repeats.
+
+def _dealt(granted: DataFrame, lots: DataFrame) -> DataFrame:
+    """Deal the places to each pool's auctions in turn. No trader holds more than there are auctions, so none repeats.
+
+    A trader's places are in consecutive lots, so it fetches them a strip at a time and no invitation is shuffled.
+    """
+
+    def strip(lot: Column) -> Column:
+        return F.floor((lot - 1) / _LOTS_PER_STRIP)
+
+    in_order = F.sort_array(F.collect_list(F.struct("lot", "vehicle_id")))["vehicle_id"]
+    strips = lots.groupBy(*_POOL, strip(F.col("lot")).alias("strip")).agg(in_order.alias("vehicles"))
     positions = F.sequence("before", F.col("before") + F.col("accepted") - 1)
+    reached = F.array_distinct(F.transform(positions, lambda position: strip(position % F.col("lots") + 1)))
+    vehicle = F.get("vehicles", ((F.col("lot") - 1) % _LOTS_PER_STRIP).cast("int")).alias("vehicle_id")
     return (
-        _with_sum_of_better(granted, "accepted")
+        unpack_ids(granted.withColumn("strip", F.explode(reached)).join(strips, [*_POOL, "strip"]))
         .withColumn("position", F.explode(positions))
         .withColumn("lot", F.col("position") % F.col("lots") + 1)
-        .join(lots, [*_POOL, "lot"])
-        .select("vehicle_id", "trader_id", "category", "invite_day", "trader_rank")
+        .where(strip(F.col("lot")) == F.col("strip"))
+        .select(vehicle, "trader_id", "category", "invite_day", "trader_rank")
     )
 
 

@@ -63,18 +63,18 @@ def valid_bids(raw: DataFrame, *extra: Column, strict: bool = False, packed: boo
     return pack_ids(bids) if packed else bids
 
 
-def distinct_bids(raw: DataFrame, strict: bool = False) -> DataFrame:
+def distinct_bids(raw: DataFrame, strict: bool = False, packed: bool = False) -> DataFrame:
     """One row per bid, with its `bid_value`.
 
     The shuffle is on the whole bid, so a busy trader or vehicle spreads over all tasks, and copies are combined
     before they leave the task that read them.
     """
-    return valid_bids(raw, strict=strict).distinct().withColumn("bid_value", F.lit(BID_VALUE))
+    return valid_bids(raw, strict=strict, packed=packed).distinct().withColumn("bid_value", F.lit(BID_VALUE))
 
 
-def bid_values(raw: DataFrame, strict: bool = False) -> DataFrame:
+def bid_values(raw: DataFrame, strict: bool = False, packed: bool = False) -> DataFrame:
     """One (`trader_id`, `bid_value`) row per bid: a trader with five bids has five equal rows."""
-    return distinct_bids(raw, strict).select("trader_id", "bid_value")
+    return distinct_bids(raw, strict, packed).select("trader_id", "bid_value")
 
 
 def first_deliveries(raw: DataFrame, packed: bool = False) -> DataFrame:

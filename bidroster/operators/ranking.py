@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bidroster.functions.ids import pack_ids, unpack_ids
 from bidroster.functions.texts import format_list
 from bidroster.operators.bids import bid_values
 from bidroster.operators.joins import skew_safe_join
@@ -47,9 +48,12 @@ def leaders(
     return top_per_group(scores, within, best_first(*by), list_size, "trader_rank")
 
 
-def category_values(raw_bids: DataFrame, raw_traders: DataFrame, strict: bool = False) -> DataFrame:
-    """`trader_id`, `category` and `category_value` of every known trader that has a bid."""
-    return in_categories(trader_values(bid_values(raw_bids, strict)), specialisations(raw_traders))
+def category_values(
+    raw_bids: DataFrame, raw_traders: DataFrame, strict: bool = False, packed: bool = False
+) -> DataFrame:
+    """`trader_id`, if asked `packed`, `category` and `category_value` of every known trader that has a bid."""
+    values, specialised = trader_values(bid_values(raw_bids, strict, packed)), specialisations(raw_traders)
+    return in_categories(values, pack_ids(specialised) if packed else specialised)
 
 
 def top_traders(
@@ -61,7 +65,7 @@ def top_traders(
 
 def full_ranking(raw_bids: DataFrame, raw_traders: DataFrame) -> DataFrame:
     """Like `top_traders`, down to the last trader of each category."""
-    values = category_values(raw_bids, raw_traders)
+    values = unpack_ids(category_values(raw_bids, raw_traders, packed=True))
     ranked = number_rows(values, ["category"], best_first("category_value"), "trader_rank")
     return ranked.withColumn("trader_rank", F.col("trader_rank").cast("int"))
 

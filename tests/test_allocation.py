@@ -40,3 +40,8 @@ def test_allocation_keeps_the_laws_when_places_are_scarce_and_pools_span_blocks(
     monkeypatch.setattr(allocation, "_RANKS_PER_BLOCK", 3)
     monkeypatch.setattr(allocation, "_LEAST_LOOKAHEAD", 1)
     assert_lawful(invitation_allocation(spark, awkward_dir, places=3, daily_limit=2), awkward_dir, 3, 2)
+
+
+def test_allocation_keeps_the_laws_when_a_traders_places_span_strips(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(allocation, "_LOTS_PER_STRIP", 2)
+    assert_lawful(invitation_allocation(spark, awkward_dir), awkward_dir)

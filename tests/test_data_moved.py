@@ -19,6 +19,7 @@ BYTES_PER_BID = {
     "bid_store_compaction": 180,
     "early_bids_stream_join": 190,
     "co_bidding_pairs": 110,
+    "invitation_allocation": 110,
 }
 
 
