@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidroster.functions.aggregates import sum_if
-from bidroster.functions.times import HOUR, MINUTE, period
-from bidroster.operators.joins import skew_safe_join
+from bidroster.functions.times import DAY, MINUTE, period
+from bidroster.operators.joins import skew_safe_join, spread
 
 BURST_SIZE = 10
 
@@ -43,17 +43,19 @@ def pace(bids: DataFrame, span: int = MINUTE, burst_size: int = BURST_SIZE) -> D
     """Per trader, its greatest load, when it first reached it, and how many of its bids had a load of `burst_size`.
 
     A bid's load is the number of its trader's bids in the `span` seconds that end with its own. Loads are summed a
-    block of time at a time, each block with a copy of the last seconds of the block before.
+    block of time at a time, each block with a copy of the last seconds of the block before. One shuffle serves both
+    the count per second and that sum, whose window has at most a row per second.
     """
-    block_length = max(HOUR, span)
+    block_length = max(DAY, span)
     own_block = period("bid_time", block_length)
     blocks_reached = F.sequence(own_block, period(F.col("bid_time") + (span - 1), block_length))
     trailing = Window.partitionBy("trader_id", "block").orderBy("bid_time").rangeBetween(1 - span, 0)
     earliest_peak = F.min(F.struct((-F.col("load")).alias("by_load"), "bid_time"))
+    in_blocks = bids.select("trader_id", "bid_time", F.explode(blocks_reached).alias("block"))
     return (
-        bids.groupBy("trader_id", "bid_time")
+        spread(in_blocks, "trader_id", "block")
+        .groupBy("trader_id", "block", "bid_time")
         .count()
-        .withColumn("block", F.explode(blocks_reached))
         .withColumn("load", F.sum("count").over(trailing))
         .where(F.col("block") == own_block)
         .groupBy("trader_id")

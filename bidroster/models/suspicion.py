@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bidroster.analytics.behaviour import pace
 from bidroster.analytics.networks import closest_links
+from bidroster.functions.ids import pack_ids, unpack_ids
 from bidroster.functions.times import DAY, HOUR, MINUTE
 from bidroster.operators.joins import skew_safe_join
 from bidroster.storage.scratch import materialize, materialize_measured
@@ -35,12 +36,13 @@ def score_bidders(bids: DataFrame, auctions: DataFrame, night_ends: int = 5 * HO
 
     `suspicion_score` is the length of the vector of these three, and `main_signal` names the largest.
     """
+    bids, auctions = pack_ids(bids), pack_ids(auctions)
     entries = materialize(bids.groupBy("trader_id", "vehicle_id").agg(F.min("bid_time").alias("entered")))
     traders, usual = materialize_measured(
         pace(bids)
         .drop("peak_time")
         .join(_timing(entries, auctions, night_ends), "trader_id")
-        .join(closest_links(entries.drop("entered")), "trader_id", "left")
+        .join(pack_ids(closest_links(entries.drop("entered"))), "trader_id", "left")
         .fillna(0),
         **{odd: F.avg(F.col(odd) / F.col(total)) for odd, total in _OCCASIONS.items()},
     )
@@ -48,7 +50,7 @@ def score_bidders(bids: DataFrame, auctions: DataFrame, night_ends: int = 5 * HO
 
     # Two unrelated traders with n vehicles each out of all v have about n * n / v of their 2 * n in common.
     either_bid_on = F.try_divide("shared_vehicles", "closest_overlap")
-    all_vehicles = max(entries.agg(F.approx_count_distinct("vehicle_id")).first()[0], 1)
+    all_vehicles = max(unpack_ids(entries).agg(F.approx_count_distinct("vehicle_id")).first()[0], 1)
     scores = {
         "pace": excess["burst_bids"],
         "timing": F.greatest(excess["instant_entries"], excess["premature_entries"], excess["night_entries"]),
@@ -56,7 +58,8 @@ def score_bidders(bids: DataFrame, auctions: DataFrame, night_ends: int = 5 * HO
     }
     named = (F.struct(F.col(f"{signal}_score").alias("score"), F.lit(signal).alias("signal")) for signal in scores)
     return (
-        traders.withColumns({f"{signal}_score": score for signal, score in scores.items()})
+        unpack_ids(traders)
+        .withColumns({f"{signal}_score": score for signal, score in scores.items()})
         .withColumn("suspicion_score", F.sqrt(sum(F.pow(f"{signal}_score", 2) for signal in scores)))
         .withColumn("main_signal", F.when(F.col("suspicion_score") > 0, F.greatest(*named)["signal"]))
     )

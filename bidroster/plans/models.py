@@ -63,4 +63,4 @@ def trader_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 def suspicious_bidder_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each bidder's pace, timing and company are."""
     tables = Tables(spark, data_dir)
-    return score_bidders(distinct_bids(tables.bids), auctions(tables.messages))
+    return score_bidders(distinct_bids(tables.bids, packed=True), auctions(tables.messages))

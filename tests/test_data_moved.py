@@ -20,6 +20,7 @@ BYTES_PER_BID = {
     "early_bids_stream_join": 190,
     "co_bidding_pairs": 110,
     "invitation_allocation": 110,
+    "suspicious_bidder_scores": 220,
 }
 
 
