@@ -1,13 +1,13 @@
 """Who bids with, and against, whom. `bids` are valid bids and may repeat."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidroster.functions.ids import pack_ids, unpack_ids
 from bidroster.operators.bids import BID_KEY, participations
 from bidroster.operators.graph import both_ways, connected_components, page_rank
-from bidroster.operators.joins import skew_safe_join
-from bidroster.operators.ordering import with_previous
+from bidroster.operators.joins import skew_safe_join, spread
+from bidroster.operators.ordering import may_be_crowded, with_previous
 from bidroster.operators.overlap import overlapping_pairs, similar_pairs
 from bidroster.storage.scratch import materialize
 
@@ -88,21 +88,32 @@ def _twins(entries: DataFrame, min_size: int) -> DataFrame:
     return skew_safe_join(sets, groups, "fingerprint").select("trader_id", "fingerprint.size", "node", "accounts")
 
 
-def outbid_edges(bids: DataFrame) -> DataFrame:
-    """How often (`weight`) the next bid on a vehicle after one by `source` came from another trader, `target`."""
-    ordered = with_previous(
-        bids.select(*BID_KEY).distinct(), ["vehicle_id"], ["bid_time", "trader_id"], "trader_id", "source"
-    )
-    return (
-        ordered.where(F.col("source") != F.col("trader_id"))
-        .groupBy("source", F.col("trader_id").alias("target"))
+def outbid_edges(bids: DataFrame, packed: bool = False) -> DataFrame:
+    """How often (`weight`) the next bid on a vehicle after one by `source` came from another trader, `target`.
+
+    A repeat follows its original and makes no edge, so the bids on an ordinary vehicle need only one shuffle. Those on
+    a crowded one are combined and then ordered by many tasks. With `packed`, both ends are packed ids.
+    """
+    bids, order = bids.select(*BID_KEY), ["bid_time", "trader_id"]
+    is_crowded = may_be_crowded(bids, ["vehicle_id"])
+    crowded = with_previous(bids.where(is_crowded).distinct(), ["vehicle_id"], order, "trader_id", "source")
+    by_vehicle = spread(pack_ids(bids.where(~is_crowded)), "vehicle_id").withColumn("target", F.col("trader_id"))
+    previous = F.lag("target").over(Window.partitionBy("vehicle_id").orderBy(*order))
+    edges = (
+        unpack_ids(by_vehicle, "trader_id")
+        .select(previous.alias("source"), "target")
+        .union(pack_ids(crowded.select("source", "trader_id"), "source", "trader_id"))
+        .where(F.col("source") != F.col("target"))
+        .groupBy("source", "target")
         .agg(F.count("*").alias("weight"))
     )
+    return edges if packed else unpack_ids(edges, "source", "target")
 
 
 def influence(bids: DataFrame, iterations: int = 20) -> DataFrame:
     """Each bidder's PageRank among those who outbid each other: beating strong bidders counts, not volume."""
-    edges = materialize(outbid_edges(bids))
-    scores = page_rank(bids.select(F.col("trader_id").alias("node")).distinct(), edges, iterations)
+    edges = materialize(outbid_edges(bids, packed=True))
+    scores = page_rank(pack_ids(bids.select("trader_id")).toDF("node").distinct(), edges, iterations)
     wins = edges.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("outbid_count"))
-    return scores.join(wins, "node", "left").fillna(0, ["outbid_count"]).toDF("trader_id", "influence", "outbid_count")
+    scored = scores.join(wins, "node", "left").fillna(0, ["outbid_count"])
+    return unpack_ids(scored.toDF("trader_id", "influence", "outbid_count"))

@@ -14,9 +14,9 @@ _UUID_BYTES = 16
 _VERBATIM = bytes(_UUID_BYTES + 1)
 
 
-def pack_ids(rows: DataFrame) -> DataFrame:
-    """Turn the id columns that hold text into bytes, 16 for a lower-case UUID. Those of other types stay."""
-    return rows.withColumns({name: _packed(F.col(name)) for name in _id_columns(rows, "string")})
+def pack_ids(rows: DataFrame, *names: str) -> DataFrame:
+    """Turn the id columns, or those of these names, from text into bytes: 16 for a lower-case UUID. Others stay."""
+    return rows.withColumns({name: _packed(F.col(name)) for name in _id_columns(rows, "string", *names)})
 
 
 def unpack_ids(rows: DataFrame, *names: str) -> DataFrame:

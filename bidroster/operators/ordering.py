@@ -9,6 +9,8 @@ from bidroster.storage.scratch import materialize
 from bidroster.validation import require_integer
 
 _SLICE = "_slice"
+_BUCKETS = 4096
+_MOST_ROWS_PER_BUCKET = 1_000_000
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], n: int, name: str) -> DataFrame:
@@ -71,6 +73,16 @@ def with_previous(rows: DataFrame, group: Sequence[str], order: Sequence[str], v
     )
 
 
+def may_be_crowded(rows: DataFrame, group: Sequence[str]) -> Column:
+    """A condition that holds for every group that is too large for one task, and for those that share its bucket.
+
+    Rows are counted in a fixed number of buckets, which bounds both the shuffle and the list that the condition holds.
+    """
+    bucket = F.pmod(F.xxhash64(*group), F.lit(_BUCKETS))
+    crowded = rows.groupBy(bucket.alias("bucket")).count().where(F.col("count") > _MOST_ROWS_PER_BUCKET)
+    return bucket.isin([row["bucket"] for row in crowded.collect()])
+
+
 def _ordered_slices(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Cut the rows into consecutive ranges of about equal size, and store them so that every reader sees one cut."""
     return materialize(rows.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id()))

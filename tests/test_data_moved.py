@@ -21,6 +21,7 @@ BYTES_PER_BID = {
     "co_bidding_pairs": 110,
     "invitation_allocation": 110,
     "suspicious_bidder_scores": 220,
+    "trader_influence": 210,
 }
 
 

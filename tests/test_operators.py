@@ -1,17 +1,19 @@
 """The operators that split large groups over many tasks agree with plain Python on the whole group."""
 
 import random
+from collections import Counter
 from itertools import combinations, groupby, pairwise
 
 import numpy as np
 import pytest
 
+from bidroster.analytics.networks import outbid_edges
 from bidroster.functions.ids import pack_ids, unpack_ids
 from bidroster.functions.times import DAY
 from bidroster.operators import graph, overlap
 from bidroster.operators.ordering import number_rows, with_previous
 from bidroster.operators.snapshots import run_second, with_run_in_force
-from tests.support import T0, frame, messages, rows, snapshots
+from tests.support import T0, frame, messages, rows, snapshots, trader, vehicle
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -107,3 +109,13 @@ def test_any_text_survives_packing_and_stays_apart_from_the_others(spark):
     packed = [value for _, value in rows(pack_ids(pack_ids(ids)))]
     assert len(packed[0]) == 16 and len(set(packed)) == len(texts)
     assert rows(unpack_ids(pack_ids(ids))) == list(enumerate(texts))
+
+
+def test_outbidding_is_counted_alike_on_crowded_and_ordinary_vehicles(spark, monkeypatch):
+    monkeypatch.setattr("bidroster.operators.ordering._MOST_ROWS_PER_BUCKET", 50)
+    # Ids made up for the test. Packed, the last would sort before the others.
+    chance, bidders = random.Random(4), [trader(1), trader(2), trader(3), "Z" * 36]
+    bids = [(vehicle(max(number % 40, 20)), chance.randrange(9), chance.choice(bidders)) for number in range(400)]
+    expected = Counter((a[2], b[2]) for a, b in pairwise(sorted(set(bids))) if a[0] == b[0] and a[2] != b[2])
+    edges = outbid_edges(frame(spark, bids, "vehicle_id string, bid_time bigint, trader_id string"))
+    assert rows(edges) == sorted((*ends, weight) for ends, weight in expected.items())
