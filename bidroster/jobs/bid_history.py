@@ -12,14 +12,15 @@ from bidroster.storage.bid_store import BidStore
 from bidroster.validation import require_text
 
 
-def read_delivery(spark: SparkSession, bids_path: str, delivered: int) -> DataFrame:
+def read_delivery(spark: SparkSession, bids_path: str, delivered: int, packed: bool = False) -> DataFrame:
     """The distinct valid bids of a file that arrived at the epoch second `delivered`, ready for a `BidStore`."""
-    return distinct_bids(read_bid_file(spark, bids_path)).withColumn("first_delivered", F.lit(delivered).cast("bigint"))
+    bids = distinct_bids(read_bid_file(spark, bids_path), packed=packed)
+    return bids.withColumn("first_delivered", F.lit(delivered).cast("bigint"))
 
 
 def merge_bid_file(spark: SparkSession, store: BidStore, bids_path: str, delivered: int) -> DataFrame:
     """Insert a file's unseen bids into the store and return them. Merging a file again adds nothing."""
-    return store.merge(read_delivery(spark, bids_path, delivered))
+    return store.merge(read_delivery(spark, bids_path, delivered, packed=True))
 
 
 class IncrementalRanking:

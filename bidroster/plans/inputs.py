@@ -98,7 +98,7 @@ def bid_history_merge(spark: SparkSession, data_dir: str, delivered: int = NEWES
     """The stored bid history after the newest file has been merged into it, and then once more to no effect."""
     tables = Tables(spark, data_dir)
     store = BidStore(scratch_folder(spark, "bids"))
-    store.merge(first_deliveries(tables.bids))
+    store.merge(first_deliveries(tables.bids, packed=True))
     bids_path = as_text_files(tables.bid_lines)
     merge_bid_file(spark, store, bids_path, delivered)
     merge_bid_file(spark, store, bids_path, delivered)

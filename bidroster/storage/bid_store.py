@@ -1,11 +1,16 @@
 """The stored table of clean bids."""
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from bidroster.functions.ids import pack_ids
+from bidroster.functions.ids import pack_ids, unpack_ids
 from bidroster.operators.bids import BID_KEY
 from bidroster.storage.scratch import cached
-from bidroster.storage.weekly_log import WeeklyLog, weeks_of
+from bidroster.storage.weekly_log import WeeklyLog, in_weeks, rows_per_week
+
+_MOST_BROADCAST_HASHES = 1_000_000
 
 
 class BidStore(WeeklyLog):
@@ -32,8 +37,20 @@ class BidStore(WeeklyLog):
             self.append(bids, batch_id)
         else:
             with cached(bids):
-                known = pack_ids(self.read(spark, weeks_of(bids, "bid_time"), up_to=batch_id - 1))
-                # An anti-join alone would shuffle those weeks even for a delivery that is small enough to broadcast.
-                repeats = known.join(bids, BID_KEY, "left_semi")
-                self.append(bids.join(repeats, BID_KEY, "left_anti"), batch_id)
+                self.append(bids.join(self._possible_repeats(bids, batch_id - 1), BID_KEY, "left_anti"), batch_id)
         return self.read_batches(spark, [batch_id])
+
+    def _possible_repeats(self, bids: DataFrame, up_to: int) -> DataFrame:
+        """Stored bids, with packed ids, among which are all that `bids` repeats.
+
+        A few late bids would have whole weeks shuffled. So the weeks with the fewest new bids, as many as a broadcast
+        has room for, are sifted by the hashes of those bids as they are read. The other weeks are returned whole.
+        """
+        spark, counts = bids.sparkSession, rows_per_week(bids, "bid_time")
+        weeks = sorted(self.weeks(spark, up_to) & counts.keys(), key=counts.get)
+        n_quiet = sum(total <= _MOST_BROADCAST_HASHES for total in accumulate(map(counts.get, weeks)))
+        quiet, busy = weeks[:n_quiet], weeks[n_quiet:]
+        hashed = F.xxhash64(F.col("bid_time").cast("bigint"), "trader_id", "vehicle_id")
+        hashes = unpack_ids(bids.where(in_weeks("bid_time", quiet))).select(hashed.alias("hash"))
+        sifted = self.read(spark, quiet, up_to).join(F.broadcast(hashes), hashed == F.col("hash"), "left_semi")
+        return pack_ids(sifted.union(self.read(spark, busy, up_to)))

@@ -30,6 +30,16 @@ def weeks_of(rows: DataFrame, time: str, before: int = 0, after: int = 0) -> set
     return set(weeks.agg(F.collect_set("week")).first()[0])
 
 
+def rows_per_week(rows: DataFrame, time: str) -> dict[int, int]:
+    """The number of rows in each week that their `time` falls in."""
+    return dict(rows.groupBy(_week(F.expr(time))).count().collect())
+
+
+def in_weeks(time: str, weeks: Collection[int]) -> Column:
+    """Whether `time` falls in one of the weeks."""
+    return _week(F.expr(time)).isin(list(weeks))
+
+
 def weeks_between(first: int, last: int) -> set[int]:
     """The weeks that a span of epoch seconds touches."""
     first, last = (min(max(second, _EARLIEST), _LATEST) // WEEK for second in (first, last))
@@ -67,6 +77,10 @@ class WeeklyLog:
         wanted = (pieces for week, pieces in self._manifest(spark, up_to).items() if weeks is None or week in weeks)
         return self._read_pieces(spark, (piece for pieces in wanted for piece in pieces))
 
+    def weeks(self, spark: SparkSession, up_to: int | None = None) -> set[int]:
+        """The weeks that hold rows, if asked only of the batches up to a number."""
+        return set(self._manifest(spark, up_to))
+
     def read_batches(self, spark: SparkSession, batch_ids: Collection[int]) -> DataFrame:
         """The rows that these batches added."""
         return self.batches.read(spark, batch_ids).drop("week")

@@ -22,6 +22,7 @@ BYTES_PER_BID = {
     "invitation_allocation": 110,
     "suspicious_bidder_scores": 220,
     "trader_influence": 210,
+    "bid_history_merge": 100,
 }
 
 

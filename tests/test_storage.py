@@ -182,3 +182,12 @@ def test_a_scratch_history_leaves_the_catalog_after_a_failure(spark):
     with pytest.raises(EmptyHistoryError), scratch_history(spark) as history:
         history.require_snapshot(spark)
     assert not spark.catalog.databaseExists(history.database)
+
+
+@pytest.mark.parametrize("room", [0, 2, 5], ids=["no week sifted", "one week sifted", "both weeks sifted"])
+def test_a_merge_finds_repeats_in_sifted_and_in_whole_weeks(spark, tmp_path, monkeypatch, room):
+    monkeypatch.setattr("bidroster.storage.bid_store._MOST_BROADCAST_HASHES", room)
+    store, stored = BidStore(str(tmp_path)), [(T0, 1, 1), (T0 + WEEK, 1, 1), (T0 + WEEK, 2, 1)]
+    store.merge(delivery(spark, [*stored, (T0, 9, 1)]))
+    added = store.merge(delivery(spark, [*stored, (T0, 2, 1), (T0 + WEEK, 3, 1)], delivered=T0 + 5))
+    assert rows(added) == [(T0, trader(2), vehicle(1), T0 + 5), (T0 + WEEK, trader(3), vehicle(1), T0 + 5)]
