@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidroster.analytics.invitations import RESPONSE_TIME, bids_of_listed, responses
+from bidroster.functions.ids import pack_ids, unpack_ids
 from bidroster.functions.times import WEEK, period
 from bidroster.models.regression import vehicle_features, with_probability
 from bidroster.operators.advice import invitations
@@ -25,17 +26,20 @@ def predict_responses(auctions: DataFrame, snapshots: DataFrame, bids: DataFrame
     invitation sees its own outcome.
     """
     auctions = materialize(auctions)
-    answers = responses(bids_of_listed(bids, snapshots), auctions.select("vehicle_id", "opened_second"))
+    openings = pack_ids(auctions.select("vehicle_id", "opened_second"))
+    answers = unpack_ids(responses(pack_ids(bids_of_listed(bids, snapshots)), openings))
+    # An auction meets its answers, which come from listed traders alone, before it is expanded to its invitations.
+    respondents = answers.groupBy("vehicle_id").agg(F.collect_list("trader_id").alias("respondents"))
+    # In this order neighbouring auctions invite the same traders, whose ids then compress well.
+    answered = auctions.join(respondents, "vehicle_id", "left").sortWithinPartitions("category", "brand", "sent_at")
     # Weeks count back from the last opening that is learned from. All that is predicted lies in week 0.
     week = F.least(period(F.col("opened_second") - (cut - RESPONSE_TIME), WEEK), F.lit(0))
     features = vehicle_features() | {"log_rank": F.log("list_rank")}
     invited = materialize(
-        invitations(auctions, snapshots)
-        .join(answers.drop("opened_second"), ["vehicle_id", "trader_id"], "left")
-        .select(
+        invitations(materialize(answered), snapshots).select(
             *("vehicle_id", "trader_id", "list_rank", "category", "brand", "opened_second"),
             week.alias("week"),
-            F.isnotnull("delay").alias("accepted"),
+            F.coalesce(F.array_contains("respondents", F.col("trader_id")), F.lit(False)).alias("accepted"),
             *(feature.alias(name) for name, feature in features.items()),
         )
     )
@@ -69,9 +73,21 @@ def _with_record(invited: DataFrame) -> DataFrame:
         answered, asked = (F.coalesce(F.col(name)[field], F.lit(0)) for field in ("answered", "asked"))
         return (answered + _PRIOR_INVITATIONS * prior) / (asked + _PRIOR_INVITATIONS)
 
-    invited = with_tallies(invited, ["trader_id"], overall_tally=Window.unboundedPreceding, recent_tally=-1)
-    invited = with_tallies(invited, ["trader_id", "category"], category_tally=Window.unboundedPreceding)
-    invited = with_tallies(invited, ["trader_id", "brand"], brand_tally=Window.unboundedPreceding)
+    records = tallies.drop(*_COUNTS)
+    records = with_tallies(records, ["trader_id"], overall_tally=Window.unboundedPreceding, recent_tally=-1)
+    records = with_tallies(records, ["trader_id", "category"], category_tally=Window.unboundedPreceding)
+    records = with_tallies(records, ["trader_id", "brand"], brand_tally=Window.unboundedPreceding)
     overall = rate("overall_tally", F.lit(_BASE_RATE))
     rates = [overall, *(rate(f"{level}_tally", overall) for level in ("recent", "category", "brand"))]
-    return invited.withColumns({name: F.log(p / (1 - p)) for name, p in zip(_RECORD_FEATURES, rates, strict=True)})
+    odds = F.struct(*(F.log(p / (1 - p)).alias(name) for name, p in zip(_RECORD_FEATURES, rates, strict=True)))
+
+    # The key leaves the trader out, so an auction's invitations stay together and compress well. As a struct, it also
+    # matches where the brand is null. Each map holds no more than the traders on one category's lists.
+    kind = F.struct("category", "brand", "week")
+    by_trader = F.map_from_entries(F.collect_list(F.struct("trader_id", odds)))
+    of_kinds = records.groupBy(kind.alias("kind")).agg(by_trader.alias("records"))
+    return (
+        skew_safe_join(invited.withColumn("kind", kind), of_kinds, "kind")
+        .withColumn("record", F.col("records")[F.col("trader_id")])
+        .select(*invited.columns, "record.*")
+    )

@@ -23,6 +23,7 @@ BYTES_PER_BID = {
     "suspicious_bidder_scores": 220,
     "trader_influence": 210,
     "bid_history_merge": 100,
+    "invitation_response_model": 250,
 }
 
 
