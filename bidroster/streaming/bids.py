@@ -69,5 +69,5 @@ class LiveRankingJob(StreamingJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         ranking = IncrementalRanking(f"{self.path}/state")
-        ranking.add(first_deliveries(batch), batch_id)
+        ranking.add(first_deliveries(batch, packed=True), batch_id)
         self.rankings.write(ranking.top_traders(self.traders, self.list_size, batch_id), batch_id)

@@ -24,6 +24,7 @@ BYTES_PER_BID = {
     "trader_influence": 210,
     "bid_history_merge": 100,
     "invitation_response_model": 250,
+    "top_traders_stream": 140,
 }
 
 
