@@ -46,7 +46,7 @@ class BidIngestJob(StreamingJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.set_aside.write(batch.where(F.isnotnull("reason")), batch_id)
-        self.clean.merge(first_deliveries(batch.where(F.isnull("reason"))), batch_id)
+        self.clean.merge(first_deliveries(batch.where(F.isnull("reason")), packed=True), batch_id)
 
 
 @dataclass(frozen=True, kw_only=True)

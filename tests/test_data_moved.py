@@ -25,6 +25,7 @@ BYTES_PER_BID = {
     "bid_history_merge": 100,
     "invitation_response_model": 250,
     "top_traders_stream": 140,
+    "bids_ingest_stream": 95,
 }
 
 
