@@ -50,8 +50,8 @@ def top_traders_incremental(spark: SparkSession, data_dir: str, list_size: int =
     """The ranking from stored state and the two new files. The delivery is applied twice and counts once."""
     tables = Tables(spark, data_dir)
     state = IncrementalRanking(scratch_folder(spark, "ranking"))
-    state.add(first_deliveries(tables.bids), delivery=0)
-    newest = read_delivery(spark, as_text_files(tables.bid_lines), NEWEST_FILE_DELIVERED)
+    state.add(first_deliveries(tables.bids, packed=True), delivery=0)
+    newest = read_delivery(spark, as_text_files(tables.bid_lines), NEWEST_FILE_DELIVERED, packed=True)
     state.add(newest, delivery=1)
     state.add(newest, delivery=1)
     return state.top_traders(read_trader_file(spark, as_text_files(tables.trader_lines)), list_size)

@@ -26,6 +26,7 @@ BYTES_PER_BID = {
     "invitation_response_model": 250,
     "top_traders_stream": 140,
     "bids_ingest_stream": 95,
+    "top_traders_incremental": 120,
 }
 
 
