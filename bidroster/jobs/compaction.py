@@ -1,6 +1,11 @@
 """A bid history that takes each delivery as a piece of its own, and folds the many pieces into weeks later."""
 
+import json
+from collections import Counter
 from collections.abc import Collection
+from datetime import date
+from itertools import accumulate
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +21,14 @@ _SCHEMA = "bid_time long, trader_id string, vehicle_id string, week_start date,
 _DELIVERY, _WEEK = "delivery", "week"
 # In this order equal ids are neighbours, and compress well in a piece and in the shuffle that reads it.
 _ORDER = ["vehicle_id", "trader_id", "bid_time"]
+# A week's rows are counted in this many buckets of vehicles. Timestamps of ten characters span fewer than 18,200 weeks,
+# so the number of counts is bounded however many bids there are.
+_BUCKETS_PER_WEEK = 128
+# Between these sizes a compaction has as many tasks as the session has shuffle partitions.
+_FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 50_000, 2_000_000
+
+# The number of rows in each bucket of each week.
+Sizes = Counter[tuple[date, int]]
 
 
 class DeliveryStore(PieceStore):
@@ -51,12 +64,12 @@ class DeliveryStore(PieceStore):
         if not deliveries:
             return {}
         delivered, monday = self._read(deliveries.values()), F.col("week_start").cast("string")
-        # Timestamps of ten characters span fewer than 18,200 weeks, which bounds this list.
-        weeks = {f"{_WEEK}={day}" for day in delivered.agg(F.collect_set(monday)).first()[0]}
+        sizes = _sizes(delivered)
+        weeks = {f"{_WEEK}={day}" for day, _ in sizes}
         compacted = self._read([pieces[week] for week in weeks & pieces.keys()])
         # One shuffle brings a bid's repeats together and cuts each week into as many files as its size calls for.
-        by_week = pack_ids(delivered.union(compacted)).repartitionByRange("week_start", *_ORDER)
-        return dict.fromkeys(deliveries) | self._write(_folded(by_week), _WEEK, monday)
+        by_week = _in_even_tasks(delivered.union(compacted), sizes + _sizes(compacted))
+        return dict.fromkeys(deliveries) | self._write(_folded(by_week, "task").drop("task"), _WEEK, monday)
 
     def _read(self, paths: Collection[str]) -> DataFrame:
         return self.spark.read.schema(_SCHEMA).parquet(*paths) if paths else no_rows(self.spark, _SCHEMA)
@@ -73,7 +86,42 @@ def _deliveries(pieces: dict[str, str | None]) -> dict[str, str]:
     return {name: path for name, path in pieces.items() if path and name.startswith(_DELIVERY)}
 
 
-def _folded(rows: DataFrame) -> DataFrame:
-    """The shuffle is on the whole bid, so a busy week or trader spreads over all tasks."""
-    bids = rows.groupBy(*BID_KEY, "week_start")
+def _bucket() -> Column:
+    return F.pmod(F.hash("vehicle_id"), F.lit(_BUCKETS_PER_WEEK))
+
+
+def _sizes(rows: DataFrame) -> Sizes:
+    counts = rows.groupBy("week_start", _bucket()).count().collect()
+    return Counter({(day, bucket): size for day, bucket, size in counts})
+
+
+def _in_even_tasks(rows: DataFrame, sizes: Sizes) -> DataFrame:
+    """Shuffle the rows, with packed ids, by `task`: the buckets are lined up week by week and cut into equal parts.
+
+    A row's place within its bucket follows from the whole bid. So repeats meet, an ordinary vehicle's bids stay
+    together and a busy one's spread over many tasks. `repartitionByRange` would read all rows once more to do that.
+    """
+    spark, total, in_line = rows.sparkSession, sizes.total(), sorted(sizes.items())
+    share = ceil(total / int(spark.conf.get("spark.sql.shuffle.partitions")))
+    rows_per_task = min(max(share, _FEWEST_ROWS_PER_TASK), _MOST_ROWS_PER_TASK)
+    spans = [
+        {"week_start": str(day), "bucket": bucket, "start": end - size, "size": size}
+        for ((day, bucket), size), end in zip(in_line, accumulate(size for _, size in in_line), strict=True)
+    ]
+    # Unlike `createDataFrame`, a literal starts no Python workers on the executors.
+    schema = "array<struct<week_start date, bucket int, start long, size long>>"
+    buckets = spark.tvf.inline(F.from_json(F.lit(json.dumps(spans)), schema))
+    placed = rows.withColumn("bucket", _bucket()).join(F.broadcast(buckets), ["week_start", "bucket"])
+    place = F.col("start") + F.pmod(F.xxhash64(*BID_KEY), "size")
+    tasks = placed.select(*rows.columns, F.floor(place / rows_per_task).cast("int").alias("task"))
+    shuffled = pack_ids(tasks.drop("week_start")).repartitionById(ceil(total / rows_per_task), "task")
+    return shuffled.withColumn("week_start", utc_monday("bid_time"))
+
+
+def _folded(rows: DataFrame, *partitioned_by: str) -> DataFrame:
+    """The shuffle is on the whole bid, so a busy week or trader spreads over all tasks.
+
+    There is none if the rows are already `partitioned_by` columns on which a bid's repeats agree.
+    """
+    bids = rows.groupBy(*BID_KEY, "week_start", *partitioned_by)
     return bids.agg(F.min("first_delivered").alias("first_delivered"), F.sum("n_copies").alias("n_copies"))

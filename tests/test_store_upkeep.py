@@ -2,12 +2,14 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from bidroster.functions.times import DAY, WEEK
 from bidroster.jobs.compaction import DeliveryStore
 from bidroster.jobs.erasure import STORES, TraderStores, departed_traders
-from tests.support import T0, frame, listing, raw_bids, raw_traders, rows, snapshots, trader, vehicle
+from bidroster.sources.schemas import DELIVERED_BIDS
+from tests.support import MICROS, T0, frame, listing, raw_bids, raw_traders, rows, snapshots, trader, vehicle
 
 
 def data_files(folder):
@@ -76,6 +78,34 @@ def test_a_store_without_bids_compacts_to_nothing(spark, tmp_path):
     assert store.remove_replaced() == rows(store.read()) == []
 
 
+def test_compaction_drops_nulls_and_folds_odd_ids_and_implausible_times(spark, tmp_path):
+    # These records, the broken ones included, are made up for the test.
+    odd = [("-999999999", trader(1), "é" * 36), ("9999999999", "X" * 36, vehicle(1))]
+    broken = [(None, trader(1), vehicle(1)), (str(T0), None, vehicle(1)), (str(T0), trader(1), None), ("", "", "")]
+    store = DeliveryStore(spark, str(tmp_path))
+    for second in (T0 + DAY, T0):
+        store.add(frame(spark, [(*bid, second * MICROS) for bid in odd * 2 + broken], DELIVERED_BIDS))
+        store.compact()
+    assert rows(store.read()) == [
+        (-999_999_999, trader(1), "é" * 36, date(1938, 4, 18), T0, 4),
+        (9_999_999_999, "X" * 36, vehicle(1), date(2286, 11, 15), T0, 4),
+    ]
+
+
+@pytest.mark.parametrize("varying", range(3), ids=["time", "trader", "vehicle"])
+def test_a_large_week_gets_even_files_though_its_bids_differ_in_one_field(spark, tmp_path, monkeypatch, varying):
+    monkeypatch.setattr("bidroster.jobs.compaction._MOST_ROWS_PER_TASK", 300)
+    bids = [tuple(T0 + number * (field == varying) for field in range(3)) for number in range(2990)]
+    store = DeliveryStore(spark, str(tmp_path))
+    for second, delivery in enumerate([bids, bids[:10]], T0):
+        store.add(raw_bids(spark, delivery, second))
+        store.compact()
+    store.remove_replaced()
+    sizes = [pq.read_metadata(path).num_rows for path in data_files(tmp_path)]
+    assert len(sizes) == 10 and max(sizes) < 360
+    assert rows(store.read(), "n_copies") == [(1,)] * 2980 + [(2,)] * 10
+
+
 @pytest.fixture
 def stores(spark, tmp_path):
     filled = TraderStores(spark, str(tmp_path))
