@@ -81,6 +81,23 @@ class WeeklyLog:
         """The weeks that hold rows, if asked only of the batches up to a number."""
         return set(self._manifest(spark, up_to))
 
+    def weeks_reached(
+        self, spark: SparkSession, batch_id: int, among: set[int], before: int = 0, after: int = 0
+    ) -> set[int]:
+        """The `weeks_of` a stored batch that are `among` the given ones.
+
+        The batch's folders name its own weeks. One is read only if its rows may reach a further week that is asked for.
+        """
+        own: Manifest = {}
+        self._enter(spark, own, self.batches, batch_id)
+        reached, in_doubt, bordering = set(own), among - own.keys(), []
+        for week, pieces in own.items():
+            if in_doubt & weeks_between(week * WEEK - before, (week + 1) * WEEK - 1 + after):
+                bordering.extend(pieces)
+        if bordering:
+            reached |= weeks_of(self._read_pieces(spark, bordering), self._time, before, after)
+        return reached & among
+
     def read_batches(self, spark: SparkSession, batch_ids: Collection[int]) -> DataFrame:
         """The rows that these batches added."""
         return self.batches.read(spark, batch_ids).drop("week")

@@ -104,8 +104,10 @@ class EarlyBidsJob(StreamingJob):
         new_messages = message_log.read_batches(spark, [batch_id])
         new_bids = bid_store.merge(first_deliveries(delivered, packed=True), batch_id)
 
-        all_messages = message_log.read(spark, weeks_of(new_bids, "bid_time", before=self.horizon), up_to=batch_id)
-        old_bids = bid_store.read(spark, weeks_of(new_messages, "sent_second", after=self.horizon), up_to=batch_id - 1)
+        sent_in = bid_store.weeks_reached(spark, batch_id, message_log.weeks(spark, batch_id), before=self.horizon)
+        placed_in = message_log.weeks_reached(spark, batch_id, bid_store.weeks(spark, batch_id - 1), after=self.horizon)
+        all_messages = message_log.read(spark, sent_in, up_to=batch_id)
+        old_bids = bid_store.read(spark, placed_in, up_to=batch_id - 1)
         of_new_bids = bids_soon_after(new_bids, all_messages, "sent_second", self.horizon)
         of_old_bids = bids_soon_after(old_bids, new_messages, "sent_second", self.horizon)
         self.matches.write(of_new_bids.unionByName(of_old_bids), batch_id)

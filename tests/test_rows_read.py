@@ -8,7 +8,10 @@ import pytest
 
 from bidroster.functions.times import DAY
 from bidroster.jobs.compaction import DeliveryStore
-from tests.support import T0, raw_bids
+from bidroster.plans.replay import empty_source, replay
+from bidroster.sources.schemas import DELIVERED_BIDS
+from bidroster.streaming.auctions import EarlyBidsJob
+from tests.support import T0, messages, raw_bids, rows
 from tests.test_data_moved import event_log
 
 
@@ -48,3 +51,18 @@ def test_compaction_reads_a_delivery_once_to_count_it_and_once_to_fold_it(spark,
     with rows_read("/delivery=") as read:
         store.compact()
     assert read == {"/delivery=": 2 * 20}
+
+
+@pytest.fixture
+def settings(spark, tmp_path):
+    sources = {"messages": empty_source(spark), "bids": empty_source(spark, DELIVERED_BIDS)}
+    return sources | {"path": str(tmp_path / "tables"), "checkpoint": str(tmp_path / "checkpoint")}
+
+
+def test_early_bids_are_matched_in_one_read_of_the_stored_batch(spark, settings, rows_read):
+    job = EarlyBidsJob(**settings)
+    sent, placed = [(1, T0, 1, None), (2, T0, 2, "Van")], [(T0, 1, 1), (T0, 1, 1), (T0 + DAY, 1, 2), (T0, 1, 3)]
+    with rows_read("/tables/messages/", "/tables/bids/") as read:
+        replay(spark, job, {job.messages: [messages(spark, sent)], job.bids: [raw_bids(spark, placed)]})
+    assert rows(job.matches.read(spark), "message_id", "category", "delay_seconds") == [(1, None, 0)]
+    assert read == {"/tables/messages/": 2, "/tables/bids/": 3}

@@ -17,7 +17,7 @@ from bidroster.storage.bid_store import BidStore
 from bidroster.storage.history import EmptyHistoryError
 from bidroster.storage.keyed_table import KeyedTable
 from bidroster.storage.scratch import Steps, materialize, shared_root
-from bidroster.storage.weekly_log import WeeklyLog
+from bidroster.storage.weekly_log import WeeklyLog, weeks_of
 from tests.support import T0, frame, raw_bids, raw_traders, rows, snapshots, trader, vehicle
 
 
@@ -96,6 +96,20 @@ def test_every_row_is_read_once_during_and_after_a_broken_compaction(spark, tmp_
     assert len(log.read(spark).inputFiles()) == 2
 
 
+@pytest.mark.parametrize(
+    "times",
+    [[], [WEEK + 9, WEEK + 9, 4 * WEEK + 10, 7 * WEEK - 10, 10 * WEEK - 11], [None, -1, 2**40]],
+    ids=["empty", "borders", "null and implausible"],
+)
+def test_a_stored_batch_reaches_the_same_weeks_as_its_rows(spark, tmp_path, times):
+    log, batch = WeeklyLog(str(tmp_path), "id bigint", "id"), frame(spark, [(time,) for time in times], "id bigint")
+    log.append(batch, 0)
+    for before, after in [(10, 0), (0, 10), (2 * WEEK, WEEK)]:
+        expected = weeks_of(batch, "id", before, after)
+        for among in (set(range(-2000, 17000)), {0, 4}, set()):
+            assert log.weeks_reached(spark, 0, among, before, after) == expected & among
+
+
 def test_a_snapshot_of_several_files_becomes_visible_at_once(spark, history, configure):
     configure({"spark.sql.files.maxRecordsPerFile": "1"})
     history.create(spark)
