@@ -9,9 +9,9 @@ import pytest
 from bidroster.functions.times import DAY
 from bidroster.jobs.compaction import DeliveryStore
 from bidroster.plans.replay import empty_source, replay
-from bidroster.sources.schemas import DELIVERED_BIDS
-from bidroster.streaming.auctions import EarlyBidsJob
-from tests.support import T0, messages, raw_bids, rows
+from bidroster.sources.schemas import DELIVERED_BIDS, MESSAGES
+from bidroster.streaming.auctions import EarlyBidsJob, QuietAuctionsJob
+from tests.support import MICROS, T0, frame, messages, payload, raw_bids, rows, vehicle
 from tests.test_data_moved import event_log
 
 
@@ -66,3 +66,15 @@ def test_early_bids_are_matched_in_one_read_of_the_stored_batch(spark, settings,
         replay(spark, job, {job.messages: [messages(spark, sent)], job.bids: [raw_bids(spark, placed)]})
     assert rows(job.matches.read(spark), "message_id", "category", "delay_seconds") == [(1, None, 0)]
     assert read == {"/tables/messages/": 2, "/tables/bids/": 3}
+
+
+def test_auctions_with_nulls_and_repeats_are_judged_in_one_read_of_verdicts_and_bids(spark, settings, rows_read):
+    job = QuietAuctionsJob(**settings)
+    # The odd ids are made up for the test.
+    ids = [vehicle(1), vehicle(2), vehicle(2), "", None]
+    sent = frame(spark, [(number, T0 * MICROS, payload(vehicle_id=text)) for number, text in enumerate(ids)], MESSAGES)
+    resent, late = messages(spark, [(9, T0, 2, "Van")]), raw_bids(spark, [(T0, 1, 1)] * 2, T0 + DAY)
+    with rows_read("/tables/verdicts/", "/tables/bids/") as read:
+        replay(spark, job, {job.messages: [sent, resent], job.bids: [raw_bids(spark, []), late]})
+    assert rows(job.alerts(spark)) == [("", None, T0), (vehicle(2), None, T0)]
+    assert read == {"/tables/verdicts/": 3, "/tables/bids/": 1}
